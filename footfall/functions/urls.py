@@ -9,7 +9,7 @@ from footfall.functions.text import ascii_lower, non_empty
 HOST = r"^(?:[A-Za-z][A-Za-z0-9+.\-]*://)?([^/:?#]*)"
 SEARCH_PARAMETER = r"^[^?#]*\?(?:[^#]*?&)??q=([^&#]*)"
 BROKEN_ESCAPE = r"%(?![0-9A-Fa-f]{2})"
-REPLACEMENT_CHARACTER = "�"
+REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 DIRECT = "-"
 
 

@@ -36,6 +36,7 @@ class _SubscriberDays:
         revised = compute(self._journal.read(days).join(changed, keys, "left_semi"))
         unchanged = self.table.read(days).join(changed, keys, "left_anti")
         self.table.replace(batch, unchanged.unionByName(revised), days)
+        self._journal.compact()
 
 
 class DailyDwell(_SubscriberDays):

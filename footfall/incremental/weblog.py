@@ -62,6 +62,7 @@ class _PageFigures:
             )
         )
         self.table.replace(batch, merged, touched)
+        self._visitors.compact()
 
 
 class DailyPageStats(_PageFigures):

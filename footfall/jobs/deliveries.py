@@ -30,7 +30,7 @@ def pending_deliveries(
         if date.isoformat() not in applied:
             logger.info("merging the delivery of %s into %s", date, table.path)
             parts = [lines.where(F.col("file_date") == date) for lines in raw]
-            yield date.isoformat(), [spread(part, share=1 / len(dates)) for part in parts]
+            yield date.isoformat(), [spread(part, "line", share=1 / len(dates)) for part in parts]
 
 
 def upsert_daily_page_stats(log: DataFrame, output: str) -> DataFrame:

@@ -38,7 +38,8 @@ def ingest_access_log(spark: SparkSession, source: str, output: str) -> DailyTab
         return spark.read.schema(tables.SCHEMAS["access_log"]).parquet(*paths)
 
     def parse(lines: DataFrame) -> DataFrame:
-        return parse_columns(tables.spread(lines)).withColumn("day", clock.day_of("ts"))
+        parsed = parse_columns(tables.spread(lines, "line_id"))
+        return parsed.withColumn("day", clock.day_of("ts"))
 
     table = hit_table(spark, output)
     counts = table.load(source, read, parse)

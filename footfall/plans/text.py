@@ -18,4 +18,5 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up at least a thousandth of the documents, in bounded memory."""
-    return sketches.approx_frequent_words(spread(read_table(spark, data_dir, "documents")), "text")
+    documents = spread(read_table(spark, data_dir, "documents"), "doc_id")
+    return sketches.approx_frequent_words(documents, "text")

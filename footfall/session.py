@@ -5,15 +5,21 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python line of every column expression makes building a plan twice as slow.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session without the web UI. With no `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("footfall").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("footfall")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager

@@ -39,19 +39,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def spread(rows: DataFrame, share: float = 1.0) -> DataFrame:
-    """Give every core a part of a scan that has fewer splits than there are cores.
+def spread(rows: DataFrame, key: str, share: float = 1.0) -> DataFrame:
+    """Give every core a part, by `key`, of a scan whose few splits would leave most cores idle.
 
     `share` is the part of the splits that a filter is expected to leave with rows. A scan with
     enough splits is returned as it is, so large inputs are never shuffled for this.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() * share < cores / 2 else rows
+    busy = rows.rdd.getNumPartitions() * share
+    return rows.repartition(cores, key) if busy < cores / 2 else rows
 
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw access log, ready to be parsed in parallel."""
-    return spread(read_table(spark, data_dir, "access_log"))
+    return spread(read_table(spark, data_dir, "access_log"), "line_id")
 
 
 def read_hits(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

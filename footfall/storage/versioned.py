@@ -3,6 +3,7 @@
 import json
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
+from copy import deepcopy
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ Merge = Callable[[DataFrame, DataFrame], DataFrame]
 Names = Collection[str] | None
 
 DEFAULT_BUCKETS = 8
+MAX_PIECES = 24
 
 
 class VersionedTable:
@@ -31,10 +33,11 @@ class VersionedTable:
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.partition = partition
+        self._latest = {"batches": [], "partitions": {}}
 
     def batches(self) -> list[str]:
         """The names of the batches applied so far, oldest first."""
-        return self._manifest()["batches"]
+        return list(self._manifest()["batches"])
 
     def partitions(self, batches: Names = None) -> list[str]:
         """The partitions that hold rows, optionally only rows that certain batches wrote."""
@@ -42,10 +45,7 @@ class VersionedTable:
 
     def read(self, partitions: Names = None, batches: Names = None) -> DataFrame:
         """The current rows, optionally only those in certain partitions or from certain batches."""
-        folders = [
-            f"{self._folder(version)}/{self.partition}={value}"
-            for version, value in self._pieces(partitions, batches)
-        ]
+        folders = [self._piece_folder(*piece) for piece in self._pieces(partitions, batches)]
         reader = self.spark.read.schema(self.schema)
         if not folders:
             return reader.parquet().limit(0)
@@ -53,7 +53,7 @@ class VersionedTable:
 
     def replace(self, batch: str, rows: DataFrame, partitions: Collection[str]) -> None:
         """Empty the given partitions and add rows. A batch that was applied before is ignored."""
-        manifest = self._manifest()
+        manifest = deepcopy(self._manifest())
         if batch in manifest["batches"]:
             return
         version = len(manifest["batches"])
@@ -67,6 +67,7 @@ class VersionedTable:
             for value in files.partition_values(self.spark, draft, self.partition):
                 manifest["partitions"].setdefault(value, []).append(version)
             files.write_text(self.spark, f"{draft}/_manifest.json", json.dumps(manifest))
+        self._latest = manifest
 
     def append(self, batch: str, rows: DataFrame) -> None:
         """Add rows."""
@@ -82,10 +83,24 @@ class VersionedTable:
         with self._touched_by(changes) as touched:
             self.replace(batch, combine(self.read(touched), changes), touched)
 
+    def compact(self, max_pieces: int = MAX_PIECES) -> None:
+        """Rewrite the partitions that more than `max_pieces` batches have added to."""
+        manifest = self._manifest()
+        scattered = [
+            value for value, pieces in manifest["partitions"].items() if len(pieces) > max_pieces
+        ]
+        if scattered:
+            self.replace(f"compaction {len(manifest['batches'])}", self.read(scattered), scattered)
+
     def superseded(self) -> list[str]:
-        """Version folders that the table no longer reads, for a retention policy to expire."""
-        live = {version for version, _ in self._pieces(None, None)}
-        return [self._folder(version) for version in self._versions()[:-1] if version not in live]
+        """The partition folders that the table no longer reads, for a retention policy."""
+        live = set(self._pieces(None, None))
+        return [
+            self._piece_folder(version, value)
+            for version in range(len(self._latest["batches"]))
+            for value in files.partition_values(self.spark, self._folder(version), self.partition)
+            if (version, value) not in live
+        ]
 
     @contextmanager
     def _touched_by(self, rows: DataFrame) -> Iterator[list[str]]:
@@ -96,15 +111,16 @@ class VersionedTable:
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
 
-    def _versions(self) -> list[int]:
-        return sorted(map(int, files.partition_values(self.spark, self.path, "version")))
+    def _piece_folder(self, version: int, value: str) -> str:
+        return f"{self._folder(version)}/{self.partition}={value}"
 
     def _manifest(self) -> dict:
-        versions = self._versions()
-        if not versions:
-            return {"batches": [], "partitions": {}}
-        latest = self._folder(versions[-1])
-        return json.loads(files.read_text(self.spark, f"{latest}/_manifest.json"))
+        """The newest manifest, read again only once a further version has appeared."""
+        if files.exists(self.spark, self._folder(len(self._latest["batches"]))):
+            newest = max(map(int, files.partition_values(self.spark, self.path, "version")))
+            text = files.read_text(self.spark, f"{self._folder(newest)}/_manifest.json")
+            self._latest = json.loads(text)
+        return self._latest
 
     def _pieces(self, partitions: Names, batches: Names) -> list[tuple[int, str]]:
         manifest = self._manifest()

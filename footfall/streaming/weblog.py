@@ -181,6 +181,7 @@ class LogIngestStream(TimelyLogStream):
 
     def _apply(self, batch: str, hits: DataFrame) -> None:
         self.table.append_missing(batch, hits.distinct(), keys=["web_server", "line"])
+        self.table.compact()
 
     def read(self) -> DataFrame:
         return self.table.read().drop("day")
