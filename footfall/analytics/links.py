@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.analytics import measures
 from footfall.analytics.visits import is_embedded
 from footfall.functions import urls
 from footfall.functions.columns import evaluated_once
@@ -10,6 +11,7 @@ from footfall.operators.link_graph import LinkGraph
 from footfall.sources.access_log import with_request_url
 
 HOME_PAGE = "/"
+MISSING_STATUSES = (404, 410)
 
 
 def followed_links(hits: DataFrame, origin: str) -> DataFrame:
@@ -29,3 +31,25 @@ def click_depth(hits: DataFrame, origin: str) -> DataFrame:
     """Every linked page with the fewest clicks from the home page and the page before it."""
     depths = LinkGraph(followed_links(hits, origin)).hops_from(HOME_PAGE)
     return depths.withColumnsRenamed({"node": "url", "via": "via_url"})
+
+
+def broken_links(hits: DataFrame, origin: str) -> DataFrame:
+    """The site's own links, to pages or embedded files, that have led to something missing.
+
+    `failure_rate` tells a dead link from a target that was gone only for a while.
+    """
+    source = evaluated_once(urls.path_below("http_referer", origin))
+    missing = F.col("status").isin(*MISSING_STATUSES)
+    return (
+        with_request_url(hits)
+        .withColumn("from_url", source)
+        .where(F.col("from_url").isNotNull())
+        .groupBy("from_url", F.col("url").alias("to_url"))
+        .agg(
+            measures.count("hits"),
+            F.count_if(missing).alias("failures"),
+            F.count_distinct(F.when(missing, F.col("remote_addr"))).alias("failed_ips"),
+        )
+        .where("failures > 0")
+        .withColumn("failure_rate", F.col("failures") / F.col("hits"))
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall.analytics import measures
 from footfall.functions import clock
 from footfall.functions.clock import DAY, HOUR, MINUTE
-from footfall.operators.sequences import with_margins
+from footfall.operators.sequences import silences, with_margins
 from footfall.sources.access_log import sized_requests, timed_requests
 
 BASELINE_DAYS = 7
@@ -87,6 +87,21 @@ def bandwidth_peaks(hits: DataFrame) -> DataFrame:
     )
 
 
+def server_silences(hits: DataFrame, longer_than: int = 2 * HOUR, max_lag: int = 30) -> DataFrame:
+    """The spans of more than `longer_than` seconds in which a web server logged nothing.
+
+    A hit dated after its delivery, or over `max_lag` days before it, comes from a wrong clock and
+    would show as decades of silence, so it plays no part.
+    """
+    credible = timed_requests(hits).where(F.datediff("file_date", "day").between(0, max_lag))
+    return silences(credible, "web_server", longer_than).select(
+        "web_server",
+        clock.to_time("start").alias("last_hit"),
+        clock.to_time("end").alias("next_hit"),
+        (F.col("end") - F.col("start")).alias("silent_seconds"),
+    )
+
+
 def request_bursts(hits: DataFrame, min_rate: int = 20, seconds: int = MINUTE) -> DataFrame:
     """Addresses that send at least `min_rate` requests within some sliding span of `seconds`."""
     per_second = timed_requests(hits).groupBy("remote_addr", "second").agg(measures.count("hits"))

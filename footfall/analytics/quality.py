@@ -11,44 +11,53 @@ from footfall.sources.access_log import parse_columns
 from footfall.sources.feeds import parse_feeds
 
 
-def _lines_where(condition: Column) -> Column:
-    return total(F.when(condition, F.col("copies")))
-
-
 def log_quality(lines: DataFrame) -> DataFrame:
     """Per delivery and server: all lines, invalid ones, and hits that are flawed or repeated.
 
     A hit is repeated if its server sent the same line under a smaller `line_id`. Lines are
     compared by their SHA-256 digest, so that their text is never shuffled.
     """
-    valid = F.col("digest").isNotNull()
-    flaws = {
-        "bad_time": F.col("ts").isNull(),
-        "bad_size": F.col("body_bytes").isNull(),
+    valid = F.col("is_valid")
+    counted = {
+        "total_lines": F.lit(True),
+        "invalid_lines": ~valid,
+        "bad_time": valid & F.col("ts").isNull(),
+        "bad_size": valid & F.col("body_bytes").isNull(),
         "bad_address": ~ipv4.is_well_formed("remote_addr"),
         "late_hits": clock.day_of("ts") < F.col("file_date"),
     }
-    digest = F.when(F.col("is_valid"), F.unhex(F.sha2("line", 256)))
-    distinct_lines = (
+    # One shuffle gives each delivery's counts, and the delivery that holds each line's original.
+    groups = (
         parse_columns(lines, "remote_addr", "ts", "body_bytes")
-        .withColumns({"digest": digest, **flaws})
-        .groupBy("file_date", "web_server", "digest", *flaws)
-        .agg(measures.count("copies"), F.min("line_id").alias("first_id"))
-    )
-    # Copies are merged by now, so this window holds at most one row per delivery.
-    original_id = F.min("first_id").over(Window.partitionBy("web_server", "digest"))
-    return (
-        distinct_lines.withColumn("has_original", F.col("first_id") == original_id)
-        .groupBy("file_date", "web_server")
+        .withColumns({"digest": F.when(valid, F.unhex(F.sha2("line", 256))), **counted})
+        .groupingSets(
+            [["web_server", "file_date"], ["web_server", "digest"]],
+            *("web_server", "file_date", "digest"),
+        )
         .agg(
-            F.sum("copies").alias("total_lines"),
-            _lines_where(~valid).alias("invalid_lines"),
-            *(_lines_where(valid & F.col(flaw)).alias(flaw) for flaw in flaws),
-            (_lines_where(valid) - F.count_if(valid & F.col("has_original"))).alias(
-                "repeated_hits"
-            ),
+            F.min_by("file_date", "line_id").alias("delivery"),
+            *(F.count_if(name).alias(name) for name in counted),
         )
     )
+    is_delivery = F.col("file_date").isNotNull()
+    audit = groups.groupBy("delivery", "web_server").agg(
+        *(total(F.when(is_delivery, F.col(name))).alias(name) for name in counted),
+        F.count("digest").alias("originals"),
+    )
+    repeated = "total_lines - invalid_lines - originals AS repeated_hits"
+    return audit.selectExpr("delivery AS file_date", "web_server", *counted, repeated)
+
+
+def delivery_lag(timed: DataFrame) -> DataFrame:
+    """How many rows arrive a given number of days after their own `day`, per `feed`.
+
+    `arrived_share` is the part of a feed's rows that are at most that late, which tells how long
+    a streaming job has to wait. Rows dated ahead have a negative lag.
+    """
+    lags = timed.groupBy("feed", F.datediff("file_date", "day").alias("days_late"))
+    feed = Window.partitionBy("feed")
+    arrived = F.sum("lines").over(feed.orderBy("days_late")) / F.sum("lines").over(feed)
+    return lags.agg(measures.count("lines")).withColumn("arrived_share", arrived)
 
 
 def feed_quality(position_lines: DataFrame, network_lines: DataFrame) -> DataFrame:

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.analytics import measures
-from footfall.analytics.visits import line_block
+from footfall.analytics.visits import is_embedded, line_block
 from footfall.functions import urls
 from footfall.functions.clock import DAY
 from footfall.functions.columns import evaluated_once
+from footfall.functions.text import ascii_lower
 from footfall.operators.scans import running
 from footfall.sources.access_log import referred_requests, timed_requests, with_derived
 from footfall.storage.scratch import materialize
@@ -18,6 +19,17 @@ def unique_ips_by_referer(hits: DataFrame) -> DataFrame:
     return referred_requests(hits).groupBy("referer_domain").agg(measures.unique_ips())
 
 
+def hotlinking_domains(hits: DataFrame, site_host: str) -> DataFrame:
+    """Other sites that embed this site's files, with the hits, files and bytes that they cost."""
+    referred = with_derived(referred_requests(hits), "url", "body_bytes")
+    return (
+        referred.withColumn("host", ascii_lower("referer_domain"))
+        .where(is_embedded() & (F.col("host") != site_host))
+        .groupBy("host")
+        .agg(measures.count("hits"), F.count_distinct("url").alias("files"), measures.total_bytes())
+    )
+
+
 def search_terms(hits: DataFrame) -> DataFrame:
     """Hits and visitors per search phrase, decoded from the referrer's `q` parameter."""
     return (

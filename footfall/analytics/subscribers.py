@@ -1,26 +1,25 @@
 """Subscribers, their devices and their likeness."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.analytics import measures
 from footfall.functions import clock
 from footfall.operators.communities import connected_components
-from footfall.operators.sequences import validity_periods
+from footfall.operators.sequences import validity_periods, with_margins
 from footfall.operators.similarity import similar_sets
 from footfall.storage.scratch import materialize
 
 
-def device_history(records: DataFrame) -> DataFrame:
-    """Which device each subscriber used when. The current period has no `valid_to`.
+def _device_in_use(records: DataFrame) -> DataFrame:
+    """One `imei` per subscriber and second. Of several, the greatest counts."""
+    known = records.where(F.col("imei").isNotNull())
+    return known.groupBy("imsi", "second").agg(F.max("imei").alias("imei"))
 
-    Of several devices in one second, the greatest counts.
-    """
-    in_use = (
-        records.where(F.col("imei").isNotNull())
-        .groupBy("imsi", "second")
-        .agg(F.max("imei").alias("imei"))
-    )
+
+def device_history(records: DataFrame) -> DataFrame:
+    """Which device each subscriber used when. The current period has no `valid_to`."""
+    in_use = _device_in_use(records)
     return validity_periods(in_use, ["imsi"], "second", "imei", clock.DAY).select(
         "imsi",
         F.col("run").alias("version"),
@@ -30,6 +29,30 @@ def device_history(records: DataFrame) -> DataFrame:
     )
 
 
+def alternating_devices(records: DataFrame, within: int = clock.HOUR) -> DataFrame:
+    """Days on which a card goes to another device and straight back, as a clone in use does.
+
+    A *return* is a change of device that undoes the change before it, with all records involved
+    at most `within` seconds apart. A card that was merely moved to a new phone has none.
+    """
+    in_order = Window.partitionBy("imsi", "chunk").orderBy("second")
+    previous = {"old_imei": F.lag("imei").over(in_order), "left": F.lag("second").over(in_order)}
+    changes = (
+        with_margins(_device_in_use(records), before=within)
+        .withColumns(previous)
+        .where("old_imei != imei")
+    )
+    returns = (F.lag("old_imei").over(in_order) == F.col("imei")) & (
+        F.col("second") - F.lag("left").over(in_order) <= within
+    )
+    return (
+        changes.withColumn("returns", returns)
+        .where("own AND returns")
+        .groupBy("imsi", clock.to_day("second").alias("day"))
+        .agg(measures.count("returns"), clock.to_time(F.min("second")).alias("first_return"))
+    )
+
+
 def device_groups(records: DataFrame) -> DataFrame:
     """Every subscriber with the group that shared devices connect it to, through any chain."""
     uses = materialize(records.select("imsi", "imei").distinct())

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import DAY, period
+from footfall.storage.scratch import materialize
 
 
 def with_margins(events: DataFrame, before: int, after: int = 0, length: int = DAY) -> DataFrame:
@@ -32,6 +33,19 @@ def with_session(spans: DataFrame, key: str, gap: int) -> DataFrame:
     return marked.withColumn("session", F.count_if("_opens").over(in_order)).drop("_opens")
 
 
+def silences(events: DataFrame, key: str, longer_than: int) -> DataFrame:
+    """The gaps of more than `longer_than` seconds between a key's events, `start` to `end`.
+
+    No such gap fits inside a cell of that length, so only each cell's ends are sorted.
+    """
+    cells = events.groupBy(key, period("second", longer_than).alias("cell")).agg(
+        F.min("second").alias("first"), F.max("second").alias("last")
+    )
+    previous = F.lag("last").over(Window.partitionBy(key).orderBy("cell"))
+    gaps = cells.select(key, previous.alias("start"), F.col("first").alias("end"))
+    return gaps.where(F.col("end") - F.col("start") > longer_than)
+
+
 def numbered_runs(
     events: DataFrame,
     keys: Sequence[str],
@@ -44,22 +58,23 @@ def numbered_runs(
 
     Events are ordered by their integer `position`, then label. A run has its keys, its label,
     `run` (counted from 1 per key), its `first` and `last` position and its number of `events`.
-    Runs are found within chunks and then joined across the chunks' borders.
+    Runs are found within chunks and then joined across their borders. Keys are never null.
     """
 
-    def continues(head: Column, tail: Column) -> Column:
-        same = tail.isNotNull() & head[label].eqNullSafe(tail[label])
-        return same if max_gap is None else same & (head[position] - tail[position] <= max_gap)
+    def continues(head: tuple[str, str], tail: tuple[str, str], order: WindowSpec) -> Column:
+        """Whether a row's `head` position and label carry on from the previous row's `tail`."""
+        tail_position, tail_label = (F.lag(name).over(order) for name in tail)
+        gap = F.col(head[0]) - tail_position
+        near = gap.isNotNull() if max_gap is None else (gap <= max_gap).eqNullSafe(True)
+        return near & tail_label.eqNullSafe(F.col(head[1]))
 
-    for key in keys:
-        events = events.where(F.col(key).isNotNull())
     chunk = [*keys, "_chunk"]
     in_chunk = Window.partitionBy(*chunk).orderBy(position, label)
-    event = F.struct(position, label)
-    pieces = (
+    so_far = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    pieces = materialize(
         events.withColumn("_chunk", period(position, chunk_length))
-        .withColumn("_opens", ~continues(event, F.lag(event).over(in_chunk)))
-        .withColumn("_piece", F.count_if("_opens").over(in_chunk))
+        .withColumn("_opens", ~continues((position, label), (position, label), in_chunk))
+        .withColumn("_piece", F.count_if("_opens").over(so_far))
         .groupBy(*chunk, "_piece", label)
         .agg(
             F.min(position).alias("first"),
@@ -70,18 +85,17 @@ def numbered_runs(
 
     across = Window.partitionBy(*keys).orderBy("_chunk")
     chunks = pieces.groupBy(*chunk).agg(
-        F.max("_piece").alias("_pieces"),
-        F.min(F.struct(F.col("first").alias(position), label)).alias("_head"),
-        F.max(F.struct(F.col("last").alias(position), label)).alias("_tail"),
+        F.min(F.struct("_piece", "first", label)).alias("_head"),
+        F.max(F.struct("_piece", "last", label)).alias("_tail"),
     )
-    carried_over = continues(F.col("_head"), F.lag("_tail").over(across)).cast("long")
-    offsets = chunks.withColumn("_new", F.col("_pieces") - carried_over).select(
-        *chunk, (F.sum("_new").over(across) - F.col("_pieces")).alias("_offset")
+    joined = continues(("_head.first", f"_head.{label}"), ("_tail.last", f"_tail.{label}"), across)
+    piece_count = F.col("_tail._piece")
+    offsets = chunks.withColumn("_new", piece_count - joined.cast("long")).select(
+        *chunk, (F.sum("_new").over(across) - piece_count).alias("_offset")
     )
 
-    # An outer join pushes no filter into `pieces`, so both of its uses share one shuffle.
     return (
-        pieces.join(offsets, chunk, "left")
+        pieces.join(offsets, chunk)
         .groupBy(*keys, (F.col("_offset") + F.col("_piece")).alias("run"), label)
         .agg(
             F.min("first").alias("first"),

@@ -12,6 +12,7 @@ from footfall.sources.tables import (
     read_feeds,
     read_hits,
     read_log,
+    read_records,
     read_table,
     table_path,
 )
@@ -78,3 +79,10 @@ def log_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed line accounted for, per delivery, by its fault or its timeliness."""
     return quality.feed_quality(*read_feeds(spark, data_dir))
+
+
+def delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after their logged day the lines of the log and of both feeds arrive."""
+    hits = access_log.timed_requests(read_hits(spark, data_dir, "ts"))
+    records = read_records(spark, data_dir).select("feed", "file_date", "day")
+    return quality.delivery_lag(records.union(hits.selectExpr("'log'", "file_date", "day")))

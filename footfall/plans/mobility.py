@@ -96,6 +96,11 @@ def device_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return subscribers.device_history(read_records(spark, data_dir))
 
 
+def alternating_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a card flips between two devices within an hour, a sign of cloning."""
+    return subscribers.alternating_devices(read_records(spark, data_dir))
+
+
 def subscriber_device_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of subscribers that shared devices connect."""
     return subscribers.device_groups(read_records(spark, data_dir))

@@ -95,6 +95,17 @@ def referer_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return referrers.search_terms(read_hits(spark, data_dir, "remote_addr", "http_referer"))
 
 
+def hotlinking_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Other sites that embed this site's files, and the bandwidth that they take."""
+    hits = read_hits(spark, data_dir, "url", "body_bytes", "referer_domain")
+    return referrers.hotlinking_domains(hits, site.HOST)
+
+
+def server_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of more than two hours in which a web server logged nothing."""
+    return load.server_silences(read_hits(spark, data_dir, "ts"))
+
+
 def hourly_traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free hourly series that flags rushes and outages against the week before."""
     span = load.delivery_span(read_table(spark, data_dir, "access_log"))
@@ -127,6 +138,12 @@ def page_click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.click_depth(read_hits(spark, data_dir, "url", "http_referer"), site.ORIGIN)
 
 
+def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The site's own links that have led visitors to something missing."""
+    hits = read_hits(spark, data_dir, "remote_addr", "url", "status", "http_referer")
+    return links.broken_links(hits, site.ORIGIN)
+
+
 def approx_unique_ips_by_url(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct visitors per page, with bounded memory per page."""
     return sketches.approx_unique_ips_by_url(read_hits(spark, data_dir, "remote_addr", "url"))

@@ -11,6 +11,8 @@ from footfall.storage.scratch import work_folder
 from footfall.streaming.job import StreamJob
 
 WAVES = 3
+# A table in date order gives a wave few files. Small row groups let many tasks share each one.
+_SPLITTABLE = {"parquet.block.row.count.limit": "50000"}
 
 
 def _wave(archives: Sequence[DataFrame], waves: int) -> Column:
@@ -32,7 +34,8 @@ def backfill(job: StreamJob, archives: Sequence[DataFrame], waves: int = WAVES)
     with work_folder(spark) as folder:
         inboxes = {name: f"{folder}/inbox/{name}" for name in job.INPUTS}
         for name, archive in zip(job.INPUTS, archives, strict=True):
-            archive.withColumn("wave", wave).write.partitionBy("wave").parquet(f"{folder}/{name}")
+            writer = archive.withColumn("wave", wave).write.options(**_SPLITTABLE)
+            writer.partitionBy("wave").parquet(f"{folder}/{name}")
             files.make_folder(spark, inboxes[name])
         for number in range(waves):
             for name, inbox in inboxes.items():
