@@ -1,7 +1,7 @@
 """Which client addresses are robots, learned from how reviewed addresses behave."""
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,10 +68,15 @@ def train(examples: DataFrame, model_path: str) -> LogisticRegressionModel:
 
 
 def score(model: LogisticRegressionModel, addresses: DataFrame) -> DataFrame:
-    """Replace each row's `behaviour` with its `robot_score`, from 0 to 1."""
-    scored = model.transform(addresses.withColumn("features", array_to_vector("behaviour")))
-    robot_score = F.round(vector_to_array("probability")[1], 6).alias("robot_score")
-    return scored.select(*addresses.drop("behaviour").columns, robot_score)
+    """Replace each row's `behaviour` with its `robot_score`, from 0 to 1.
+
+    The model becomes a plain expression. Its own `transform` would send the training summary,
+    and with it the whole session, to every task, which fails once the session has observed metrics.
+    """
+    weights = enumerate(model.coefficients.toArray().tolist())
+    margin = sum(F.get("behaviour", place) * weight for place, weight in weights) + model.intercept
+    robot_score = F.round(1 / (1 + F.exp(-margin)), 6)
+    return addresses.withColumn("robot_score", robot_score).drop("behaviour")
 
 
 def score_hits(hits: DataFrame, model_path: str) -> DataFrame:

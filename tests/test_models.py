@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from footfall.analytics.dwell import daily_dwell_time
@@ -227,6 +228,13 @@ def test_agent_families_account_for_every_hit(spark, small_dir, small_db):
     assert sum(row.hits for row in found if row.device == "unknown") < 0.02 * counts[0][0]
 
 
+def test_models_run_in_a_session_that_has_observed_metrics(spark, odd_dir):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    assert visitors.robot_classifier(session, odd_dir).collect()
+    assert mobility.subscriber_segments(session, odd_dir).collect()
+
+
 def test_robots_can_be_scored_without_any_labels(spark, odd_dir, tmp_path):
     hits = read_hits(spark, odd_dir, *robots.HIT_COLUMNS)
     found = robots.classify_robots(hits, frame(spark, [], "robot_labels"), f"{tmp_path}/model")
