@@ -17,23 +17,27 @@ from footfall.operators.ranking import top_k, with_share
 STAY_COLUMNS = ("imsi", "loc", "time", "timelength")
 
 
-def sightings(records: DataFrame) -> DataFrame:
+def sightings(records: DataFrame, *keys: str) -> DataFrame:
     """One row per subscriber, `second` and station. Repeats merge before any window sees them."""
-    return records.select("imsi", "second", "loc").distinct()
+    return records.select(*keys, "imsi", "second", "loc").distinct()
 
 
-def presence(records: DataFrame, slots: DaySlots = DEFAULT_SLOTS) -> DataFrame:
-    """Every sighting with its slot label `time` and the `seconds` that it lasts."""
+def time_sightings(seen: DataFrame, slots: DaySlots = DEFAULT_SLOTS) -> DataFrame:
+    """Give every sighting its `day`, its slot label `time` and the `seconds` that it lasts."""
     in_slot = Window.partitionBy("imsi", "slot_end").orderBy("second", "loc")
     until = F.coalesce(F.lead("second").over(in_slot), "slot_end")
     return (
-        sightings(records)
-        .withColumn("slot_end", slots.end("second"))
+        seen.select("imsi", "loc", "second", slots.end("second").alias("slot_end"))
         .withColumn("seconds", until - F.col("second"))
-        .select("imsi", "loc", "second", "seconds", slots.label("second").alias("time"))
+        .withColumns({"day": clock.to_day("second"), "time": slots.label("second")})
     )
 
 
+def presence(records: DataFrame, slots: DaySlots = DEFAULT_SLOTS) -> DataFrame:
+    """The timed sightings of the records."""
+    return time_sightings(sightings(records), slots)
+
+
 def _timelength() -> Column:
     return F.sum("seconds").cast("double").alias("timelength")
 
@@ -43,10 +47,16 @@ def dwell_time(records: DataFrame, slots: DaySlots = DEFAULT_SLOTS) -> DataFrame
     return presence(records, slots).groupBy("imsi", "loc", "time").agg(_timelength())
 
 
+def daily_totals(timed: DataFrame) -> DataFrame:
+    """Seconds per day, subscriber, station and slot, from timed sightings."""
+    # Grouping by `slot_end` too keeps the rows in the tasks that timed them.
+    in_slot = timed.groupBy("day", "imsi", "loc", "time", "slot_end")
+    return in_slot.agg(_timelength()).drop("slot_end")
+
+
 def daily_dwell_time(records: DataFrame, slots: DaySlots = DEFAULT_SLOTS) -> DataFrame:
     """Seconds per day, subscriber, station and slot."""
-    day = clock.to_day("second").alias("day")
-    return presence(records, slots).groupBy(day, "imsi", "loc", "time").agg(_timelength())
+    return daily_totals(presence(records, slots))
 
 
 def max_dwell(stays: DataFrame) -> DataFrame:

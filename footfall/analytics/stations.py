@@ -38,12 +38,7 @@ def peak_occupancy(records: DataFrame, slots: DaySlots = DEFAULT_SLOTS) -> DataF
     changes = (
         presence(records, slots)
         .where("seconds > 0")
-        .select(
-            "loc",
-            clock.to_day("second").alias("day"),
-            "seconds",
-            F.inline(F.array(arrival, departure)),
-        )
+        .select("loc", "day", "seconds", F.inline(F.array(arrival, departure)))
         .groupBy("loc", "day", "at")
         .agg(
             *measures.sums("change"),

@@ -19,7 +19,7 @@ from footfall.session import build_session
 from footfall.sources.access_log import parse_hits
 from footfall.sources.feeds import LAYOUTS
 from footfall.sources.ip_ranges import read_ip_ranges
-from footfall.sources.tables import SCHEMAS
+from footfall.sources.tables import PARQUET, TEXT, load_raw
 from footfall.sources.text import read_lines
 from footfall.storage import files
 from footfall.streaming import mobility, weblog, words
@@ -39,10 +39,6 @@ STREAMS = {
 }
 
 
-def _raw_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
-
-
 def _log_report(spark: SparkSession, args: Namespace) -> None:
     """Write one report from access log files."""
     reports.run_log_report(spark, args.report, args.logs, args.output)
@@ -99,26 +95,28 @@ def _update_ranges(spark: SparkSession, args: Namespace) -> None:
 
 
 def _upsert_page_stats(spark: SparkSession, args: Namespace) -> None:
-    """Merge the new deliveries of a raw log table into the daily page figures."""
-    deliveries.upsert_daily_page_stats(_raw_table(spark, "access_log", args.source), args.output)
+    """Merge the new deliveries of a raw log into the daily page figures."""
+    log = load_raw(spark.read, "access_log", args.source, args.format)
+    deliveries.upsert_daily_page_stats(log, args.output)
 
 
 def _upsert_profiles(spark: SparkSession, args: Namespace) -> None:
-    """Merge the new deliveries of a raw log table into the visitor profiles."""
-    deliveries.upsert_visitor_profiles(_raw_table(spark, "access_log", args.source), args.output)
+    """Merge the new deliveries of a raw log into the visitor profiles."""
+    log = load_raw(spark.read, "access_log", args.source, args.format)
+    deliveries.upsert_visitor_profiles(log, args.output)
 
 
 def _upsert_dwell(spark: SparkSession, args: Namespace) -> None:
-    """Merge the new deliveries of both raw feed tables into the daily dwell times."""
-    positions = _raw_table(spark, "position_feed", args.positions)
-    accesses = _raw_table(spark, "network_feed", args.accesses)
+    """Merge the new deliveries of both raw feeds into the daily dwell times."""
+    positions = load_raw(spark.read, "position_feed", args.positions, args.format)
+    accesses = load_raw(spark.read, "network_feed", args.accesses, args.format)
     deliveries.upsert_daily_dwell(positions, accesses, args.output)
 
 
 def _train_robots(spark: SparkSession, args: Namespace) -> None:
     """Train and save a robot model from access log files and a table of reviewed addresses."""
     hits = parse_hits(read_lines(spark, args.logs), *robots.HIT_COLUMNS)
-    robots.classify_robots(hits, _raw_table(spark, "robot_labels", args.labels), args.model)
+    robots.classify_robots(hits, load_raw(spark.read, "robot_labels", args.labels), args.model)
 
 
 def _score_robots(spark: SparkSession, args: Namespace) -> None:
@@ -139,21 +137,27 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    """Keep a stored table current from folders of arriving Parquet files."""
+    """Keep a stored table current from folders of arriving files."""
     extra = [region_lookup(read_ip_ranges(spark, args.lookup))] if "lookup" in args else []
     job: StreamJob = STREAMS[args.job](spark, args.output, *extra)
     folders = [getattr(args, table) for table in job.INPUTS]
+    reading = {"file_format": args.format, "files_per_batch": args.files_per_batch}
     if args.every:
-        job.start(*folders, files_per_batch=args.files_per_batch, processingTime=args.every)
+        job.start(*folders, **reading, processingTime=args.every)
         spark.streams.awaitAnyTermination()
     else:
-        job.catch_up(*folders, files_per_batch=args.files_per_batch)
+        job.catch_up(*folders, **reading)
 
 
 def _summary(documented: object) -> str:
     return inspect.getdoc(documented).partition("\n")[0]
 
 
+def _add_format(parser: argparse.ArgumentParser) -> None:
+    hint = "text files take their delivery date from folders named file_date=<date>"
+    parser.add_argument("--format", choices=[PARQUET, TEXT], default=PARQUET, help=hint)
+
+
 def _add_stream_jobs(parser: argparse.ArgumentParser) -> None:
     jobs = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in STREAMS.items():
@@ -162,6 +166,7 @@ def _add_stream_jobs(parser: argparse.ArgumentParser) -> None:
             arguments.add_argument(path)
         if job is weblog.RegionHitsStream:
             arguments.add_argument("--lookup", required=True)
+        _add_format(arguments)
         arguments.add_argument("--files-per-batch", type=int)
         arguments.add_argument("--every", help="keep running at an interval such as '1 minute'")
 
@@ -194,9 +199,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(_ingest_feed, "source", "output", feed=list(LAYOUTS))
     add(_load_ranges, "source", "output").add_argument("--encoding", default="UTF-8")
     add(_update_ranges, "lookup", "updates", "output")
-    add(_upsert_page_stats, "source", "output")
-    add(_upsert_profiles, "source", "output")
-    add(_upsert_dwell, "positions", "accesses", "output")
+    _add_format(add(_upsert_page_stats, "source", "output"))
+    _add_format(add(_upsert_profiles, "source", "output"))
+    _add_format(add(_upsert_dwell, "positions", "accesses", "output"))
     add(_train_robots, "logs", "labels", "model")
     add(_score_robots, "logs", "model", "output")
     add(_query, "data_dir", name=list(all_queries())).add_argument("output", nargs="?")

@@ -1,5 +1,4 @@
 """Stored tables that take their input batch by batch, in any order and each batch once.
 
-Every class has a `table` and an `apply(batch, rows)`. The delivery jobs and the streaming jobs
-differ only in where their batches come from.
+A batch is either a streaming micro-batch or a delivery: the lines of one `file_date`.
 """

@@ -3,14 +3,14 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from footfall.analytics.dwell import daily_dwell_time, sightings
+from footfall.analytics.dwell import daily_totals, sightings, time_sightings
 from footfall.analytics.movement import access_verdicts, match_events
 from footfall.functions import clock
 from footfall.functions.slots import DEFAULT_SLOTS, DaySlots
 from footfall.sources.dwell import STAY_SCHEMA
-from footfall.storage.versioned import DEFAULT_BUCKETS, VersionedTable, key_bucket
+from footfall.storage.scratch import split_by
+from footfall.storage.versioned import KeyedTable, VersionedTable
 
 _SIGHTING_SCHEMA = "day date, imsi string, second bigint, loc string"
 
@@ -19,10 +19,10 @@ class _SubscriberDays:
     """Results that depend on all events of a subscriber's day, in their order.
 
     A late event can change what is already stored, so the events are kept in a journal. A batch
-    recomputes the subscriber days that it touches and carries the others over.
+    recomputes the subscriber days that it touches and leaves the others as they are.
     """
 
-    def __init__(self, journal: VersionedTable, table: VersionedTable) -> None:
+    def __init__(self, journal: VersionedTable, table: KeyedTable) -> None:
         self._journal = journal
         self.table = table
 
@@ -30,12 +30,10 @@ class _SubscriberDays:
         self, batch: str, events: DataFrame, compute: Callable[[DataFrame], DataFrame]
     ) -> None:
         self._journal.append(batch, events)
-        days = self._journal.partitions([batch])
         keys = ["day", "imsi"]
-        changed = self._journal.read(batches=[batch]).select(keys).distinct()
-        revised = compute(self._journal.read(days).join(changed, keys, "left_semi"))
-        unchanged = self.table.read(days).join(changed, keys, "left_anti")
-        self.table.replace(batch, unchanged.unionByName(revised), days)
+        touched = self._journal.read(batches=[batch]).select(keys).distinct()
+        whole_days = self._journal.read(self._journal.partitions([batch]))
+        self.table.upsert(batch, compute(whole_days.join(touched, keys, "left_semi")))
         self._journal.compact()
 
 
@@ -43,21 +41,33 @@ class DailyDwell(_SubscriberDays):
     """Dwell times per day. A late record takes its time from the record before it."""
 
     def __init__(self, spark: SparkSession, path: str, slots: DaySlots = DEFAULT_SLOTS) -> None:
+        keys = ["day", "imsi", "loc", "time"]
         super().__init__(
             VersionedTable(spark, f"{path}/sightings", _SIGHTING_SCHEMA, "day"),
-            VersionedTable(spark, f"{path}/dwell", f"day date, {STAY_SCHEMA}", "day"),
+            KeyedTable(spark, f"{path}/dwell", f"day date, {STAY_SCHEMA}", keys, "day"),
         )
         self._slots = slots
 
     def apply(self, batch: str, records: DataFrame) -> None:
         """Merge a batch of records."""
-        events = sightings(records).withColumn("day", clock.to_day("second"))
-        self._revise(batch, events, lambda seen: daily_dwell_time(seen, self._slots))
+        self._apply_sightings(batch, sightings(records))
+
+    def apply_deliveries(self, records: DataFrame) -> None:
+        """Merge records one `file_date` after another."""
+        with split_by(sightings(records, "file_date"), "file_date") as deliveries:
+            for delivery, seen in deliveries.items():
+                self._apply_sightings(delivery, seen)
 
     def read(self) -> DataFrame:
         """The current dwell times. The last record of an open slot lasts until the slot's end."""
         return self.table.read()
 
+    def _apply_sightings(self, batch: str, seen: DataFrame) -> None:
+        self._revise(batch, seen.withColumn("day", clock.to_day("second")), self._dwell_times)
+
+    def _dwell_times(self, seen: DataFrame) -> DataFrame:
+        return daily_totals(time_sightings(seen, self._slots))
+
 
 class AccessVerdicts(_SubscriberDays):
     """Whether position reports confirm each network access, whichever of them arrives first."""
@@ -68,7 +78,7 @@ class AccessVerdicts(_SubscriberDays):
         event_schema = f"{_SIGHTING_SCHEMA}, is_report boolean"
         super().__init__(
             VersionedTable(spark, f"{path}/events", event_schema, "day"),
-            VersionedTable(spark, f"{path}/verdicts", self._SCHEMA, "day"),
+            KeyedTable(spark, f"{path}/verdicts", self._SCHEMA, ["imsi", "ts", "loc"], "day"),
         )
 
     def apply(self, batch: str, records: DataFrame) -> None:
@@ -78,40 +88,3 @@ class AccessVerdicts(_SubscriberDays):
     def read(self) -> DataFrame:
         """The current verdicts, including those that a later report may still change."""
         return self.table.read().drop("day")
-
-
-class SubscriberLocations:
-    """Each subscriber's first time, and latest time, station and device."""
-
-    _SCHEMA = """
-        bucket int, imsi string, first_seen timestamp_ntz,
-        latest struct<ts: timestamp_ntz, loc: string, imei: string>
-    """
-
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-        self.table = VersionedTable(spark, f"{path}/locations", self._SCHEMA, "bucket")
-        self._buckets = buckets
-
-    def apply(self, batch: str, records: DataFrame) -> None:
-        """Merge a batch of records. A late record never overwrites a newer one."""
-        seen = records.select(
-            key_bucket("imsi", self._buckets).alias("bucket"),
-            "imsi",
-            F.col("ts").alias("first_seen"),
-            F.struct("ts", "loc", "imei").alias("latest"),
-        )
-        self.table.merge(
-            batch, self._condense(seen), lambda old, new: self._condense(old.unionByName(new))
-        )
-
-    def read(self) -> DataFrame:
-        """The current register."""
-        return self.table.read().selectExpr(
-            "imsi", "latest.loc", "latest.imei", "first_seen", "latest.ts AS last_seen"
-        )
-
-    @staticmethod
-    def _condense(seen: DataFrame) -> DataFrame:
-        return seen.groupBy("bucket", "imsi").agg(
-            F.min("first_seen").alias("first_seen"), F.max("latest").alias("latest")
-        )

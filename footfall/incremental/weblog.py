@@ -6,99 +6,115 @@ from pyspark.sql import functions as F
 from footfall.analytics import measures
 from footfall.analytics.visits import SESSION_GAP, activity_spans
 from footfall.functions import clock
+from footfall.functions.columns import total
 from footfall.operators.sequences import with_session
 from footfall.sources.access_log import timed_requests, with_derived
-from footfall.storage.versioned import DEFAULT_BUCKETS, VersionedTable, cached, key_bucket
+from footfall.sources.tables import without_deliveries
+from footfall.storage.scratch import cached, materialize, split_by, work_folder
+from footfall.storage.versioned import KeyedTable, VersionedTable
 
+_FIGURES = ("views", "unique_ips", "total_bytes")
+_FIGURE_SCHEMA = ", ".join(f"{name} bigint" for name in _FIGURES)
 
-class _PageFigures:
-    """Views, exact visitors and bytes per partition and page.
 
-    Distinct visitors cannot be added up, so a second table keeps each batch's visitors. A batch
-    adds its own and takes off those that an earlier batch has already counted.
+class DailyPageStats:
+    """Views, exact visitors and bytes per day and page. A late hit revises only its own day.
+
+    Distinct visitors cannot be added up, so a second table remembers the delivery that first
+    brought each visitor to a page on a day. Only that delivery counts the visitor.
     """
 
-    HIT_COLUMNS = ("remote_addr", "url", "body_bytes")
+    HIT_COLUMNS = ("remote_addr", "ts", "url", "body_bytes")
+    _VISITOR = ("day", "url", "remote_addr")
 
-    def __init__(self, spark: SparkSession, path: str, partition: str, partition_type: str) -> None:
-        self._keys = [partition, "url"]
-        keys = f"{partition} {partition_type}, url string"
-        figures = "views bigint, unique_ips bigint, total_bytes bigint, last_file_date date"
-        self.table = VersionedTable(spark, f"{path}/pages", f"{keys}, {figures}", partition)
-        self._visitors = VersionedTable(
-            spark, f"{path}/visitors", f"{keys}, remote_addr string, {figures}", partition
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        pages = f"day date, url string, {_FIGURE_SCHEMA}, last_file_date date"
+        visitors = "day date, url string, remote_addr string, file_date date"
+        self.table = VersionedTable(spark, f"{path}/pages", pages, "day")
+        self._visitors = VersionedTable(spark, f"{path}/visitors", visitors, "day")
+
+    def apply_deliveries(self, hits: DataFrame) -> None:
+        """Merge hits one `file_date` after another."""
+        per_visitor = (
+            with_derived(timed_requests(hits), "url", "body_bytes")
+            .groupBy("file_date", *self._VISITOR)
+            .agg(measures.count("views"), measures.total_bytes())
         )
+        with work_folder(hits.sparkSession) as folder:
+            seen = materialize(per_visitor, folder)
+            dates = seen.selectExpr("string(file_date) AS delivery", "string(day) AS day")
+            touched = dict(dates.groupBy("delivery").agg(F.collect_set("day")).collect())
+            additions = self._additions(seen, set().union(*touched.values()))
+            with split_by(additions, "file_date") as deliveries:
+                for delivery, added in deliveries.items():
+                    self._add(delivery, added, touched[delivery])
+        self._visitors.compact()
 
-    def _merge(self, batch: str, hits: DataFrame) -> None:
-        visitor = [*self._keys, "remote_addr"]
-        self._visitors.append(
-            batch,
-            hits.groupBy(visitor).agg(
-                measures.count("views"),
-                F.lit(1).cast("long").alias("unique_ips"),
-                measures.total_bytes(),
-                F.max("file_date").alias("last_file_date"),
-            ),
-        )
-        applied = self._visitors.batches()
-        earlier = set(applied[: applied.index(batch)])
-        touched = self._visitors.partitions([batch])
-        late = self._visitors.read(self._visitors.partitions(earlier), [batch])
-        counted_before = (
-            self._visitors.read(touched, earlier)
-            .select(visitor)
-            .join(late, visitor, "left_semi")
-            .distinct()
-            .withColumn("unique_ips", F.lit(-1))
+    def read(self) -> DataFrame:
+        """The current figures."""
+        return self.table.read()
+
+    def _additions(self, seen: DataFrame, days: set[str]) -> DataFrame:
+        """What each delivery adds to the figures of a day and page."""
+        self._visitors.append_missing(seen, self._VISITOR, days)
+        newcomers = without_deliveries(self._visitors.read(days), self.table.batches())
+        return (
+            seen.unionByName(newcomers.withColumn("unique_ips", F.lit(1)), allowMissingColumns=True)
+            .groupBy("file_date", "day", "url")
+            .agg(*(total(name).alias(name) for name in _FIGURES))
+            .where("views > 0")
         )
+
+    def _add(self, delivery: str, added: DataFrame, days: list[str]) -> None:
         merged = (
-            self.table.read(touched)
-            .unionByName(self._visitors.read(batches=[batch]), allowMissingColumns=True)
-            .unionByName(counted_before, allowMissingColumns=True)
-            .groupBy(self._keys)
-            .agg(
-                *measures.sums("views", "unique_ips", "total_bytes"),
-                F.max("last_file_date").alias("last_file_date"),
-            )
+            self.table.read(days)
+            .unionByName(added.withColumnRenamed("file_date", "last_file_date"))
+            .groupBy("day", "url")
+            .agg(*measures.sums(*_FIGURES), F.max("last_file_date").alias("last_file_date"))
         )
-        self.table.replace(batch, merged, touched)
-        self._visitors.compact()
+        self.table.replace(delivery, merged, days)
 
 
-class DailyPageStats(_PageFigures):
-    """Page figures per day. A late hit revises its own day, and other days are not rewritten."""
+class PageTotals:
+    """Views, exact visitors and bytes per page, over all time.
 
-    HIT_COLUMNS = (*_PageFigures.HIT_COLUMNS, "ts")
+    Distinct visitors cannot be added up, so a second table keeps each batch's visitors. A batch
+    adds its own and takes off those that an earlier batch has already counted.
+    """
+
+    HIT_COLUMNS = ("remote_addr", "url", "body_bytes")
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, "day", "date")
+        visitors = "url string, remote_addr string, views bigint, total_bytes bigint"
+        self.table = KeyedTable(spark, f"{path}/pages", f"url string, {_FIGURE_SCHEMA}", ["url"])
+        self._visitors = VersionedTable(spark, f"{path}/visitors", visitors)
 
     def apply(self, batch: str, hits: DataFrame) -> None:
         """Merge a batch of hits."""
-        self._merge(batch, with_derived(timed_requests(hits), "url", "body_bytes"))
+        visitor = ["url", "remote_addr"]
+        per_visitor = with_derived(hits, "url", "body_bytes").groupBy(visitor)
+        self._visitors.append(
+            batch, per_visitor.agg(measures.count("views"), measures.total_bytes())
+        )
+        applied = self._visitors.batches()
+        arrived = self._visitors.read(batches=[batch])
+        earlier = self._visitors.read(batches=set(applied[: applied.index(batch)]))
+        returning = earlier.select(visitor).join(arrived, visitor, "left_semi").distinct()
+        additions = (
+            arrived.withColumn("unique_ips", F.lit(1))
+            .unionByName(returning.withColumn("unique_ips", F.lit(-1)), allowMissingColumns=True)
+            .groupBy("url")
+            .agg(*measures.sums(*_FIGURES))
+        )
+        with cached(additions):
+            self.table.merge(batch, additions, *measures.sums(*_FIGURES))
+        self._visitors.compact()
 
     def read(self) -> DataFrame:
         """The current figures."""
         return self.table.read()
 
 
-class PageTotals(_PageFigures):
-    """Page figures over all time."""
-
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-        super().__init__(spark, path, "bucket", "int")
-        self._buckets = buckets
-
-    def apply(self, batch: str, hits: DataFrame) -> None:
-        """Merge a batch of hits."""
-        typed = with_derived(hits, "url", "body_bytes")
-        self._merge(batch, typed.withColumn("bucket", key_bucket("url", self._buckets)))
-
-    def read(self) -> DataFrame:
-        """The current figures."""
-        return self.table.read().drop("bucket", "last_file_date")
-
-
 class VisitorProfiles:
     """Each address's first hit, last hit, hits and active days.
 
@@ -108,30 +124,36 @@ class VisitorProfiles:
 
     HIT_COLUMNS = ("remote_addr", "ts", "url", "referer_domain", "http_user_agent")
     _SCHEMA = """
-        bucket int, remote_addr string,
+        remote_addr string,
         first struct<ts: timestamp_ntz, line_id: bigint, url: string, referer_domain: string>,
         last struct<ts: timestamp_ntz, line_id: bigint, http_user_agent: string>,
         hits bigint, days array<date>
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-        self.table = VersionedTable(spark, f"{path}/profiles", self._SCHEMA, "bucket")
-        self._buckets = buckets
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.table = KeyedTable(spark, f"{path}/profiles", self._SCHEMA, ["remote_addr"])
 
-    def apply(self, batch: str, hits: DataFrame) -> None:
-        """Merge a batch of hits."""
-        changes = (
+    def apply_deliveries(self, hits: DataFrame) -> None:
+        """Merge hits one `file_date` after another."""
+        profiles = (
             with_derived(timed_requests(hits), "url", "referer_domain")
-            .groupBy("remote_addr")
+            .groupBy("remote_addr", "file_date")
             .agg(
                 F.min(F.struct("ts", "line_id", "url", "referer_domain")).alias("first"),
                 F.max(F.struct("ts", "line_id", "http_user_agent")).alias("last"),
                 measures.count("hits"),
                 F.collect_set("day").alias("days"),
             )
-            .withColumn("bucket", key_bucket("remote_addr", self._buckets))
         )
-        self.table.merge(batch, changes, self._combine)
+        combined = (
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            *measures.sums("hits"),
+            F.array_distinct(F.flatten(F.collect_list("days"))).alias("days"),
+        )
+        with split_by(profiles, "file_date") as deliveries:
+            for delivery, changes in deliveries.items():
+                self.table.merge(delivery, changes, *combined)
 
     def read(self) -> DataFrame:
         """The current profiles."""
@@ -146,19 +168,6 @@ class VisitorProfiles:
             "bigint(size(days)) AS active_days",
         )
 
-    @staticmethod
-    def _combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return (
-            stored.unionByName(changes)
-            .groupBy("bucket", "remote_addr")
-            .agg(
-                F.min("first").alias("first"),
-                F.max("last").alias("last"),
-                *measures.sums("hits"),
-                F.array_distinct(F.flatten(F.collect_list("days"))).alias("days"),
-            )
-        )
-
 
 class VisitSessions:
     """Visits, stored under the day on which they end.

@@ -1,57 +1,37 @@
 """Jobs that merge deliveries into stored tables, one `file_date` after another.
 
 A table remembers its deliveries. Running a job again skips those, and goes on with the first
-one that is new or was left unfinished.
+one that is new or was left unfinished. However many are waiting, the raw lines are read once.
 """
 
-import logging
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from footfall.incremental.mobility import DailyDwell
 from footfall.incremental.weblog import DailyPageStats, VisitorProfiles
 from footfall.sources.access_log import parse_hits
 from footfall.sources.feeds import parse_records
-from footfall.sources.tables import delivery_dates, spread
-from footfall.storage.versioned import VersionedTable
-
-logger = logging.getLogger(__name__)
+from footfall.sources.tables import without_deliveries
 
 
-def pending_deliveries(
-    table: VersionedTable, *raw: DataFrame
-) -> Iterator[tuple[str, list[DataFrame]]]:
-    """The name of each delivery that a table lacks, with its lines from every raw table."""
-    dates = delivery_dates(*raw)
-    applied = set(table.batches())
-    for date in dates:
-        if date.isoformat() not in applied:
-            logger.info("merging the delivery of %s into %s", date, table.path)
-            parts = [lines.where(F.col("file_date") == date) for lines in raw]
-            yield date.isoformat(), [spread(part, "line", share=1 / len(dates)) for part in parts]
+def _upsert_hits(log: DataFrame, target: DailyPageStats | VisitorProfiles) -> DataFrame:
+    waiting = without_deliveries(log, target.table.batches())
+    target.apply_deliveries(parse_hits(waiting, *target.HIT_COLUMNS))
+    return target.read()
 
 
 def upsert_daily_page_stats(log: DataFrame, output: str) -> DataFrame:
     """Bring the daily page figures up to date with a raw log, and return them."""
-    stats = DailyPageStats(log.sparkSession, output)
-    for delivery, (lines,) in pending_deliveries(stats.table, log):
-        stats.apply(delivery, parse_hits(lines, *stats.HIT_COLUMNS))
-    return stats.read()
+    return _upsert_hits(log, DailyPageStats(log.sparkSession, output))
 
 
 def upsert_visitor_profiles(log: DataFrame, output: str) -> DataFrame:
     """Bring the visitor profiles up to date with a raw log, and return them."""
-    profiles = VisitorProfiles(log.sparkSession, output)
-    for delivery, (lines,) in pending_deliveries(profiles.table, log):
-        profiles.apply(delivery, parse_hits(lines, *profiles.HIT_COLUMNS))
-    return profiles.read()
+    return _upsert_hits(log, VisitorProfiles(log.sparkSession, output))
 
 
 def upsert_daily_dwell(positions: DataFrame, accesses: DataFrame, output: str) -> DataFrame:
     """Bring the daily dwell times up to date with both raw feeds, and return them."""
     dwell = DailyDwell(positions.sparkSession, output)
-    for delivery, feeds in pending_deliveries(dwell.table, positions, accesses):
-        dwell.apply(delivery, parse_records(*feeds))
+    waiting = [without_deliveries(feed, dwell.table.batches()) for feed in (positions, accesses)]
+    dwell.apply_deliveries(parse_records(*waiting))
     return dwell.read()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.analytics.ranges import region_lookup
 from footfall.jobs import deliveries
-from footfall.sources.tables import read_feeds, read_table
+from footfall.sources.tables import read_feeds, read_log, read_table
 from footfall.storage.scratch import result_path
 from footfall.streaming import mobility, weblog, words
 from footfall.streaming.backfill import backfill
@@ -17,14 +17,12 @@ def _backfilled(job: StreamJob, data_dir: str) -> DataFrame:
 
 def daily_page_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily page figures, merged delivery by delivery."""
-    log = read_table(spark, data_dir, "access_log")
-    return deliveries.upsert_daily_page_stats(log, result_path(spark))
+    return deliveries.upsert_daily_page_stats(read_log(spark, data_dir), result_path(spark))
 
 
 def visitor_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile per client address, merged delivery by delivery."""
-    log = read_table(spark, data_dir, "access_log")
-    return deliveries.upsert_visitor_profiles(log, result_path(spark))
+    return deliveries.upsert_visitor_profiles(read_log(spark, data_dir), result_path(spark))
 
 
 def daily_dwell_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

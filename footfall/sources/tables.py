@@ -1,14 +1,21 @@
-"""The raw tables of a data folder, each stored as `<name>.parquet`."""
+"""The raw tables: their schemas, their files, and data folders of `<name>.parquet`."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
+from footfall.functions import clock
+from footfall.functions.text import non_empty
 from footfall.sources.access_log import parse_hits
 from footfall.sources.feeds import parse_records
 from footfall.sources.ip_ranges import RANGE_SCHEMA
+from footfall.storage import files
 from footfall.storage.scratch import work_folder
 
 SCHEMAS = {
@@ -27,27 +34,59 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string",
 }
 FEED_TABLES = ("position_feed", "network_feed")
+PARQUET = "parquet"
+TEXT = "text"
+
+
+def _folder_value(column: str) -> Column:
+    return non_empty(F.regexp_extract("_metadata.file_path", f"/{column}=([^/]*)/", 1))
+
+
+def load_raw(
+    reader: DataFrameReader | DataStreamReader, name: str, path: str, file_format: str = PARQUET
+) -> DataFrame:
+    """A raw table under its declared schema, as a batch or as a stream.
+
+    A text file holds only lines, without a `line_id`. Folders named `file_date=<date>` and
+    `web_server=<name>` above it give those columns. Without the first, it counts as delivered on
+    the day, in UTC, on which it was last changed.
+    """
+    if file_format != TEXT:
+        return reader.schema(SCHEMAS[name]).format(file_format).load(path)
+    changed_on = clock.to_day(F.unix_seconds("_metadata.file_modification_time"))
+    columns = {
+        "line": F.col("value"),
+        "line_id": F.lit(None).cast("long"),
+        "file_name": F.col("_metadata.file_name"),
+        "file_date": F.coalesce(_folder_value("file_date").try_cast("date"), changed_on),
+        "web_server": _folder_value("web_server"),
+    }
+    declared = StructType.fromDDL(SCHEMAS[name]).names
+    return reader.text(path).select(*(columns[column].alias(column) for column in declared))
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where a raw table lies."""
+    """Where a raw table lies in a data folder."""
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A raw table under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """A raw table of a data folder."""
+    return load_raw(spark.read, name, table_path(data_dir, name))
 
 
-def spread(rows: DataFrame, key: str, share: float = 1.0) -> DataFrame:
-    """Give every core a part, by `key`, of a scan whose few splits would leave most cores idle.
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Give every core a part, by `key`, of a Parquet scan that would leave most cores idle.
 
-    `share` is the part of the splits that a filter is expected to leave with rows. A scan with
-    enough splits is returned as it is, so large inputs are never shuffled for this.
+    A row group is read by one task, however finely its file is split. A scan with enough splits
+    and row groups is returned as it is, so large inputs are never shuffled for this.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    busy = rows.rdd.getNumPartitions() * share
-    return rows.repartition(cores, key) if busy < cores / 2 else rows
+    spark = scan.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    tasks = scan.rdd.getNumPartitions()
+    if cores / 2 <= tasks <= 2 * cores and len(paths := scan.inputFiles()) < cores / 2:
+        tasks = sum(files.row_groups(spark, unquote(path)) for path in paths)
+    return scan.repartition(cores, key) if tasks < cores / 2 else scan
 
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +117,11 @@ def delivery_dates(first: DataFrame, *others: DataFrame) -> list[date]:
     return sorted(row.file_date for row in dates.distinct().collect())
 
 
+def without_deliveries(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The rows whose `file_date`, written as `yyyy-MM-dd`, is none of the given names."""
+    return rows.where(~F.col("file_date").cast("string").isin(*names))
+
+
 @contextmanager
 def as_text_files(spark: SparkSession, data_dir: str, name: str) -> Iterator[str]:
     """Restore an archived table's lines to a folder of text files for the length of a block."""

@@ -41,6 +41,22 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]
     return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
 
+def row_groups(spark: SparkSession, path: str) -> int:
+    """The number of row groups in a Parquet file."""
+    system, location = _resolve(spark, path)
+    reader = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader")
+    return reader.readFooter(system.getConf(), location).getBlocks().size()
+
+
+def stamp_parts(spark: SparkSession, folder: str, epoch_seconds: int) -> int:
+    """Set the modification time of a folder's part files, and return how many there are."""
+    system, pattern = _resolve(spark, f"{folder}/part-*")
+    parts = system.globStatus(pattern)
+    for part in parts:
+        system.setTimes(part.getPath(), epoch_seconds * 1000, -1)
+    return len(parts)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _resolve(spark, path)

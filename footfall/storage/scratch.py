@@ -1,7 +1,8 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,3 +44,25 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     path = f"{folder}/{uuid4().hex}" if folder else result_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def split_by(rows: DataFrame, column: str) -> Iterator[dict[str, DataFrame]]:
+    """Compute the rows once and yield them by the text of a date column, earliest first."""
+    spark = rows.sparkSession
+    with work_folder(spark) as folder:
+        path = f"{folder}/parts"
+        rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
+        stored = spark.read.schema(rows.schema).parquet(path)
+        values = files.partition_values(spark, path, column)
+        yield {value: stored.where(stored[column] == value) for value in values}
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block. Lost parts are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

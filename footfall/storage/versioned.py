@@ -1,38 +1,38 @@
-"""A partitioned Parquet table that takes each named batch of changes exactly once."""
+"""Parquet tables that take each named batch of changes exactly once."""
 
 import json
-from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Collection, Sequence
 from copy import deepcopy
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.storage import files
 
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
 Names = Collection[str] | None
 
-DEFAULT_BUCKETS = 8
 MAX_PIECES = 24
+_UNPARTITIONED = ""
 
 
 class VersionedTable:
-    """Parquet files under `version=<n>/<partition>=<value>/`, for one writer at a time.
+    """Parquet files under `version=<n>/`, optionally partitioned, for one writer at a time.
 
-    A batch writes only the partitions that it changes, into a new version. That version's
-    manifest names the batches applied so far and the versions that hold each partition. Data
-    and manifest appear in one rename, so a stop can neither lose a batch nor apply it twice, and
-    no file is ever overwritten under a reader. Partition values are never null, and are passed
-    around as text.
+    A batch writes only what it changes, into a new version. That version's manifest names the
+    batches applied so far and the versions that hold each partition. Data and manifest appear in
+    one rename, so a stop can neither lose a batch nor apply it twice, and no file is ever
+    overwritten under a reader. Partition values are never null, and are passed around as text.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition: str | None = None
+    ) -> None:
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(schema)
+        self.columns = StructType.fromDDL(schema).names
         self.partition = partition
+        self._stored_schema = f"{schema}, version int"
         self._latest = {"batches": [], "partitions": {}}
 
     def batches(self) -> list[str]:
@@ -45,11 +45,7 @@ class VersionedTable:
 
     def read(self, partitions: Names = None, batches: Names = None) -> DataFrame:
         """The current rows, optionally only those in certain partitions or from certain batches."""
-        folders = [self._piece_folder(*piece) for piece in self._pieces(partitions, batches)]
-        reader = self.spark.read.schema(self.schema)
-        if not folders:
-            return reader.parquet().limit(0)
-        return reader.option("basePath", self.path).parquet(*folders).select(self.schema.names)
+        return self._scan(partitions, batches).select(self.columns)
 
     def replace(self, batch: str, rows: DataFrame, partitions: Collection[str]) -> None:
         """Empty the given partitions and add rows. A batch that was applied before is ignored."""
@@ -61,10 +57,7 @@ class VersionedTable:
         for value in partitions:
             manifest["partitions"].pop(value, None)
         with files.publishing(self.spark, self._folder(version)) as draft:
-            # Rebalancing joins small partitions into few files and splits hot ones over tasks.
-            balanced = rows.select(self.schema.names).hint("rebalance", self.partition)
-            balanced.write.partitionBy(self.partition).parquet(draft)
-            for value in files.partition_values(self.spark, draft, self.partition):
+            for value in self._write(rows.select(self.columns), draft):
                 manifest["partitions"].setdefault(value, []).append(version)
             files.write_text(self.spark, f"{draft}/_manifest.json", json.dumps(manifest))
         self._latest = manifest
@@ -73,15 +66,20 @@ class VersionedTable:
         """Add rows."""
         self.replace(batch, rows, partitions=())
 
-    def append_missing(self, batch: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose keys their partition does not hold yet."""
-        with self._touched_by(rows) as touched:
-            self.append(batch, _without_keys_of(rows, self.read(touched), keys))
-
-    def merge(self, batch: str, changes: DataFrame, combine: Merge) -> None:
-        """Rewrite the partitions that `changes` touches as `combine(stored rows, changes)`."""
-        with self._touched_by(changes) as touched:
-            self.replace(batch, combine(self.read(touched), changes), touched)
+    def append_missing(self, rows: DataFrame, keys: Sequence[str], partitions: Names) -> None:
+        """Add one row for each key that the given partitions lack, with its smallest values.
+
+        Doing so again adds nothing, so this batch needs no name.
+        """
+        stored = self.read(partitions).select(*keys, F.lit(True).alias("_stored"))
+        smallest = [F.min(name).alias(name) for name in self.columns if name not in keys]
+        missing = (
+            rows.unionByName(stored, allowMissingColumns=True)
+            .groupBy(*keys)
+            .agg(F.count("_stored").alias("_stored"), *smallest)
+            .where(F.col("_stored") == 0)
+        )
+        self.append(f"addition {len(self.batches())}", missing)
 
     def compact(self, max_pieces: int = MAX_PIECES) -> None:
         """Rewrite the partitions that more than `max_pieces` batches have added to."""
@@ -93,26 +91,45 @@ class VersionedTable:
             self.replace(f"compaction {len(manifest['batches'])}", self.read(scattered), scattered)
 
     def superseded(self) -> list[str]:
-        """The partition folders that the table no longer reads, for a retention policy."""
+        """The data folders that the table no longer reads, for a retention policy."""
         live = set(self._pieces(None, None))
         return [
-            self._piece_folder(version, value)
+            self._data_folder(self._folder(version), value)
             for version in range(len(self._latest["batches"]))
-            for value in files.partition_values(self.spark, self._folder(version), self.partition)
+            for value in self._values_in(self._folder(version))
             if (version, value) not in live
         ]
 
-    @contextmanager
-    def _touched_by(self, rows: DataFrame) -> Iterator[list[str]]:
-        with cached(rows):
-            values = rows.select(F.col(self.partition).cast("string")).distinct().collect()
-            yield [row[0] for row in values]
+    def _scan(self, partitions: Names = None, batches: Names = None) -> DataFrame:
+        """The stored rows, each with the `version` that wrote it."""
+        folders = [
+            self._data_folder(self._folder(version), value)
+            for version, value in self._pieces(partitions, batches)
+        ]
+        reader = self.spark.read.schema(self._stored_schema)
+        if not folders:
+            return reader.parquet().limit(0)
+        return reader.option("basePath", self.path).parquet(*folders)
+
+    def _write(self, rows: DataFrame, folder: str) -> list[str]:
+        """Write a version's rows and return the partitions that they fill."""
+        if self.partition:
+            # Rebalancing joins small partitions into few files and splits hot ones over tasks.
+            rows.hint("rebalance", self.partition).write.partitionBy(self.partition).parquet(folder)
+        else:
+            rows.write.parquet(self._data_folder(folder, _UNPARTITIONED))
+        return self._values_in(folder)
+
+    def _values_in(self, folder: str) -> list[str]:
+        if self.partition:
+            return files.partition_values(self.spark, folder, self.partition)
+        return [_UNPARTITIONED]
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
 
-    def _piece_folder(self, version: int, value: str) -> str:
-        return f"{self._folder(version)}/{self.partition}={value}"
+    def _data_folder(self, folder: str, value: str) -> str:
+        return f"{folder}/{self.partition}={value}" if self.partition else f"{folder}/rows"
 
     def _manifest(self) -> dict:
         """The newest manifest, read again only once a further version has appeared."""
@@ -133,35 +150,44 @@ class VersionedTable:
         ]
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for the length of a block. Lost parts are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+class KeyedTable(VersionedTable):
+    """A table with one row per key. A batch writes only the rows that it inserts or updates.
 
+    The newest version of a key hides the older ones until a compaction drops them. Null is a key
+    value like any other.
+    """
 
-def key_bucket(key: str, buckets: int) -> Column:
-    """A partition value for tables whose key has no date in it. A table keeps its `buckets`."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-def _without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.join(others, [rows[key].eqNullSafe(others[key]) for key in keys], "left_anti")
-
-
-def adding(*keys: str) -> Merge:
-    """A merge that adds up every column other than the keys."""
-
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in stored.columns if name not in keys]
-        return stored.unionByName(changes).groupBy(*keys).agg(*sums)
-
-    return combine
-
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        partition: str | None = None,
+    ) -> None:
+        super().__init__(spark, path, schema, partition)
+        self.keys = list(keys)
 
-def superseding(*keys: str) -> Merge:
-    """A merge in which a changed row takes the place of the stored row with the same keys."""
-    return lambda stored, changes: _without_keys_of(stored, changes, keys).unionByName(changes)
+    def read(self, partitions: Names = None, batches: Names = None) -> DataFrame:
+        return self._newest(self._scan(partitions, batches), 1).select(self.columns)
+
+    def upsert(self, batch: str, rows: DataFrame) -> None:
+        """Store one row per key, in place of the key's stored row if there is one."""
+        self.append(batch, rows)
+        self.compact()
+
+    def merge(self, batch: str, changes: DataFrame, *aggregates: Column) -> None:
+        """Upsert the `aggregates` of each key's one row of `changes` and its stored row.
+
+        `changes` is read twice and should be cheap to read again.
+        """
+        known = self._scan()
+        same_key = [known[key].eqNullSafe(changes[key]) for key in self.keys]
+        versions = known.join(changes, same_key, "left_semi").unionByName(
+            changes.select(*self.columns, F.lit(len(self.batches())).alias("version"))
+        )
+        self.upsert(batch, self._newest(versions, 2).groupBy(self.keys).agg(*aggregates))
+
+    def _newest(self, versions: DataFrame, count: int) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(self.keys).orderBy(F.desc("version")))
+        return versions.withColumn("_age", age).where(F.col("_age") <= count)

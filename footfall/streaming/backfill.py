@@ -1,46 +1,40 @@
 """Backfill: run a streaming job over archived tables, as if their files were arriving now."""
 
+import time
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.sources.tables import delivery_dates
 from footfall.storage import files
 from footfall.storage.scratch import work_folder
 from footfall.streaming.job import StreamJob
 
-WAVES = 3
-# A table in date order gives a wave few files. Small row groups let many tasks share each one.
-_SPLITTABLE = {"parquet.block.row.count.limit": "50000"}
+BATCHES = 3
 
 
-def _wave(archives: Sequence[DataFrame], waves: int) -> Column:
-    """Whole deliveries in date order, or whole files where a table has no delivery date."""
-    if "file_date" not in archives[0].columns:
-        return F.pmod(F.xxhash64("file_name"), F.lit(waves))
-    dates = delivery_dates(*archives)
-    openers = [dates[len(dates) * wave // waves] for wave in range(1, waves) if dates]
-    return sum(((F.col("file_date") >= opener).cast("int") for opener in openers), F.lit(0))
+def _deliver(archive: DataFrame, inbox: str, batches: int) -> int:
+    """Write an archive as files that a stream takes in delivery order, and return their number.
 
-
-def backfill(job: StreamJob, archives: Sequence[DataFrame], waves: int = WAVES) -> DataFrame:
-    """Feed a job its archived inputs in waves, and return its final result.
-
-    The job starts from its checkpoint for every wave, just as it does when run on a schedule.
+    A table without a `file_date` is delivered in groups of whole files.
     """
-    spark = job.spark
-    wave = _wave(archives, waves)
-    with work_folder(spark) as folder:
-        inboxes = {name: f"{folder}/inbox/{name}" for name in job.INPUTS}
-        for name, archive in zip(job.INPUTS, archives, strict=True):
-            writer = archive.withColumn("wave", wave).write.options(**_SPLITTABLE)
-            writer.partitionBy("wave").parquet(f"{folder}/{name}")
-            files.make_folder(spark, inboxes[name])
-        for number in range(waves):
-            for name, inbox in inboxes.items():
-                waiting = f"{folder}/{name}/wave={number}"
-                if files.exists(spark, waiting):
-                    files.rename(spark, waiting, f"{inbox}/{number}")
-            job.catch_up(*inboxes.values())
+    spark = archive.sparkSession
+    dated = "file_date" in archive.columns
+    delivery = F.col("file_date") if dated else F.pmod(F.xxhash64("file_name"), F.lit(batches))
+    archive.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(inbox)
+    deliveries = files.partition_values(spark, inbox, "delivery")
+    # A file stream takes the oldest files first.
+    arrivals = enumerate(deliveries, int(time.time()) - len(deliveries))
+    return sum(files.stamp_parts(spark, f"{inbox}/delivery={name}", at) for at, name in arrivals)
+
+
+def backfill(job: StreamJob, archives: Sequence[DataFrame], batches: int = BATCHES) -> DataFrame:
+    """Stream a job's archived inputs in about `batches` steps, and return its final result."""
+    with work_folder(job.spark) as folder:
+        inboxes = [f"{folder}/{name}" for name in job.INPUTS]
+        most_files = max(
+            _deliver(archive, inbox, batches)
+            for archive, inbox in zip(archives, inboxes, strict=True)
+        )
+        job.catch_up(*inboxes, files_per_batch=-(-most_files // batches))
     return job.finish()

@@ -2,6 +2,8 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from functools import partial
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall.functions import clock
 from footfall.session import temporary_settings
-from footfall.sources.tables import SCHEMAS
+from footfall.sources.tables import PARQUET, load_raw
+from footfall.storage.versioned import KeyedTable
 
 LATE_DAYS = 2
 
@@ -17,12 +20,13 @@ LATE_DAYS = 2
 class StreamJob(ABC):
     """Streaming queries that keep tables below `output` current, with their checkpoints.
 
-    A job reads one folder of Parquet files for each raw table in `INPUTS`. Spark's checkpoint
-    fixes the files of every batch and the tables take each batch once, so a restart loses
-    nothing and counts nothing twice.
+    A job reads one folder of Parquet or text files for each raw table in `INPUTS`. Spark's
+    checkpoint fixes the files of every batch and the tables take each batch once, so a restart
+    loses nothing and counts nothing twice.
     """
 
-    INPUTS: tuple[str, ...]
+    INPUTS: ClassVar[tuple[str, ...]]
+    SETTINGS: ClassVar[dict[str, str]] = {}
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.spark = spark
@@ -41,16 +45,22 @@ class StreamJob(ABC):
         return self.read()
 
     def start(
-        self, *folders: str, files_per_batch: int | None = None, **trigger
+        self,
+        *folders: str,
+        file_format: str = PARQUET,
+        files_per_batch: int | None = None,
+        **trigger: str | bool,
     ) -> list[StreamingQuery]:
         """Start the queries. `trigger` takes the arguments of `DataStreamWriter.trigger`."""
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        reader = self.spark.readStream.options(recursiveFileLookup=True, **limit)
         streams = [
-            self._stream(table, folder, files_per_batch)
+            load_raw(reader, table, folder, file_format)
             for table, folder in zip(self.INPUTS, folders, strict=True)
         ]
         # Every batch updates the stored tables, so a batch without data has nothing to emit.
         quiet = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-        with temporary_settings(self.spark, quiet | self._settings()):
+        with temporary_settings(self.spark, quiet | self.SETTINGS):
             return [
                 writer.option("checkpointLocation", f"{self.output}/checkpoints/{name}")
                 .trigger(**(trigger or {"processingTime": "1 minute"}))
@@ -58,9 +68,13 @@ class StreamJob(ABC):
                 for name, writer in self.writers(*streams).items()
             ]
 
-    def catch_up(self, *folders: str, files_per_batch: int | None = None) -> None:
+    def catch_up(
+        self, *folders: str, file_format: str = PARQUET, files_per_batch: int | None = None
+    ) -> None:
         """Process the files that have arrived since the last run, and stop."""
-        queries = self.start(*folders, files_per_batch=files_per_batch, availableNow=True)
+        queries = self.start(
+            *folders, file_format=file_format, files_per_batch=files_per_batch, availableNow=True
+        )
         try:
             for query in queries:
                 query.awaitTermination()
@@ -72,15 +86,6 @@ class StreamJob(ABC):
         """The raw lines that the job did not admit, each with its `reason`."""
         return self.spark.read.parquet(f"{self.output}/set_aside")
 
-    def _settings(self) -> dict[str, str]:
-        return {}
-
-    def _stream(self, table: str, folder: str, files_per_batch: int | None) -> DataFrame:
-        reader = self.spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(folder)
-
     def _set_aside_writer(self, rejected: DataFrame) -> DataStreamWriter:
         return rejected.writeStream.format("parquet").option("path", f"{self.output}/set_aside")
 
@@ -91,6 +96,19 @@ def each_batch(rows: DataFrame, apply: Callable[[str, DataFrame], None]) -> Data
     return writer.foreachBatch(lambda batch, number: apply(str(number), batch))
 
 
+def upsert_totals(table: KeyedTable, batch: str, changed: DataFrame) -> None:
+    """Store the changed rows of a streaming aggregation."""
+    if batch in table.batches():
+        # Spark saves a batch's state only as it computes the rows, so a repeat has to run too.
+        changed.write.format("noop").mode("append").save()
+    table.upsert(batch, changed)
+
+
+def upserting(totals: DataFrame, table: KeyedTable) -> DataStreamWriter:
+    """A writer that keeps a table equal to a streaming aggregation."""
+    return each_batch(totals, partial(upsert_totals, table))
+
+
 def lateness(late_days: int = LATE_DAYS) -> Column:
     """`too_late` or `dated_ahead` for a `ts` that does not fit its `file_date`, else null.
 

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from footfall.incremental.mobility import AccessVerdicts, DailyDwell, SubscriberLocations
+from footfall.incremental.mobility import AccessVerdicts, DailyDwell
 from footfall.sources.feeds import parse_feeds, parse_records
 from footfall.sources.tables import FEED_TABLES
-from footfall.streaming.job import StreamJob, each_batch, lateness
+from footfall.storage.versioned import KeyedTable
+from footfall.streaming.job import StreamJob, each_batch, lateness, upserting
 
 
 class TimelyFeedStream(StreamJob):
@@ -53,18 +54,30 @@ class FeedMatchStream(TimelyFeedStream):
 
 
 class SubscriberLocationStream(StreamJob):
-    """Every subscriber's latest station and device, from all records that are not dated ahead."""
+    """Every subscriber's latest station and device, from all records that are not dated ahead.
+
+    The state is one row per subscriber, which a late record never sets back.
+    """
 
     INPUTS = FEED_TABLES
+    _SCHEMA = """
+        imsi string, loc string, imei string, first_seen timestamp_ntz, last_seen timestamp_ntz
+    """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        self._locations = SubscriberLocations(spark, output)
+        self.table = KeyedTable(spark, f"{output}/locations", self._SCHEMA, ["imsi"])
 
     def writers(self, positions: DataFrame, accesses: DataFrame) -> dict[str, DataStreamWriter]:
-        records = parse_records(positions, accesses).where("day <= file_date")
-        seen = records.select("imsi", "ts", "loc", "imei")
-        return {"locations": each_batch(seen, self._locations.apply)}
+        latest = F.max(F.struct(F.col("ts").alias("last_seen"), "loc", "imei"))
+        locations = (
+            parse_records(positions, accesses)
+            .where("day <= file_date")
+            .groupBy("imsi")
+            .agg(F.min("ts").alias("first_seen"), latest.alias("latest"))
+            .select("imsi", "first_seen", "latest.*")
+        )
+        return {"locations": upserting(locations, self.table)}
 
     def read(self) -> DataFrame:
-        return self._locations.read()
+        return self.table.read()

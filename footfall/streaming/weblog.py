@@ -1,7 +1,8 @@
 """Streaming jobs over the access log.
 
-Counts per time window live in Spark's state store behind a watermark. Results whose keys never
-expire, or in which one key can be hot, are merged into their stored table batch by batch.
+Counts live in Spark's state store, behind a watermark where their windows close. Spark keeps
+sessions and distinct rows by sending all rows of a key to one task, so those are condensed batch
+by batch instead and merged into their stored table.
 """
 
 from abc import abstractmethod
@@ -17,11 +18,19 @@ from footfall.functions import clock
 from footfall.incremental.weblog import PageTotals, VisitSessions
 from footfall.operators.intervals import RangeLookup
 from footfall.sources.access_log import parse_columns, parse_hits, timed_requests
-from footfall.storage.versioned import VersionedTable, adding, superseding
-from footfall.streaming.job import LATE_DAYS, StreamJob, each_batch, lateness
+from footfall.sources.tables import delivery_dates
+from footfall.storage.versioned import KeyedTable, VersionedTable
+from footfall.streaming.job import (
+    LATE_DAYS,
+    StreamJob,
+    each_batch,
+    lateness,
+    upsert_totals,
+    upserting,
+)
 
-# Windowed counts are few and are summed before the shuffle, whatever the size of the log.
-WINDOW_STATE_PARTITIONS = 4
+# Counts per window or region are few and are summed before the shuffle, however large the log.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 
 class LogStream(StreamJob):
@@ -39,10 +48,13 @@ class TimelyLogStream(LogStream):
     HIT_COLUMNS: tuple[str, ...]
 
     @abstractmethod
-    def _writer(self, admitted: DataFrame) -> DataStreamWriter: ...
+    def _writer(self, lines: DataFrame) -> DataStreamWriter:
+        """The query that keeps the job's table current from the `_admitted` hits."""
+
+    def _admitted(self, lines: DataFrame) -> DataFrame:
+        return timed_requests(parse_hits(lines, *self.HIT_COLUMNS)).where(lateness().isNull())
 
     def writers(self, lines: DataFrame) -> dict[str, DataStreamWriter]:
-        admitted = timed_requests(parse_hits(lines, *self.HIT_COLUMNS)).where(lateness().isNull())
         reason = (
             F.when(~F.col("is_valid"), "invalid")
             .when(F.col("ts").isNull(), "bad_time")
@@ -50,7 +62,7 @@ class TimelyLogStream(LogStream):
         )
         rejected = parse_columns(lines, "ts").select(*lines.columns, reason.alias("reason"))
         return {
-            "admitted": self._writer(admitted),
+            "admitted": self._writer(lines),
             "set_aside": self._set_aside_writer(rejected.where("reason IS NOT NULL")),
         }
 
@@ -58,15 +70,16 @@ class TimelyLogStream(LogStream):
 class WindowedLogStream(TimelyLogStream):
     """A job that counts hits per hour-long window. Files must arrive in `file_date` order."""
 
-    def _settings(self) -> dict[str, str]:
-        return {"spark.sql.shuffle.partitions": str(WINDOW_STATE_PARTITIONS)}
+    SETTINGS = _SMALL_STATE
 
-    @staticmethod
-    def _windows(admitted: DataFrame, slide: str, keys: list[str], *figures: Column) -> DataFrame:
+    def _windows(
+        self, lines: DataFrame, slide: str, keys: list[str], *figures: Column
+    ) -> DataFrame:
         """Figures per window, with `window_start` and its `day`."""
         # A watermark needs an instant, so the wall clock is read as if it were UTC.
         counted = (
-            admitted.withColumn("event_time", F.timestamp_seconds("second"))
+            self._admitted(lines)
+            .withColumn("event_time", F.timestamp_seconds("second"))
             .withWatermark("event_time", f"{LATE_DAYS + 1} days")
             .groupBy(F.window("event_time", "1 hour", slide), *keys)
             .agg(measures.count("hits"), *figures)
@@ -83,22 +96,16 @@ class HourlyHitsStream(WindowedLogStream):
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        schema = "hour string, hits bigint, errors bigint, total_bytes bigint, day date"
-        self.table = VersionedTable(spark, f"{output}/hours", schema, "day")
-
-    def _writer(self, admitted: DataFrame) -> DataStreamWriter:
-        hours = (
-            self._windows(admitted, "1 hour", [], measures.errors(), measures.total_bytes())
-            .withColumn("hour", clock.hour_label("window_start"))
-            .drop("window_start")
-        )
-        return each_batch(hours, self._apply)
+        schema = "hour string, hits bigint, errors bigint, total_bytes bigint"
+        self.table = KeyedTable(spark, f"{output}/hours", schema, ["hour"])
 
-    def _apply(self, batch: str, hours: DataFrame) -> None:
-        self.table.merge(batch, hours, superseding("hour"))
+    def _writer(self, lines: DataFrame) -> DataStreamWriter:
+        windows = self._windows(lines, "1 hour", [], measures.errors(), measures.total_bytes())
+        hours = windows.withColumn("hour", clock.hour_label("window_start"))
+        return upserting(hours, self.table)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("day")
+        return self.table.read()
 
 
 class ErrorAlertStream(WindowedLogStream):
@@ -114,16 +121,17 @@ class ErrorAlertStream(WindowedLogStream):
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        self.windows = VersionedTable(spark, f"{output}/windows", self._SCHEMA, "day")
+        keys = ["web_server", "window_start"]
+        self.windows = KeyedTable(spark, f"{output}/windows", self._SCHEMA, keys, "day")
         self.table = VersionedTable(spark, f"{output}/alerts", self._SCHEMA, "day")
 
-    def _writer(self, admitted: DataFrame) -> DataStreamWriter:
+    def _writer(self, lines: DataFrame) -> DataStreamWriter:
         errors = measures.errors(measures.SERVER_ERROR)
-        windows = self._windows(admitted, "15 minutes", ["web_server"], errors)
+        windows = self._windows(lines, "15 minutes", ["web_server"], errors)
         return each_batch(windows, self._apply)
 
     def _apply(self, batch: str, windows: DataFrame) -> None:
-        self.windows.merge(batch, windows, superseding("web_server", "window_start"))
+        upsert_totals(self.windows, batch, windows)
         self._judge(days_from_newest=-LATE_DAYS)
 
     def _judge(self, days_from_newest: int) -> None:
@@ -162,8 +170,7 @@ class ErrorAlertStream(WindowedLogStream):
 class LogIngestStream(TimelyLogStream):
     """A typed table of hits, stored by day, without the lines that a server sent again.
 
-    Copies share their logged time, so a batch is checked only against the days that it touches.
-    Unlike a state store, the batch is condensed before its shuffle, so a flood of one line is cheap.
+    Copies share their logged time, so a batch is checked only against the days that it can admit.
     """
 
     HIT_COLUMNS = ("remote_addr", "ts", "url", "status")
@@ -176,11 +183,16 @@ class LogIngestStream(TimelyLogStream):
         super().__init__(spark, output)
         self.table = VersionedTable(spark, f"{output}/hits", self._SCHEMA, "day")
 
-    def _writer(self, admitted: DataFrame) -> DataStreamWriter:
-        return each_batch(admitted.select(self.table.schema.names), self._apply)
+    def _writer(self, lines: DataFrame) -> DataStreamWriter:
+        return each_batch(lines.drop("line_id"), lambda _, batch: self._add(batch))
 
-    def _apply(self, batch: str, hits: DataFrame) -> None:
-        self.table.append_missing(batch, hits.distinct(), keys=["web_server", "line"])
+    def _add(self, lines: DataFrame) -> None:
+        admissible = {
+            (delivered - timedelta(late)).isoformat()
+            for delivered in delivery_dates(lines)
+            for late in range(LATE_DAYS + 1)
+        }
+        self.table.append_missing(self._admitted(lines), self.table.columns, admissible)
         self.table.compact()
 
     def read(self) -> DataFrame:
@@ -196,8 +208,8 @@ class VisitSessionStream(TimelyLogStream):
         super().__init__(spark, output)
         self._sessions = VisitSessions(spark, output)
 
-    def _writer(self, admitted: DataFrame) -> DataStreamWriter:
-        return each_batch(admitted.select(*self.HIT_COLUMNS), self._sessions.apply)
+    def _writer(self, lines: DataFrame) -> DataStreamWriter:
+        return each_batch(self._admitted(lines).select(*self.HIT_COLUMNS), self._sessions.apply)
 
     def read(self) -> DataFrame:
         return self._sessions.read()
@@ -212,7 +224,7 @@ class PageTotalsStream(LogStream):
 
     def writers(self, lines: DataFrame) -> dict[str, DataStreamWriter]:
         columns = PageTotals.HIT_COLUMNS
-        hits = parse_hits(lines, *columns).select("file_date", *columns)
+        hits = parse_hits(lines, *columns).select(*columns)
         return {"pages": each_batch(hits, self._totals.apply)}
 
     def read(self) -> DataFrame:
@@ -222,19 +234,18 @@ class PageTotalsStream(LogStream):
 class RegionHitsStream(LogStream):
     """Hits per day and region against a fixed lookup, over all timed hits however late."""
 
+    SETTINGS = _SMALL_STATE
+
     def __init__(self, spark: SparkSession, output: str, lookup: RangeLookup) -> None:
         super().__init__(spark, output)
         schema = "day date, region string, hits bigint"
-        self.table = VersionedTable(spark, f"{output}/regions", schema, "day")
+        self.table = KeyedTable(spark, f"{output}/regions", schema, ["day", "region"])
         self._lookup = lookup
 
     def writers(self, lines: DataFrame) -> dict[str, DataStreamWriter]:
         placed = enrich_region(timed_requests(parse_hits(lines, "remote_addr", "ts")), self._lookup)
-        return {"regions": each_batch(placed.select("day", "region"), self._apply)}
-
-    def _apply(self, batch: str, hits: DataFrame) -> None:
-        counts = hits.groupBy("day", "region").agg(measures.count("hits"))
-        self.table.merge(batch, counts, adding("day", "region"))
+        counts = placed.groupBy("day", "region").agg(measures.count("hits"))
+        return {"regions": upserting(counts, self.table)}
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -4,27 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.analytics.words import word_and_line_count
-from footfall.storage.versioned import DEFAULT_BUCKETS, VersionedTable, adding, key_bucket
-from footfall.streaming.job import StreamJob, each_batch
+from footfall.storage.versioned import KeyedTable
+from footfall.streaming.job import StreamJob, upserting
 
 
 class WordCountStream(StreamJob):
-    """Occurrences and lines per word. The vocabulary only grows, so it lives in the table."""
+    """Occurrences and lines per word. A batch upserts only the words that it holds."""
 
     INPUTS = ("text_lines",)
 
-    def __init__(self, spark: SparkSession, output: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        schema = "word string, occurrences bigint, line_count bigint, bucket int"
-        self.table = VersionedTable(spark, f"{output}/words", schema, "bucket")
-        self._buckets = buckets
+        schema = "word string, occurrences bigint, line_count bigint"
+        self.table = KeyedTable(spark, f"{output}/words", schema, ["word"])
 
     def writers(self, lines: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"words": each_batch(lines.select("line"), self._apply)}
-
-    def _apply(self, batch: str, lines: DataFrame) -> None:
-        counts = word_and_line_count(lines).withColumn("bucket", key_bucket("word", self._buckets))
-        self.table.merge(batch, counts, adding("bucket", "word"))
+        return {"words": upserting(word_and_line_count(lines), self.table)}
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("bucket")
+        return self.table.read()

@@ -188,6 +188,14 @@ def test_page_stats_resume_in_the_middle_of_a_delivery(spark, tmp_path, stop_bef
     assert [day.name for day in tmp_path.glob("pages/version=[12]/day=*")] == [f"day={FRIDAY}"]
 
 
+def test_a_delivery_out_of_order_counts_no_visitor_twice(spark, tmp_path):
+    later = [(1, "w1", SATURDAY, log_line("a"))]
+    earlier = [(2, "w1", FRIDAY, log_line("a")), (3, "w1", FRIDAY, log_line("b"))]
+    for lines in (later, later + earlier):
+        stats = deliveries.upsert_daily_page_stats(frame(spark, lines, "access_log"), str(tmp_path))
+    assert rows(stats) == [(FRIDAY, "/", 3, 2, 300, SATURDAY)]
+
+
 def test_a_late_hit_replaces_the_first_but_not_the_last(spark, tmp_path, stop_before):
     early, noon = datetime(2024, 3, 7, 9), datetime(2024, 3, 8, 12)
     lines = [

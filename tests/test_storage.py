@@ -1,5 +1,6 @@
 """Outputs appear whole or not at all, and stored tables take each batch once."""
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from footfall.session import temporary_settings
 from footfall.storage import scratch
 from footfall.storage.reports import read_report, write_report
-from footfall.storage.versioned import VersionedTable, adding, superseding
+from footfall.storage.versioned import KeyedTable, VersionedTable
 from tests.support import frame, rows, written_lines
 
 SCHEMA = "part int, key string, n bigint"
@@ -20,10 +21,13 @@ def table(spark, tmp_path):
     return VersionedTable(spark, str(tmp_path / "table"), SCHEMA, "part")
 
 
+@pytest.fixture(params=["part", None])
+def keyed(spark, tmp_path, request):
+    return KeyedTable(spark, str(tmp_path / "keyed"), SCHEMA, ["part", "key"], request.param)
+
+
 def failing(spark):
-    return spark.range(1).select(
-        F.lit(1).alias("part"), F.raise_error(F.lit("lost")).cast("string").alias("key"), "id"
-    ).toDF("part", "key", "n")
+    return spark.range(1).selectExpr("1 AS part", "string(raise_error('lost')) AS key", "id AS n")
 
 
 def test_a_report_is_sorted_across_its_files_and_reads_back(spark, tmp_path):
@@ -54,23 +58,47 @@ def test_a_failed_report_leaves_nothing(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-def test_a_merge_rewrites_only_touched_partitions_and_only_once(spark, table):
+def test_a_batch_rewrites_only_its_partitions_and_only_once(spark, table):
     assert rows(table.read()) == []
-    table.merge("one", frame(spark, [(1, "a", 1), (2, "b", 1)], SCHEMA), adding("part", "key"))
+    table.append("one", frame(spark, [(1, "a", 1), (2, "b", 1)], SCHEMA))
     untouched = table.read(["2"]).inputFiles()
-    for _ in range(2):
-        table.merge("two", frame(spark, [(1, "a", 5), (1, "c", 1)], SCHEMA), adding("part", "key"))
+    for n in (6, 7):
+        table.replace("two", frame(spark, [(1, "a", n), (1, "c", 1)], SCHEMA), ["1"])
     assert rows(table.read()) == [(1, "a", 6), (1, "c", 1), (2, "b", 1)]
     assert table.read(["2"]).inputFiles() == untouched
     assert table.batches() == ["one", "two"]
     assert table.superseded() == [f"{table.path}/version=0/part=1"]
 
 
-def test_null_keys_match_each_other(spark, table):
-    table.append_missing("one", frame(spark, [(1, None, 1)], SCHEMA), ["key"])
-    table.append_missing("two", frame(spark, [(1, None, 2), (1, "a", 2)], SCHEMA), ["key"])
-    assert rows(table.read()) == [(1, None, 1), (1, "a", 2)]
-    table.merge("three", frame(spark, [(1, None, 3)], SCHEMA), superseding("key"))
+def test_a_merge_writes_only_changed_keys_and_only_once(spark, keyed):
+    def merge(batch, *changes):
+        keyed.merge(batch, frame(spark, changes, SCHEMA), F.sum("n").alias("n"))
+
+    merge("one", (1, None, 1), (1, "a", 1), (2, "b", 1))
+    merge("two", (1, None, 10))
+    for _ in range(2):
+        merge("three", (1, None, 100), (1, "c", 1))
+    assert rows(keyed.read()) == [(1, None, 111), (1, "a", 1), (1, "c", 1), (2, "b", 1)]
+    assert rows(keyed.read(batches=["three"])) == [(1, None, 111), (1, "c", 1)]
+    assert keyed.batches() == ["one", "two", "three"]
+
+
+def test_the_newest_row_of_a_key_wins_before_and_after_compaction(spark, keyed):
+    for n in (5, 9, 2):
+        keyed.upsert(f"set {n}", frame(spark, [(1, None, n), (1, f"k{n}", n)], SCHEMA))
+    expected = [(1, None, 2), (1, "k2", 2), (1, "k5", 5), (1, "k9", 9)]
+    assert rows(keyed.read()) == expected
+    keyed.compact(max_pieces=2)
+    assert rows(keyed.read()) == expected
+    assert len(keyed.superseded()) == 3
+    keyed.upsert("later", frame(spark, [(1, None, 0)], SCHEMA))
+    assert rows(keyed.read()) == [(1, None, 0), *expected[1:]]
+
+
+def test_only_missing_keys_are_added_and_null_keys_match(spark, table):
+    table.append_missing(frame(spark, [(1, None, 4), (1, None, 3)], SCHEMA), ["key"], ["1"])
+    for _ in range(2):
+        table.append_missing(frame(spark, [(1, None, 2), (1, "a", 2)], SCHEMA), ["key"], ["1"])
     assert rows(table.read()) == [(1, None, 3), (1, "a", 2)]
 
 
@@ -102,10 +130,20 @@ def test_compaction_keeps_the_rows_in_fewer_files(spark, table):
 def test_scratch_tables_lie_in_the_shared_folder_and_work_folders_go(spark):
     root = scratch.shared_root(spark).removeprefix("file://")
     with scratch.work_folder(spark) as folder:
-        assert all(root in name for name in scratch.materialize(spark.range(1), folder).inputFiles())
+        stored = scratch.materialize(spark.range(1), folder)
+        assert all(root in name for name in stored.inputFiles())
     assert not Path(folder.removeprefix("file://")).exists()
 
 
+def test_rows_are_split_by_date_in_order(spark):
+    days = [date(2024, 3, 10), date(999, 1, 1), date(2024, 3, 9)]
+    table = frame(spark, enumerate(days * 2), "n int, day date")
+    with scratch.split_by(table, "day") as parts:
+        assert [(name, rows(part)) for name, part in parts.items()] == [
+            (days[n].isoformat(), [(n, days[n]), (n + 3, days[n])]) for n in (1, 2, 0)
+        ]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -6,9 +6,19 @@ from itertools import count
 import pytest
 
 from footfall.analytics.ranges import region_lookup
+from footfall.cli import main
 from footfall.storage.versioned import VersionedTable
 from footfall.streaming import mobility, weblog, words
-from tests.support import frame, log_line, network_line, position_line, rows, write_parquet
+from footfall.streaming.backfill import backfill
+from tests.support import (
+    frame,
+    log_line,
+    network_line,
+    position_line,
+    rows,
+    write_lines,
+    write_parquet,
+)
 
 NOON = datetime(2024, 3, 8, 12)
 TODAY = NOON.date()
@@ -180,3 +190,32 @@ def test_a_running_stream_takes_file_after_file(spark, tmp_path):
         query.stop()
     assert len(job.table.batches()) == 3
     assert rows(job.read()) == [("a", 3, 2), ("b", 1, 1)]
+
+
+def test_word_totals_go_on_from_a_batch_that_was_repeated(catch_up, tmp_path):
+    texts = Inbox(tmp_path, "text_lines")
+    texts.deliver("notes", "a a b")
+    catch_up(words.WordCountStream, texts, stop=True)
+    texts.deliver("notes", "a")
+    job = catch_up(words.WordCountStream, texts)
+    assert rows(job.read()) == [("a", 3, 2), ("b", 1, 1)]
+    assert rows(job.table.read(batches=["1"])) == [("a", 3, 2)]
+
+
+def test_text_files_take_their_delivery_from_their_folders(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "output")
+    write_lines(inbox / f"file_date={TODAY}" / "web_server=w1" / "access.log", [log_line("a")])
+    write_lines(inbox / "undated.log", [log_line("b")])
+    assert main(["stream", "log-ingest", str(inbox), output, "--format", "text"]) == 0
+    job = weblog.LogIngestStream(spark, output)
+    assert rows(job.read().select("web_server", "remote_addr")) == [("w1", "a")]
+    assert rows(job.set_aside().select("reason", "line")) == [("too_late", log_line("b"))]
+
+
+def test_a_backfill_streams_a_shuffled_archive_in_delivery_order(spark, tmp_path):
+    times = [NOON + timedelta(weeks=week) for week in (5, 0, 3, 1, 4, 2)]
+    lines = [(n, "w1", time.date(), log_line(time=time)) for n, time in enumerate(times * 2)]
+    job = weblog.HourlyHitsStream(spark, str(tmp_path))
+    found = backfill(job, [frame(spark, lines, "access_log").repartition(4)], batches=4)
+    assert rows(found) == [(f"{time:%Y%m%d%H}", 2, 0, 200) for time in sorted(times)]
+    assert len(job.table.batches()) > 2
