@@ -82,12 +82,15 @@ def main_stations(stays: DataFrame, n: int = 2) -> DataFrame:
     )
 
 
-def home_work_stations(records: DataFrame) -> DataFrame:
-    """Each subscriber's station with the most seconds outside, and inside, working hours."""
+def home_work_stations(timed: DataFrame) -> DataFrame:
+    """Each subscriber's station with the most seconds outside, and inside, working hours.
+
+    `timed` has `seconds` by subscriber, station and slot, as `presence` gives them or summed.
+    """
     at_work = F.col("at_work")
     totals = (
-        presence(records)
-        .groupBy("imsi", "loc", (F.col("time") == WORK_SLOT).alias("at_work"))
+        timed.withColumn("at_work", F.col("time") == WORK_SLOT)
+        .groupBy("imsi", "loc", "at_work")
         .agg(*measures.sums("seconds"))
     )
     longest = F.struct((-F.col("seconds")).alias("rank"), "loc")

@@ -8,8 +8,10 @@ from footfall.analytics.dwell import sightings
 from footfall.functions import clock
 from footfall.functions.clock import DAY, HOUR, MINUTE
 from footfall.functions.columns import total
+from footfall.functions.slots import DEFAULT_SLOTS
 from footfall.operators.communities import both_ways, modularity_communities
 from footfall.operators.encounters import frequent_encounters
+from footfall.operators.joins import lookup_join
 from footfall.operators.scans import running
 from footfall.operators.sequences import numbered_runs, with_margins
 from footfall.sources.feeds import POSITION
@@ -32,6 +34,33 @@ def station_visits(records: DataFrame, max_gap: int = LOST_CONTACT) -> DataFrame
     )
 
 
+def trips(records: DataFrame, min_stop: int = 30 * MINUTE, max_travel: int = 6 * HOUR) -> DataFrame:
+    """Trips per origin, destination and slot of departure, with their mean duration.
+
+    A *stop* is a run of sightings at one station that spans at least `min_stop` seconds, so
+    stations passed on the way do not count, and a subscriber's stops are bounded by the calendar.
+    A trip leads from one stop to the next, at another station, within `max_travel` seconds.
+    """
+    runs = numbered_runs(sightings(records), ["imsi"], "second", "loc", DAY)
+    journey = Window.partitionBy("imsi").orderBy("run")
+    legs = runs.where(F.col("last") - F.col("first") >= min_stop).select(
+        "imsi",
+        F.col("loc").alias("from_loc"),
+        F.lead("loc").over(journey).alias("to_loc"),
+        DEFAULT_SLOTS.label("last").alias("time"),
+        (F.lead("first").over(journey) - F.col("last")).alias("seconds"),
+    )
+    return (
+        legs.where((F.col("from_loc") != F.col("to_loc")) & (F.col("seconds") <= max_travel))
+        .groupBy("from_loc", "to_loc", "time")
+        .agg(
+            measures.count("trips"),
+            F.count_distinct("imsi").alias("subscribers"),
+            F.avg("seconds").alias("avg_seconds"),
+        )
+    )
+
+
 def handovers(records: DataFrame, max_gap: int = LOST_CONTACT) -> DataFrame:
     """Every change of station within `max_gap` seconds, at the `second` of arrival.
 
@@ -108,18 +137,18 @@ def last_position(network: DataFrame, positions: DataFrame) -> DataFrame:
     """
     moment = ["imsi", "second"]
     reports = positions.select(*moment, F.struct("second", "loc", "status").alias("report"))
-    timeline = (
+    timeline = materialize(
         reports.unionByName(network.select(*moment), allowMissingColumns=True)
         .groupBy(*moment)
-        .agg(F.max("report").alias("report"), F.bool_or(F.col("report").isNull()).alias("asked"))
+        .agg(F.max("report").alias("report"), F.count_if(F.col("report").isNull()).alias("count"))
         .withColumn("chunk", clock.period("second", DAY))
     )
     matches = (
-        running(materialize(timeline), "earlier", F.max, "report", ["imsi"], [["chunk"], ["second"]])
-        .where("asked")
+        running(timeline, "earlier", F.max, "report", ["imsi"], [["chunk"], ["second"]])
+        .where("count > 0")
         .select(*moment, F.coalesce("report", "earlier").alias("match"))
     )
-    return network.join(matches, moment).select(
+    return lookup_join(network, matches, moment, counts=timeline).select(
         "imsi",
         "ts",
         "loc",

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from footfall.analytics import measures
 from footfall.analytics.regions import with_region
-from footfall.functions import urls
+from footfall.functions import clock, urls
 from footfall.operators.intervals import RangeLookup
 from footfall.operators.ranking import exact_percentiles, top_k
+from footfall.operators.scans import running_distinct
 from footfall.sources.access_log import (
     sized_requests,
     timed_requests,
@@ -26,6 +27,11 @@ def unique_ips_by_url(hits: DataFrame) -> DataFrame:
     return with_request_url(hits).groupBy("url").agg(measures.unique_ips())
 
 
+def running_unique_ips(hits: DataFrame) -> DataFrame:
+    """Distinct client addresses over each page and all pages that sort before it."""
+    return running_distinct(with_request_url(hits), "url", "remote_addr")
+
+
 def bytes_by_url(hits: DataFrame) -> DataFrame:
     """Bytes served per page, in 64 bits. A page without a readable size has no row."""
     return with_request_url(sized_requests(hits)).groupBy("url").agg(measures.total_bytes())
@@ -38,6 +44,26 @@ def response_size_percentiles(hits: DataFrame) -> DataFrame:
     return sizes.withColumnRenamed("count", "sized_hits")
 
 
+def cache_savings(hits: DataFrame, lifetime: int = clock.HOUR) -> DataFrame:
+    """The hits and bytes per page that a cache, emptied every `lifetime` seconds, would serve.
+
+    Only successful GET requests of a known size count. A request, with its query string, reaches
+    the servers once per lifetime, and that once is taken to be its largest response.
+    """
+    typed = with_request_url(sized_requests(timed_requests(hits)))
+    cached = (
+        typed.where("method = 'GET' AND status = 200 AND body_bytes >= 0")
+        .groupBy("url", "request", clock.period("second", lifetime))
+        .agg(measures.count("hits"), measures.total_bytes(), F.max("body_bytes").alias("fetched"))
+    )
+    return cached.groupBy("url").agg(
+        *measures.sums("hits"),
+        F.sum(F.col("hits") - 1).alias("cached_hits"),
+        *measures.sums("total_bytes"),
+        F.sum(F.col("total_bytes") - F.col("fetched")).alias("saved_bytes"),
+    )
+
+
 def _leader(column: str) -> Column:
     candidate = F.struct((-F.col("views")).alias("rank"), column)
     return F.min(F.when(F.col(column).isNotNull(), candidate))[column]

@@ -9,16 +9,23 @@ from footfall.functions import urls
 from footfall.functions.clock import DAY
 from footfall.functions.columns import evaluated_once
 from footfall.functions.text import ascii_lower
-from footfall.operators.scans import running
+from footfall.operators.scans import running, running_distinct
 from footfall.sources.access_log import referred_requests, timed_requests, with_derived
 from footfall.storage.scratch import materialize
 
+_CUSTOMER_LOTS = 1 << 22
+
 
 def unique_ips_by_referer(hits: DataFrame) -> DataFrame:
     """Distinct client addresses per referring domain, without direct traffic."""
     return referred_requests(hits).groupBy("referer_domain").agg(measures.unique_ips())
 
 
+def running_unique_ips(hits: DataFrame) -> DataFrame:
+    """Distinct client addresses over each referring domain and all that sort before it."""
+    return running_distinct(referred_requests(hits), "referer_domain", "remote_addr")
+
+
 def hotlinking_domains(hits: DataFrame, site_host: str) -> DataFrame:
     """Other sites that embed this site's files, with the hits, files and bytes that they cost."""
     referred = with_derived(referred_requests(hits), "url", "body_bytes")
@@ -63,8 +70,10 @@ def last_touch_attribution(
             F.when(outside, F.struct("second", "line_id", "referer_domain")).alias("touch"),
         )
     )
-    customers = events.where("converts").select("remote_addr").distinct()
-    journeys = materialize(events.join(customers, "remote_addr", "left_semi"))
+    # Most visitors never convert. A bounded set of hash values rules them out before any shuffle.
+    lot = F.pmod(F.xxhash64("remote_addr"), F.lit(_CUSTOMER_LOTS))
+    customers = events.where("converts").select(lot.alias("lot")).distinct()
+    journeys = materialize(events.join(F.broadcast(customers), lot == F.col("lot"), "left_semi"))
     levels = [["day"], ["second", "line_block"], ["line_id"]]
     conversions = running(journeys, "earlier", F.max, "touch", ["remote_addr"], levels)
     touch = F.coalesce("touch", "earlier")

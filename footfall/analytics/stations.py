@@ -1,16 +1,17 @@
-"""The load on base stations."""
+"""The load on base stations, and the people behind it."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.analytics import measures
-from footfall.analytics.dwell import presence
+from footfall.analytics.dwell import home_work_stations, presence
 from footfall.functions import clock, urls
-from footfall.functions.columns import evaluated_once
+from footfall.functions.columns import evaluated_once, total
 from footfall.functions.slots import DEFAULT_SLOTS, DaySlots
 from footfall.functions.text import ascii_lower
 from footfall.operators.ranking import top_k
 from footfall.sources.feeds import NETWORK, POSITION
+from footfall.storage.scratch import materialize
 
 
 def hourly_load(records: DataFrame) -> DataFrame:
@@ -33,8 +34,8 @@ def peak_occupancy(records: DataFrame, slots: DaySlots = DEFAULT_SLOTS) -> DataF
     Arrivals and departures are netted per second, so even the busiest station's running count
     covers at most 86,401 rows a day, and one leaving as another arrives is no overlap.
     """
-    arrival = F.struct(F.col("second").alias("at"), F.lit(1).alias("change"))
-    departure = F.struct((F.col("second") + F.col("seconds")).alias("at"), F.lit(-1).alias("change"))
+    arrival = F.expr("struct(second AS at, 1 AS change)")
+    departure = F.expr("struct(second + seconds AS at, -1 AS change)")
     changes = (
         presence(records, slots)
         .where("seconds > 0")
@@ -58,6 +59,31 @@ def peak_occupancy(records: DataFrame, slots: DaySlots = DEFAULT_SLOTS) -> DataF
     )
 
 
+def daily_footfall(records: DataFrame) -> DataFrame:
+    """The subscribers seen per station and day, by whether they live, work or only visit there.
+
+    One who both lives and works at a station is a resident.
+    """
+    stays = materialize(
+        presence(records).groupBy("imsi", "loc", "day", "time").agg(*measures.sums("seconds"))
+    )
+    lives = F.col("loc").eqNullSafe(F.col("home_loc"))
+    works = F.col("loc").eqNullSafe(F.col("work_loc")) & ~lives
+    visits = ~(lives | works)
+    return (
+        stays.groupBy("imsi", "loc", "day")
+        .agg(*measures.sums("seconds"))
+        .join(home_work_stations(stays), "imsi")
+        .groupBy("loc", "day")
+        .agg(
+            F.count_if(lives).alias("residents"),
+            F.count_if(works).alias("workers"),
+            F.count_if(visits).alias("visitors"),
+            total(F.when(visits, F.col("seconds"))).alias("visitor_seconds"),
+        )
+    )
+
+
 def top_sites(network: DataFrame, k: int = 3, slots: DaySlots = DEFAULT_SLOTS) -> DataFrame:
     """The `k` hosts with the most subscribers, then accesses, per station and slot."""
     sites = (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from footfall.analytics import measures
 from footfall.functions import clock
+from footfall.operators.joins import lookup_join
 from footfall.operators.ranking import with_share
 from footfall.operators.sequences import with_margins, with_session
 from footfall.sources.access_log import timed_requests, with_request_url
@@ -15,7 +16,7 @@ from footfall.storage.scratch import materialize
 
 SESSION_GAP = 30 * clock.MINUTE
 EMBEDDED_FILES = "/static/"
-_LINE_BLOCK_BITS = 18
+_LINE_BLOCK_BITS = 14
 
 
 def line_block() -> Column:
@@ -32,8 +33,9 @@ def _clicks(hits: DataFrame) -> DataFrame:
     return with_request_url(timed_requests(hits)).select("remote_addr", "second", "line_id", "url")
 
 
-def _click() -> Column:
-    return F.struct("second", "line_id", "url")
+def _turn(*extra: str) -> Column:
+    """A struct that sorts in the order of an address's hits."""
+    return F.struct("second", "line_id", *extra)
 
 
 def activity_spans(timed: DataFrame, gap: int, *aggregates: Column) -> DataFrame:
@@ -44,21 +46,32 @@ def activity_spans(timed: DataFrame, gap: int, *aggregates: Column) -> DataFrame
 
 
 def visit_sessions(hits: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
-    """One row per visit. A visit ends after more than `gap` seconds of silence."""
-    clicks = materialize(_clicks(hits))
-    cells = with_session(activity_spans(clicks, gap), "remote_addr", gap)
-    first, last = F.min(_click()), F.max(_click())
+    """One row per visit. A visit ends after more than `gap` seconds of silence.
+
+    Hits are condensed to one row per address, cell of `gap` seconds and page. Only the cells are
+    put in order, and their visit numbers are joined back to count each visit's distinct pages.
+    """
+    cell = ["remote_addr", "cell"]
+    pages = materialize(
+        _clicks(hits)
+        .withColumn("cell", clock.period("second", gap))
+        .groupBy(*cell, "url")
+        .agg(measures.count("hits"), F.min(_turn()).alias("first"), F.max(_turn()).alias("last"))
+    )
+    spans = pages.groupBy(cell).agg(
+        F.min("first.second").alias("start"), F.max("last.second").alias("end")
+    )
+    entry, leave = F.min(F.struct("first.*", "url")), F.max(F.struct("last.*", "url"))
     return (
-        clicks.withColumn("cell", clock.period("second", gap))
-        .join(cells, ["remote_addr", "cell"])
+        pages.join(with_session(spans, "remote_addr", gap), cell)
         .groupBy("remote_addr", "session")
         .agg(
-            clock.to_time(first["second"]).alias("session_start"),
-            clock.to_time(last["second"]).alias("session_end"),
-            measures.count("hits"),
+            clock.to_time(entry["second"]).alias("session_start"),
+            clock.to_time(leave["second"]).alias("session_end"),
+            *measures.sums("hits"),
             F.count_distinct("url").alias("urls"),
-            first["url"].alias("entry_url"),
-            last["url"].alias("exit_url"),
+            entry["url"].alias("entry_url"),
+            leave["url"].alias("exit_url"),
         )
         .drop("session")
     )
@@ -67,7 +80,7 @@ def visit_sessions(hits: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
 def landing_page_bounces(hits: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Per landing page: its visits, those with a single page, and their mean length."""
     pages = _clicks(hits).where(~is_embedded())
-    spans = activity_spans(pages, gap, measures.count("hits"), F.min(_click()).alias("first"))
+    spans = activity_spans(pages, gap, measures.count("hits"), F.min(_turn("url")).alias("first"))
     visits = (
         with_session(spans, "remote_addr", gap)
         .groupBy("remote_addr", "session")
@@ -130,14 +143,15 @@ def daily_funnel(hits: DataFrame, stages: Mapping[str, str]) -> DataFrame:
     clicks = materialize(
         with_request_url(timed_requests(hits))
         .where(F.col("url").isin(*stages.values()))
-        .select(*visitor, "url", F.struct("second", "line_id").alias("at"))
+        .select(*visitor, "url", _turn().alias("at"))
     )
     reached, arrivals = None, []
     for name, url in stages.items():
         candidates = clicks.where(F.col("url") == url)
         if reached is not None:
-            candidates = candidates.join(reached, visitor).where("at > reached_at")
-        reached = materialize(candidates.groupBy(*visitor).agg(F.min("at").alias("reached_at")))
+            counts = candidates.groupBy(visitor).count()
+            candidates = lookup_join(candidates, reached, visitor, counts).where("at > reached_at")
+        reached = candidates.groupBy(visitor).agg(F.min("at").alias("reached_at"))
         arrivals.append(reached.select("day", F.lit(name).alias("stage")))
-    counts = [F.count_if(F.col("stage") == name).alias(name) for name in stages]
-    return reduce(DataFrame.union, arrivals).groupBy("day").agg(*counts)
+    totals = [F.count_if(F.col("stage") == name).alias(name) for name in stages]
+    return reduce(DataFrame.union, arrivals).groupBy("day").agg(*totals)

@@ -6,6 +6,7 @@ import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from footfall.sources.ip_ranges import read_ip_ranges
 from footfall.sources.tables import PARQUET, TEXT, load_raw
 from footfall.sources.text import read_lines
 from footfall.storage import files
+from footfall.storage.versioned import open_table
 from footfall.streaming import mobility, weblog, words
 from footfall.streaming.job import StreamJob
 
@@ -39,19 +41,32 @@ STREAMS = {
 }
 
 
+def _logs(spark: SparkSession, args: Namespace) -> reports.Logs:
+    return ingest.hit_table(spark, args.logs) if args.typed else args.logs
+
+
+def _show_or_store(spark: SparkSession, compute: Callable[[], DataFrame], path: str | None) -> None:
+    """Show a result, or store it as Parquet. A path that is taken is refused before any work."""
+    if path is None:
+        compute().show(truncate=60)
+        return
+    with files.publishing(spark, path) as draft:
+        compute().write.parquet(draft)
+
+
 def _log_report(spark: SparkSession, args: Namespace) -> None:
     """Write one report from access log files."""
-    reports.run_log_report(spark, args.report, args.logs, args.output)
+    reports.run_log_report(spark, args.report, _logs(spark, args), args.output)
 
 
 def _region_report(spark: SparkSession, args: Namespace) -> None:
     """Write the hits per region from access log files and a lookup file."""
-    reports.run_region_report(spark, args.logs, args.lookup, args.output)
+    reports.run_region_report(spark, _logs(spark, args), args.lookup, args.output)
 
 
 def _all_log_reports(spark: SparkSession, args: Namespace) -> None:
     """Write all seven log reports, keeping those that an earlier run finished."""
-    reports.run_all_log_reports(spark, args.logs, args.lookup, args.output)
+    reports.run_all_log_reports(spark, _logs(spark, args), args.lookup, args.output)
 
 
 def _word_count(spark: SparkSession, args: Namespace) -> None:
@@ -122,18 +137,17 @@ def _train_robots(spark: SparkSession, args: Namespace) -> None:
 def _score_robots(spark: SparkSession, args: Namespace) -> None:
     """Score the addresses of access log files with a saved robot model, as Parquet."""
     hits = parse_hits(read_lines(spark, args.logs), *robots.HIT_COLUMNS)
-    with files.publishing(spark, args.output) as draft:
-        robots.score_hits(hits, args.model).write.parquet(draft)
+    _show_or_store(spark, partial(robots.score_hits, hits, args.model), args.output)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of raw tables; show it, or store it as Parquet."""
-    run = all_queries()[args.name]
-    if args.output is None:
-        run(spark, args.data_dir).show(truncate=60)
-        return
-    with files.publishing(spark, args.output) as draft:
-        run(spark, args.data_dir).write.parquet(draft)
+    _show_or_store(spark, partial(all_queries()[args.name], spark, args.data_dir), args.output)
+
+
+def _table(spark: SparkSession, args: Namespace) -> None:
+    """Show the current rows of a stored table, or copy them to plain Parquet."""
+    _show_or_store(spark, open_table(spark, args.path).read, args.output)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -153,6 +167,10 @@ def _summary(documented: object) -> str:
     return inspect.getdoc(documented).partition("\n")[0]
 
 
+def _add_typed(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--typed", action="store_true", help="logs is a table from ingest-log")
+
+
 def _add_format(parser: argparse.ArgumentParser) -> None:
     hint = "text files take their delivery date from folders named file_date=<date>"
     parser.add_argument("--format", choices=[PARQUET, TEXT], default=PARQUET, help=hint)
@@ -186,9 +204,9 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(path)
         return command
 
-    add(_log_report, "logs", "output", report=list(reports.LOG_REPORTS))
-    add(_region_report, "logs", "lookup", "output")
-    add(_all_log_reports, "logs", "lookup", "output")
+    _add_typed(add(_log_report, "logs", "output", report=list(reports.LOG_REPORTS)))
+    _add_typed(add(_region_report, "logs", "lookup", "output"))
+    _add_typed(add(_all_log_reports, "logs", "lookup", "output"))
     add(_word_count, "texts", "output")
     add(_dwell_time, "positions", "accesses", "output").add_argument(
         "--boundaries", type=int, nargs="*", default=DEFAULT_SLOTS.boundaries, metavar="HOUR"
@@ -205,6 +223,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(_train_robots, "logs", "labels", "model")
     add(_score_robots, "logs", "model", "output")
     add(_query, "data_dir", name=list(all_queries())).add_argument("output", nargs="?")
+    add(_table, "path").add_argument("output", nargs="?")
     _add_stream_jobs(add(_stream))
     commands.add_parser("queries", help="List the ready-made queries.").set_defaults(run=None)
     return parser

@@ -1,12 +1,13 @@
 """From raw text files to written reports of key, tab and figure, sorted by key.
 
-Each job returns what it wrote. A single report refuses an output folder that exists.
+Each job returns what it wrote. A single report refuses an output folder that exists. In place of
+log files, the log reports also take the typed table that `ingest_access_log` stores.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,15 +15,19 @@ from pyspark.sql import functions as F
 from footfall.analytics import clients, load, pages, referrers, regions, words
 from footfall.analytics.ranges import region_lookup
 from footfall.functions import ipv4
+from footfall.session import run_together
 from footfall.sources.access_log import parse_hits
 from footfall.sources.ip_ranges import read_ip_ranges
 from footfall.sources.text import Paths, read_lines
 from footfall.storage import files
+from footfall.storage.daily import DailyTable
 from footfall.storage.reports import read_report, write_report
 from footfall.storage.scratch import materialize, work_folder
 
 logger = logging.getLogger(__name__)
 
+Logs = Paths | DailyTable
+
 REGION_REPORT = "hits_by_region"
 FAILED_LOOKUPS = "_failed/addresses"
 
@@ -35,7 +40,7 @@ class LogReport:
     columns: tuple[str, ...]
 
 
-LOG_REPORTS = {
+STANDARD_REPORTS = {
     "page_views": LogReport(pages.page_views, ("url",)),
     "unique_ips_by_url": LogReport(pages.unique_ips_by_url, ("remote_addr", "url")),
     "hits_by_hour": LogReport(load.hits_by_hour, ("ts",)),
@@ -45,6 +50,18 @@ LOG_REPORTS = {
         referrers.unique_ips_by_referer, ("remote_addr", "referer_domain")
     ),
 }
+LOG_REPORTS = STANDARD_REPORTS | {
+    "running_unique_ips_by_url": LogReport(pages.running_unique_ips, ("remote_addr", "url")),
+    "running_unique_ips_by_referer": LogReport(
+        referrers.running_unique_ips, ("remote_addr", "referer_domain")
+    ),
+}
+
+
+def _read_hits(spark: SparkSession, logs: Logs, columns: Sequence[str]) -> DataFrame:
+    if isinstance(logs, DailyTable):
+        return logs.records().select(*columns)
+    return parse_hits(read_lines(spark, logs), *columns).select(*columns)
 
 
 def _publish(report: DataFrame, output: str) -> DataFrame:
@@ -56,49 +73,44 @@ def _publish(report: DataFrame, output: str) -> DataFrame:
 def _publish_regions(hits: DataFrame, ranges: DataFrame, output: str) -> DataFrame:
     spark = hits.sparkSession
     with files.publishing(spark, output) as draft, work_folder(spark) as folder:
-        addresses = materialize(regions.hits_by_address(hits), folder)
-        write_report(regions.sum_by_region(addresses, region_lookup(ranges)), draft, ["region"])
+        addresses, lookup = run_together(
+            spark,
+            partial(materialize, regions.hits_by_address(hits), folder),
+            partial(region_lookup, ranges),
+        )
+        write_report(regions.sum_by_region(addresses, lookup), draft, ["region"])
         failed = addresses.where(~ipv4.is_well_formed("remote_addr"))
         write_report(failed, f"{draft}/{FAILED_LOOKUPS}")
     return read_report(spark, output, "region", "hits")
 
 
-def run_log_report(spark: SparkSession, name: str, logs: Paths, output: str) -> DataFrame:
+def run_log_report(spark: SparkSession, name: str, logs: Logs, output: str) -> DataFrame:
     """Write one of `LOG_REPORTS` from access log files. Invalid lines are skipped."""
     report = LOG_REPORTS[name]
-    return _publish(report.compute(parse_hits(read_lines(spark, logs), *report.columns)), output)
+    return _publish(report.compute(_read_hits(spark, logs, report.columns)), output)
 
 
-def run_region_report(spark: SparkSession, logs: Paths, lookup: str, output: str) -> DataFrame:
+def run_region_report(spark: SparkSession, logs: Logs, lookup: str, output: str) -> DataFrame:
     """Write the hits per region from access log files and a lookup file, which must exist.
 
     The addresses that could not be looked up are listed, with their hits, in `FAILED_LOOKUPS`
     below the output folder, where readers of the report do not see them.
     """
     ranges = read_ip_ranges(spark, lookup)
-    return _publish_regions(parse_hits(read_lines(spark, logs), "remote_addr"), ranges, output)
+    return _publish_regions(_read_hits(spark, logs, ["remote_addr"]), ranges, output)
 
 
-def run_all_log_reports(spark: SparkSession, logs: Paths, lookup: str, output: str) -> DataFrame:
-    """Write all seven log reports, each to its own folder below `output`, parsing the log once.
+def run_all_log_reports(spark: SparkSession, logs: Logs, lookup: str, output: str) -> DataFrame:
+    """Write the seven standard reports, each to its own folder below `output`, parsing once.
 
     A report's folder appears only when it is complete, so a restart keeps the folders that it
     finds and writes the others. The result has `report`, `report_key` and `metric`.
     """
-    folders = {name: f"{output}/{name}" for name in (*LOG_REPORTS, REGION_REPORT)}
-    missing = [name for name, folder in folders.items() if not files.exists(spark, folder)]
-    logger.info("reports still to write: %s", missing)
+    folders = {name: f"{output}/{name}" for name in (*STANDARD_REPORTS, REGION_REPORT)}
+    missing = {name: folder for name, folder in folders.items() if not files.exists(spark, folder)}
+    logger.info("reports still to write: %s", list(missing))
     if missing:
-        ranges = read_ip_ranges(spark, lookup)
-        plain = {name: LOG_REPORTS[name] for name in missing if name != REGION_REPORT}
-        columns = sorted({"remote_addr"}.union(*(report.columns for report in plain.values())))
-        with work_folder(spark) as scratch:
-            parsed = parse_hits(read_lines(spark, logs), *columns)
-            hits = materialize(parsed.select(columns), scratch)
-            for name, report in plain.items():
-                _publish(report.compute(hits), folders[name])
-            if REGION_REPORT in missing:
-                _publish_regions(hits, ranges, folders[REGION_REPORT])
+        _write_reports(spark, logs, read_ip_ranges(spark, lookup), missing)
     written = [
         read_report(spark, folder, "report_key", "metric").select(F.lit(name).alias("report"), "*")
         for name, folder in folders.items()
@@ -106,6 +118,23 @@ def run_all_log_reports(spark: SparkSession, logs: Paths, lookup: str, output: s
     return reduce(DataFrame.union, written)
 
 
+def _write_reports(
+    spark: SparkSession, logs: Logs, ranges: DataFrame, folders: dict[str, str]
+) -> None:
+    needs = (STANDARD_REPORTS[name].columns for name in folders if name != REGION_REPORT)
+    with work_folder(spark) as scratch:
+        hits = _read_hits(spark, logs, sorted({"remote_addr"}.union(*needs)))
+        if not isinstance(logs, DailyTable):
+            hits = materialize(hits, scratch)
+
+        def write(name: str) -> DataFrame:
+            if name == REGION_REPORT:
+                return _publish_regions(hits, ranges, folders[name])
+            return _publish(STANDARD_REPORTS[name].compute(hits), folders[name])
+
+        run_together(spark, *(partial(write, name) for name in folders))
+
+
 def run_word_count(spark: SparkSession, texts: Paths, output: str) -> DataFrame:
     """Write the frequency of every word in text files."""
     return _publish(words.word_count(read_lines(spark, texts)), output)

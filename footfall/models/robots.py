@@ -5,9 +5,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.analytics.measures import CLIENT_ERROR
+from footfall.analytics import measures
 from footfall.analytics.visits import is_embedded
 from footfall.functions import agents, clock
+from footfall.functions.columns import total
 from footfall.sources.access_log import with_derived
 from footfall.storage import files
 from footfall.storage.scratch import materialize
@@ -24,7 +25,7 @@ def _features() -> list[Column]:
     habits = [
         is_embedded(),
         F.col("referer_domain").isNull(),
-        F.col("status") >= CLIENT_ERROR,
+        F.col("status") >= measures.CLIENT_ERROR,
         F.col("status") == _NOT_MODIFIED,
         F.col("method") == "HEAD",
         F.col("url") == "/robots.txt",
@@ -70,8 +71,8 @@ def train(examples: DataFrame, model_path: str) -> LogisticRegressionModel:
 def score(model: LogisticRegressionModel, addresses: DataFrame) -> DataFrame:
     """Replace each row's `behaviour` with its `robot_score`, from 0 to 1.
 
-    The model becomes a plain expression. Its own `transform` would send the training summary,
-    and with it the whole session, to every task, which fails once the session has observed metrics.
+    The model becomes a plain expression. Its own `transform` would send the training summary, and
+    with it the session, to every task, which fails once the session has observed metrics.
     """
     weights = enumerate(model.coefficients.toArray().tolist())
     margin = sum(F.get("behaviour", place) * weight for place, weight in weights) + model.intercept
@@ -97,3 +98,20 @@ def classify_robots(hits: DataFrame, reviews: DataFrame, model_path: str) -> Dat
     )
     examples = materialize(addresses.where("label IS NOT NULL AND NOT held_out"))
     return score(train(examples, model_path), addresses)
+
+
+def human_page_views(hits: DataFrame, scores: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Each page's views, and its views and visitors without addresses that score as robots."""
+    human = F.col("robot_score") < threshold
+    return (
+        with_derived(hits, "url")
+        .groupBy("url", "remote_addr")
+        .agg(measures.count("views"))
+        .join(scores.select("remote_addr", "robot_score"), "remote_addr")
+        .groupBy("url")
+        .agg(
+            *measures.sums("views"),
+            total(F.when(human, F.col("views"))).alias("human_views"),
+            F.count_if(human).alias("human_ips"),
+        )
+    )

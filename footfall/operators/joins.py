@@ -1,23 +1,43 @@
-"""A many-to-many join that shards its hot keys."""
+"""Inner joins that shard their hot keys.
+
+Adaptive execution splits a partition by its compressed input size. That misses a key whose input
+is small but whose output is huge, and a flood of equal rows, which compresses to almost nothing.
+Here a hot key's left rows are salted, and its right rows are copied to every salt.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.storage.scratch import materialize
 
-ROWS_PER_SHARD = 512
+PARTNERS_PER_SHARD = 512
+LOOKUPS_PER_SHARD = 1000
+MAX_HOT_KEYS = 1000
+MAX_SHARDS = 10_000
+
+
+def _sharded(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], hot: DataFrame, salt: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a `_shard`, given the number of `_shards` of each hot key."""
+    shards = F.coalesce("_shards", F.lit(1))
+    salted = left.join(hot, list(keys), "left").select(
+        *left.columns, F.pmod(salt, shards).alias("_shard")
+    )
+    copied = right.join(hot, list(keys), "left").select(
+        *right.columns, F.explode(F.sequence(F.lit(0), shards - 1)).alias("_shard")
+    )
+    return salted, copied
 
 
 def balanced_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_shard: int = ROWS_PER_SHARD
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_shard: int = PARTNERS_PER_SHARD
 ) -> DataFrame:
-    """An inner join in which a right row meets about `rows_per_shard` left rows per task.
+    """A many-to-many join in which a right row meets about `rows_per_shard` left rows per task.
 
-    Adaptive execution splits partitions by their input size and misses keys whose input is small
-    but whose output is huge. Here a hot key's left rows are salted, and its right rows are copied
-    to every salt. `left` is read more than once and should be cheap to read again.
+    `left` has distinct rows. It is read more than once and should be cheap to read again.
     """
     hot = (
         left.groupBy(*keys)
@@ -26,14 +46,7 @@ def balanced_join(
     )
     if hot.isEmpty():
         return left.join(right, list(keys))
-    hot = materialize(hot)
-    shards = F.coalesce("_shards", F.lit(1))
-    salted = left.join(hot, list(keys), "left").select(
-        *left.columns, F.pmod(F.xxhash64(*left.columns), shards).alias("_shard")
-    )
-    copied = right.join(hot, list(keys), "left").select(
-        *right.columns, F.explode(F.sequence(F.lit(0), shards - 1)).alias("_shard")
-    )
+    salted, copied = _sharded(left, right, keys, materialize(hot), F.xxhash64(*left.columns))
     # A fixed number of partitions keeps adaptive execution from merging the shards again.
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sharded = [*keys, "_shard"]
@@ -42,3 +55,22 @@ def balanced_join(
         .join(copied.repartition(tasks, *sharded), sharded)
         .drop("_shard")
     )
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    counts: DataFrame,
+    rows_per_shard: int = LOOKUPS_PER_SHARD,
+) -> DataFrame:
+    """A many-to-one join that leaves a hot key's rows spread as they were read, even equal ones.
+
+    `counts` has the `count` of rows per key. Only the hottest keys are sharded, which bounds the
+    broadcast list of them; any other key has under a thousandth of the rows.
+    """
+    shards = F.least(F.ceil(F.col("count") / rows_per_shard), F.lit(MAX_SHARDS))
+    hottest = counts.where(shards > 1).orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
+    hot = F.broadcast(hottest.select(*keys, shards.alias("_shards")))
+    salted, copied = _sharded(rows, lookup, keys, hot, F.spark_partition_id())
+    return salted.join(copied, [*keys, "_shard"]).drop("_shard")

@@ -42,7 +42,7 @@ def feeds_to_main_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def home_work_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subscriber's home and work station."""
-    return dwell.home_work_stations(read_records(spark, data_dir))
+    return dwell.home_work_stations(dwell.presence(read_records(spark, data_dir)))
 
 
 def commute_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +55,11 @@ def station_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return movement.station_visits(read_records(spark, data_dir))
 
 
+def station_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips between the stations where subscribers stop, by slot of departure."""
+    return movement.trips(read_records(spark, data_dir))
+
+
 def station_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moves between each pair of stations, and the quick returns among them."""
     return movement.station_handovers(read_records(spark, data_dir))
@@ -86,6 +91,11 @@ def station_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.peak_occupancy(read_records(spark, data_dir))
 
 
+def station_footfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Residents, workers and visitors per station and day."""
+    return stations.daily_footfall(read_records(spark, data_dir))
+
+
 def top_sites_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three sites with the most subscribers per station and slot."""
     return stations.top_sites(parse_network_feed(read_table(spark, data_dir, "network_feed")))

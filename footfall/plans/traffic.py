@@ -8,9 +8,7 @@ from footfall.analytics import clients, links, load, pages, referrers, sketches
 from footfall.analytics.ranges import region_lookup
 from footfall.jobs.summaries import store_referer_summaries
 from footfall.models import forecasts
-from footfall.operators.scans import running_distinct
 from footfall.plans import site
-from footfall.sources.access_log import referred_requests
 from footfall.sources.tables import delivery_dates, read_hits, read_table
 from footfall.storage.scratch import result_path
 
@@ -48,13 +46,12 @@ def unique_ips_by_referer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_unique_ips_by_url(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct client addresses over each page and all pages that sort before it."""
-    return running_distinct(read_hits(spark, data_dir, "remote_addr", "url"), "url", "remote_addr")
+    return pages.running_unique_ips(read_hits(spark, data_dir, "remote_addr", "url"))
 
 
 def running_unique_ips_by_referer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct client addresses over each referring domain and all that sort before it."""
-    referred = referred_requests(read_hits(spark, data_dir, "remote_addr", "referer_domain"))
-    return running_distinct(referred, "referer_domain", "remote_addr")
+    return referrers.running_unique_ips(read_hits(spark, data_dir, "remote_addr", "referer_domain"))
 
 
 def page_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +71,12 @@ def response_size_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.response_size_percentiles(read_hits(spark, data_dir, "url", "body_bytes"))
 
 
+def cache_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hits and bytes per page that a cache with a lifetime of one hour would serve."""
+    columns = "ts", "method", "url", "status", "body_bytes"
+    return pages.cache_savings(read_hits(spark, data_dir, *columns))
+
+
 def trending_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten pages whose audience grew most over the day before."""
     return pages.trending_pages(read_hits(spark, data_dir, "remote_addr", "ts", "url"))

@@ -63,6 +63,12 @@ def robot_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return robots.classify_robots(hits, reviews, model_path=result_path(spark))
 
 
+def human_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views and visitors per page once the addresses that score as robots are left out."""
+    hits = read_hits(spark, data_dir, "remote_addr", "url")
+    return robots.human_page_views(hits, robot_classifier(spark, data_dir))
+
+
 def page_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unread articles per visitor, learned without the last week so that it can test them."""
     newest = max(delivery_dates(read_table(spark, data_dir, "access_log")), default=date.today())

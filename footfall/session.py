@@ -1,8 +1,11 @@
 """Session helpers. The library runs on any session and leaves its settings as it found them."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -36,3 +39,14 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once, so that one's small stages do not leave the cluster idle.
+
+    All steps run to their end, even if one fails. The results come in the order of the steps.
+    """
+    in_session = inheritable_thread_target(spark)
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(in_session(step)) for step in steps]
+    return [step.result() for step in started]

@@ -1,6 +1,7 @@
 """Parquet tables that take each named batch of changes exactly once."""
 
 import json
+import logging
 from collections.abc import Collection, Sequence
 from copy import deepcopy
 
@@ -10,12 +11,22 @@ from pyspark.sql.types import StructType
 
 from footfall.storage import files
 
+logger = logging.getLogger(__name__)
+
 Names = Collection[str] | None
 
 MAX_PIECES = 24
 _UNPARTITIONED = ""
 
 
+def _newest_manifest(spark: SparkSession, path: str) -> dict:
+    versions = files.partition_values(spark, path, "version")
+    if not versions:
+        raise FileNotFoundError(f"no stored table at {path}")
+    newest = max(versions, key=int)
+    return json.loads(files.read_text(spark, f"{path}/version={newest}/_manifest.json"))
+
+
 class VersionedTable:
     """Parquet files under `version=<n>/`, optionally partitioned, for one writer at a time.
 
@@ -33,6 +44,7 @@ class VersionedTable:
         self.columns = StructType.fromDDL(schema).names
         self.partition = partition
         self._stored_schema = f"{schema}, version int"
+        self._layout = {"schema": schema, "partition": partition}
         self._latest = {"batches": [], "partitions": {}}
 
     def batches(self) -> list[str]:
@@ -49,7 +61,7 @@ class VersionedTable:
 
     def replace(self, batch: str, rows: DataFrame, partitions: Collection[str]) -> None:
         """Empty the given partitions and add rows. A batch that was applied before is ignored."""
-        manifest = deepcopy(self._manifest())
+        manifest = deepcopy(self._manifest()) | {"layout": self._layout}
         if batch in manifest["batches"]:
             return
         version = len(manifest["batches"])
@@ -61,6 +73,7 @@ class VersionedTable:
                 manifest["partitions"].setdefault(value, []).append(version)
             files.write_text(self.spark, f"{draft}/_manifest.json", json.dumps(manifest))
         self._latest = manifest
+        logger.info("stored batch %s as version %d of %s", batch, version, self.path)
 
     def append(self, batch: str, rows: DataFrame) -> None:
         """Add rows."""
@@ -134,9 +147,7 @@ class VersionedTable:
     def _manifest(self) -> dict:
         """The newest manifest, read again only once a further version has appeared."""
         if files.exists(self.spark, self._folder(len(self._latest["batches"]))):
-            newest = max(map(int, files.partition_values(self.spark, self.path, "version")))
-            text = files.read_text(self.spark, f"{self._folder(newest)}/_manifest.json")
-            self._latest = json.loads(text)
+            self._latest = _newest_manifest(self.spark, self.path)
         return self._latest
 
     def _pieces(self, partitions: Names, batches: Names) -> list[tuple[int, str]]:
@@ -167,6 +178,7 @@ class KeyedTable(VersionedTable):
     ) -> None:
         super().__init__(spark, path, schema, partition)
         self.keys = list(keys)
+        self._layout["keys"] = self.keys
 
     def read(self, partitions: Names = None, batches: Names = None) -> DataFrame:
         return self._newest(self._scan(partitions, batches), 1).select(self.columns)
@@ -191,3 +203,9 @@ class KeyedTable(VersionedTable):
     def _newest(self, versions: DataFrame, count: int) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(self.keys).orderBy(F.desc("version")))
         return versions.withColumn("_age", age).where(F.col("_age") <= count)
+
+
+def open_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The table stored at a path, with the layout that its writer gave it."""
+    layout = _newest_manifest(spark, path)["layout"]
+    return (KeyedTable if "keys" in layout else VersionedTable)(spark, path, **layout)

@@ -16,6 +16,16 @@ from footfall.storage.versioned import KeyedTable
 
 LATE_DAYS = 2
 
+# State with a row per window or region stays small however large the input is.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+# State with a row per word or subscriber is kept off the heap, and only its changes are saved.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """Streaming queries that keep tables below `output` current, with their checkpoints.

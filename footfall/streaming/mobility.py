@@ -8,7 +8,7 @@ from footfall.incremental.mobility import AccessVerdicts, DailyDwell
 from footfall.sources.feeds import parse_feeds, parse_records
 from footfall.sources.tables import FEED_TABLES
 from footfall.storage.versioned import KeyedTable
-from footfall.streaming.job import StreamJob, each_batch, lateness, upserting
+from footfall.streaming.job import LARGE_STATE, StreamJob, each_batch, lateness, upserting
 
 
 class TimelyFeedStream(StreamJob):
@@ -60,6 +60,7 @@ class SubscriberLocationStream(StreamJob):
     """
 
     INPUTS = FEED_TABLES
+    SETTINGS = LARGE_STATE
     _SCHEMA = """
         imsi string, loc string, imei string, first_seen timestamp_ntz, last_seen timestamp_ntz
     """

@@ -22,6 +22,7 @@ from footfall.sources.tables import delivery_dates
 from footfall.storage.versioned import KeyedTable, VersionedTable
 from footfall.streaming.job import (
     LATE_DAYS,
+    SMALL_STATE,
     StreamJob,
     each_batch,
     lateness,
@@ -29,9 +30,6 @@ from footfall.streaming.job import (
     upserting,
 )
 
-# Counts per window or region are few and are summed before the shuffle, however large the log.
-_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
-
 
 class LogStream(StreamJob):
     """A job that reads the access log."""
@@ -70,7 +68,7 @@ class TimelyLogStream(LogStream):
 class WindowedLogStream(TimelyLogStream):
     """A job that counts hits per hour-long window. Files must arrive in `file_date` order."""
 
-    SETTINGS = _SMALL_STATE
+    SETTINGS = SMALL_STATE
 
     def _windows(
         self, lines: DataFrame, slide: str, keys: list[str], *figures: Column
@@ -234,7 +232,7 @@ class PageTotalsStream(LogStream):
 class RegionHitsStream(LogStream):
     """Hits per day and region against a fixed lookup, over all timed hits however late."""
 
-    SETTINGS = _SMALL_STATE
+    SETTINGS = SMALL_STATE
 
     def __init__(self, spark: SparkSession, output: str, lookup: RangeLookup) -> None:
         super().__init__(spark, output)

@@ -5,13 +5,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.analytics.words import word_and_line_count
 from footfall.storage.versioned import KeyedTable
-from footfall.streaming.job import StreamJob, upserting
+from footfall.streaming.job import LARGE_STATE, StreamJob, upserting
 
 
 class WordCountStream(StreamJob):
     """Occurrences and lines per word. A batch upserts only the words that it holds."""
 
     INPUTS = ("text_lines",)
+    SETTINGS = LARGE_STATE
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)

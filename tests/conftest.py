@@ -1,3 +1,4 @@
+import json
 import os
 from contextlib import contextmanager
 from pathlib import Path
@@ -11,13 +12,28 @@ from tests.support import database
 
 
 @pytest.fixture(scope="session")
-def spark():
-    # A zone with daylight saving shows up any result that depends on the session's zone.
+def event_folder(tmp_path_factory):
+    return tmp_path_factory.mktemp("events")
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory, event_folder):
     settings = {
+        # A zone with daylight saving shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
+        # Tiny jobs end before the JVM's optimising compiler could pay for itself.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(event_folder),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.excludedPatterns": (
+            "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate"
+        ),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -25,6 +41,23 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def events(spark, event_folder):
+    """Gives the events of one kind that Spark has logged since the test began."""
+    (log,) = event_folder.glob("local-*")
+    catch_up = spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty
+    catch_up()
+    start = log.stat().st_size
+
+    def logged(kind):
+        catch_up()
+        with log.open("rb") as lines:
+            lines.seek(start)
+            return [json.loads(line) for line in lines if f'{kind}"'.encode() in line[:100]]
+
+    return logged
+
+
 @pytest.fixture(scope="session")
 def sample_data():
     """The folder that holds the sample tables at each scale."""

@@ -1,4 +1,6 @@
-"""Every exact query returns what its plain SQL statement says."""
+"""Every exact query returns what its plain SQL statement says, from a plan that can scale."""
+
+import re
 
 import pytest
 
@@ -7,6 +9,7 @@ from footfall.plans.definitions import definition
 from tests.support import bag
 
 QUERIES = all_queries()
+UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas")
 
 # The statements that are not named after their query.
 STATEMENTS = {
@@ -49,6 +52,7 @@ WITHOUT_STATEMENT = {
     "approx_unique_ips_by_url",
     "approx_weekly_referer_reach",
     "hourly_traffic_forecast",
+    "human_page_views",
     "ip_range_dump_decode",
     "page_rank",
     "page_recommendations",
@@ -72,8 +76,10 @@ def assert_matches_statement(spark, data_dir, connection, name):
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_STATEMENT])
-def test_on_odd_rows(spark, odd_dir, odd_db, name):
+def test_on_odd_rows(spark, odd_dir, odd_db, events, name):
     assert_matches_statement(spark, odd_dir, odd_db, name)
+    plans = [start["physicalPlanDescription"] for start in events("SQLExecutionStart")]
+    assert plans and not UNSCALABLE.findall("".join(plans))
 
 
 @pytest.mark.parametrize(

@@ -88,6 +88,28 @@ def test_all_reports_resume_after_a_stop(logs, range_file, tmp_path, stop_before
     assert {folder.name: written_lines(folder) for folder in output.iterdir()} == REPORTS
 
 
+def test_all_reports_run_on_the_typed_table_too(spark, range_file, tmp_path):
+    raw = [(n, "w1", FRIDAY, line) for n, line in enumerate(LOG)]
+    run("ingest-log", write_parquet(tmp_path / "raw", raw, "access_log"), tmp_path / "hits")
+    assert run("all-log-reports", tmp_path / "hits", range_file, tmp_path / "all", "--typed") == 0
+    assert {folder.name: written_lines(folder) for folder in tmp_path.glob("all/*")} == REPORTS
+
+
+def test_running_visitors_can_be_written_as_a_report(logs, tmp_path):
+    assert run("log-report", "running_unique_ips_by_url", logs, tmp_path / "running") == 0
+    assert written_lines(tmp_path / "running") == ["/a\t2", "/b\t4", "/c\t6"]
+
+
+def test_text_deliveries_are_merged_and_their_table_copied_out(spark, tmp_path):
+    source, stats, copy = (tmp_path / name for name in ("logs", "stats", "copy"))
+    for delivered in (FRIDAY, SATURDAY):
+        write_lines(source / f"file_date={delivered}" / "access.log", [log_line()])
+        assert run("upsert-page-stats", source, stats, "--format", "text") == 0
+    assert run("table", stats, copy) == 1
+    assert run("table", stats / "pages", copy) == 0
+    assert rows(spark.read.parquet(str(copy))) == [(FRIDAY, "/", 2, 1, 200, SATURDAY)]
+
+
 def test_word_count(spark, tmp_path):
     texts = write_lines(tmp_path / "text", ["b a\tb", "", "B"])
     assert run("word-count", texts, tmp_path / "words") == 0

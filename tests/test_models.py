@@ -228,6 +228,17 @@ def test_agent_families_account_for_every_hit(spark, small_dir, small_db):
     assert sum(row.hits for row in found if row.device == "unknown") < 0.02 * counts[0][0]
 
 
+def test_human_views_leave_out_the_addresses_that_score_as_robots(spark, odd_dir, odd_db):
+    scored = visitors.robot_classifier(spark, odd_dir).collect()
+    people = {row.remote_addr for row in scored if row.robot_score < 0.5}
+    assert 0 < len(people) < len(scored)
+    pages = select(odd_db, "hits", "SELECT url, list(remote_addr) FROM hits GROUP BY url")
+    assert rows(visitors.human_page_views(spark, odd_dir)) == sorted(
+        (url, len(viewers), sum(one in people for one in viewers), len(people & set(viewers)))
+        for url, viewers in pages
+    )
+
+
 def test_models_run_in_a_session_that_has_observed_metrics(spark, odd_dir):
     session = spark.newSession()
     session.range(1).observe(Observation(), F.count("*")).collect()

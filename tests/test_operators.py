@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from footfall.operators.communities import connected_components, modularity_communities
 from footfall.operators.encounters import frequent_encounters
 from footfall.operators.intervals import RangeLookup, highest_cover, with_overlaps
-from footfall.operators.joins import balanced_join
+from footfall.operators.joins import balanced_join, lookup_join
 from footfall.operators.link_graph import LinkGraph
 from footfall.operators.ranking import exact_percentiles, with_share
 from footfall.operators.scans import running, running_distinct
@@ -112,9 +112,18 @@ def test_balanced_join_equals_a_join_and_spreads_a_hot_key(spark):
     assert max(Counter(row.task for row in found).values()) < len(found) / 2
 
 
-@pytest.mark.parametrize(
-    "limit, join", [(10**8, "BroadcastHashJoin"), (1000, "ShuffledHashJoin")]
-)
+def test_lookup_join_equals_a_join_and_spreads_equal_rows(spark, many_partitions):
+    keys = spark.range(0, 600, numPartitions=12).selectExpr("if(id % 3 > 0, 0, id) AS key")
+    names = {key: f"name {key}" for key in range(0, 600, 2)}
+    lookup = frame(spark, names.items(), "key bigint, name string")
+    joined = lookup_join(keys, lookup, ["key"], keys.groupBy("key").count(), 10)
+    found = joined.withColumn("task", F.spark_partition_id()).collect()
+    expected = [(key, names[key]) for (key,) in keys.collect() if key in names]
+    assert bag(row[:2] for row in found) == bag(expected)
+    assert max(Counter(row.task for row in found).values()) < len(found) / 2
+
+
+@pytest.mark.parametrize("limit, join", [(10**8, "BroadcastHashJoin"), (1000, "ShuffledHashJoin")])
 def test_range_lookup_with_crowded_and_wide_blocks(spark, random, limit, join):
     crowded = [(70_000 + 5 * n, 70_003 + 5 * n, n) for n in range(600)]
     ranges = [(0, 69_990, -1), *crowded, (73_100, 9_000_000, -2), (TOP, TOP, -3)]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from footfall.session import temporary_settings
 from footfall.storage import scratch
 from footfall.storage.reports import read_report, write_report
-from footfall.storage.versioned import KeyedTable, VersionedTable
+from footfall.storage.versioned import KeyedTable, VersionedTable, open_table
 from tests.support import frame, rows, written_lines
 
 SCHEMA = "part int, key string, n bigint"
@@ -92,7 +92,8 @@ def test_the_newest_row_of_a_key_wins_before_and_after_compaction(spark, keyed):
     assert rows(keyed.read()) == expected
     assert len(keyed.superseded()) == 3
     keyed.upsert("later", frame(spark, [(1, None, 0)], SCHEMA))
-    assert rows(keyed.read()) == [(1, None, 0), *expected[1:]]
+    for reader in (keyed, open_table(spark, keyed.path)):
+        assert rows(reader.read()) == [(1, None, 0), *expected[1:]]
 
 
 def test_only_missing_keys_are_added_and_null_keys_match(spark, table):
