@@ -13,7 +13,7 @@ from footfall.operators.scans import running, running_distinct
 from footfall.sources.access_log import referred_requests, timed_requests, with_derived
 from footfall.storage.scratch import materialize
 
-_CUSTOMER_LOTS = 1 << 22
+_CUSTOMER_LOTS = 1 << 21
 
 
 def unique_ips_by_referer(hits: DataFrame) -> DataFrame:

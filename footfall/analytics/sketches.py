@@ -79,7 +79,8 @@ def approx_frequent_words(
             measures.count("words"),
         )
     )
-    merged = partial.agg(
+    # Spark cannot merge no sketches at all. With a key, an empty task has nothing to merge.
+    merged = partial.groupBy(F.floor(F.col("group") / _MERGE_GROUPS)).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), *measures.sums("words")
     )
     return (

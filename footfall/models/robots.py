@@ -17,7 +17,12 @@ HIT_COLUMNS = ("remote_addr", "ts", "method", "url", "status", "referer_domain",
 HELD_OUT_ENDINGS = ("0", "1", "2")
 _NOT_MODIFIED = 304
 _NIGHT_ENDS = 6
-_DISTINCT_ERROR = 0.1
+
+
+def _variety(value: Column) -> Column:
+    """Aggregate: how many of 64 hash values occur. It grows with the number of distinct values."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(value), F.lit(64)))
+    return F.bit_count(F.bit_or(bit))
 
 
 def _features() -> list[Column]:
@@ -33,11 +38,11 @@ def _features() -> list[Column]:
         agents.declares_robot("http_user_agent"),
     ]
     second = clock.to_second("ts")
-    variety = [F.col("url"), *(clock.period(second, span) for span in (clock.MINUTE, clock.DAY))]
+    varying = [F.col("url"), *(clock.period(second, span) for span in (clock.MINUTE, clock.DAY))]
     return [
         F.log1p(F.count("*")),
         *(F.count_if(habit) / F.count("*") for habit in habits),
-        *(F.log1p(F.approx_count_distinct(value, _DISTINCT_ERROR)) for value in variety),
+        *(F.log1p(_variety(value)) for value in varying),
     ]
 
 

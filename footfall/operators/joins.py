@@ -70,7 +70,8 @@ def lookup_join(
     broadcast list of them; any other key has under a thousandth of the rows.
     """
     shards = F.least(F.ceil(F.col("count") / rows_per_shard), F.lit(MAX_SHARDS))
-    hottest = counts.where(shards > 1).orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
+    crowded = counts.where(F.col("count") > rows_per_shard)
+    hottest = crowded.orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
     hot = F.broadcast(hottest.select(*keys, shards.alias("_shards")))
     salted, copied = _sharded(rows, lookup, keys, hot, F.spark_partition_id())
     return salted.join(copied, [*keys, "_shard"]).drop("_shard")

@@ -2,7 +2,9 @@
 WITH raw AS (
     SELECT remote_addr, [
         piece[3:]
-        FOR piece IN string_split(regexp_extract(split_part(http_referer, '#', 1), '\?(.*)', 1), '&')
+        FOR piece IN string_split(
+            regexp_extract(split_part(http_referer, '#', 1), '\?(.*)', 1), '&'
+        )
         IF starts_with(piece, 'q=')
     ][1] AS encoded
     FROM hits

@@ -1,6 +1,7 @@
 -- uses: presence, home_work
 WITH roles AS (
-    SELECT *, CASE loc WHEN home_loc THEN 'lives' WHEN work_loc THEN 'works' ELSE 'visits' END AS role
+    SELECT *,
+        CASE loc WHEN home_loc THEN 'lives' WHEN work_loc THEN 'works' ELSE 'visits' END AS role
     FROM presence JOIN home_work USING (imsi)
 )
 SELECT

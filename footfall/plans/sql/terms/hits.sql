@@ -11,7 +11,9 @@ SELECT
         THEN try_cast(body_bytes_sent AS INTEGER)::BIGINT
     END AS body_bytes,
     nullif(nullif(
-        regexp_extract(regexp_replace(http_referer, '^[A-Za-z][A-Za-z0-9+.-]*://', ''), '^[^/:?#]*'),
+        regexp_extract(
+            regexp_replace(http_referer, '^[A-Za-z][A-Za-z0-9+.-]*://', ''), '^[^/:?#]*'
+        ),
     '-'), '') AS referer_domain,
     CASE WHEN regexp_full_match(remote_addr, '\d{1,3}(\.\d{1,3}){3}')
             AND list_max(try_cast(string_split(remote_addr, '.') AS BIGINT[])) <= 255

@@ -1,5 +1,6 @@
 """The raw tables: their schemas, their files, and data folders of `<name>.parquet`."""
 
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
@@ -118,8 +119,9 @@ def delivery_dates(first: DataFrame, *others: DataFrame) -> list[date]:
 
 
 def without_deliveries(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The rows whose `file_date`, written as `yyyy-MM-dd`, is none of the given names."""
-    return rows.where(~F.col("file_date").cast("string").isin(*names))
+    """The rows of other deliveries than the named ones. A name that is no date is ignored."""
+    dates = [date.fromisoformat(name) for name in names if re.fullmatch(r"\d{4}-\d\d-\d\d", name)]
+    return rows.where(~F.col("file_date").isin(dates))
 
 
 @contextmanager

@@ -19,7 +19,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master == "local" or context.master.startswith("local["):
+    if context.master.partition("[")[0] in ("local", "local-cluster"):
         return f"file://{tempfile.gettempdir()}"
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
 

@@ -91,11 +91,6 @@ def small_db(small_dir):
     return database(small_dir)
 
 
-@pytest.fixture(scope="session")
-def large_db(large_dir):
-    return database(large_dir)
-
-
 @pytest.fixture
 def stop_before(monkeypatch):
     """A block whose job is stopped just before it publishes the path with a given ending."""

@@ -43,9 +43,11 @@ REFERERS = [
 ]
 AGENTS = ["Aa/1.0 (Desk; Os 1)", " Aa/2", "aa", "", "-", "/x", "Bot/1\t2", f"A{LINE_SEPARATOR}$1\\"]
 SIZES = [0, 1, 100, 100, 65535, 65536, 2**31 - 1, 2**31, -1, -(2**31), "+5", "007", "-", "1.5", "٣"]
+VISITED = ["a.example", "HTTP://A.Example:8/x", "É.example", "b", "c", "/", ""]
 BAD_LOG_TIMES = [
     *("", "30/Feb/2024:01:00:00", "09/mar/2024:01:00:00", "09/Mar/2024:24:00:00 +0000"),
-    *("9/Mar/2024:01:00:00", "09/Mar/2024:01:00:60", "09/Mar/2024:01:00:00+0", "09/Xyz/2024:01:00:00"),
+    *("9/Mar/2024:01:00:00", "09/Mar/2024:01:00:60"),
+    *("09/Mar/2024:01:00:00+0", "09/Xyz/2024:01:00:00"),
 ]
 BAD_FEED_TIMES = ["", "2024-02-30 01:00:00", "2024-03-09T01:00:00", "2024-03-09 01:00:00 ", "2024"]
 
@@ -72,7 +74,8 @@ def access_log(random):
         for time in walk(random, random.randint(1, 10)):
             logged = pick(BAD_LOG_TIMES) if random.random() < 0.03 else time
             fields = pick(REQUESTS), pick([200, 200, 404, 500]), pick(SIZES), pick(REFERERS)
-            timed.append((time, log_line(address, logged, *fields, pick(AGENTS)) + pick(["", " x"])))
+            line = log_line(address, logged, *fields, pick(AGENTS))
+            timed.append((time, line + pick(["", " x"])))
     midnight = datetime(2024, 3, 10)
     for second in range(-45, 45, 3):
         time = midnight + timedelta(seconds=second)
@@ -144,12 +147,12 @@ def feeds(random):
                     line = position_line(traveller, loc, logged, imei, status)
                     positions.append((delivery(random, seen), line))
                 if random.random() < 0.5:
-                    url = pick(["a.example", "HTTP://A.Example:8/x", "É.example", "b", "c", "/", ""])
-                    line = network_line(traveller, loc, logged, imei, url)
+                    line = network_line(traveller, loc, logged, imei, pick(VISITED))
                     accesses.append((delivery(random, seen), line))
     noon = datetime(2024, 3, 9, 12)
     positions.append((noon.date(), position_line("no device", "00", noon, imei="")))
-    broken = [None, "", " ", "\t\t\t\t", "a\tb", position_line("", "1", noon), f"{accesses[0][1]}\t"]
+    six_fields = f"{accesses[0][1]}\t"
+    broken = [None, "", " ", "\t\t\t\t", "a\tb", position_line("", "1", noon), six_fields]
     return [
         lines + random.sample(lines, 40) + [(DAYS[0], line) for line in broken]
         for lines in (positions, accesses)

@@ -9,6 +9,7 @@ from footfall.analytics import sketches
 from footfall.analytics.audience import sample_visitors
 from footfall.jobs.summaries import store_referer_summaries
 from footfall.plans import mobility, text, traffic, visitors
+from footfall.session import temporary_settings
 from footfall.sources.access_log import parse_hits
 from tests.support import database, frame, lines_frame, log_line, rows, select
 
@@ -47,7 +48,8 @@ def test_weekly_reach(spark, data_dir):
 def test_late_summaries_count_a_day_and_a_visitor_once(spark, tmp_path):
     for batch, addresses in (("first", "ab"), ("late", "bc")):
         lines = [log_line(address, referer="http://x") for address in addresses]
-        stored = store_referer_summaries(parse_hits(lines_frame(spark, lines)), str(tmp_path), batch)
+        hits = parse_hits(lines_frame(spark, lines))
+        stored = store_referer_summaries(hits, str(tmp_path), batch)
     assert [row[2:] for row in rows(sketches.weekly_referer_reach(stored))] == [(1, 3)]
 
 
@@ -82,6 +84,13 @@ def test_frequent_words(spark, data_dir):
     assert all(abs(count - exact[word]) <= 0.0002 * words for word, count in found.items())
 
 
+@pytest.mark.parametrize("texts, expected", [([None, " "], {}), (["a b a"], {"a": 2, "b": 1})])
+def test_frequent_words_when_tasks_have_no_words(spark, texts, expected):
+    documents = frame(spark, enumerate(texts), "documents").repartition(4)
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert dict(sketches.approx_frequent_words(documents, "text").collect()) == expected
+
+
 def test_the_sample_holds_a_tenth_of_the_visitors_whole(spark, data_dir):
     hits = select(database(data_dir), "hits", "SELECT line_id, remote_addr, line FROM hits")
     found = rows(visitors.visitor_sample(spark, data_dir))

@@ -120,7 +120,8 @@ def test_feeds_run_through_to_both_dwell_reports(spark, tmp_path):
     day = "2013-09-12"
     reported = [position_line("01", "07", f"{day} {time}") for time in ("08:00:00", "08:50:00")]
     accessed = [network_line("01", "09", f"{day} {time}") for time in ("08:30:00", "16:00:00")]
-    feeds = write_lines(tmp_path / "pos", [*reported, "cut"]), write_lines(tmp_path / "net", accessed)
+    reported.append("cut")
+    feeds = write_lines(tmp_path / "pos", reported), write_lines(tmp_path / "net", accessed)
     stays = ["01|07|00-09|2400.0", "01|09|00-09|1200.0", "01|09|09-17|3600.0"]
     run("dwell-time", *feeds, tmp_path / "stays")
     run("dwell-time", *feeds, tmp_path / "halves", "--boundaries", 12)
@@ -191,9 +192,11 @@ def test_the_lookup_holds_accepted_ranges_once(spark, tmp_path):
 def test_applying_updates_again_changes_nothing(spark, odd_dir, tmp_path):
     ranges, updates = f"{odd_dir}/ip_ranges.parquet", f"{odd_dir}/ip_range_updates.parquet"
     once = lookup.update_ip_ranges(spark, ranges, updates, f"{tmp_path}/1")
-    twice = lookup.update_ip_ranges(spark, f"{tmp_path}/1/{lookup.LOOKUP}", updates, f"{tmp_path}/2")
+    updated = f"{tmp_path}/1/{lookup.LOOKUP}"
+    twice = lookup.update_ip_ranges(spark, updated, updates, f"{tmp_path}/2")
     assert rows(once) == rows(twice)
-    assert (999,) in rows(spark.read.parquet(f"{tmp_path}/1/{lookup.QUARANTINE}").select("update_id"))
+    unusable = spark.read.parquet(f"{tmp_path}/1/{lookup.QUARANTINE}")
+    assert (999,) in rows(unusable.select("update_id"))
 
 
 def test_page_stats_resume_in_the_middle_of_a_delivery(spark, tmp_path, stop_before):

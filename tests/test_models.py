@@ -29,7 +29,8 @@ def records(spark, sightings):
 def test_robot_scores_rank_held_out_addresses(spark, large_dir):
     scored = visitors.robot_classifier(spark, large_dir).where("held_out").collect()
     bots, people = (
-        np.array([row.robot_score for row in scored if row.label is label]) for label in (True, False)
+        np.array([row.robot_score for row in scored if row.label is label])
+        for label in (True, False)
     )
     assert min(len(bots), len(people)) >= 100
     assert (bots[:, None] > people).mean() >= 0.9
@@ -194,7 +195,8 @@ def test_a_day_elsewhere_stands_out_unless_the_subscriber_always_roams(spark):
     sightings += [("roamer", f"R{time.day}", time) for time in mornings]
     sightings += [("newcomer", "A", mornings[0]), ("newcomer", "B", mornings[0])]
     found = habits.unusual_days(daily_dwell_time(records(spark, sightings))).collect()
-    assert [(row.imsi, row.day) for row in found if row.is_unusual] == [("steady", date(2024, 3, 8))]
+    flagged = [(row.imsi, row.day) for row in found if row.is_unusual]
+    assert flagged == [("steady", date(2024, 3, 8))]
     assert Counter((row.imsi, row.new_station_share, row.dwell_shift) for row in found) == {
         ("steady", 0.0, 0.25): 4,
         ("steady", 1.0, 1.0): 1,

@@ -127,7 +127,8 @@ def test_lookup_join_equals_a_join_and_spreads_equal_rows(spark, many_partitions
 def test_range_lookup_with_crowded_and_wide_blocks(spark, random, limit, join):
     crowded = [(70_000 + 5 * n, 70_003 + 5 * n, n) for n in range(600)]
     ranges = [(0, 69_990, -1), *crowded, (73_100, 9_000_000, -2), (TOP, TOP, -3)]
-    points = [0, 65_536, 131_071, 9_000_000, 9_000_001, TOP, *random.sample(range(69_000, 74_000), 500)]
+    points = [0, 65_536, 131_071, 9_000_000, 9_000_001, TOP]
+    points += random.sample(range(69_000, 74_000), 500)
     lookup = RangeLookup(frame(spark, ranges, RANGES), broadcast_bytes=limit)
     found = lookup.attach(frame(spark, [(n,) for n in [*points, None]], "n bigint"), "n")
     expected = [(n, next((name for b, e, name in ranges if b <= n <= e), None)) for n in points]
@@ -202,7 +203,8 @@ def test_hops_match_a_breadth_first_search(graph, links):
 
 def test_components_of_a_long_chain_and_a_star(spark, random):
     chain = random.sample(range(100, 300), 200)
-    edges = [*zip(chain, chain[1:]), *((50, leaf) for leaf in range(10, 40)), (5, 5), (2, 1), (1, 2)]
+    star = [(50, leaf) for leaf in range(10, 40)]
+    edges = [*zip(chain, chain[1:]), *star, (5, 5), (2, 1), (1, 2)]
     expected = {node: 100 for node in range(101, 300)} | dict.fromkeys([*range(11, 40), 50], 10)
     found = connected_components(frame(spark, edges, "a int, b int"))
     assert rows(found) == sorted({**expected, 2: 1}.items())

@@ -1,11 +1,11 @@
-"""No query sends a hot key's rows, or all copies of one line, to a single task."""
+"""Ordered and distinct work stays exact and balanced when a key or a line floods the tables."""
 
 import pytest
 
-from footfall.plans.catalog import all_queries
 from footfall.session import temporary_settings
 from footfall.sources.tables import SCHEMAS
-from tests.support import log_line, network_line, position_line
+from tests.support import database, log_line, network_line, position_line
+from tests.test_definitions import assert_matches_statement
 
 HOT_ROWS = 10_000
 TIME = "2024-03-08 12:00:00"
@@ -73,6 +73,6 @@ def skewed_dir(small_db, tmp_path_factory):
 )
 def test_no_task_receives_half_of_a_hot_group(spark, skewed_dir, events, name):
     with temporary_settings(spark, LARGE_CLUSTER):
-        all_queries()[name](spark, skewed_dir).write.format("noop").mode("append").save()
+        assert_matches_statement(spark, skewed_dir, database(skewed_dir), name)
     reads = [end["Task Metrics"]["Shuffle Read Metrics"] for end in events("SparkListenerTaskEnd")]
     assert 0 < max(read["Total Records Read"] for read in reads) < HOT_ROWS / 2
