@@ -48,30 +48,24 @@ def activity_spans(timed: DataFrame, gap: int, *aggregates: Column) -> DataFrame
 def visit_sessions(hits: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """One row per visit. A visit ends after more than `gap` seconds of silence.
 
-    Hits are condensed to one row per address, cell of `gap` seconds and page. Only the cells are
-    put in order, and their visit numbers are joined back to count each visit's distinct pages.
+    Only an address's cells of `gap` seconds are put in order. Their visit numbers are joined back
+    to the hits, to count each visit's distinct pages.
     """
     cell = ["remote_addr", "cell"]
-    pages = materialize(
-        _clicks(hits)
-        .withColumn("cell", clock.period("second", gap))
-        .groupBy(*cell, "url")
-        .agg(measures.count("hits"), F.min(_turn()).alias("first"), F.max(_turn()).alias("last"))
-    )
-    spans = pages.groupBy(cell).agg(
-        F.min("first.second").alias("start"), F.max("last.second").alias("end")
-    )
-    entry, leave = F.min(F.struct("first.*", "url")), F.max(F.struct("last.*", "url"))
+    clicks = materialize(_clicks(hits)).withColumn("cell", clock.period("second", gap))
+    spans = materialize(activity_spans(clicks, gap, measures.count("count")))
+    numbered = with_session(spans, "remote_addr", gap).select(*cell, "session")
+    first, last = F.min(_turn("url")), F.max(_turn("url"))
     return (
-        pages.join(with_session(spans, "remote_addr", gap), cell)
+        lookup_join(clicks, numbered, cell, counts=spans)
         .groupBy("remote_addr", "session")
         .agg(
-            clock.to_time(entry["second"]).alias("session_start"),
-            clock.to_time(leave["second"]).alias("session_end"),
-            *measures.sums("hits"),
+            clock.to_time(first["second"]).alias("session_start"),
+            clock.to_time(last["second"]).alias("session_end"),
+            measures.count("hits"),
             F.count_distinct("url").alias("urls"),
-            entry["url"].alias("entry_url"),
-            leave["url"].alias("exit_url"),
+            first["url"].alias("entry_url"),
+            last["url"].alias("exit_url"),
         )
         .drop("session")
     )

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import total
-from footfall.storage.scratch import materialize
 
 
 def _seconds_per(*keys: str) -> Column:
@@ -20,11 +19,11 @@ def unusual_days(daily_dwell: DataFrame, min_other_days: int = 3, margin: float
     other days. A day `is_unusual` if it exceeds that by `margin`, so subscribers who always roam
     are not always flagged. A subscriber's only day has no habits to depart from and scores 0.
     """
-    stays = materialize(daily_dwell.where("timelength > 0"))
-    overall = stays.groupBy("imsi").agg(F.sum("timelength").alias("overall"))
     seconds = F.col("timelength")
+    # One row per day, slot and station is left of a subscriber, and one shuffle serves all windows.
     compared = (
-        stays.join(overall, "imsi")
+        daily_dwell.where("timelength > 0")
+        .withColumn("overall", _seconds_per())
         .withColumn("at_station", _seconds_per("loc"))
         .withColumn("is_new", _seconds_per("loc", "day") == F.col("at_station"))
         .withColumn("habit", _seconds_per("loc", "time") - seconds)

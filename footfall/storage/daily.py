@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.storage import files
+from footfall.storage.partitioned import write_partitioned
 
 RECORDS = "records"
 QUARANTINE = "quarantine"
@@ -74,9 +75,7 @@ class DailyTable:
             F.when(~valid, F.col("line")).alias("line"),
             F.when(valid, RECORDS).otherwise(QUARANTINE).alias("kind"),
         ).withColumn("day", F.when(F.col("kind") == RECORDS, F.col("day")))
-        # Late lines scatter every input split over many days; rebalancing keeps files large.
-        balanced = routed.hint("rebalance", "kind", "day")
-        balanced.write.partitionBy("kind", "day").parquet(folder)
+        write_partitioned(routed, folder, "kind", "day")
 
     def _read(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self._stored_schema).parquet(folder)

@@ -8,6 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.storage import files
+from footfall.storage.partitioned import write_partitioned
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _PREFIX = "footfall"
@@ -52,7 +53,7 @@ def split_by(rows: DataFrame, column: str) -> Iterator[dict[str, DataFrame]]:
     spark = rows.sparkSession
     with work_folder(spark) as folder:
         path = f"{folder}/parts"
-        rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
+        write_partitioned(rows, path, column)
         stored = spark.read.schema(rows.schema).parquet(path)
         values = files.partition_values(spark, path, column)
         yield {value: stored.where(stored[column] == value) for value in values}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.storage import files
+from footfall.storage.partitioned import write_partitioned
 
 logger = logging.getLogger(__name__)
 
@@ -127,8 +128,7 @@ class VersionedTable:
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
         """Write a version's rows and return the partitions that they fill."""
         if self.partition:
-            # Rebalancing joins small partitions into few files and splits hot ones over tasks.
-            rows.hint("rebalance", self.partition).write.partitionBy(self.partition).parquet(folder)
+            write_partitioned(rows, folder, self.partition)
         else:
             rows.write.parquet(self._data_folder(folder, _UNPARTITIONED))
         return self._values_in(folder)

@@ -4,76 +4,12 @@ import re
 
 import pytest
 
-from footfall.plans.catalog import all_queries
-from footfall.plans.definitions import definition
-from tests.support import bag
+from footfall.sources.tables import SCHEMAS
+from tests.statements import QUERIES, WITHOUT_STATEMENT, assert_matches_statement
+from tests.support import write_parquet
 
-QUERIES = all_queries()
 UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas")
 
-# The statements that are not named after their query.
-STATEMENTS = {
-    "page_views_report": "page_views",
-    "unique_ips_by_url_report": "unique_ips_by_url",
-    "hits_by_hour_report": "hits_by_hour",
-    "hits_by_user_agent_report": "hits_by_user_agent",
-    "bytes_by_url_report": "bytes_by_url",
-    "unique_ips_by_referer_report": "unique_ips_by_referer",
-    "hits_by_region_report": "hits_by_region",
-    "word_count_report": "word_count",
-    "dwell_time_job": "dwell_time",
-    "top_dwell_report": "top_dwell",
-    "max_dwell_report": "max_dwell",
-    "access_log_ingest": "typed_hits",
-    "position_feed_ingest": "position_records",
-    "network_feed_ingest": "network_records",
-    "ip_ranges_load": "range_verdicts",
-    "ip_ranges_apply_updates": "updated_ranges",
-    "feeds_to_main_stations": "main_stations",
-    "daily_page_stats_upsert": "daily_page_stats",
-    "visitor_profile_upsert": "visitor_profiles",
-    "daily_dwell_upsert": "daily_dwell_time",
-    "stream_log_ingest": "timely_distinct_hits",
-    "stream_hits_by_hour": "timely_hits_by_hour",
-    "stream_page_totals": "page_totals",
-    "stream_hits_by_region": "daily_hits_by_region",
-    "stream_error_alerts": "error_alerts",
-    "stream_visit_sessions": "timely_visit_sessions",
-    "stream_dwell_time": "timely_dwell_time",
-    "stream_subscriber_location": "subscriber_locations",
-    "stream_feed_match": "access_verdicts",
-    "stream_word_count": "word_and_line_count",
-}
-
-# Estimates, models and decoding, which have tests of their own.
-WITHOUT_STATEMENT = {
-    "approx_dwell_quantiles",
-    "approx_frequent_words",
-    "approx_unique_ips_by_url",
-    "approx_weekly_referer_reach",
-    "hourly_traffic_forecast",
-    "human_page_views",
-    "ip_range_dump_decode",
-    "page_rank",
-    "page_recommendations",
-    "robot_classifier",
-    "station_zones",
-    "subscriber_segments",
-    "subscriber_station_forecast",
-    "unusual_subscriber_days",
-    "user_agent_families",
-    "visitor_sample",
-}
-
-
-def assert_matches_statement(spark, data_dir, connection, name):
-    expected = connection.sql(definition(STATEMENTS.get(name, name)))
-    result = QUERIES[name](spark, data_dir)
-    assert result.columns == expected.columns
-    expected_rows = bag(expected.fetchall())
-    assert expected_rows
-    assert bag(result.collect()) == expected_rows
-
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_STATEMENT])
 def test_on_odd_rows(spark, odd_dir, odd_db, events, name):
@@ -87,3 +23,13 @@ def test_on_odd_rows(spark, odd_dir, odd_db, events, name):
 )
 def test_on_sample_data(spark, small_dir, small_db, name):
     assert_matches_statement(spark, small_dir, small_db, name)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["all_log_reports", "access_log_ingest", "daily_page_stats_upsert", "stream_error_alerts"],
+)
+def test_jobs_on_empty_tables(spark, tmp_path, name):
+    for table in SCHEMAS:
+        write_parquet(tmp_path / f"{table}.parquet", [], table)
+    assert QUERIES[name](spark, str(tmp_path)).collect() == []

@@ -4,8 +4,8 @@ import pytest
 
 from footfall.session import temporary_settings
 from footfall.sources.tables import SCHEMAS
+from tests.statements import assert_matches_statement
 from tests.support import database, log_line, network_line, position_line
-from tests.test_definitions import assert_matches_statement
 
 HOT_ROWS = 10_000
 TIME = "2024-03-08 12:00:00"
