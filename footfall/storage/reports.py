@@ -9,8 +9,11 @@ from footfall.functions.text import or_empty
 from footfall.storage import files
 
 
-def _field(name: str) -> Column:
+def _field(name: str, data_type: str) -> Column:
     text = or_empty(F.col(name).cast("string"))
+    if data_type == "double":
+        # Readers take only digits, so an overflow is written as a number that overflows again.
+        return F.replace(text, F.lit("Infinity"), F.lit("1E999"))
     return F.replace(F.replace(text, F.lit("\n"), F.lit(r"\n")), F.lit("\r"), F.lit(r"\r"))
 
 
@@ -22,8 +25,9 @@ def write_report(rows: DataFrame, path: str, keys: Sequence[str] = (), sep: str
     `FileExistsError` is raised.
     """
     ordered = rows.orderBy(*keys) if keys else rows
+    line = F.concat_ws(sep, *(_field(name, data_type) for name, data_type in rows.dtypes))
     with files.publishing(rows.sparkSession, path) as draft:
-        ordered.select(F.concat_ws(sep, *map(_field, rows.columns))).write.text(draft)
+        ordered.select(line).write.text(draft)
 
 
 def read_report(spark: SparkSession, path: str, key: str, metric: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """The batch jobs from files to files. The corrupted lines are made up for these tests."""
 
 from datetime import date, datetime
+from math import inf
 
 import pytest
 
 from footfall.analytics.pages import page_views
 from footfall.cli import main
-from footfall.jobs import deliveries, ingest, lookup, reports
+from footfall.jobs import deliveries, dwell, ingest, lookup, reports
 from footfall.sources.feeds import POSITION, parse_feed
 from footfall.sources.text import read_lines
 from footfall.storage import files
@@ -137,6 +138,12 @@ def test_feeds_run_through_to_both_dwell_reports(spark, tmp_path):
     ]
 
 
+def test_lengths_that_overflow_survive_a_written_report(spark, tmp_path):
+    stays = write_lines(tmp_path / "stays", ["u|A|a|1e999", "u|A|b|-1e999", "u|A|c|1e-7"])
+    written = dwell.run_max_dwell(spark, stays, str(tmp_path / "max"))
+    assert rows(written) == [("u", "a", inf), ("u", "b", -inf), ("u", "c", 1e-7)]
+
+
 def test_log_ingest_takes_each_file_once(spark, tmp_path):
     source, output = tmp_path / "raw log", str(tmp_path / "hits")
     raw = [(n, "w1", FRIDAY, line) for n, line in enumerate([*LOG, None])]
