@@ -1,5 +1,8 @@
 """Small helpers for building expressions."""
 
+import json
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,3 +26,13 @@ def evaluated_once(value: Column) -> Column:
 def total(value: ColumnOrName) -> Column:
     """Aggregate: the sum, or 0 where every value is null."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with the value computed once, however often the body uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def constant(value: list | dict, data_type: str) -> Column:
+    """A small nested value as one literal, where `lit` would build an expression per element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -1,4 +1,4 @@
-"""Inner joins that shard their hot keys.
+"""Joins that shard their hot keys.
 
 Adaptive execution splits a partition by its compressed input size. That misses a key whose input
 is small but whose output is huge, and a flood of equal rows, which compresses to almost nothing.
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from footfall.storage.scratch import materialize
 
 PARTNERS_PER_SHARD = 512
-LOOKUPS_PER_SHARD = 1000
+LOOKUPS_PER_SHARD = 200
 MAX_HOT_KEYS = 1000
 MAX_SHARDS = 10_000
 
@@ -61,17 +61,22 @@ def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    counts: DataFrame,
+    counts: DataFrame | None = None,
     rows_per_shard: int = LOOKUPS_PER_SHARD,
+    how: str = "inner",
 ) -> DataFrame:
-    """A many-to-one join that leaves a hot key's rows spread as they were read, even equal ones.
+    """A many-to-one inner or left join that spreads a hot key's rows, even equal ones.
 
-    `counts` has the `count` of rows per key. Only the hottest keys are sharded, which bounds the
-    broadcast list of them; any other key has under a thousandth of the rows.
+    `counts` has the `count` of rows per key. Without it, `rows` is read twice and should be cheap
+    to read again. Only the hottest keys are sharded, which bounds the broadcast list of them; any
+    other key has under a thousandth of the rows.
     """
+    if counts is None:
+        counts = rows.groupBy(*keys).count()
     shards = F.least(F.ceil(F.col("count") / rows_per_shard), F.lit(MAX_SHARDS))
     crowded = counts.where(F.col("count") > rows_per_shard)
     hottest = crowded.orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
     hot = F.broadcast(hottest.select(*keys, shards.alias("_shards")))
-    salted, copied = _sharded(rows, lookup, keys, hot, F.spark_partition_id())
-    return salted.join(copied, [*keys, "_shard"]).drop("_shard")
+    salt = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    salted, copied = _sharded(rows, lookup, keys, hot, salt)
+    return salted.join(copied, [*keys, "_shard"], how).drop("_shard")

@@ -31,14 +31,19 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
-    """The values of the `column=value` folders directly below a folder, sorted."""
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly below a folder, sorted. A missing folder has none."""
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []
-    names = [status.getPath().getName() for status in system.listStatus(location)]
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The values of the `column=value` folders directly below a folder, sorted."""
     prefix = f"{column}="
-    return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+    names = names_in(spark, folder)
+    return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
 
 def row_groups(spark: SparkSession, path: str) -> int:
