@@ -8,6 +8,7 @@ responses. Only identifiers take part in that; payloads are shuffled once, to th
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.ranking import top_k
 from footfall.storage.scratch import materialize, work_folder
 
 CONTENT_TYPES = ("response", "revisit", "resource")
@@ -51,15 +52,16 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         F.struct("*").alias("record"),
     )
     records = materialize(records)
-    companions = records.where("NOT is_content").join(_owners(records), "record_id", "left")
+    companions = top_k(records.where("NOT is_content"), 1, ["record_id"], ["record"])
+    companions = companions.join(_owners(records), "record_id", "left")
     placed = companions.unionByName(records.where("is_content"), allowMissingColumns=True)
 
-    def of_type(*types: str) -> Column:
-        chosen = F.when(F.col("record.record_type").isin(*types), F.col("record"))
-        return F.sort_array(F.collect_set(chosen))
+    def all_of(record_type: str) -> Column:
+        chosen = F.when(F.col("record.record_type") == record_type, F.col("record"))
+        return F.sort_array(F.collect_list(chosen))
 
     return placed.groupBy(F.coalesce("capture_id", "record_id").alias("capture_id")).agg(
-        F.get(of_type(*CONTENT_TYPES), 0).alias("response"),
-        of_type("request").alias("requests"),
-        of_type("metadata").alias("metadata"),
+        F.min(F.when(F.col("is_content"), F.col("record"))).alias("response"),
+        all_of("request").alias("requests"),
+        all_of("metadata").alias("metadata"),
     )
