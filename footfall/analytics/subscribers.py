@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from footfall.analytics import measures
 from footfall.functions import clock
 from footfall.operators.communities import connected_components
+from footfall.operators.joins import lookup_join
 from footfall.operators.sequences import validity_periods, with_margins
 from footfall.operators.similarity import similar_sets
 from footfall.storage.scratch import materialize
@@ -59,7 +60,8 @@ def device_groups(records: DataFrame) -> DataFrame:
     known = uses.where(F.col("imei").isNotNull())
     # Linking each user of a device to its smallest user needs no pairs of users.
     keepers = materialize(known.groupBy("imei").agg(F.min("imsi").alias("keeper")))
-    roots = connected_components(known.join(keepers, "imei").selectExpr("imsi AS a", "keeper AS b"))
+    links = lookup_join(known, keepers, ["imei"]).selectExpr("imsi AS a", "keeper AS b")
+    roots = connected_components(links)
     kept = uses.selectExpr("imsi", "0L AS devices").union(keepers.selectExpr("keeper", "1L"))
     members = materialize(
         kept.groupBy("imsi")
@@ -70,7 +72,7 @@ def device_groups(records: DataFrame) -> DataFrame:
     groups = members.groupBy("group_imsi").agg(
         measures.count("group_subscribers"), F.sum("devices").alias("group_devices")
     )
-    return members.join(groups, "group_imsi").select(
+    return lookup_join(members, groups, ["group_imsi"]).select(
         "imsi", "group_imsi", "group_subscribers", "group_devices"
     )
 

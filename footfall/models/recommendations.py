@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.analytics import measures
+from footfall.operators.joins import lookup_join
 from footfall.operators.ranking import top_k
 from footfall.operators.scans import cumulative_sum
 from footfall.sources.access_log import timed_requests, with_request_url
@@ -52,20 +53,16 @@ def recommend_articles(reads: DataFrame, k: int = 10, smoothing: float = 1.0) ->
     charts = ranked.groupBy("chart").agg(
         F.min("rank").alias("top"), F.max("rank").alias("last"), F.sum("readers").alias("reach")
     )
+    listed = reads.withColumn("chart", _charts()).groupBy("remote_addr", "chart")
+    listed = lookup_join(materialize(listed.agg(measures.count("read"))), charts, ["chart"])
     # Going as far down a list as the visitor has read of it, and k further, leaves k unread.
-    wanted = (
-        reads.withColumn("chart", _charts())
-        .groupBy("remote_addr", "chart")
-        .agg(measures.count("read"))
-        .join(charts, "chart")
-        .withColumn("bottom", F.least("last", F.col("top") + F.col("read") + k - 1))
-    )
+    bottom = F.least("last", F.col("top") + F.col("read") + k - 1)
+    wanted = materialize(listed.withColumn("bottom", bottom))
     interest = F.when(F.col("chart") != _WHOLE_SITE, F.col("read") / F.col("reach")).otherwise(0)
     base = smoothing / max(reads.count(), 1)
+    offers = _ranks(wanted).select("remote_addr", "rank", (interest + base).alias("interest"))
     candidates = (
-        _ranks(wanted)
-        .select("remote_addr", "rank", (interest + base).alias("interest"))
-        .join(ranked, "rank")
+        lookup_join(offers, ranked, ["rank"])
         .groupBy("remote_addr", "url")
         .agg(F.max(F.col("interest") * F.col("readers")).alias("score"))
         .join(reads, ["remote_addr", "url"], "left_anti")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import total
+from footfall.operators.joins import lookup_join
 from footfall.operators.ranking import top_k
 from footfall.storage.scratch import materialize, work_folder
 
@@ -22,14 +23,19 @@ def _are_stars(links: DataFrame) -> bool:
     return nodes.where("unsettled").isEmpty()
 
 
-def _contract(links: DataFrame) -> DataFrame:
+def _with_smallest(rows: DataFrame, links: DataFrame, folder: str) -> DataFrame:
+    """Add the `smallest` among each `a` and the nodes that it has `links` to."""
+    smallest = F.least(F.min("b"), F.col("a")).alias("smallest")
+    nodes = materialize(links.groupBy("a").agg(smallest, F.count("*").alias("count")), folder)
+    return lookup_join(rows, nodes, ["a"], nodes)
+
+
+def _contract(links: DataFrame, folder: str) -> DataFrame:
     """Hook each node's larger, then its smaller neighbours onto its smallest one."""
-    neighbours = both_ways(links)
-    smallest = neighbours.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("smallest"))
-    links = neighbours.where("b > a").join(smallest, "a").selectExpr("b AS a", "smallest AS b")
-    smallest = links.groupBy("a").agg(F.min("b").alias("smallest"))
-    hooked = links.join(smallest, "a").selectExpr("if(b = smallest, a, b) AS a", "smallest AS b")
-    return hooked.distinct()
+    upward = _with_smallest(links.selectExpr("b AS a", "a AS b"), both_ways(links), folder)
+    links = materialize(upward.selectExpr("b AS a", "smallest AS b"), folder)
+    hooked = _with_smallest(links, links, folder)
+    return hooked.selectExpr("if(b = smallest, a, b) AS a", "smallest AS b").distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -42,7 +48,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with work_folder(edges.sparkSession) as folder:
         links = materialize(downward.distinct(), folder)
         while not _are_stars(links):
-            links = materialize(_contract(links), folder)
+            links = materialize(_contract(links, folder), folder)
         return materialize(links.toDF("node", "root"))
 
 

@@ -1,46 +1,73 @@
 """An exact join for owners that are in several of the same places at about the same time."""
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import period
-from footfall.operators.joins import balanced_join
-from footfall.operators.ranking import top_k
-from footfall.storage.scratch import materialize
+from footfall.operators.joins import balanced_join, lookup_join
+from footfall.storage.scratch import materialize, work_folder
 
 CROWD = 64
-_MEETING = ["owner_a", "owner_b", "place"]
-
-
-def _side(cells: DataFrame, side: str) -> DataFrame:
-    return cells.withColumnsRenamed({name: f"{name}_{side}" for name in ("owner", "first", "last")})
+_SPOT = ["place", "cell"]
 
 
-def _shifted(cells: DataFrame, *offsets: int) -> DataFrame:
-    moved = cells.withColumn("offset", F.explode(F.lit(list(offsets))))
-    return moved.withColumn("cell", F.col("cell") + F.col("offset"))
+def _side(visits: DataFrame, side: str) -> DataFrame:
+    own = (F.col(name).alias(f"{name}_{side}") for name in ("owner", "first", "last"))
+    return visits.select(*_SPOT, *own)
 
 
 def _near(within: int) -> Column:
     return F.greatest("first_a", "first_b") - F.least("last_a", "last_b") <= within
 
 
-def _meetings(cells: DataFrame, within: int) -> DataFrame:
-    """Pairs that meet at a place, found in the same or the next cell of time."""
-    joined = balanced_join(_side(cells, "b"), _shifted(_side(cells, "a"), 0, 1), ["place", "cell"])
-    once = F.expr("owner_a < owner_b OR (owner_a > owner_b AND offset = 1)")
-    return joined.where(once & _near(within)).selectExpr(
-        "least(owner_a, owner_b) AS owner_a", "greatest(owner_a, owner_b) AS owner_b", "place"
-    )
+def _meetings(visits: DataFrame, within: int) -> DataFrame:
+    """Pairs that meet at a place, among visits to spots that hold few owners."""
+    joined = _side(visits, "a").join(_side(visits, "b"), _SPOT).where("owner_a < owner_b")
+    return joined.where(_near(within)).select("owner_a", "owner_b", "place")
+
 
+def _crowd_candidates(busy: DataFrame, min_places: int, folder: str) -> DataFrame:
+    """Pairs that may share crowded spots at `min_places` places.
 
-def _confirmed(pairs: DataFrame, held: DataFrame, cells: DataFrame, within: int) -> DataFrame:
-    """Meetings of known pairs at the places that either owner held back."""
-    either = pairs.withColumn("owner", F.explode(F.array("owner_a", "owner_b")))
-    questions = either.join(held, "owner").select(*_MEETING).distinct()
-    asked = _shifted(questions.join(_side(cells, "a"), ["owner_a", "place"]), -1, 0, 1)
-    answered = asked.join(_side(cells, "b"), ["owner_b", "place", "cell"])
-    return answered.where(_near(within)).select(*_MEETING)
+    A crowd is split by each spot that its members visit at a later place, and the parts are split
+    again, until they agree in `min_places` spots or are cheaper to pair up than to split.
+    """
+    onward = Window.partitionBy("owner").orderBy(F.desc("place"))
+    spots = busy.select(
+        "owner", "place", F.xxhash64(*_SPOT).alias("key"), (F.rank().over(onward) - 1).alias("later")
+    )
+    groups = spots = materialize(spots, folder)
+    paired = []
+    for _ in range(min_places - 1):
+        groups = groups.where("later > 0")
+        sizes = groups.groupBy("key").agg(F.count("*").alias("count"), F.avg("later").alias("ways"))
+        sizes = materialize(sizes.where("count > 1"), folder)
+        groups = materialize(lookup_join(groups, sizes, ["key"], sizes), folder)
+        paired.append(groups.where("count <= ways").select("key", "owner"))
+        large = groups.where("count > ways").selectExpr("owner", "place AS last", "key AS so_far")
+        parts = balanced_join(large, spots, ["owner"]).where("place > last")
+        parts = parts.select("owner", "place", F.xxhash64("so_far", "key").alias("key"), "later")
+        groups = materialize(parts, folder)
+    members = reduce(DataFrame.union, paired, groups.select("key", "owner"))
+    pairs = balanced_join(members.toDF("key", "owner_a"), members.toDF("key", "owner_b"), ["key"])
+    return pairs.where("owner_a < owner_b").drop("key")
+
+
+def _crowd_meetings(pairs: DataFrame, busy: DataFrame, within: int, folder: str) -> DataFrame:
+    """Where known pairs meet in crowds, looked up from the owner with fewer such visits."""
+    loads = busy.groupBy("owner").count()
+    for side in "ab":
+        own = loads.toDF(f"owner_{side}", f"load_{side}")
+        pairs = lookup_join(materialize(pairs, folder), own, [f"owner_{side}"])
+    lighter_first = pairs.selectExpr(
+        "if(load_a <= load_b, owner_a, owner_b) AS owner_a",
+        "if(load_a <= load_b, owner_b, owner_a) AS owner_b",
+    )
+    asked = balanced_join(materialize(lighter_first, folder), _side(busy, "a"), ["owner_a"])
+    answered = asked.join(_side(busy, "b"), ["owner_b", *_SPOT]).where(_near(within))
+    return answered.select(F.least("owner_a", "owner_b"), F.greatest("owner_a", "owner_b"), "place")
 
 
 def frequent_encounters(
@@ -49,33 +76,24 @@ def frequent_encounters(
     """Pairs `owner_a` < `owner_b` that met at `min_places` or more distinct `places`.
 
     `events` has `owner`, `place` and `second`; two owners meet where their events are at most
-    `within` seconds apart. A pair that meets at `min_places` places still meets once after each
-    owner holds back its `min_places - 1` most crowded ones. So places with more than `crowd`
-    owners at a time need not propose pairs, and are only checked for the pairs found elsewhere.
+    `within` seconds apart. An event visits its own cell of time and the next, so those who meet
+    share a *spot*, a place and cell. Only spots with at most `crowd` owners are paired up. Larger
+    crowds are narrowed by their members' other spots, and then only checked for known pairs.
     """
-    cells = materialize(
-        events.groupBy("owner", "place", period("second", within).alias("cell")).agg(
-            F.min("second").alias("first"), F.max("second").alias("last")
-        )
-    )
-    crowded = (
-        cells.groupBy("place", "cell")
-        .count()
-        .where(F.col("count") > crowd)
-        .groupBy("place")
-        .agg(F.max("count").alias("peak"))
-    )
-    if crowded.isEmpty():
-        meetings = _meetings(cells, within)
-    else:
-        visited = cells.join(crowded, "place").select("owner", "place", "peak").distinct()
-        worst = top_k(visited, min_places - 1, ["owner"], [F.desc("peak"), "place"])
-        held = materialize(worst.select("owner", "place"))
-        quiet = materialize(cells.join(held, ["owner", "place"], "left_anti"))
-        found = materialize(_meetings(quiet, within).distinct())
-        meetings = found.union(_confirmed(found.drop("place"), held, cells, within))
-    return (
-        meetings.groupBy("owner_a", "owner_b")
-        .agg(F.count_distinct("place").alias("places"))
-        .where(F.col("places") >= min_places)
+    cells = events.groupBy("owner", "place", period("second", within).alias("cell")).agg(
+        F.min("second").alias("first"), F.max("second").alias("last")
     )
+    with work_folder(events.sparkSession) as folder:
+        both_cells = F.explode(F.array("cell", F.col("cell") + 1))
+        visits = materialize(cells, folder).withColumn("cell", both_cells)
+        crowds = materialize(visits.groupBy(_SPOT).count().where(F.col("count") > crowd), folder)
+        if crowds.isEmpty():
+            meetings = _meetings(visits, within)
+        else:
+            visits = materialize(lookup_join(visits, crowds, _SPOT, crowds, how="left"), folder)
+            busy = visits.where("count IS NOT NULL")
+            quiet = materialize(_meetings(visits.where("count IS NULL"), within).distinct(), folder)
+            pairs = quiet.drop("place").union(_crowd_candidates(busy, min_places, folder))
+            meetings = quiet.union(_crowd_meetings(pairs.distinct(), busy, within, folder))
+        shared = meetings.groupBy("owner_a", "owner_b").agg(F.count_distinct("place").alias("places"))
+        return materialize(shared.where(F.col("places") >= min_places))

@@ -16,6 +16,7 @@ PARTNERS_PER_SHARD = 512
 LOOKUPS_PER_SHARD = 200
 MAX_HOT_KEYS = 1000
 MAX_SHARDS = 10_000
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def _sharded(
@@ -80,3 +81,13 @@ def lookup_join(
     salt = F.xxhash64(F.spark_partition_id(), *rows.columns)
     salted, copied = _sharded(rows, lookup, keys, hot, salt)
     return salted.join(copied, [*keys, "_shard"], how).drop("_shard")
+
+
+def dimension_join(
+    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], max_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """A many-to-one join that measures its one side: broadcast if small, and else `lookup_join`."""
+    row_bytes = F.octet_length(F.to_json(F.struct("*")))
+    if (dimension.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes:
+        return rows.join(F.broadcast(dimension), list(keys))
+    return lookup_join(materialize(rows), dimension, keys)

@@ -7,11 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import total
-from footfall.storage.scratch import materialize, work_folder
+from footfall.operators.joins import lookup_join
+from footfall.session import temporary_settings
+from footfall.storage.scratch import cached, materialize, work_folder
 
 LINKS_PER_SHARD = 100_000
 STEPS_PER_JOB = 8
 
+# A level of a search moves few rows, and planning each one anew would cost more than the level.
+_FIXED_PLAN = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 class LinkGraph:
     """The distinct edges from `source` to `target`, without self-links, ready for iteration.
@@ -40,11 +45,8 @@ class LinkGraph:
 
         sources = self.nodes.selectExpr("node AS source", "id", "out_links")
         targets = self.nodes.selectExpr("node AS target", "id AS to_id", "out_links AS to_links")
-        outward = (
-            self.edges.join(sources, "source")
-            .join(targets, "target")
-            .select("id", "out_links", "to_id", "to_links", 1 / F.col("out_links"))
-        )
+        numbered = self._with_ends(sources, targets)
+        outward = numbered.select("id", "out_links", "to_id", "to_links", 1 / F.col("out_links"))
         staying = self.nodes.selectExpr(
             "id", "out_links", "id AS to_id", "out_links AS to_links", "0D AS weight"
         )
@@ -81,16 +83,23 @@ class LinkGraph:
     def hops_from(self, root: str) -> DataFrame:
         """Every `node` with its `depth` below `root` and its smallest parent `via`, or nulls."""
         depths = self._depths(root)
-        above = depths.selectExpr("node AS source", "depth + 1 AS depth")
-        below = depths.selectExpr("node AS target", "depth")
+        above = depths.selectExpr("node AS source", "depth AS above")
+        below = depths.selectExpr("node AS target", "depth AS below")
         parents = (
-            self.edges.join(above, "source")
-            .join(below, ["target", "depth"])
+            self._with_ends(above, below)
+            .where("above + 1 = below")
             .groupBy(F.col("target").alias("node"))
             .agg(F.min("source").alias("via"))
         )
         return depths.join(parents, "node", "left")
 
+    def _with_ends(self, sources: DataFrame, targets: DataFrame) -> DataFrame:
+        """The edges, joined to one row for their `source` and one for their `target`."""
+        leaving = self.nodes.selectExpr("node AS source", "out_links AS count")
+        arriving = self.nodes.selectExpr("node AS target", "in_links AS count")
+        with_source = lookup_join(self.edges, sources, ["source"], leaving)
+        return lookup_join(with_source, targets, ["target"], arriving)
+
     def _shards(self) -> Column:
         return F.greatest(F.ceil(F.col("out_links") / self._links_per_shard), F.lit(1))
 
@@ -113,25 +122,43 @@ class LinkGraph:
             ranks = self._gather(self._follow(ranks, self._links), rank, start)
         return ranks
 
-    def _depths(self, root: str) -> DataFrame:
-        """Breadth-first search, several levels per job, dropping settled nodes between jobs."""
+    def _descend(self, frontier: DataFrame, links: DataFrame) -> DataFrame:
+        """All that lies within `STEPS_PER_JOB` levels of the frontier. The last level is `fresh`."""
         leaves = F.col("weight") > 0
-        nearest = F.min(F.col("depth") + leaves.cast("int")).alias("depth")
+        depth = F.min(F.col("depth") + leaves.cast("int")).alias("depth")
+        reached = frontier
+        for _ in range(STEPS_PER_JOB):
+            followed = self._follow(reached.hint("shuffle_hash"), links)
+            useful = followed.where(~leaves | F.col("fresh"))
+            reached = self._gather(useful, depth, F.bool_and(leaves).alias("fresh"))
+        return reached
+
+    def _depths(self, root: str) -> DataFrame:
+        """Breadth-first search, in which only the frontier moves to the partitioned links.
+
+        Links into settled nodes are dropped whenever half of the open nodes have been settled, so
+        they are rewritten a logarithmic number of times however deep the search goes.
+        """
+        spark = self.nodes.sparkSession
         start = self.nodes.where(F.col("node") == root)
-        reached = start.select("id", "out_links", F.lit(0).alias("depth"))
-        links, level, settled = self._links, 0, []
-        with work_folder(self.nodes.sparkSession) as folder:
-            while True:
-                for _ in range(STEPS_PER_JOB):
-                    useful = ~leaves | (F.col("depth") == level)
-                    reached = self._gather(self._follow(reached, links).where(useful), nearest)
-                    level += 1
-                reached = materialize(reached, folder)
-                settled.append(reached.where(F.col("depth") < level).select("id", "depth"))
-                reached = reached.where(F.col("depth") == level)
-                if reached.isEmpty():
-                    break
-                closed = settled[-1].select(F.col("id").alias("to_id"))
-                links = materialize(links.join(closed, "to_id", "left_anti"), folder)
+        frontier = start.selectExpr("id", "out_links", "0 AS depth", "true AS fresh")
+        keys = ["id", "shard"] if self._has_hubs else ["id"]
+        links, settled, n_open, n_fresh = self._links, [], self.size, 1
+        with work_folder(spark) as folder, temporary_settings(spark, _FIXED_PLAN):
+            while n_fresh:
+                half, closed = n_open // 2, frontier.select("id").limit(0)
+                with cached(links.repartition(*keys)) as placed:
+                    while n_fresh and n_open >= half:
+                        reached = self._descend(frontier, placed).join(closed, "id", "left_anti")
+                        reached = materialize(reached, folder)
+                        n_fresh, n_reached = reached.agg(F.count_if("fresh"), F.count("*")).first()
+                        n_open -= n_reached - n_fresh
+                        frontier = reached.where("fresh")
+                        settled.append(reached.where("NOT fresh").select("id", "depth"))
+                        closed = closed.union(settled[-1].select("id"))
+                if n_fresh:
+                    closed = closed.selectExpr("id AS to_id", "true AS closed")
+                    marked = lookup_join(links, closed, ["to_id"], how="left")
+                    links = materialize(marked.where("closed IS NULL").drop("closed"), folder)
             depths = self.nodes.join(reduce(DataFrame.union, settled), "id", "left")
             return materialize(depths.select("node", "depth"))

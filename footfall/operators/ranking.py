@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import ColumnOrName
+from footfall.operators.joins import lookup_join
 from footfall.storage.scratch import materialize
 
 _BAND_BITS = 16
@@ -27,9 +28,10 @@ def with_share(rows: DataFrame, name: str, value: str, key: str) -> DataFrame:
 
     The totals are aggregated and joined back, as a window would hold a group in one task.
     """
-    rows = materialize(rows)
-    totals = rows.groupBy(F.col(key).alias("_key")).agg(F.sum(value).alias("_total"))
-    joined = rows.join(totals, F.col(key).eqNullSafe(F.col("_key")))
+    # Inside a struct, a null key joins like any other.
+    keyed = materialize(rows).withColumn("_key", F.struct(key))
+    totals = keyed.groupBy("_key").agg(F.sum(value).alias("_total"))
+    joined = lookup_join(keyed, totals, ["_key"])
     return joined.select(*rows.columns, F.try_divide(value, "_total").alias(name))
 
 

@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import balanced_join
+from footfall.operators.joins import balanced_join, lookup_join
 from footfall.storage.scratch import materialize
 
 # Sets up to this size are found by pairs of items, which is far more selective than single
@@ -24,10 +24,10 @@ def _reaches(shared: Column, threshold: Fraction) -> Column:
 
 def _ranked_items(members: DataFrame, owners: DataFrame) -> DataFrame:
     """The items of every distinct set, numbered by `place` from the rarest."""
-    popularity = members.groupBy("item").agg(F.count("*").alias("popularity"))
+    popularity = materialize(members.groupBy("item").count())
     items = members.join(owners, "owner").select("set", "size", "item").distinct()
-    rarest_first = Window.partitionBy("set").orderBy("popularity", "item")
-    return items.join(popularity, "item").select(
+    rarest_first = Window.partitionBy("set").orderBy("count", "item")
+    return lookup_join(items, popularity, ["item"], popularity).select(
         "set", "size", "item", F.row_number().over(rarest_first).alias("place")
     )
 
@@ -59,10 +59,13 @@ def _signatures(items: DataFrame, threshold: Fraction, small_set: int) -> DataFr
 def _similar_distinct_sets(items: DataFrame, threshold: Fraction, small_set: int) -> DataFrame:
     signatures = materialize(_signatures(items, threshold, small_set))
     pair = ["set_a", "set_b", "size_a", "size_b"]
-    sides = (_suffixed(signatures, side, "signature") for side in "ab")
+    # The smaller set of a pair must be able to match one of its own size, a much shorter prefix.
+    size, shared = F.col("size"), F.col("at_most")
+    indexed = shared * threshold.denominator >= (2 * size - shared) * threshold.numerator
+    smaller = _suffixed(signatures.where(indexed), "a", "signature")
     candidates = (
-        balanced_join(*sides, ["signature"])
-        .where(F.col("set_a") < F.col("set_b"))
+        balanced_join(_suffixed(signatures, "b", "signature"), smaller, ["signature"])
+        .where("size_a < size_b OR (size_a = size_b AND set_a < set_b)")
         .where(_reaches(F.least("at_most_a", "at_most_b"), threshold))
         .select(*pair)
         .distinct()
@@ -83,7 +86,8 @@ def similar_sets(
 
     `members` has `owner` and `item`. The result has `owner_a` < `owner_b`, the number of `shared`
     items and the `similarity`. Equal sets are recognised by a 128-bit fingerprint and compared
-    once, and prefix filtering keeps the most popular items from proposing candidates.
+    once. Prefix filtering lets popular items propose a pair only where the smaller set consists
+    almost wholly of items at least as popular.
     """
     exact = Fraction(str(threshold))
     if not 1 < exact * min_size or exact > 1:
