@@ -13,6 +13,7 @@ from footfall.storage.scratch import split_by
 from footfall.storage.versioned import KeyedTable, VersionedTable
 
 _SIGHTING_SCHEMA = "day date, imsi string, second bigint, loc string"
+_SUBSCRIBER_DAY = ("day", "imsi")
 
 
 class _SubscriberDays:
@@ -30,10 +31,9 @@ class _SubscriberDays:
         self, batch: str, events: DataFrame, compute: Callable[[DataFrame], DataFrame]
     ) -> None:
         self._journal.append(batch, events)
-        keys = ["day", "imsi"]
-        touched = self._journal.read(batches=[batch]).select(keys).distinct()
-        whole_days = self._journal.read(self._journal.partitions([batch]))
-        self.table.upsert(batch, compute(whole_days.join(touched, keys, "left_semi")))
+        arrived = self._journal.read(batches=[batch])
+        touched = self._journal.matching(arrived, self._journal.partitions([batch]))
+        self.table.upsert(batch, compute(touched))
         self._journal.compact()
 
 
@@ -43,7 +43,7 @@ class DailyDwell(_SubscriberDays):
     def __init__(self, spark: SparkSession, path: str, slots: DaySlots = DEFAULT_SLOTS) -> None:
         keys = ["day", "imsi", "loc", "time"]
         super().__init__(
-            VersionedTable(spark, f"{path}/sightings", _SIGHTING_SCHEMA, "day"),
+            VersionedTable(spark, f"{path}/sightings", _SIGHTING_SCHEMA, "day", _SUBSCRIBER_DAY),
             KeyedTable(spark, f"{path}/dwell", f"day date, {STAY_SCHEMA}", keys, "day"),
         )
         self._slots = slots
@@ -77,7 +77,7 @@ class AccessVerdicts(_SubscriberDays):
     def __init__(self, spark: SparkSession, path: str) -> None:
         event_schema = f"{_SIGHTING_SCHEMA}, is_report boolean"
         super().__init__(
-            VersionedTable(spark, f"{path}/events", event_schema, "day"),
+            VersionedTable(spark, f"{path}/events", event_schema, "day", _SUBSCRIBER_DAY),
             KeyedTable(spark, f"{path}/verdicts", self._SCHEMA, ["imsi", "ts", "loc"], "day"),
         )
 

@@ -78,36 +78,31 @@ class DailyPageStats:
 class PageTotals:
     """Views, exact visitors and bytes per page, over all time.
 
-    Distinct visitors cannot be added up, so a second table keeps each batch's visitors. A batch
-    adds its own and takes off those that an earlier batch has already counted.
+    Distinct visitors cannot be added up, so a second table holds each visitor of a page once. A
+    batch counts the visitors that it was the first to add there.
     """
 
     HIT_COLUMNS = ("remote_addr", "url", "body_bytes")
+    _VISITOR = ("url", "remote_addr")
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        visitors = "url string, remote_addr string, views bigint, total_bytes bigint"
-        self.table = KeyedTable(spark, f"{path}/pages", f"url string, {_FIGURE_SCHEMA}", ["url"])
-        self._visitors = VersionedTable(spark, f"{path}/visitors", visitors)
+        pages, visitors = f"url string, {_FIGURE_SCHEMA}", "url string, remote_addr string"
+        self.table = KeyedTable(spark, f"{path}/pages", pages, ["url"], index=["url"])
+        self._visitors = VersionedTable(spark, f"{path}/visitors", visitors, index=self._VISITOR)
 
     def apply(self, batch: str, hits: DataFrame) -> None:
         """Merge a batch of hits."""
-        visitor = ["url", "remote_addr"]
-        per_visitor = with_derived(hits, "url", "body_bytes").groupBy(visitor)
-        self._visitors.append(
-            batch, per_visitor.agg(measures.count("views"), measures.total_bytes())
-        )
-        applied = self._visitors.batches()
-        arrived = self._visitors.read(batches=[batch])
-        earlier = self._visitors.read(batches=set(applied[: applied.index(batch)]))
-        returning = earlier.select(visitor).join(arrived, visitor, "left_semi").distinct()
-        additions = (
-            arrived.withColumn("unique_ips", F.lit(1))
-            .unionByName(returning.withColumn("unique_ips", F.lit(-1)), allowMissingColumns=True)
-            .groupBy("url")
-            .agg(*measures.sums(*_FIGURES))
-        )
-        with cached(additions):
-            self.table.merge(batch, additions, *measures.sums(*_FIGURES))
+        per_visitor = with_derived(hits, "url", "body_bytes").groupBy(*self._VISITOR)
+        with cached(per_visitor.agg(measures.count("views"), measures.total_bytes())) as arrived:
+            self._visitors.append_missing(arrived, self._VISITOR, None, batch)
+            newcomers = self._visitors.read(batches=[batch]).withColumn("unique_ips", F.lit(1))
+            additions = (
+                arrived.unionByName(newcomers, allowMissingColumns=True)
+                .groupBy("url")
+                .agg(*(total(name).alias(name) for name in _FIGURES))
+            )
+            with cached(additions):
+                self.table.merge(batch, additions, *measures.sums(*_FIGURES))
         self._visitors.compact()
 
     def read(self) -> DataFrame:
@@ -131,7 +126,8 @@ class VisitorProfiles:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, f"{path}/profiles", self._SCHEMA, ["remote_addr"])
+        key = ["remote_addr"]
+        self.table = KeyedTable(spark, f"{path}/profiles", self._SCHEMA, key, index=key)
 
     def apply_deliveries(self, hits: DataFrame) -> None:
         """Merge hits one `file_date` after another."""
@@ -172,8 +168,8 @@ class VisitorProfiles:
 class VisitSessions:
     """Visits, stored under the day on which they end.
 
-    A batch reopens only the days that its earliest hit can reach. Its hits extend the visits
-    there, or bridge two of them.
+    A batch reopens only its own addresses, on the days that its earliest hit can reach. Its hits
+    extend the visits there, or bridge two of them, and only visits with a new hit are written.
     """
 
     HIT_COLUMNS = ("remote_addr", "ts", "body_bytes")
@@ -182,7 +178,8 @@ class VisitSessions:
     )
 
     def __init__(self, spark: SparkSession, path: str, gap: int = SESSION_GAP) -> None:
-        self.table = VersionedTable(spark, f"{path}/sessions", self._SCHEMA, "day")
+        keys = ["remote_addr", "start", "day"]
+        self.table = KeyedTable(spark, f"{path}/sessions", self._SCHEMA, keys, "day", keys[:1])
         self._gap = gap
 
     def apply(self, batch: str, hits: DataFrame) -> None:
@@ -192,17 +189,31 @@ class VisitSessions:
         with cached(activity_spans(timed, self._gap, *figures).drop("cell")) as spans:
             reach = spans.agg(clock.to_day(F.min("start") - self._gap).cast("string")).first()[0]
             reopened = [day for day in self.table.partitions() if reach and day >= reach]
-            known = self.table.read(reopened).drop("day").unionByName(spans)
-            sessions = (
-                with_session(known, "remote_addr", self._gap)
-                .groupBy("remote_addr", "session")
-                .agg(
-                    F.min("start").alias("start"),
-                    F.max("end").alias("end"),
-                    *measures.sums("hits", "total_bytes"),
-                )
+            known = self.table.matching(spans, reopened)
+            self.table.upsert(batch, self._changes(known.unionByName(spans, True)))
+
+    def _changes(self, spans: DataFrame) -> DataFrame:
+        """The visits with a new span, and the bare keys of the stored visits that they take in.
+
+        Only stored spans have a `day`.
+        """
+        stored_key = F.when(F.col("day").isNotNull(), F.struct("start", "day"))
+        sessions = (
+            with_session(spans, "remote_addr", self._gap)
+            .groupBy("remote_addr", "session")
+            .agg(
+                F.min("start").alias("start"),
+                F.max("end").alias("end"),
+                *measures.sums("hits", "total_bytes"),
+                F.collect_list(stored_key).alias("taken"),
+                F.bool_or(F.col("day").isNull()).alias("changed"),
             )
-            self.table.replace(batch, sessions.withColumn("day", clock.to_day("end")), reopened)
+        )
+        own = F.struct("start", clock.to_day("end").alias("day"))
+        keys = F.explode(F.array_union(F.array(own), "taken"))
+        values = F.when(F.col("key") == own, F.struct("end", "hits", "total_bytes"))
+        keyed = sessions.where("changed").withColumn("key", keys).withColumn("values", values)
+        return keyed.select("remote_addr", "key.*", "values.*")
 
     def read(self) -> DataFrame:
         """The current visits, including those that may still grow."""

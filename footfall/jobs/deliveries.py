@@ -1,19 +1,50 @@
 """Jobs that merge deliveries into stored tables, one `file_date` after another.
 
 A table remembers its deliveries. Running a job again skips those, and goes on with the first
-one that is new or was left unfinished. However many are waiting, the raw lines are read once.
+one that is new or was left unfinished. However many are waiting, the raw lines are parsed once.
+
+A delivery must be complete when it is first taken. Its number of lines and their checksum are
+kept as a receipt, and a run that finds other lines under that date fails before it merges any.
+Deliveries that have been merged may be moved out of the source.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from footfall.incremental.mobility import DailyDwell
 from footfall.incremental.weblog import DailyPageStats, VisitorProfiles
 from footfall.sources.access_log import parse_hits
 from footfall.sources.feeds import parse_records
 from footfall.sources.tables import without_deliveries
+from footfall.storage import files
+
+
+def _check_receipts(output: str, *tables: DataFrame) -> None:
+    """Refuse deliveries that differ from their receipts, and give the new ones theirs."""
+    spark, folder = tables[0].sparkSession, f"{output}/receipts"
+    lines = reduce(DataFrame.union, (table.select("file_date", "line") for table in tables))
+    checksum = F.sum(F.xxhash64("line").cast("decimal(38, 0)"))
+    receipt = F.concat_ws(" lines with the checksum ", F.count("*"), checksum)
+    found = dict(lines.groupBy(F.col("file_date").cast("string")).agg(receipt).collect())
+    taken = found.keys() & files.partition_values(spark, folder, "file_date")
+    for delivery in sorted(taken):
+        if (kept := files.read_text(spark, f"{folder}/file_date={delivery}")) != found[delivery]:
+            raise ValueError(
+                f"the delivery of {delivery} had {kept} when it was taken, and now has "
+                f"{found[delivery]}; deliver further lines under a new date"
+            )
+    for delivery in found.keys() - taken:
+        with files.publishing(spark, f"{folder}/file_date={delivery}") as draft:
+            files.write_text(spark, draft, found[delivery])
 
 
-def _upsert_hits(log: DataFrame, target: DailyPageStats | VisitorProfiles) -> DataFrame:
+def _upsert_hits(
+    log: DataFrame, output: str, kind: type[DailyPageStats | VisitorProfiles]
+) -> DataFrame:
+    _check_receipts(output, log)
+    target = kind(log.sparkSession, output)
     waiting = without_deliveries(log, target.table.batches())
     target.apply_deliveries(parse_hits(waiting, *target.HIT_COLUMNS))
     return target.read()
@@ -21,16 +52,17 @@ def _upsert_hits(log: DataFrame, target: DailyPageStats | VisitorProfiles) -> Da
 
 def upsert_daily_page_stats(log: DataFrame, output: str) -> DataFrame:
     """Bring the daily page figures up to date with a raw log, and return them."""
-    return _upsert_hits(log, DailyPageStats(log.sparkSession, output))
+    return _upsert_hits(log, output, DailyPageStats)
 
 
 def upsert_visitor_profiles(log: DataFrame, output: str) -> DataFrame:
     """Bring the visitor profiles up to date with a raw log, and return them."""
-    return _upsert_hits(log, VisitorProfiles(log.sparkSession, output))
+    return _upsert_hits(log, output, VisitorProfiles)
 
 
 def upsert_daily_dwell(positions: DataFrame, accesses: DataFrame, output: str) -> DataFrame:
     """Bring the daily dwell times up to date with both raw feeds, and return them."""
+    _check_receipts(output, positions, accesses)
     dwell = DailyDwell(positions.sparkSession, output)
     waiting = [without_deliveries(feed, dwell.table.batches()) for feed in (positions, accesses)]
     dwell.apply_deliveries(parse_records(*waiting))

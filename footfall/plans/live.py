@@ -12,7 +12,8 @@ from footfall.streaming.job import StreamJob
 
 
 def _backfilled(job: StreamJob, data_dir: str) -> DataFrame:
-    return backfill(job, [read_table(job.spark, data_dir, name) for name in job.INPUTS])
+    archives = [read_table(job.spark, data_dir, name) for name in job.INPUTS]
+    return backfill(job, archives)
 
 
 def daily_page_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """Files and binary dumps that map address ranges to places."""
 
+from typing import NamedTuple
+
+from pyspark.errors import IllegalArgumentException, SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +14,11 @@ from footfall.storage import files
 from footfall.storage.scratch import materialize
 
 RANGE_SCHEMA = "begin_ip string, end_ip string, country string, area string"
+DUMP_SCHEMA = (
+    "record_id bigint, begin_bytes binary, end_bytes binary, charset_name string, "
+    "country_bytes binary, area_bytes binary"
+)
+LOOKUP_FORMATS = ("csv", "parquet", "dump")
 
 # The charsets that a dump may name. Any other name means UTF-8.
 LEGACY_CHARSETS = ("GBK", "ISO-8859-1")
@@ -18,18 +26,77 @@ _ANY_JAVA_CHARSET = {
     "spark.sql.legacy.javaCharsets": "true",
     "spark.sql.legacy.codingErrorAction": "true",
 }
+_STRICT_DECODING = _ANY_JAVA_CHARSET | {"spark.sql.legacy.codingErrorAction": "false"}
+_CSV_DIALECT = {
+    "escape": '"',
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+class LookupFile(NamedTuple):
+    """Where ranges are stored, and how. See `read_ip_ranges`."""
+
+    path: str
+    encoding: str = "UTF-8"
+    file_format: str | None = None
+
+
+def _read_csv(spark: SparkSession, path: str, encoding: str) -> DataFrame:
+    # The CSV reader would replace what it cannot decode without a word.
+    try:
+        with temporary_settings(spark, _STRICT_DECODING):
+            decoded = F.length(F.decode("content", encoding))
+            spark.read.format("binaryFile").load(path).agg(F.sum(decoded)).first()
+    except (IllegalArgumentException, SparkRuntimeException) as error:
+        raise ValueError(f"the address lookup at {path} is not {encoding} text") from error
+    # It also checks the charset while it runs, so it has to run inside the block.
+    with temporary_settings(spark, _ANY_JAVA_CHARSET):
+        reader = spark.read.schema(RANGE_SCHEMA).options(encoding=encoding, **_CSV_DIALECT)
+        return materialize(reader.csv(path))
 
 
-def read_ip_ranges(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """Read ranges from Parquet if the path ends in `.parquet`, else from headerless CSV."""
+def _read_dump(spark: SparkSession, path: str) -> DataFrame:
+    decoded = decode_range_dump(spark.read.schema(DUMP_SCHEMA).parquet(path)).drop("is_sound")
+    # Decoders differ in how many replacement characters a damaged stretch gives.
+    names = {name: F.regexp_replace(name, "\ufffd+", "\ufffd") for name in ("country", "area")}
+    return materialize(decoded.withColumns(names))
+
+
+def read_ip_ranges(
+    spark: SparkSession, path: str, encoding: str = "UTF-8", file_format: str | None = None
+) -> DataFrame:
+    """Read ranges from headerless `csv`, from `parquet`, or from a supplier's binary `dump`.
+
+    Without a format, a path that ends in `.parquet` is Parquet and any other CSV. A lookup that
+    is missing, is not in the given encoding, or has rows but no sound range is an error.
+    """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"no address lookup at {path}")
-    reader = spark.read.schema(RANGE_SCHEMA)
-    if path.rstrip("/").endswith(".parquet"):
-        return reader.parquet(path)
-    # The CSV reader checks the charset while it runs, so it has to run inside the block.
-    with temporary_settings(spark, _ANY_JAVA_CHARSET):
-        return materialize(reader.csv(path, encoding=encoding, escape='"'))
+    file_format = file_format or ("parquet" if path.rstrip("/").endswith(".parquet") else "csv")
+    if file_format == "parquet":
+        ranges = spark.read.schema(RANGE_SCHEMA).parquet(path)
+    elif file_format == "csv":
+        ranges = _read_csv(spark, path, encoding)
+    elif file_format == "dump":
+        ranges = _read_dump(spark, path)
+    else:
+        raise ValueError(f"a lookup's format is one of {LOOKUP_FORMATS}, not {file_format}")
+    if with_numeric_bounds(ranges).where(is_sound()).isEmpty() and not ranges.isEmpty():
+        raise ValueError(f"the address lookup at {path}, read as {file_format}, has no sound range")
+    return ranges
+
+
+def read_lookup(spark: SparkSession, lookup: LookupFile | str) -> DataFrame:
+    """`read_ip_ranges` for a lookup file, or for a bare path."""
+    return read_ip_ranges(spark, *(LookupFile(lookup) if isinstance(lookup, str) else lookup))
+
+
+def write_ip_ranges(ranges: DataFrame, path: str, encoding: str = "UTF-8") -> None:
+    """Write ranges as the CSV that `read_ip_ranges` reads."""
+    with temporary_settings(ranges.sparkSession, _ANY_JAVA_CHARSET):
+        ranges.write.options(encoding=encoding, **_CSV_DIALECT).csv(path)
 
 
 def with_numeric_bounds(ranges: DataFrame) -> DataFrame:

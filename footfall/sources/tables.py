@@ -15,21 +15,21 @@ from footfall.functions import clock
 from footfall.functions.text import non_empty
 from footfall.sources.access_log import parse_hits
 from footfall.sources.feeds import parse_records
-from footfall.sources.ip_ranges import RANGE_SCHEMA
+from footfall.sources.ip_ranges import DUMP_SCHEMA, RANGE_SCHEMA
 from footfall.storage import files
+from footfall.storage.reports import write_lines
 from footfall.storage.scratch import work_folder
 
 SCHEMAS = {
     "access_log": "line_id bigint, web_server string, file_date date, line string",
     "ip_ranges": RANGE_SCHEMA,
     "ip_range_updates": f"update_id bigint, change_kind string, {RANGE_SCHEMA}",
-    "ip_range_dump": (
-        "record_id bigint, begin_bytes binary, end_bytes binary, charset_name string, "
-        "country_bytes binary, area_bytes binary"
-    ),
+    "ip_range_dump": DUMP_SCHEMA,
     "robot_labels": "remote_addr string, is_robot boolean, reviewed_on date",
     "position_feed": "file_date date, line string",
     "network_feed": "file_date date, line string",
+    "roaming_feed": "file_date date, line string",
+    "stations": "entry_id bigint, loc string, latitude double, longitude double",
     "dwell_lines": "file_date date, line string",
     "text_lines": "file_name string, line string",
     "documents": "doc_id bigint, text string",
@@ -37,10 +37,12 @@ SCHEMAS = {
 FEED_TABLES = ("position_feed", "network_feed")
 PARQUET = "parquet"
 TEXT = "text"
+SMALL_FILE_BYTES = 128 * 1024 * 1024
 
 
-def _folder_value(column: str) -> Column:
-    return non_empty(F.regexp_extract("_metadata.file_path", f"/{column}=([^/]*)/", 1))
+def folder_value(column: str, path: str = "_metadata.file_path") -> Column:
+    """The value of a folder named `column=value` in the column `path`, or null."""
+    return non_empty(F.regexp_extract(path, f"/{column}=([^/]*)/", 1))
 
 
 def load_raw(
@@ -59,8 +61,8 @@ def load_raw(
         "line": F.col("value"),
         "line_id": F.lit(None).cast("long"),
         "file_name": F.col("_metadata.file_name"),
-        "file_date": F.coalesce(_folder_value("file_date").try_cast("date"), changed_on),
-        "web_server": _folder_value("web_server"),
+        "file_date": F.coalesce(folder_value("file_date").try_cast("date"), changed_on),
+        "web_server": folder_value("web_server"),
     }
     declared = StructType.fromDDL(SCHEMAS[name]).names
     return reader.text(path).select(*(columns[column].alias(column) for column in declared))
@@ -77,17 +79,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Give every core a part, by `key`, of a Parquet scan that would leave most cores idle.
-
-    A row group is read by one task, however finely its file is split. A scan with enough splits
-    and row groups is returned as it is, so large inputs are never shuffled for this.
-    """
-    spark = scan.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    tasks = scan.rdd.getNumPartitions()
-    if cores / 2 <= tasks <= 2 * cores and len(paths := scan.inputFiles()) < cores / 2:
-        tasks = sum(files.row_groups(spark, unquote(path)) for path in paths)
-    return scan.repartition(cores, key) if tasks < cores / 2 else scan
+    """Give every core a part, by `key`, of a scan of one small file, which one task would read."""
+    spark, paths = scan.sparkSession, scan.inputFiles()
+    if len(paths) == 1 and files.size(spark, unquote(paths[0])) <= SMALL_FILE_BYTES:
+        return scan.repartition(spark.sparkContext.defaultParallelism, key)
+    return scan
 
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,5 +125,5 @@ def as_text_files(spark: SparkSession, data_dir: str, name: str) -> Iterator[str
     """Restore an archived table's lines to a folder of text files for the length of a block."""
     with work_folder(spark) as folder:
         lines = read_table(spark, data_dir, name).select("line").dropna()
-        lines.write.text(f"{folder}/{name}")
+        write_lines(lines, F.col("line"), f"{folder}/{name}")
         yield f"{folder}/{name}"

@@ -46,11 +46,10 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]
     return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
 
-def row_groups(spark: SparkSession, path: str) -> int:
-    """The number of row groups in a Parquet file."""
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
     system, location = _resolve(spark, path)
-    reader = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader")
-    return reader.readFooter(system.getConf(), location).getBlocks().size()
+    return system.getContentSummary(location).getLength()
 
 
 def stamp_parts(spark: SparkSession, folder: str, epoch_seconds: int) -> int:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _LANES = 16
+_ROWS_PER_PAGE = 1000
 
 
 def write_partitioned(rows: DataFrame, path: str, *columns: str) -> None:
@@ -16,3 +17,13 @@ def write_partitioned(rows: DataFrame, path: str, *columns: str) -> None:
     laned = rows.withColumn("_lane", F.pmod(F.spark_partition_id(), F.lit(_LANES)))
     balanced = laned.hint("rebalance", *columns, "_lane").drop("_lane")
     balanced.write.partitionBy(*columns).parquet(path)
+
+
+def write_clustered(rows: DataFrame, path: str, cluster: str, *columns: str) -> None:
+    """Like `write_partitioned`, with the rows of each `cluster` value together in small pages.
+
+    Parquet keeps the bounds of every page, so a filter on that column reads only those pages.
+    """
+    ordered = rows.hint("rebalance", *columns, cluster).sortWithinPartitions(*columns, cluster)
+    writer = ordered.write.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
+    writer.partitionBy(*columns).parquet(path)

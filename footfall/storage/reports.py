@@ -8,6 +8,21 @@ from pyspark.sql import functions as F
 from footfall.functions.text import or_empty
 from footfall.storage import files
 
+_BYTE_ORDER_MARK = "\ufeff"
+_ROWS_PER_PARTITION = 1 << 33
+
+
+def write_lines(rows: DataFrame, line: Column, path: str) -> None:
+    """Write text files that read back as exactly the given lines.
+
+    Readers drop a byte order mark that opens a file, so a first line that starts with that
+    character gets another one in front.
+    """
+    opens_file = F.monotonically_increasing_id() % _ROWS_PER_PARTITION == 0
+    lines = rows.select(line.alias("line"), opens_file.alias("opens_file"))
+    mark = F.when(F.col("opens_file") & F.col("line").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
+    lines.select(F.concat_ws("", mark, "line")).write.option("maxRecordsPerFile", 0).text(path)
+
 
 def _field(name: str, data_type: str) -> Column:
     text = or_empty(F.col(name).cast("string"))
@@ -27,7 +42,7 @@ def write_report(rows: DataFrame, path: str, keys: Sequence[str] = (), sep: str
     ordered = rows.orderBy(*keys) if keys else rows
     line = F.concat_ws(sep, *(_field(name, data_type) for name, data_type in rows.dtypes))
     with files.publishing(rows.sparkSession, path) as draft:
-        ordered.select(line).write.text(draft)
+        write_lines(ordered, line, draft)
 
 
 def read_report(spark: SparkSession, path: str, key: str, metric: str) -> DataFrame:

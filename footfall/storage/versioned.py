@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.storage import files
-from footfall.storage.partitioned import write_partitioned
+from footfall.storage.partitioned import write_clustered, write_partitioned
 
 logger = logging.getLogger(__name__)
 
 Names = Collection[str] | None
 
 MAX_PIECES = 24
+INDEX_BUCKETS = 4096
+MAX_BROADCAST_KEYS = 4_000_000
 _UNPARTITIONED = ""
 
 
@@ -35,17 +37,26 @@ class VersionedTable:
     batches applied so far and the versions that hold each partition. Data and manifest appear in
     one rename, so a stop can neither lose a batch nor apply it twice, and no file is ever
     overwritten under a reader. Partition values are never null, and are passed around as text.
+
+    With `index` columns, rows are stored by a hash bucket of those, and a batch that looks for its
+    own keys reads only their buckets.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition: str | None = None,
+        index: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.path = path
         self.columns = StructType.fromDDL(schema).names
         self.partition = partition
-        self._stored_schema = f"{schema}, version int"
-        self._layout = {"schema": schema, "partition": partition}
+        self.index = list(index)
+        self._stored_schema = f"{schema}, _bucket int, version int"
+        self._layout = {"schema": schema, "partition": partition, "index": self.index}
         self._latest = {"batches": [], "partitions": {}}
 
     def batches(self) -> list[str]:
@@ -58,17 +69,29 @@ class VersionedTable:
 
     def read(self, partitions: Names = None, batches: Names = None) -> DataFrame:
         """The current rows, optionally only those in certain partitions or from certain batches."""
-        return self._scan(partitions, batches).select(self.columns)
+        return self._current(self._scan(partitions, batches))
 
-    def replace(self, batch: str, rows: DataFrame, partitions: Collection[str]) -> None:
-        """Empty the given partitions and add rows. A batch that was applied before is ignored."""
+    def matching(self, rows: DataFrame, partitions: Names = None) -> DataFrame:
+        """The current rows that agree with some of `rows` in the hash of the index columns.
+
+        `rows` is read twice and should be cheap to read again.
+        """
+        return self._current(self._scan_for(rows, partitions))
+
+    def replace(
+        self, batch: str, rows: DataFrame, partitions: Collection[str], batches: Names = None
+    ) -> None:
+        """Empty the given partitions, or what certain batches wrote there, and add rows.
+
+        A batch that was applied before is ignored.
+        """
         manifest = deepcopy(self._manifest()) | {"layout": self._layout}
         if batch in manifest["batches"]:
             return
         version = len(manifest["batches"])
         manifest["batches"].append(batch)
-        for value in partitions:
-            manifest["partitions"].pop(value, None)
+        for emptied, value in self._pieces(partitions, batches):
+            manifest["partitions"][value].remove(emptied)
         with files.publishing(self.spark, self._folder(version)) as draft:
             for value in self._write(rows.select(self.columns), draft):
                 manifest["partitions"].setdefault(value, []).append(version)
@@ -80,12 +103,14 @@ class VersionedTable:
         """Add rows."""
         self.replace(batch, rows, partitions=())
 
-    def append_missing(self, rows: DataFrame, keys: Sequence[str], partitions: Names) -> None:
+    def append_missing(
+        self, rows: DataFrame, keys: Sequence[str], partitions: Names, batch: str | None = None
+    ) -> None:
         """Add one row for each key that the given partitions lack, with its smallest values.
 
-        Doing so again adds nothing, so this batch needs no name.
+        Doing so again adds nothing, so this batch needs no name. `keys` includes the index.
         """
-        stored = self.read(partitions).select(*keys, F.lit(True).alias("_stored"))
+        stored = self.matching(rows, partitions).select(*keys, F.lit(True).alias("_stored"))
         smallest = [F.min(name).alias(name) for name in self.columns if name not in keys]
         missing = (
             rows.unionByName(stored, allowMissingColumns=True)
@@ -93,16 +118,27 @@ class VersionedTable:
             .agg(F.count("_stored").alias("_stored"), *smallest)
             .where(F.col("_stored") == 0)
         )
-        self.append(f"addition {len(self.batches())}", missing)
+        self.append(batch or f"addition {len(self.batches())}", missing)
 
     def compact(self, max_pieces: int = MAX_PIECES) -> None:
-        """Rewrite the partitions that more than `max_pieces` batches have added to."""
-        manifest = self._manifest()
-        scattered = [
-            value for value, pieces in manifest["partitions"].items() if len(pieces) > max_pieces
-        ]
-        if scattered:
-            self.replace(f"compaction {len(manifest['batches'])}", self.read(scattered), scattered)
+        """Merge the newer pieces of every partition that has more than `max_pieces`.
+
+        A piece is left alone while it is over twice as large as all newer ones together, so the
+        bulk of a table is rewritten only when it has grown by half.
+        """
+        for value in self.partitions():
+            versions = self._manifest()["partitions"][value]
+            if len(versions) <= max_pieces:
+                continue
+            folders = (self._data_folder(self._folder(version), value) for version in versions)
+            sizes = [files.size(self.spark, folder) for folder in folders]
+            first = len(sizes) - 2
+            while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+                first -= 1
+            names = self.batches()
+            merged = [names[version] for version in versions[first:]]
+            rows = self._condensed(self._scan([value], merged))
+            self.replace(f"compaction {len(names)}", rows, [value], merged)
 
     def superseded(self) -> list[str]:
         """The data folders that the table no longer reads, for a retention policy."""
@@ -125,9 +161,37 @@ class VersionedTable:
             return reader.parquet().limit(0)
         return reader.option("basePath", self.path).parquet(*folders)
 
+    def _scan_for(self, rows: DataFrame, partitions: Names) -> DataFrame:
+        """A scan that is narrowed to the keys of `rows`, before any shuffle unless they are many."""
+        stored = self._scan(partitions)
+        if not self.index or not self._pieces(partitions, None):
+            return stored
+        count, buckets = rows.agg(F.count("*"), F.collect_set(self._bucket())).first()
+        if len(buckets) < INDEX_BUCKETS / 2:
+            listed = ", ".join(map(str, buckets or ["NULL"]))
+            stored = stored.where(f"_bucket IS NULL OR _bucket IN ({listed})")
+        wanted = rows.select(F.xxhash64(*self.index).alias("_hash")).distinct()
+        wanted = F.broadcast(wanted) if count <= MAX_BROADCAST_KEYS else wanted
+        return stored.join(wanted, F.xxhash64(*self.index) == F.col("_hash"), "left_semi")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.index), F.lit(INDEX_BUCKETS)).cast("int")
+
+    def _condensed(self, stored: DataFrame) -> DataFrame:
+        """The rows that have the same effect as the stored ones, if they are one version."""
+        return stored
+
+    def _current(self, stored: DataFrame) -> DataFrame:
+        return self._condensed(stored).select(self.columns)
+
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
         """Write a version's rows and return the partitions that they fill."""
-        if self.partition:
+        bucketed = rows.withColumn("_bucket", self._bucket()) if self.index else None
+        if self.index and self.partition:
+            write_clustered(bucketed, folder, "_bucket", self.partition)
+        elif self.index:
+            write_clustered(bucketed, self._data_folder(folder, _UNPARTITIONED), "_bucket")
+        elif self.partition:
             write_partitioned(rows, folder, self.partition)
         else:
             rows.write.parquet(self._data_folder(folder, _UNPARTITIONED))
@@ -165,7 +229,7 @@ class KeyedTable(VersionedTable):
     """A table with one row per key. A batch writes only the rows that it inserts or updates.
 
     The newest version of a key hides the older ones until a compaction drops them. Null is a key
-    value like any other.
+    value like any other, and a row with nothing but its key deletes that key.
     """
 
     def __init__(
@@ -175,30 +239,38 @@ class KeyedTable(VersionedTable):
         schema: str,
         keys: Sequence[str],
         partition: str | None = None,
+        index: Sequence[str] = (),
     ) -> None:
-        super().__init__(spark, path, schema, partition)
+        super().__init__(spark, path, schema, partition, index)
         self.keys = list(keys)
         self._layout["keys"] = self.keys
 
-    def read(self, partitions: Names = None, batches: Names = None) -> DataFrame:
-        return self._newest(self._scan(partitions, batches), 1).select(self.columns)
-
     def upsert(self, batch: str, rows: DataFrame) -> None:
         """Store one row per key, in place of the key's stored row if there is one."""
         self.append(batch, rows)
         self.compact()
 
-    def merge(self, batch: str, changes: DataFrame, *aggregates: Column) -> None:
+    def merge(
+        self, batch: str, changes: DataFrame, *aggregates: Column, partitions: Names = None
+    ) -> None:
         """Upsert the `aggregates` of each key's one row of `changes` and its stored row.
 
-        `changes` is read twice and should be cheap to read again.
+        `changes` is read more than once and should be cheap to read again.
         """
-        known = self._scan()
-        same_key = [known[key].eqNullSafe(changes[key]) for key in self.keys]
-        versions = known.join(changes, same_key, "left_semi").unionByName(
-            changes.select(*self.columns, F.lit(len(self.batches())).alias("version"))
+        version = len(self.batches())
+        versions = self._scan_for(changes, partitions).unionByName(
+            changes.select(*self.columns, F.lit(version).alias("version")), allowMissingColumns=True
         )
-        self.upsert(batch, self._newest(versions, 2).groupBy(self.keys).agg(*aggregates))
+        changed = (F.max("version") == version).alias("_changed")
+        merged = self._newest(versions, 2).groupBy(self.keys).agg(changed, *aggregates)
+        self.upsert(batch, merged.where("_changed"))
+
+    def _condensed(self, stored: DataFrame) -> DataFrame:
+        return self._newest(stored, 1)
+
+    def _current(self, stored: DataFrame) -> DataFrame:
+        values = [name for name in self.columns if name not in self.keys]
+        return super()._current(stored).dropna("all", subset=values)
 
     def _newest(self, versions: DataFrame, count: int) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(self.keys).orderBy(F.desc("version")))

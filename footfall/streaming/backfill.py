@@ -7,13 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.session import temporary_settings
 from footfall.storage import files
 from footfall.storage.scratch import work_folder
 from footfall.streaming.job import StreamJob
 
 BATCHES = 3
-_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def _deliver(archive: DataFrame, inbox: str, batches: int) -> int:
@@ -31,17 +29,19 @@ def _deliver(archive: DataFrame, inbox: str, batches: int) -> int:
     return sum(files.stamp_parts(spark, f"{inbox}/delivery={name}", at) for at, name in arrivals)
 
 
-def backfill(job: StreamJob, archives: Sequence[DataFrame], batches: int = BATCHES) -> DataFrame:
+def backfill(
+    job: StreamJob,
+    archives: Sequence[DataFrame],
+    batches: int = BATCHES,
+    state_partitions: int | None = None,
+) -> DataFrame:
     """Stream a job's archived inputs in about `batches` steps, and return its final result."""
-    spark = job.spark
-    with work_folder(spark) as folder:
+    with work_folder(job.spark) as folder:
         inboxes = [f"{folder}/{name}" for name in job.INPUTS]
         most_files = max(
             _deliver(archive, inbox, batches)
             for archive, inbox in zip(archives, inboxes, strict=True)
         )
-        # Every partition of a stream's state is a store of its own, and none are ever merged.
-        tasks = min(int(spark.conf.get(_PARTITIONS)), 2 * spark.sparkContext.defaultParallelism)
-        with temporary_settings(spark, {_PARTITIONS: str(tasks)}):
-            job.catch_up(*inboxes, files_per_batch=math.ceil(most_files / batches))
+        per_batch = math.ceil(most_files / batches)
+        job.catch_up(*inboxes, files_per_batch=per_batch, state_partitions=state_partitions)
     return job.finish()

@@ -16,9 +16,9 @@ from footfall.storage.versioned import KeyedTable
 
 LATE_DAYS = 2
 
-# State with a row per window or region stays small however large the input is.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
-# State with a row per word or subscriber is kept off the heap, and only its changes are saved.
+# Spark would otherwise ignore any file that is a week older than the newest one it has seen.
+_ANY_AGE = "100000d"
+# State that never expires is kept off the heap, and only its changes are saved.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -59,18 +59,26 @@ class StreamJob(ABC):
         *folders: str,
         file_format: str = PARQUET,
         files_per_batch: int | None = None,
+        state_partitions: int | None = None,
         **trigger: str | bool,
     ) -> list[StreamingQuery]:
-        """Start the queries. `trigger` takes the arguments of `DataStreamWriter.trigger`."""
+        """Start the queries. `trigger` takes the arguments of `DataStreamWriter.trigger`.
+
+        The first run fixes `state_partitions`, by default the session's shuffle partitions.
+        """
         limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        reader = self.spark.readStream.options(recursiveFileLookup=True, **limit)
+        reader = self.spark.readStream.options(
+            recursiveFileLookup=True, maxFileAge=_ANY_AGE, **limit
+        )
         streams = [
             load_raw(reader, table, folder, file_format)
             for table, folder in zip(self.INPUTS, folders, strict=True)
         ]
         # Every batch updates the stored tables, so a batch without data has nothing to emit.
-        quiet = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-        with temporary_settings(self.spark, quiet | self.SETTINGS):
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false", **self.SETTINGS}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        with temporary_settings(self.spark, settings):
             return [
                 writer.option("checkpointLocation", f"{self.output}/checkpoints/{name}")
                 .trigger(**(trigger or {"processingTime": "1 minute"}))
@@ -78,13 +86,9 @@ class StreamJob(ABC):
                 for name, writer in self.writers(*streams).items()
             ]
 
-    def catch_up(
-        self, *folders: str, file_format: str = PARQUET, files_per_batch: int | None = None
-    ) -> None:
-        """Process the files that have arrived since the last run, and stop."""
-        queries = self.start(
-            *folders, file_format=file_format, files_per_batch=files_per_batch, availableNow=True
-        )
+    def catch_up(self, *folders: str, **options: str | int | None) -> None:
+        """Process the files that have arrived since the last run, and stop. See `start`."""
+        queries = self.start(*folders, **options, availableNow=True)
         try:
             for query in queries:
                 query.awaitTermination()

@@ -1,11 +1,12 @@
 """Streaming jobs over the access log.
 
-Counts live in Spark's state store, behind a watermark where their windows close. Spark keeps
-sessions and distinct rows by sending all rows of a key to one task, so those are condensed batch
-by batch instead and merged into their stored table.
+Spark's state store would drop rows behind a watermark, and keeps sessions and distinct rows by
+sending all rows of a key to one task. So most jobs condense each batch and merge it into their
+stored table, which gives the same result in whatever order the files arrive.
 """
 
 from abc import abstractmethod
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,19 +19,22 @@ from footfall.functions import clock
 from footfall.incremental.weblog import PageTotals, VisitSessions
 from footfall.operators.intervals import RangeLookup
 from footfall.sources.access_log import parse_columns, parse_hits, timed_requests
-from footfall.sources.tables import delivery_dates
+from footfall.storage.scratch import cached
 from footfall.storage.versioned import KeyedTable, VersionedTable
 from footfall.streaming.job import (
+    LARGE_STATE,
     LATE_DAYS,
-    SMALL_STATE,
     StreamJob,
     each_batch,
     lateness,
-    upsert_totals,
     upserting,
 )
 
 
+def _days(rows: DataFrame) -> list[str]:
+    return rows.agg(F.collect_set(F.col("day").cast("string"))).first()[0]
+
+
 class LogStream(StreamJob):
     """A job that reads the access log."""
 
@@ -46,11 +50,8 @@ class TimelyLogStream(LogStream):
     HIT_COLUMNS: tuple[str, ...]
 
     @abstractmethod
-    def _writer(self, lines: DataFrame) -> DataStreamWriter:
-        """The query that keeps the job's table current from the `_admitted` hits."""
-
-    def _admitted(self, lines: DataFrame) -> DataFrame:
-        return timed_requests(parse_hits(lines, *self.HIT_COLUMNS)).where(lateness().isNull())
+    def _apply(self, batch: str, hits: DataFrame) -> None:
+        """Bring the job's table up to date with a batch of admitted hits."""
 
     def writers(self, lines: DataFrame) -> dict[str, DataStreamWriter]:
         reason = (
@@ -59,35 +60,18 @@ class TimelyLogStream(LogStream):
             .otherwise(lateness())
         )
         rejected = parse_columns(lines, "ts").select(*lines.columns, reason.alias("reason"))
+
+        def admit(batch: str, arrived: DataFrame) -> None:
+            hits = timed_requests(parse_hits(arrived, *self.HIT_COLUMNS))
+            self._apply(batch, hits.where(lateness().isNull()))
+
         return {
-            "admitted": self._writer(lines),
+            "admitted": each_batch(lines.drop("line_id"), admit),
             "set_aside": self._set_aside_writer(rejected.where("reason IS NOT NULL")),
         }
 
 
-class WindowedLogStream(TimelyLogStream):
-    """A job that counts hits per hour-long window. Files must arrive in `file_date` order."""
-
-    SETTINGS = SMALL_STATE
-
-    def _windows(
-        self, lines: DataFrame, slide: str, keys: list[str], *figures: Column
-    ) -> DataFrame:
-        """Figures per window, with `window_start` and its `day`."""
-        # A watermark needs an instant, so the wall clock is read as if it were UTC.
-        counted = (
-            self._admitted(lines)
-            .withColumn("event_time", F.timestamp_seconds("second"))
-            .withWatermark("event_time", f"{LATE_DAYS + 1} days")
-            .groupBy(F.window("event_time", "1 hour", slide), *keys)
-            .agg(measures.count("hits"), *figures)
-        )
-        start = F.unix_seconds("window.start")
-        placed = {"window_start": clock.to_time(start), "day": clock.to_day(start)}
-        return counted.withColumns(placed).drop("window")
-
-
-class HourlyHitsStream(WindowedLogStream):
+class HourlyHitsStream(TimelyLogStream):
     """Hits, errors and bytes per logged hour."""
 
     HIT_COLUMNS = ("ts", "status", "body_bytes")
@@ -97,54 +81,68 @@ class HourlyHitsStream(WindowedLogStream):
         schema = "hour string, hits bigint, errors bigint, total_bytes bigint"
         self.table = KeyedTable(spark, f"{output}/hours", schema, ["hour"])
 
-    def _writer(self, lines: DataFrame) -> DataStreamWriter:
-        windows = self._windows(lines, "1 hour", [], measures.errors(), measures.total_bytes())
-        hours = windows.withColumn("hour", clock.hour_label("window_start"))
-        return upserting(hours, self.table)
+    def _apply(self, batch: str, hits: DataFrame) -> None:
+        hours = hits.groupBy(clock.hour_label("ts").alias("hour")).agg(
+            measures.count("hits"), measures.errors(), measures.total_bytes()
+        )
+        self.table.merge(batch, hours, *measures.sums("hits", "errors", "total_bytes"))
 
     def read(self) -> DataFrame:
         return self.table.read()
 
 
-class ErrorAlertStream(WindowedLogStream):
+class ErrorAlertStream(TimelyLogStream):
     """Alerts for servers that return too many server errors within a sliding hour.
 
-    A window is judged once, when no admissible line can change it any more.
+    A window is judged when no line of a later delivery can change it any more. If it changes all
+    the same, by a delivery out of order or after `finish`, its alert is corrected or withdrawn.
     """
 
     HIT_COLUMNS = ("ts", "status")
     MIN_ERRORS = 3
     MAX_HITS_PER_ERROR = 5
     _SCHEMA = "web_server string, window_start timestamp_ntz, hits bigint, errors bigint, day date"
+    _KEYS = ("web_server", "window_start", "day")
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        keys = ["web_server", "window_start"]
-        self.windows = KeyedTable(spark, f"{output}/windows", self._SCHEMA, keys, "day")
-        self.table = VersionedTable(spark, f"{output}/alerts", self._SCHEMA, "day")
-
-    def _writer(self, lines: DataFrame) -> DataStreamWriter:
-        errors = measures.errors(measures.SERVER_ERROR)
-        windows = self._windows(lines, "15 minutes", ["web_server"], errors)
-        return each_batch(windows, self._apply)
-
-    def _apply(self, batch: str, windows: DataFrame) -> None:
-        upsert_totals(self.windows, batch, windows)
-        self._judge(days_from_newest=-LATE_DAYS)
-
-    def _judge(self, days_from_newest: int) -> None:
-        """Write the alerts of the windows that end by a midnight, as a batch named after it."""
-        days = [date.fromisoformat(day) for day in self.windows.partitions()]
+        self.windows = KeyedTable(spark, f"{output}/windows", self._SCHEMA, self._KEYS, "day")
+        self.table = KeyedTable(spark, f"{output}/alerts", self._SCHEMA, self._KEYS, "day")
+
+    def _apply(self, batch: str, hits: DataFrame) -> None:
+        windows = (
+            hits.groupBy("web_server", F.window("ts", "1 hour", "15 minutes"))
+            .agg(measures.count("hits"), measures.errors(measures.SERVER_ERROR))
+            .withColumns({"window_start": F.col("window.start"), "day": clock.day_of("window.start")})
+        )
+        with cached(windows):
+            days = _days(windows)
+            self.windows.merge(batch, windows, *measures.sums("hits", "errors"), partitions=days)
+        self._judge(-LATE_DAYS, changed_days=days)
+
+    def _judge(self, days_from_newest: int, changed_days: Sequence[str] = ()) -> None:
+        """Make the alerts agree with the windows that end by a midnight, which names the batch."""
+        days = self.windows.partitions()
         if not days:
             return
-        until = days[-1] + timedelta(days_from_newest)
-        since = max(map(date.fromisoformat, self.table.batches()), default=days[0])
-        if until > since:
-            end = F.col("window_start") + timedelta(hours=1)
-            midnights = [F.lit(day).cast("timestamp_ntz") for day in (since, until)]
-            due = [day.isoformat() for day in days if since - timedelta(1) <= day < until]
-            closed = self.windows.read(due).where((end > midnights[0]) & (end <= midnights[1]))
-            self.table.append(until.isoformat(), self._alarming(closed))
+        until = date.fromisoformat(days[-1]) + timedelta(days_from_newest)
+        judged = [date.fromisoformat(name.split()[0]) for name in self.table.batches()[-1:]]
+        since = (judged[0] - timedelta(1)).isoformat() if judged else days[0]
+        due = [day for day in days if day >= since or day in changed_days]
+        closed = F.col("window_start") + timedelta(hours=1) <= F.lit(until).cast("timestamp_ntz")
+
+        figures = F.struct("hits", "errors")
+        wanted = self._alarming(self.windows.read(due)).withColumn("wanted", figures)
+        stored = self.table.read(due).withColumn("stored", figures)
+        changes = (
+            wanted.unionByName(stored, allowMissingColumns=True)
+            .where(closed)
+            .groupBy(*self._KEYS)
+            .agg(F.max("wanted").alias("wanted"), F.max("stored").alias("stored"))
+            .where("wanted IS DISTINCT FROM stored")
+            .select(*self._KEYS, "wanted.*")
+        )
+        self.table.upsert(f"{until} after {len(self.windows.batches())}", changes)
 
     def _alarming(self, windows: DataFrame) -> DataFrame:
         errors = F.col("errors")
@@ -160,7 +158,7 @@ class ErrorAlertStream(WindowedLogStream):
         return self.table.read().drop("day")
 
     def finish(self) -> DataFrame:
-        """Judge the windows that are still open, and return all alerts."""
+        """Judge the windows that are still open, and return all alerts. Input may resume later."""
         self._judge(days_from_newest=2)
         return self.read()
 
@@ -168,33 +166,28 @@ class ErrorAlertStream(WindowedLogStream):
 class LogIngestStream(TimelyLogStream):
     """A typed table of hits, stored by day, without the lines that a server sent again.
 
-    Copies share their logged time, so a batch is checked only against the days that it can admit.
+    A batch reads only the stored digests that could be its own: copies share their day and bucket.
     """
 
     HIT_COLUMNS = ("remote_addr", "ts", "url", "status")
     _SCHEMA = (
         "web_server string, line string, remote_addr string, ts timestamp_ntz, url string, "
-        "status int, day date"
+        "status int, digest binary, day date"
     )
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        self.table = VersionedTable(spark, f"{output}/hits", self._SCHEMA, "day")
-
-    def _writer(self, lines: DataFrame) -> DataStreamWriter:
-        return each_batch(lines.drop("line_id"), lambda _, batch: self._add(batch))
+        self.table = VersionedTable(spark, f"{output}/hits", self._SCHEMA, "day", ["digest"])
 
-    def _add(self, lines: DataFrame) -> None:
-        admissible = {
-            (delivered - timedelta(late)).isoformat()
-            for delivered in delivery_dates(lines)
-            for late in range(LATE_DAYS + 1)
-        }
-        self.table.append_missing(self._admitted(lines), self.table.columns, admissible)
+    def _apply(self, batch: str, hits: DataFrame) -> None:
+        server = F.coalesce(F.hex("web_server"), F.lit("none"))
+        digest = F.unhex(F.sha2(F.concat_ws(" ", server, "line"), 256))
+        with cached(hits.withColumn("digest", digest).select(self.table.columns)) as arrived:
+            self.table.append_missing(arrived, ["digest"], _days(arrived))
         self.table.compact()
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("day")
+        return self.table.read().drop("digest", "day")
 
 
 class VisitSessionStream(TimelyLogStream):
@@ -206,8 +199,8 @@ class VisitSessionStream(TimelyLogStream):
         super().__init__(spark, output)
         self._sessions = VisitSessions(spark, output)
 
-    def _writer(self, lines: DataFrame) -> DataStreamWriter:
-        return each_batch(self._admitted(lines).select(*self.HIT_COLUMNS), self._sessions.apply)
+    def _apply(self, batch: str, hits: DataFrame) -> None:
+        self._sessions.apply(batch, hits)
 
     def read(self) -> DataFrame:
         return self._sessions.read()
@@ -232,7 +225,7 @@ class PageTotalsStream(LogStream):
 class RegionHitsStream(LogStream):
     """Hits per day and region against a fixed lookup, over all timed hits however late."""
 
-    SETTINGS = SMALL_STATE
+    SETTINGS = LARGE_STATE
 
     def __init__(self, spark: SparkSession, output: str, lookup: RangeLookup) -> None:
         super().__init__(spark, output)

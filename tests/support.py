@@ -111,6 +111,16 @@ def rows(result):
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def rows_moved(task_ends):
+    """How many rows some logged tasks read from files, shuffled, and wrote to files."""
+    figures = [
+        ("Input Metrics", "Records Read"),
+        ("Shuffle Write Metrics", "Shuffle Records Written"),
+        ("Output Metrics", "Records Written"),
+    ]
+    return [sum(end["Task Metrics"][group][name] for end in task_ends) for group, name in figures]
+
+
 def final_plan(result):
     """The physical plan that a DataFrame really ran with."""
     result.collect()
