@@ -1,13 +1,17 @@
 """Traffic over time: hourly counts, spikes, bandwidth peaks and bursts."""
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.analytics import measures
 from footfall.functions import clock
 from footfall.functions.clock import DAY, HOUR, MINUTE
+from footfall.functions.columns import total
 from footfall.operators.sequences import silences, with_margins
 from footfall.sources.access_log import sized_requests, timed_requests
+from footfall.storage.scratch import materialize
 
 BASELINE_DAYS = 7
 BILLING_INTERVAL = 5 * MINUTE
@@ -87,18 +91,56 @@ def bandwidth_peaks(hits: DataFrame) -> DataFrame:
     )
 
 
-def server_silences(hits: DataFrame, longer_than: int = 2 * HOUR, max_lag: int = 30) -> DataFrame:
+def _seconds_in_hour(hour: Column, start: Column, end: Column) -> Column:
+    """How many seconds from `start` to `end` lie in an hour of the day, over all days."""
+
+    def since_epoch(second: Column) -> Column:
+        today = F.pmod(second, F.lit(DAY)) - hour * HOUR
+        return clock.period(second, DAY) * HOUR + F.least(F.greatest(today, F.lit(0)), F.lit(HOUR))
+
+    return since_epoch(end) - since_epoch(start)
+
+
+def server_silences(hits: DataFrame, longer_than: int = 2 * HOUR) -> DataFrame:
     """The spans of more than `longer_than` seconds in which a web server logged nothing.
 
-    A hit dated after its delivery, or over `max_lag` days before it, comes from a wrong clock and
-    would show as decades of silence, so it plays no part.
+    `last_hit` is null for a silence since the start of the log, and `next_hit` for a server that
+    never came back. `expected_hits` is what the server logs on average at those hours of the day,
+    which tells an outage from a quiet night.
+
+    Every hit ends a silence, however late it was delivered. But wrong clocks must not stretch the
+    log over decades, so its start and end are those of the hits dated from a year before the first
+    delivery up to their own.
     """
-    credible = timed_requests(hits).where(F.datediff("file_date", "day").between(0, max_lag))
-    return silences(credible, "web_server", longer_than).select(
-        "web_server",
-        clock.to_time("start").alias("last_hit"),
-        clock.to_time("end").alias("next_hit"),
-        (F.col("end") - F.col("start")).alias("silent_seconds"),
+    cell = clock.period("second", math.gcd(longer_than, HOUR))
+    cells = timed_requests(hits).groupBy("web_server", "file_date", "day", cell.alias("cell"))
+    ends = F.min("second").alias("first"), F.max("second").alias("last")
+    cells = materialize(cells.agg(measures.count("hits"), *ends))
+    earliest = F.lit(cells.agg(F.min("file_date")).first()[0]).cast("date") - 365
+    dated = cells.where(F.col("day").between(earliest, F.col("file_date")))
+    span = [F.lit(end).cast("long") for end in dated.agg(F.min("first"), F.max("last")).first()]
+
+    hour = clock.period(F.pmod("first", F.lit(DAY)), HOUR).alias("hour")
+    usual = dated.groupBy(F.col("web_server").alias("server"), hour).agg(*measures.sums("hits"))
+    moments = cells.select("web_server", F.explode(F.array("first", "last")).alias("second"))
+    gaps = silences(moments, "web_server", longer_than, open_ended=True).withColumns(
+        {
+            "start": F.when(F.col("start") >= span[0], F.col("start")),
+            "end": F.when(F.col("end") <= span[1], F.col("end")),
+        }
+    )
+    start, end = F.coalesce("start", span[0]), F.coalesce("end", span[1])
+    share = F.try_divide(*(_seconds_in_hour(F.col("hour"), *ends) for ends in ((start, end), span)))
+    return (
+        gaps.where(end - start > longer_than)
+        .join(usual, F.col("web_server").eqNullSafe(F.col("server")), "left")
+        .groupBy(
+            "web_server",
+            clock.to_time("start").alias("last_hit"),
+            clock.to_time("end").alias("next_hit"),
+            (end - start).alias("silent_seconds"),
+        )
+        .agg(total(F.col("hits") * share).alias("expected_hits"))
     )
 
 

@@ -9,6 +9,7 @@ from footfall.functions import clock, urls
 from footfall.operators.intervals import RangeLookup
 from footfall.operators.ranking import exact_percentiles, top_k
 from footfall.operators.scans import running_distinct
+from footfall.operators.sequences import with_session
 from footfall.sources.access_log import (
     sized_requests,
     timed_requests,
@@ -45,22 +46,43 @@ def response_size_percentiles(hits: DataFrame) -> DataFrame:
 
 
 def cache_savings(hits: DataFrame, lifetime: int = clock.HOUR) -> DataFrame:
-    """The hits and bytes per page that a cache, emptied every `lifetime` seconds, would serve.
+    """The hits and bytes per page that a cache would serve if it kept responses `lifetime` seconds.
 
     Only successful GET requests of a known size count. A request, with its query string, reaches
-    the servers once per lifetime, and that once is taken to be its largest response.
+    the servers once its last fetch is a lifetime old. Within a second, the largest response is the
+    one fetched. Each fetch depends on the one before, so a request's seconds are walked in order,
+    up to the next pause of a lifetime. They take 8 bytes each, and the calendar bounds them.
     """
     typed = with_request_url(sized_requests(timed_requests(hits)))
-    cached = (
+    seconds = (
         typed.where("method = 'GET' AND status = 200 AND body_bytes >= 0")
-        .groupBy("url", "request", clock.period("second", lifetime))
-        .agg(measures.count("hits"), measures.total_bytes(), F.max("body_bytes").alias("fetched"))
+        .groupBy("url", "request", F.col("second").alias("start"), F.col("second").alias("end"))
+        .agg(measures.count("hits"), measures.total_bytes(), F.max("body_bytes").alias("size"))
     )
-    return cached.groupBy("url").agg(
-        *measures.sums("hits"),
-        F.sum(F.col("hits") - 1).alias("cached_hits"),
-        *measures.sums("total_bytes"),
-        F.sum(F.col("total_bytes") - F.col("fetched")).alias("saved_bytes"),
+    runs = with_session(seconds, "request", lifetime - 1)
+    opened = F.min("start").over(Window.partitionBy("request", "session"))
+    moment = F.shiftleft(F.col("start") - opened, 31) + F.col("size")
+
+    def state(expires: Column, fetches: Column, size: Column) -> Column:
+        return F.struct(expires.alias("expires"), fetches.alias("fetches"), size.alias("size"))
+
+    def serve(cache: Column, moment: Column) -> Column:
+        second, size = F.shiftright(moment, 31), moment % 2**31
+        fetched = state(second + lifetime, cache["fetches"] + 1, cache["size"] + size)
+        return F.when(second >= cache["expires"], fetched).otherwise(cache)
+
+    empty = state(*[F.lit(0).cast("long")] * 3)
+    cache = F.aggregate(F.sort_array(F.collect_list("moment")), empty, serve).alias("cache")
+    walked = runs.withColumn("moment", moment).groupBy("url", "request", "session")
+    return (
+        walked.agg(*measures.sums("hits", "total_bytes"), cache)
+        .groupBy("url")
+        .agg(
+            *measures.sums("hits"),
+            F.sum(F.col("hits") - F.col("cache.fetches")).alias("cached_hits"),
+            *measures.sums("total_bytes"),
+            F.sum(F.col("total_bytes") - F.col("cache.size")).alias("saved_bytes"),
+        )
     )
 
 

@@ -12,7 +12,7 @@ from footfall.operators.joins import lookup_join
 from footfall.operators.ranking import with_share
 from footfall.operators.sequences import with_margins, with_session
 from footfall.sources.access_log import timed_requests, with_request_url
-from footfall.storage.scratch import materialize
+from footfall.storage.scratch import materialize, work_folder
 
 SESSION_GAP = 30 * clock.MINUTE
 EMBEDDED_FILES = "/static/"
@@ -51,9 +51,14 @@ def visit_sessions(hits: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     Only an address's cells of `gap` seconds are put in order. Their visit numbers are joined back
     to the hits, to count each visit's distinct pages.
     """
+    with work_folder(hits.sparkSession) as folder:
+        clicks = materialize(_clicks(hits), folder).withColumn("cell", clock.period("second", gap))
+        spans = materialize(activity_spans(clicks, gap, measures.count("count")), folder)
+        return materialize(_summarise_visits(clicks, spans, gap))
+
+
+def _summarise_visits(clicks: DataFrame, spans: DataFrame, gap: int) -> DataFrame:
     cell = ["remote_addr", "cell"]
-    clicks = materialize(_clicks(hits)).withColumn("cell", clock.period("second", gap))
-    spans = materialize(activity_spans(clicks, gap, measures.count("count")))
     numbered = with_session(spans, "remote_addr", gap).select(*cell, "session")
     first, last = F.min(_turn("url")), F.max(_turn("url"))
     return (

@@ -9,6 +9,7 @@ from footfall.analytics import measures
 from footfall.analytics.visits import is_embedded
 from footfall.functions import agents, clock
 from footfall.functions.columns import total
+from footfall.operators.joins import lookup_join
 from footfall.sources.access_log import with_derived
 from footfall.storage import files
 from footfall.storage.scratch import materialize
@@ -17,12 +18,7 @@ HIT_COLUMNS = ("remote_addr", "ts", "method", "url", "status", "referer_domain",
 HELD_OUT_ENDINGS = ("0", "1", "2")
 _NOT_MODIFIED = 304
 _NIGHT_ENDS = 6
-
-
-def _variety(value: Column) -> Column:
-    """Aggregate: how many of 64 hash values occur. It grows with the number of distinct values."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(value), F.lit(64)))
-    return F.bit_count(F.bit_or(bit))
+_VARIETY_ERROR = 0.1
 
 
 def _features() -> list[Column]:
@@ -42,7 +38,7 @@ def _features() -> list[Column]:
     return [
         F.log1p(F.count("*")),
         *(F.count_if(habit) / F.count("*") for habit in habits),
-        *(F.log1p(_variety(value)) for value in varying),
+        *(F.log1p(F.approx_count_distinct(value, _VARIETY_ERROR)) for value in varying),
     ]
 
 
@@ -108,11 +104,10 @@ def classify_robots(hits: DataFrame, reviews: DataFrame, model_path: str) -> Dat
 def human_page_views(hits: DataFrame, scores: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Each page's views, and its views and visitors without addresses that score as robots."""
     human = F.col("robot_score") < threshold
+    views = with_derived(hits, "url").groupBy("url", "remote_addr").agg(measures.count("views"))
+    scores = scores.select("remote_addr", "robot_score")
     return (
-        with_derived(hits, "url")
-        .groupBy("url", "remote_addr")
-        .agg(measures.count("views"))
-        .join(scores.select("remote_addr", "robot_score"), "remote_addr")
+        lookup_join(materialize(views), scores, ["remote_addr"])
         .groupBy("url")
         .agg(
             *measures.sums("views"),

@@ -33,17 +33,20 @@ def with_session(spans: DataFrame, key: str, gap: int) -> DataFrame:
     return marked.withColumn("session", F.count_if("_opens").over(in_order)).drop("_opens")
 
 
-def silences(events: DataFrame, key: str, longer_than: int) -> DataFrame:
+def silences(events: DataFrame, key: str, longer_than: int, open_ended: bool = False) -> DataFrame:
     """The gaps of more than `longer_than` seconds between a key's events, `start` to `end`.
 
-    No such gap fits inside a cell of that length, so only each cell's ends are sorted.
+    No such gap fits inside a cell of that length, so only each cell's ends are sorted. With
+    `open_ended`, the time before a key's first and after its last event is a gap with a null end.
     """
     cells = events.groupBy(key, period("second", longer_than).alias("cell")).agg(
         F.min("second").alias("first"), F.max("second").alias("last")
     )
     previous = F.lag("last").over(Window.partitionBy(key).orderBy("cell"))
     gaps = cells.select(key, previous.alias("start"), F.col("first").alias("end"))
-    return gaps.where(F.col("end") - F.col("start") > longer_than)
+    if open_ended:
+        gaps = gaps.union(cells.groupBy(key).agg(F.max("last"), F.lit(None)))
+    return gaps.where(F.coalesce(F.col("end") - F.col("start") > longer_than, F.lit(open_ended)))
 
 
 def numbered_runs(

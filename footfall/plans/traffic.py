@@ -105,7 +105,7 @@ def hotlinking_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def server_silences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spans of more than two hours in which a web server logged nothing."""
+    """Spans of more than two hours in which a web server logged nothing, and the hits expected."""
     return load.server_silences(read_hits(spark, data_dir, "ts"))
 
 

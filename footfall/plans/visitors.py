@@ -8,7 +8,7 @@ from footfall.analytics import audience, referrers, visits
 from footfall.models import recommendations, robots
 from footfall.plans import site
 from footfall.sources.tables import delivery_dates, read_hits, read_table
-from footfall.storage.scratch import result_path
+from footfall.storage.scratch import materialize, result_path, work_folder
 
 _CLICK = ("remote_addr", "ts", "url")
 RECOMMENDATION_TEST_SPAN = timedelta(days=7)
@@ -65,8 +65,12 @@ def robot_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def human_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views and visitors per page once the addresses that score as robots are left out."""
-    hits = read_hits(spark, data_dir, "remote_addr", "url")
-    return robots.human_page_views(hits, robot_classifier(spark, data_dir))
+    parsed = read_hits(spark, data_dir, *robots.HIT_COLUMNS).select(*robots.HIT_COLUMNS)
+    reviews = read_table(spark, data_dir, "robot_labels")
+    with work_folder(spark) as folder:
+        hits = materialize(parsed, folder)
+        scores = robots.classify_robots(hits, reviews, model_path=f"{folder}/model")
+        return robots.human_page_views(hits, scores)
 
 
 def page_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
