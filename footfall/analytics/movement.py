@@ -62,7 +62,7 @@ def trips(records: DataFrame, min_stop: int = 30 * MINUTE, max_travel: int = 6 *
 
 
 def handovers(records: DataFrame, max_gap: int = LOST_CONTACT) -> DataFrame:
-    """Every change of station within `max_gap` seconds, at the `second` of arrival.
+    """Every change of station within `max_gap` seconds, at the `second` of arrival after a `gap`.
 
     `undone` is true if the subscriber's next handover leads straight back within a minute.
     """
@@ -81,7 +81,7 @@ def handovers(records: DataFrame, max_gap: int = LOST_CONTACT) -> DataFrame:
     return (
         moves.withColumn("undone", undone.eqNullSafe(True))
         .where("own")
-        .select("imsi", "from_loc", F.col("loc").alias("to_loc"), "second", "undone")
+        .select("imsi", "from_loc", F.col("loc").alias("to_loc"), "second", "gap", "undone")
     )
 
 

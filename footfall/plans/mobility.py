@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.analytics import dwell, movement, sketches, stations, subscribers
+from footfall.analytics import dwell, geography, movement, sketches, stations, subscribers
 from footfall.models import forecasts, habits, segments
 from footfall.sources.dwell import parse_stays
 from footfall.sources.feeds import parse_network_feed, parse_position_feed
@@ -15,6 +15,10 @@ def _stays(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_stays(read_table(spark, data_dir, "dwell_lines"))
 
 
+def _located(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geography.located_stations(read_table(spark, data_dir, "stations"))
+
+
 def dwell_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds per subscriber, station and slot, straight from the feed tables."""
     return dwell.dwell_time(read_records(spark, data_dir))
@@ -107,8 +111,10 @@ def device_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alternating_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which a card flips between two devices within an hour, a sign of cloning."""
-    return subscribers.alternating_devices(read_records(spark, data_dir))
+    """Days on which a card flips between two devices within an hour, at home or roaming."""
+    abroad = parse_position_feed(read_table(spark, data_dir, "roaming_feed"))
+    records = read_records(spark, data_dir).unionByName(abroad, allowMissingColumns=True)
+    return subscribers.alternating_devices(records)
 
 
 def subscriber_device_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,3 +141,18 @@ def subscriber_station_forecast(spark: SparkSession, data_dir: str) -> DataFrame
 def unusual_subscriber_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each subscriber's day departs from that subscriber's habits."""
     return habits.unusual_days(dwell.daily_dwell_time(read_records(spark, data_dir)))
+
+
+def impossible_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Handovers that are too fast to be real: cloned cards, wrong clocks or misplaced stations."""
+    return geography.impossible_handovers(read_records(spark, data_dir), _located(spark, data_dir))
+
+
+def station_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's five nearest stations, with the handovers that go to them."""
+    return geography.station_neighbours(read_records(spark, data_dir), _located(spark, data_dir))
+
+
+def subscriber_daily_travel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each subscriber travels each day, and how widely around their main station."""
+    return geography.daily_travel(read_records(spark, data_dir), _located(spark, data_dir))

@@ -193,6 +193,15 @@ def ip_range_dump():
     ]
 
 
+def stations(random):
+    town = ["00", "01", "1", *(f"s{n}" for n in range(8)), *(f"t{n}" for n in range(40))]
+    entries = [(loc, 48 + random.random() / 3, 11 + random.random() / 3) for loc in town * 2]
+    entries += [(f"mast{n}", 0.0, -0.0 if n % 2 else 0.0) for n in range(9)]
+    entries += [("east", 10.0, 179.99), ("west", 10.0, -180.0), ("pole", 90.0, 3.0)]
+    entries += [("00", None, 1.0), ("01", float("nan"), 1.0), ("1", 91.0, 1.0), ("", 1.0, 1.0)]
+    return [(n, *entry) for n, entry in enumerate([*entries, (None, 1.0, 1.0)])][::-1]
+
+
 def write_all(folder, seed=7):
     random = Random(seed)
     positions, accesses = feeds(random)
@@ -212,6 +221,8 @@ def write_all(folder, seed=7):
         "dwell_lines": dwell_lines(random),
         "text_lines": texts,
         "documents": [(place, line and f"{line}\r\nend") for place, (_, line) in enumerate(texts)],
+        "roaming_feed": feeds(random)[0],
+        "stations": stations(random),
     }
     for name, data in tables.items():
         write_parquet(f"{folder}/{name}.parquet", data, name)

@@ -1,11 +1,19 @@
 """Ordered and distinct work stays exact and balanced when a key or a line floods the tables."""
 
+import random
+
 import pytest
 
+from footfall.analytics.subscribers import device_groups
+from footfall.models.recommendations import recommend_articles
+from footfall.operators import encounters, nearest, similarity
+from footfall.operators.joins import balanced_join
+from footfall.operators.link_graph import LinkGraph
+from footfall.operators.ranking import with_share
 from footfall.session import temporary_settings
 from footfall.sources.tables import SCHEMAS
 from tests.statements import assert_matches_statement
-from tests.support import database, log_line, network_line, position_line
+from tests.support import database, frame, log_line, network_line, position_line, rows
 
 HOT_ROWS = 10_000
 TIME = "2024-03-08 12:00:00"
@@ -26,6 +34,11 @@ LARGE_CLUSTER = {
 }
 
 
+def largest_task(events):
+    reads = [end["Task Metrics"]["Shuffle Read Metrics"] for end in events("SparkListenerTaskEnd")]
+    return max(read["Total Records Read"] for read in reads)
+
+
 @pytest.fixture(scope="module")
 def skewed_dir(small_db, tmp_path_factory):
     """The sample tables with `HOT_ROWS` copies of one line, and as many lines of one sender."""
@@ -69,10 +82,79 @@ def skewed_dir(small_db, tmp_path_factory):
         "station_peak_occupancy",
         "network_last_position",
         "device_history",
+        "subscriber_daily_travel",
+        "visitor_profile_upsert",
+        "stream_page_totals",
     ],
 )
 def test_no_task_receives_half_of_a_hot_group(spark, skewed_dir, events, name):
     with temporary_settings(spark, LARGE_CLUSTER):
         assert_matches_statement(spark, skewed_dir, database(skewed_dir), name)
-    reads = [end["Task Metrics"]["Shuffle Read Metrics"] for end in events("SparkListenerTaskEnd")]
-    assert 0 < max(read["Total Records Read"] for read in reads) < HOT_ROWS / 2
+    assert 0 < largest_task(events) < HOT_ROWS / 2
+
+
+def hub(spark):
+    """A home page with links to and from every other page."""
+    pages = spark.range(HOT_ROWS).selectExpr("'/' AS source", "string(id) AS target")
+    return LinkGraph(pages.union(pages.select("target", "source")), links_per_shard=200)
+
+
+HOT_KEY_JOBS = {
+    "click depth": lambda spark: hub(spark).hops_from("7").where("depth = 2"),
+    "page rank": lambda spark: hub(spark).page_rank(tolerance=10).where("node > '0'"),
+    "shares": lambda spark: with_share(
+        spark.range(1, HOT_ROWS).selectExpr("id", "string(NULL) AS key"), "share", "id", "key"
+    ),
+    "device groups": lambda spark: device_groups(
+        spark.range(1, HOT_ROWS).selectExpr("string(id) AS imsi", "'shared' AS imei")
+    ),
+    "recommendations": lambda spark: recommend_articles(
+        spark.range(1, HOT_ROWS).selectExpr("string(id) AS remote_addr", "'/' || id % 2 AS url"), k=1
+    ),
+}
+
+
+@pytest.mark.parametrize("name", HOT_KEY_JOBS)
+def test_a_key_on_all_rows_is_spread_over_tasks(spark, events, name):
+    with temporary_settings(spark, LARGE_CLUSTER):
+        assert HOT_KEY_JOBS[name](spark).count() == HOT_ROWS - 1
+    assert largest_task(events) < HOT_ROWS / 2
+
+
+@pytest.fixture
+def joined_rows(monkeypatch):
+    """The sizes of all many-to-many joins of a test, before any filter."""
+    sizes = []
+
+    def measured(*arguments):
+        sizes.append((joined := balanced_join(*arguments)).count())
+        return joined
+
+    for module in (encounters, nearest, similarity):
+        monkeypatch.setattr(module, "balanced_join", measured)
+    return sizes
+
+
+def test_sharing_two_hubs_pairs_nobody(spark, joined_rows):
+    items = "explode(array('hub a', 'hub b', string(greatest(id, 1)))) AS item"
+    pairs = similarity.similar_sets(spark.range(2000).selectExpr("id AS owner", items), 0.6, 3)
+    assert rows(pairs) == [(0, 1, 3, 1.0)]
+    assert sum(joined_rows) < 5 * 2000
+
+
+def test_commuters_on_crowded_routes_are_not_paired_up(spark, joined_rows):
+    draw = random.Random(0)
+    trains = [tuple(draw.randrange(20) for _ in range(3)) for _ in range(4000)]
+    moves = [(n, route, own[route] * 1000) for n, own in enumerate(trains) for route in range(3)]
+    moves = frame(spark, moves, "owner int, place int, second bigint")
+    pairs = encounters.frequent_encounters(moves, within=300, min_places=3)
+    assert pairs.count() == sum(trains.count(own) - 1 for own in trains) / 2
+    assert sum(joined_rows) < 100 * 4000
+
+
+def test_stations_on_one_spot_or_in_one_town_are_not_paired_up(spark, joined_rows):
+    place = "named_struct('latitude', id % 50 / 1e3, 'longitude', (id div 50) / 1e3)"
+    stacked = f"if(id < 2500, {place}, named_struct('latitude', 0D, 'longitude', 0D)) AS place"
+    found = nearest.nearest_neighbours(spark.range(5000).selectExpr("id AS point", stacked), 5)
+    assert found.count() == 5 * 5000
+    assert sum(joined_rows) < 300 * 5000
