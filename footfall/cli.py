@@ -11,7 +11,6 @@ from functools import partial
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.analytics.ranges import region_lookup
 from footfall.functions.slots import DEFAULT_SLOTS
 from footfall.jobs import deliveries, dwell, ingest, lookup, reports
 from footfall.models import robots
@@ -19,7 +18,7 @@ from footfall.plans.catalog import all_queries
 from footfall.session import build_session
 from footfall.sources.access_log import parse_hits
 from footfall.sources.feeds import LAYOUTS
-from footfall.sources.ip_ranges import read_ip_ranges
+from footfall.sources.ip_ranges import LOOKUP_FORMATS, LookupFile
 from footfall.sources.tables import PARQUET, TEXT, load_raw
 from footfall.sources.text import read_lines
 from footfall.storage import files
@@ -45,6 +44,10 @@ def _logs(spark: SparkSession, args: Namespace) -> reports.Logs:
     return ingest.hit_table(spark, args.logs) if args.typed else args.logs
 
 
+def _lookup(args: Namespace, name: str = "lookup") -> LookupFile:
+    return LookupFile(getattr(args, name), args.encoding, getattr(args, f"{name}_format"))
+
+
 def _show_or_store(spark: SparkSession, compute: Callable[[], DataFrame], path: str | None) -> None:
     """Show a result, or store it as Parquet. A path that is taken is refused before any work."""
     if path is None:
@@ -61,12 +64,18 @@ def _log_report(spark: SparkSession, args: Namespace) -> None:
 
 def _region_report(spark: SparkSession, args: Namespace) -> None:
     """Write the hits per region from access log files and a lookup file."""
-    reports.run_region_report(spark, _logs(spark, args), args.lookup, args.output)
+    reports.run_region_report(spark, _logs(spark, args), _lookup(args), args.output)
+
+
+def _two_supplier_report(spark: SparkSession, args: Namespace) -> None:
+    """Write the hits per region from a lookup, and a second one that fills its gaps."""
+    suppliers = {name: _lookup(args, name) for name in ("lookup", "fallback")}
+    reports.run_supplier_region_report(spark, _logs(spark, args), suppliers, args.output)
 
 
 def _all_log_reports(spark: SparkSession, args: Namespace) -> None:
     """Write all seven log reports, keeping those that an earlier run finished."""
-    reports.run_all_log_reports(spark, _logs(spark, args), args.lookup, args.output)
+    reports.run_all_log_reports(spark, _logs(spark, args), _lookup(args), args.output)
 
 
 def _word_count(spark: SparkSession, args: Namespace) -> None:
@@ -90,8 +99,13 @@ def _max_dwell(spark: SparkSession, args: Namespace) -> None:
 
 
 def _ingest_log(spark: SparkSession, args: Namespace) -> None:
-    """Load the new files of a raw log table into a typed table."""
-    ingest.ingest_access_log(spark, args.source, args.output)
+    """Load the new files of a raw log, Parquet or text, into a typed table."""
+    ingest.ingest_access_log(spark, args.source, args.output, args.format)
+
+
+def _logs_to_reports(spark: SparkSession, args: Namespace) -> None:
+    """Load new log text files into a typed table, and write all seven reports from it."""
+    ingest.run_logs_to_reports(spark, args.logs, _lookup(args), args.table, args.reports)
 
 
 def _ingest_feed(spark: SparkSession, args: Namespace) -> None:
@@ -100,13 +114,13 @@ def _ingest_feed(spark: SparkSession, args: Namespace) -> None:
 
 
 def _load_ranges(spark: SparkSession, args: Namespace) -> None:
-    """Validate a range file and store the address lookup."""
-    lookup.load_ip_ranges(spark, args.source, args.output, args.encoding)
+    """Validate a range file or a binary dump, and store the address lookup."""
+    lookup.load_ip_ranges(spark, _lookup(args), args.output)
 
 
 def _update_ranges(spark: SparkSession, args: Namespace) -> None:
     """Store the address lookup with corrections applied."""
-    lookup.update_ip_ranges(spark, args.lookup, args.updates, args.output)
+    lookup.update_ip_ranges(spark, _lookup(args), args.updates, args.output)
 
 
 def _upsert_page_stats(spark: SparkSession, args: Namespace) -> None:
@@ -152,15 +166,21 @@ def _table(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a stored table current from folders of arriving files."""
-    extra = [region_lookup(read_ip_ranges(spark, args.lookup))] if "lookup" in args else []
+    extra = [lookup.open_lookup(spark, _lookup(args))] if "lookup" in args else []
     job: StreamJob = STREAMS[args.job](spark, args.output, *extra)
     folders = [getattr(args, table) for table in job.INPUTS]
-    reading = {"file_format": args.format, "files_per_batch": args.files_per_batch}
+    reading = {
+        "file_format": args.format,
+        "files_per_batch": args.files_per_batch,
+        "state_partitions": args.state_partitions,
+    }
     if args.every:
         job.start(*folders, **reading, processingTime=args.every)
         spark.streams.awaitAnyTermination()
     else:
         job.catch_up(*folders, **reading)
+    if args.finish:
+        job.finish()
 
 
 def _summary(documented: object) -> str:
@@ -176,6 +196,14 @@ def _add_format(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--format", choices=[PARQUET, TEXT], default=PARQUET, help=hint)
 
 
+def _add_lookups(parser: argparse.ArgumentParser, *others: str) -> argparse.ArgumentParser:
+    hint = "by default parquet for a path that ends in .parquet, and else csv"
+    for name in ("lookup", *others):
+        parser.add_argument(f"--{name}-format", choices=LOOKUP_FORMATS, help=hint)
+    parser.add_argument("--encoding", default="UTF-8", help="the charset of a csv lookup")
+    return parser
+
+
 def _add_stream_jobs(parser: argparse.ArgumentParser) -> None:
     jobs = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in STREAMS.items():
@@ -183,10 +211,13 @@ def _add_stream_jobs(parser: argparse.ArgumentParser) -> None:
         for path in (*job.INPUTS, "output"):
             arguments.add_argument(path)
         if job is weblog.RegionHitsStream:
-            arguments.add_argument("--lookup", required=True)
+            _add_lookups(arguments).add_argument("--lookup", required=True)
         _add_format(arguments)
         arguments.add_argument("--files-per-batch", type=int)
-        arguments.add_argument("--every", help="keep running at an interval such as '1 minute'")
+        arguments.add_argument("--state-partitions", type=int, help="fixed by the first run")
+        ending = arguments.add_mutually_exclusive_group()
+        ending.add_argument("--every", help="keep running at an interval such as '1 minute'")
+        ending.add_argument("--finish", action="store_true", help="also judge the open windows")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -205,18 +236,21 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     _add_typed(add(_log_report, "logs", "output", report=list(reports.LOG_REPORTS)))
-    _add_typed(add(_region_report, "logs", "lookup", "output"))
-    _add_typed(add(_all_log_reports, "logs", "lookup", "output"))
+    _add_typed(_add_lookups(add(_region_report, "logs", "lookup", "output")))
+    _add_typed(_add_lookups(add(_all_log_reports, "logs", "lookup", "output")))
+    two_suppliers = add(_two_supplier_report, "logs", "lookup", "fallback", "output")
+    _add_typed(_add_lookups(two_suppliers, "fallback"))
     add(_word_count, "texts", "output")
     add(_dwell_time, "positions", "accesses", "output").add_argument(
         "--boundaries", type=int, nargs="*", default=DEFAULT_SLOTS.boundaries, metavar="HOUR"
     )
     add(_top_dwell, "stays", "output").add_argument("-n", type=int, default=2)
     add(_max_dwell, "stays", "output")
-    add(_ingest_log, "source", "output")
+    _add_format(add(_ingest_log, "source", "output"))
+    _add_lookups(add(_logs_to_reports, "logs", "lookup", "table", "reports"))
     add(_ingest_feed, "source", "output", feed=list(LAYOUTS))
-    add(_load_ranges, "source", "output").add_argument("--encoding", default="UTF-8")
-    add(_update_ranges, "lookup", "updates", "output")
+    _add_lookups(add(_load_ranges, "lookup", "output"))
+    _add_lookups(add(_update_ranges, "lookup", "updates", "output"))
     _add_format(add(_upsert_page_stats, "source", "output"))
     _add_format(add(_upsert_profiles, "source", "output"))
     _add_format(add(_upsert_dwell, "positions", "accesses", "output"))

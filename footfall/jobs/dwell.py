@@ -1,15 +1,23 @@
 """From station feeds to dwell files, and from dwell files to the longest stays."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.analytics import dwell
 from footfall.functions.slots import DEFAULT_SLOTS, DaySlots
-from footfall.sources.dwell import SEPARATOR, read_stays
+from footfall.sources.dwell import SEPARATOR, STAY_SCHEMA, read_stays
 from footfall.sources.feeds import parse_records
 from footfall.sources.text import Paths, read_delimited, read_lines
+from footfall.storage import files
 from footfall.storage.reports import write_report
+from footfall.storage.scratch import cached
+
+logger = logging.getLogger(__name__)
+
+UNWRITABLE = "_failed/stays"
 
 
 def run_dwell_time(
@@ -19,10 +27,22 @@ def run_dwell_time(
     output: str,
     boundaries: Sequence[int] = DEFAULT_SLOTS.boundaries,
 ) -> DataFrame:
-    """Write `imsi|loc|time|timelength` lines from the text files of both feeds."""
+    """Write `imsi|loc|time|timelength` lines from the text files of both feeds.
+
+    The format cannot hold an id with a `|` in it. Such stays are written, tab-separated, to
+    `UNWRITABLE` below the output folder, where readers of the dwell file do not see them. The
+    result holds both kinds.
+    """
     records = parse_records(read_lines(spark, positions), read_lines(spark, accesses))
-    write_report(dwell.dwell_time(records, DaySlots(tuple(boundaries))), output, sep=SEPARATOR)
-    return read_stays(spark, output)
+    unwritable = F.concat("imsi", "loc").contains(SEPARATOR)
+    stays = dwell.dwell_time(records, DaySlots(tuple(boundaries)))
+    with files.publishing(spark, output) as draft, cached(stays):
+        write_report(stays.where(~unwritable), draft, sep=SEPARATOR)
+        write_report(stays.where(unwritable), f"{draft}/{UNWRITABLE}")
+    if files.size(spark, f"{output}/{UNWRITABLE}"):
+        logger.warning("some stays are set aside in %s/%s", output, UNWRITABLE)
+    set_aside = read_delimited(spark, f"{output}/{UNWRITABLE}", STAY_SCHEMA, "\t")
+    return read_stays(spark, output).union(set_aside)
 
 
 def run_top_dwell(spark: SparkSession, stays: Paths, output: str, n: int = 2) -> DataFrame:

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions import clock
+from footfall.jobs.reports import run_all_log_reports
 from footfall.sources import tables
 from footfall.sources.access_log import parse_columns
 from footfall.sources.feeds import LAYOUTS, parse_feed
-from footfall.sources.text import read_lines
+from footfall.sources.ip_ranges import LookupFile
+from footfall.sources.text import number_lines, read_lines
 from footfall.storage.daily import DailyTable
 
 logger = logging.getLogger(__name__)
@@ -19,6 +21,7 @@ HIT_SCHEMA = (
     "line_id bigint, web_server string, remote_addr string, ts timestamp_ntz, day date, "
     "url string, status int, body_bytes bigint, referer_domain string, http_user_agent string"
 )
+_IDS_PER_LOAD = 1 << 42
 
 
 def hit_table(spark: SparkSession, path: str) -> DailyTable:
@@ -31,22 +34,44 @@ def feed_table(spark: SparkSession, feed: str, path: str) -> DailyTable:
     return DailyTable(spark, path, f"{LAYOUTS[feed]}, day date")
 
 
-def ingest_access_log(spark: SparkSession, source: str, output: str) -> DailyTable:
-    """Load the new Parquet files of a raw log table, quarantining lines that are no hit."""
+def ingest_access_log(
+    spark: SparkSession, source: str, output: str, file_format: str = tables.PARQUET
+) -> DailyTable:
+    """Load the new files of a raw log, quarantining lines that are no hit.
+
+    Text files carry no ids, so their lines are numbered by load, file name and place. Loading the
+    same files in the same steps gives the same ids. Their empty lines are skipped.
+    """
+    table = hit_table(spark, output)
+    is_text = file_format == tables.TEXT
 
     def read(paths: Sequence[str]) -> DataFrame:
+        if is_text:
+            return spark.read.text(list(paths), recursiveFileLookup=True).where("value != ''")
         return spark.read.schema(tables.SCHEMAS["access_log"]).parquet(*paths)
 
     def parse(lines: DataFrame) -> DataFrame:
-        parsed = parse_columns(tables.spread(lines, "line_id"))
-        return parsed.withColumn("day", clock.day_of("ts"))
+        if is_text:
+            lines = number_lines(lines, first=table.next_load() * _IDS_PER_LOAD)
+            lines = lines.withColumn("web_server", tables.folder_value("web_server", "file_path"))
+        else:
+            lines = tables.spread(lines, "line_id")
+        return parse_columns(lines).withColumn("day", clock.day_of("ts"))
 
-    table = hit_table(spark, output)
     counts = table.load(source, read, parse)
     logger.info("loaded %s from %s", counts, source)
     return table
 
 
+def run_logs_to_reports(
+    spark: SparkSession, logs: str, lookup: LookupFile | str, table: str, reports: str
+) -> DailyTable:
+    """Load a folder of log text files into the typed table, and write the seven reports from it."""
+    hits = ingest_access_log(spark, logs, table, tables.TEXT)
+    run_all_log_reports(spark, hits, lookup, reports)
+    return hits
+
+
 def ingest_feed(spark: SparkSession, feed: str, source: str, output: str) -> DailyTable:
     """Load the new text files of a feed, quarantining non-empty lines that are no record."""
 

@@ -5,19 +5,19 @@ log files, the log reports also take the typed table that `ingest_access_log` st
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.analytics import clients, load, pages, referrers, regions, words
-from footfall.analytics.ranges import region_lookup
+from footfall.analytics import clients, load, measures, pages, referrers, regions, words
 from footfall.functions import ipv4
+from footfall.jobs.lookup import open_lookup
 from footfall.session import run_together
 from footfall.sources.access_log import parse_hits
-from footfall.sources.ip_ranges import read_ip_ranges
+from footfall.sources.ip_ranges import LookupFile
 from footfall.sources.text import Paths, read_lines
 from footfall.storage import files
 from footfall.storage.daily import DailyTable
@@ -27,6 +27,7 @@ from footfall.storage.scratch import materialize, work_folder
 logger = logging.getLogger(__name__)
 
 Logs = Paths | DailyTable
+Lookup = LookupFile | str
 
 REGION_REPORT = "hits_by_region"
 FAILED_LOOKUPS = "_failed/addresses"
@@ -70,15 +71,15 @@ def _publish(report: DataFrame, output: str) -> DataFrame:
     return read_report(report.sparkSession, output, key, figure)
 
 
-def _publish_regions(hits: DataFrame, ranges: DataFrame, output: str) -> DataFrame:
+def _publish_regions(hits: DataFrame, lookup: Lookup, output: str) -> DataFrame:
     spark = hits.sparkSession
     with files.publishing(spark, output) as draft, work_folder(spark) as folder:
-        addresses, lookup = run_together(
+        addresses, ranges = run_together(
             spark,
             partial(materialize, regions.hits_by_address(hits), folder),
-            partial(region_lookup, ranges),
+            partial(open_lookup, spark, lookup),
         )
-        write_report(regions.sum_by_region(addresses, lookup), draft, ["region"])
+        write_report(regions.sum_by_region(addresses, ranges), draft, ["region"])
         failed = addresses.where(~ipv4.is_well_formed("remote_addr"))
         write_report(failed, f"{draft}/{FAILED_LOOKUPS}")
     return read_report(spark, output, "region", "hits")
@@ -90,17 +91,32 @@ def run_log_report(spark: SparkSession, name: str, logs: Logs, output: str) -> D
     return _publish(report.compute(_read_hits(spark, logs, report.columns)), output)
 
 
-def run_region_report(spark: SparkSession, logs: Logs, lookup: str, output: str) -> DataFrame:
+def run_region_report(spark: SparkSession, logs: Logs, lookup: Lookup, output: str) -> DataFrame:
     """Write the hits per region from access log files and a lookup file, which must exist.
 
     The addresses that could not be looked up are listed, with their hits, in `FAILED_LOOKUPS`
     below the output folder, where readers of the report do not see them.
     """
-    ranges = read_ip_ranges(spark, lookup)
-    return _publish_regions(_read_hits(spark, logs, ["remote_addr"]), ranges, output)
+    return _publish_regions(_read_hits(spark, logs, ["remote_addr"]), lookup, output)
 
 
-def run_all_log_reports(spark: SparkSession, logs: Logs, lookup: str, output: str) -> DataFrame:
+def run_supplier_region_report(
+    spark: SparkSession, logs: Logs, suppliers: Mapping[str, Lookup], output: str
+) -> DataFrame:
+    """Write the hits per region from several lookups, each filling the gaps of those before it.
+
+    The result also says which `supplier` placed the hits. Summed per region, it is the report.
+    """
+    with files.publishing(spark, output) as draft:
+        opening = (partial(open_lookup, spark, lookup) for lookup in suppliers.values())
+        lookups = dict(zip(suppliers, run_together(spark, *opening)))
+        hits = _read_hits(spark, logs, ["remote_addr"])
+        placed = materialize(regions.hits_by_supplier(hits, lookups))
+        write_report(placed.groupBy("region").agg(*measures.sums("hits")), draft, ["region"])
+    return placed
+
+
+def run_all_log_reports(spark: SparkSession, logs: Logs, lookup: Lookup, output: str) -> DataFrame:
     """Write the seven standard reports, each to its own folder below `output`, parsing once.
 
     A report's folder appears only when it is complete, so a restart keeps the folders that it
@@ -110,7 +126,7 @@ def run_all_log_reports(spark: SparkSession, logs: Logs, lookup: str, output: st
     missing = {name: folder for name, folder in folders.items() if not files.exists(spark, folder)}
     logger.info("reports still to write: %s", list(missing))
     if missing:
-        _write_reports(spark, logs, read_ip_ranges(spark, lookup), missing)
+        _write_reports(spark, logs, lookup, missing)
     written = [
         read_report(spark, folder, "report_key", "metric").select(F.lit(name).alias("report"), "*")
         for name, folder in folders.items()
@@ -119,7 +135,7 @@ def run_all_log_reports(spark: SparkSession, logs: Logs, lookup: str, output: st
 
 
 def _write_reports(
-    spark: SparkSession, logs: Logs, ranges: DataFrame, folders: dict[str, str]
+    spark: SparkSession, logs: Logs, lookup: Lookup, folders: dict[str, str]
 ) -> None:
     needs = (STANDARD_REPORTS[name].columns for name in folders if name != REGION_REPORT)
     with work_folder(spark) as scratch:
@@ -129,7 +145,7 @@ def _write_reports(
 
         def write(name: str) -> DataFrame:
             if name == REGION_REPORT:
-                return _publish_regions(hits, ranges, folders[name])
+                return _publish_regions(hits, lookup, folders[name])
             return _publish(STANDARD_REPORTS[name].compute(hits), folders[name])
 
         run_together(spark, *(partial(write, name) for name in folders))

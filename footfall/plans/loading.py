@@ -59,6 +59,14 @@ def access_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_access_log(spark, source, result_path(spark)).records()
 
 
+def log_files_to_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hits of log text files, numbered and stored by day, after writing all reports from them."""
+    lookup, table = table_path(data_dir, "ip_ranges"), result_path(spark)
+    with as_text_files(spark, data_dir, "access_log") as logs:
+        hits = ingest.run_logs_to_reports(spark, logs, lookup, table, result_path(spark))
+    return hits.records().drop("web_server")
+
+
 def position_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position reports, loaded into a typed table stored by day and read back from it."""
     with as_text_files(spark, data_dir, "position_feed") as source:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.analytics import ranges, regions
 from footfall.jobs import lookup
 from footfall.operators.intervals import RangeLookup
-from footfall.sources.ip_ranges import decode_range_dump
+from footfall.sources.ip_ranges import LookupFile, decode_range_dump
 from footfall.sources.tables import read_hits, read_table, table_path
 from footfall.storage.scratch import result_path
 
@@ -40,6 +40,14 @@ def ip_range_dump_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_range_dump(read_table(spark, data_dir, "ip_range_dump"))
 
 
+def range_dump_to_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accepted ranges of a supplier's binary dump, read back from the stored lookup."""
+    dump = LookupFile(table_path(data_dir, "ip_range_dump"), file_format="dump")
+    output = result_path(spark)
+    lookup.load_ip_ranges(spark, dump, output)
+    return lookup.stored_ranges(spark, f"{output}/{lookup.LOOKUP}")
+
+
 def request_region_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hit from a well-formed address, with its country, area and region."""
     hits = read_hits(spark, data_dir, "remote_addr").select("line_id", "remote_addr")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.jobs import dwell, reports
-from footfall.sources.tables import as_text_files, table_path
-from footfall.storage.scratch import result_path
+from footfall.sources.ip_ranges import LookupFile, write_ip_ranges
+from footfall.sources.tables import as_text_files, read_table, table_path
+from footfall.storage.scratch import result_path, work_folder
 
 
 def _log_report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,6 +50,16 @@ def hits_by_region_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return reports.run_region_report(spark, logs, lookup, result_path(spark))
 
 
+def two_supplier_region_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits per supplier and region, from a GB18030 text lookup and a dump that fills its gaps."""
+    with as_text_files(spark, data_dir, "access_log") as logs, work_folder(spark) as folder:
+        text = LookupFile(f"{folder}/ranges", "GB18030", "csv")
+        write_ip_ranges(read_table(spark, data_dir, "ip_ranges"), text.path, text.encoding)
+        dump = LookupFile(table_path(data_dir, "ip_range_dump"), file_format="dump")
+        suppliers = {"ranges": text, "dump": dump}
+        return reports.run_supplier_region_report(spark, logs, suppliers, result_path(spark))
+
+
 def all_log_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """All seven written log reports, from one resumable run."""
     lookup = table_path(data_dir, "ip_ranges")

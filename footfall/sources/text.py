@@ -10,6 +10,9 @@ from pyspark.sql import types as T
 from footfall.functions import clock, numbers
 from footfall.functions.columns import evaluated_once
 from footfall.functions.text import non_empty
+from footfall.operators.joins import dimension_join
+from footfall.operators.scans import cumulative_sum
+from footfall.storage.scratch import materialize
 
 Paths = str | Sequence[str]
 
@@ -19,6 +22,24 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     return spark.read.text(paths if isinstance(paths, str) else list(paths)).toDF("line")
 
 
+def number_lines(scan: DataFrame, first: int = 0) -> DataFrame:
+    """Every `line` of a text scan with a `line_id`, counted from `first` by `file_path` and place.
+
+    A first pass counts the lines of each split, so the ids do not depend on how files are split.
+    """
+    split = ["file_path", "file_block_start"]
+    lines = scan.select(
+        *(f"_metadata.{name}" for name in split),
+        F.col("value").alias("line"),
+        F.monotonically_increasing_id().alias("place"),
+    )
+    splits = lines.groupBy(split).agg(F.count("*").alias("lines"), F.max("place").alias("last"))
+    splits = cumulative_sum(splits, "through", "lines", split)
+    shifts = materialize(splits.select(*split, F.expr("through - 1 - last").alias("shift")))
+    line_id = (F.col("place") + F.col("shift") + first).alias("line_id")
+    return dimension_join(lines, shifts, split).select(line_id, "file_path", "line")
+
+
 def _typed(text: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.IntegralType):
         return numbers.integer(text, data_type.simpleString())

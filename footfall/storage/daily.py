@@ -37,6 +37,10 @@ class DailyTable:
         """The raw `line` of every rejected row, after the given identifying columns."""
         return self._read(self.path).where(F.col("kind") == QUARANTINE).select(*columns, "line")
 
+    def next_load(self) -> int:
+        """The number that the next load will have."""
+        return max(map(int, files.partition_values(self.spark, self.path, "load")), default=-1) + 1
+
     def load(
         self,
         source: str,
@@ -57,8 +61,7 @@ class DailyTable:
             return {RECORDS: 0, QUARANTINE: 0}
         if known:
             lines = read([unquote(name) for name in fresh])
-        number = max(map(int, loads), default=-1) + 1
-        with files.publishing(self.spark, f"{self.path}/load={number}") as draft:
+        with files.publishing(self.spark, f"{self.path}/load={self.next_load()}") as draft:
             self._write(parse(lines), draft)
             written = self._read(draft).groupBy("kind").count().collect()
             counts = {RECORDS: 0, QUARANTINE: 0} | dict(written)

@@ -40,7 +40,7 @@ STATEMENTS = {
     "stream_word_count": "word_and_line_count",
 }
 
-# Estimates, models and decoding, which have tests of their own.
+# Estimates, models, decoding and numbering, which have tests of their own.
 WITHOUT_STATEMENT = {
     "approx_dwell_quantiles",
     "approx_frequent_words",
@@ -49,12 +49,15 @@ WITHOUT_STATEMENT = {
     "hourly_traffic_forecast",
     "human_page_views",
     "ip_range_dump_decode",
+    "log_files_to_table_job",
     "page_rank",
     "page_recommendations",
+    "range_dump_to_lookup_job",
     "robot_classifier",
     "station_zones",
     "subscriber_segments",
     "subscriber_station_forecast",
+    "two_supplier_region_job",
     "unusual_subscriber_days",
     "user_agent_families",
     "visitor_sample",

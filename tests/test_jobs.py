@@ -8,7 +8,10 @@ import pytest
 from footfall.analytics.pages import page_views
 from footfall.cli import main
 from footfall.jobs import deliveries, dwell, ingest, lookup, reports
+from footfall.plans.catalog import all_queries
+from footfall.session import temporary_settings
 from footfall.sources.feeds import POSITION, parse_feed
+from footfall.sources.tables import TEXT
 from footfall.sources.text import read_lines
 from footfall.storage import files
 from tests.support import (
@@ -17,6 +20,7 @@ from tests.support import (
     network_line,
     position_line,
     rows,
+    rows_moved,
     write_lines,
     write_parquet,
     written_lines,
@@ -265,3 +269,126 @@ def test_queries_can_be_listed_and_stored(spark, odd_dir, tmp_path, capsys):
     assert "page_scorecard" in capsys.readouterr().out
     assert run("query", "max_dwell", odd_dir, tmp_path / "result") == 0
     assert spark.read.parquet(str(tmp_path / "result")).columns == ["imsi", "time", "maxtime"]
+
+
+def test_further_lines_of_a_merged_delivery_are_refused(spark, tmp_path, capsys):
+    source, output = tmp_path / "logs", tmp_path / "profiles"
+    for server, status in (("w1", 0), ("w1", 0), ("w2", 1)):
+        write_lines(source / f"file_date={FRIDAY}" / f"{server}.log", [log_line(server)])
+        assert run("upsert-profiles", source, output, "--format", "text") == status
+    assert f"the delivery of {FRIDAY} had 1 lines" in capsys.readouterr().err
+
+
+def test_a_small_delivery_reads_a_small_part_of_the_profiles(spark, tmp_path, events):
+    def deliver(day, size):
+        lines = [(n, "w1", day, log_line(n)) for n in range(size)]
+        log = spark.read.parquet(write_parquet(tmp_path / f"{day}.parquet", lines, "access_log"))
+        return deliveries.upsert_visitor_profiles(log, str(tmp_path / "profiles"))
+
+    deliver(FRIDAY, 50_000)
+    earlier = len(events("SparkListenerTaskEnd"))
+    profiles = deliver(SATURDAY, 1)
+    read, shuffled, written = rows_moved(events("SparkListenerTaskEnd")[earlier:])
+    assert read < 10_000 and shuffled < 100 and written < 10
+    assert rows(profiles.groupBy("hits").count()) == [(1, 49_999), (2, 1)]
+
+
+def test_text_logs_reach_the_reports_through_the_typed_table(spark, logs, range_file, tmp_path):
+    def stored(name):
+        return rows(ingest.hit_table(spark, str(tmp_path / name)).records())
+
+    write_lines(logs / "empty.log", [""])
+    for _ in range(2):
+        assert run("logs-to-reports", logs, range_file, tmp_path / "hits", tmp_path / "all") == 0
+    assert {folder.name: written_lines(folder) for folder in tmp_path.glob("all/*")} == REPORTS
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
+        table = ingest.ingest_access_log(spark, str(logs), str(tmp_path / "again"), TEXT)
+    assert stored("again") == stored("hits")
+    assert rows(table.quarantined("line_id")) == [(7, "garbage")]
+
+    write_lines(logs / "web_server=w2" / "100% copy.log", LOG[:1] * 2)
+    assert run("ingest-log", logs, tmp_path / "hits", "--format", "text") == 0
+    assert len({line_id for line_id, *_ in stored("hits")}) == 9
+    assert [server for _, server, *_ in stored("hits")] == [None] * 7 + ["w2"] * 2
+
+
+def dump_record(record_id, begin, end, name):
+    bounds = (bytes(map(int, bound.split("."))) for bound in (begin, end))
+    return record_id, *bounds, "gbk", name, None
+
+
+DUMP = [
+    dump_record(1, "10.0.0.0", "10.0.255.255", "汐".encode("gbk")),
+    dump_record(2, "10.0.0.0", "10.0.255.255", "汐".encode("gbk")),
+    dump_record(3, "200.0.0.0", "200.255.0.0", b"a\xff\xff\xff"),
+    dump_record(4, "10.1.0.0", "10.1.0.5", b"x"),
+    dump_record(5, "10.1.0.5", "10.1.0.9", b"y"),
+    dump_record(6, "9.0.0.2", "9.0.0.1", b"z"),
+    dump_record(7, "9.0.0", "9.0.0.1", b"z"),
+]
+
+
+def test_a_dump_runs_through_to_a_region_report(spark, logs, tmp_path):
+    dump = write_parquet(tmp_path / "ip_range_dump.parquet", DUMP, "ip_range_dump")
+    assert run("load-ranges", dump, tmp_path / "out", "--lookup-format", "dump") == 0
+    rejected = spark.read.parquet(str(tmp_path / "out" / lookup.QUARANTINE))
+    reasons = [(4, "overlap"), (5, "overlap"), (6, "reversed"), (7, "malformed")]
+    assert rows(rejected.select("record_id", "verdict")) == reasons
+    assert run("region-report", logs, tmp_path / "out" / lookup.LOOKUP, tmp_path / "regions") == 0
+    assert written_lines(tmp_path / "regions") == ["a\ufffd\t1", "unknown\t1", "汐\t4"]
+    assert rows(all_queries()["range_dump_to_lookup_job"](spark, str(tmp_path))) == [
+        (0x0A000000, 0x0A00FFFF, "汐", ""),
+        (0xC8000000, 0xC8FF0000, "a\ufffd", ""),
+    ]
+
+
+def test_a_second_supplier_fills_only_the_gaps_of_the_first(spark, logs, tmp_path):
+    ranges = [("10.0.0.0", "10.0.0.9", " 𝔘, ", '"岚"'), ("10.0.1.0", "10.0.1.0", None, "")]
+    write_parquet(tmp_path / "ip_ranges.parquet", ranges, "ip_ranges")
+    dump = write_parquet(tmp_path / "ip_range_dump.parquet", DUMP, "ip_range_dump")
+    raw = [(n, "w1", FRIDAY, line) for n, line in enumerate(LOG)]
+    write_parquet(tmp_path / "access_log.parquet", raw, "access_log")
+    assert rows(all_queries()["two_supplier_region_job"](spark, str(tmp_path))) == [
+        ("dump", "a\ufffd", 1),
+        ("dump", "汐", 1),
+        ("none", "unknown", 1),
+        ("ranges", "", 1),
+        ("ranges", '𝔘,  "岚"', 2),
+    ]
+
+    text = write_lines(tmp_path / "ranges", ["10.1.0.0,10.1.0.9,汐,"], "gb18030")
+    options = "--encoding", "GB18030", "--fallback-format", "dump"
+    for status in (0, 1):
+        assert run("two-supplier-report", logs, text, dump, tmp_path / "out", *options) == status
+    assert written_lines(tmp_path / "out") == ["a\ufffd\t1", "汐\t5"]
+
+
+def test_a_lookup_that_is_misread_gives_no_report(spark, logs, tmp_path):
+    parquet = write_parquet(tmp_path / "table", [("10.0.0.0", "10.0.0.9", "C", "")], "ip_ranges")
+    legacy = write_lines(tmp_path / "legacy.csv", ["10.0.0.0,10.0.0.9,汐岚,"], "gbk")
+    unsound = write_parquet(tmp_path / "dump", DUMP[-2:], "ip_range_dump")
+    assert run("region-report", logs, parquet, tmp_path / "a") == 1
+    assert run("region-report", logs, legacy, tmp_path / "b") == 1
+    assert run("region-report", logs, legacy, tmp_path / "b", "--encoding", "unheard-of") == 1
+    assert run("load-ranges", unsound, tmp_path / "c", "--lookup-format", "dump") == 1
+    assert not list(tmp_path.glob("[abc]"))
+    assert run("region-report", logs, parquet, tmp_path / "a", "--lookup-format", "parquet") == 0
+    assert run("region-report", logs, legacy, tmp_path / "b", "--encoding", "GBK") == 0
+    assert written_lines(tmp_path / "a") == ["C\t2", "unknown\t4"]
+    assert written_lines(tmp_path / "b") == ["unknown\t4", "汐岚\t2"]
+
+
+def test_an_id_with_the_separator_is_set_aside(spark, tmp_path):
+    reported = [position_line(imsi, "A", "2024-03-08 16:00:00") for imsi in ("u", "u|1")]
+    feeds = write_lines(tmp_path / "pos", reported), write_lines(tmp_path / "net", [])
+    stays = dwell.run_dwell_time(spark, *feeds, str(tmp_path / "stays"))
+    assert rows(stays) == [(imsi, "A", "09-17", 3600.0) for imsi in ("u", "u|1")]
+    assert written_lines(tmp_path / "stays") == ["u|A|09-17|3600.0"]
+    assert written_lines(tmp_path / "stays" / dwell.UNWRITABLE) == ["u|1\tA\t09-17\t3600.0"]
+
+
+@pytest.mark.parametrize("lines", [["\ufeffa", "a"], ["a", "\ufeffa"], ["\ufeffa"]])
+def test_a_leading_byte_order_mark_is_part_of_its_word(spark, tmp_path, lines):
+    write_parquet(tmp_path / "text_lines.parquet", [("f", line) for line in lines], "text_lines")
+    counted = all_queries()["word_count_report"](spark, str(tmp_path))
+    assert rows(counted) == [(word, 1) for word in sorted(lines)]

@@ -1,5 +1,6 @@
 """Streaming jobs across stops, restarts and late rows. The corrupted lines are made up."""
 
+import os
 from datetime import date, datetime, timedelta
 from itertools import count
 
@@ -16,12 +17,14 @@ from tests.support import (
     network_line,
     position_line,
     rows,
+    rows_moved,
     write_lines,
     write_parquet,
 )
 
 NOON = datetime(2024, 3, 8, 12)
 TODAY = NOON.date()
+STORED_ROWS = 50_000
 
 
 class Inbox:
@@ -112,6 +115,57 @@ def test_alerts_are_written_once_and_on_final_counts(catch_up, log):
         assert rows(job.finish()) == alerts(NOON) + alerts(next_week)
 
 
+def test_alerts_go_on_after_a_finish_and_are_corrected(spark, log, tmp_path):
+    def finish(*lines):
+        log.deliver(TODAY, *lines)
+        assert main(["stream", "error-alerts", log.path, str(tmp_path / "out"), "--finish"]) == 0
+        alerts = weblog.ErrorAlertStream(spark, str(tmp_path / "out"))
+        written = alerts.table.read(batches=alerts.table.batches()[-1:]).count()
+        return written, sorted(row.window_start.hour for row in alerts.read().collect())
+
+    assert finish(*[log_line(status=503)] * 3) == (4, [11, 11, 11, 12])
+    evening = [log_line(time=NOON + timedelta(hours=6), status=503)] * 3
+    assert finish(*evening) == (4, [11, 11, 11, 12, 17, 17, 17, 18])
+    assert finish(*[log_line()] * 13) == (0, [17, 17, 17, 18])
+
+
+def test_an_old_file_of_an_earlier_delivery_is_counted(catch_up, log):
+    next_month = NOON + timedelta(30)
+    for _ in range(2):
+        log.deliver(next_month.date(), log_line(time=next_month))
+        catch_up(weblog.HourlyHitsStream, log)
+    backlog = write_parquet(f"{log.path}/old.parquet", [(9, None, TODAY, log_line())], "access_log")
+    os.utime(backlog, (0, datetime.now().timestamp() - timedelta(8).total_seconds()))
+    job = catch_up(weblog.HourlyHitsStream, log)
+    assert rows(job.read().select("hour", "hits")) == [("2024030812", 1), ("2024040712", 2)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        weblog.LogIngestStream,
+        weblog.VisitSessionStream,
+        weblog.PageTotalsStream,
+        mobility.DwellStream,
+        mobility.FeedMatchStream,
+    ],
+)
+def test_one_new_line_costs_a_small_part_of_the_store(catch_up, log, feeds, events, job):
+    inboxes = [log] if job.INPUTS == (log.table,) else feeds
+
+    def line(n):
+        return log_line(n, request=f"/{n}") if log in inboxes else network_line(n, "A", NOON)
+
+    inboxes[-1].deliver(TODAY, *map(line, range(STORED_ROWS)))
+    catch_up(job, *inboxes)
+    earlier = len(events("SparkListenerTaskEnd"))
+    inboxes[-1].deliver(TODAY, line(7))
+    caught_up = catch_up(job, *inboxes)
+    read, shuffled, written = rows_moved(events("SparkListenerTaskEnd")[earlier:])
+    assert read < STORED_ROWS / 5 and shuffled < 100 and written < 10
+    assert caught_up.read().count() == STORED_ROWS
+
+
 def test_a_late_hit_bridges_two_visits_over_midnight(catch_up, log):
     times = [datetime(2024, 3, 8, 23, 30) + timedelta(minutes=30 * n) for n in range(3)]
     tomorrow = TODAY + timedelta(1)
@@ -183,12 +237,13 @@ def test_a_running_stream_takes_file_after_file(spark, tmp_path):
     for line in ("a a b", None, "a"):
         texts.deliver("notes", line)
     job = words.WordCountStream(spark, str(tmp_path / "output"))
-    (query,) = job.start(texts.path, files_per_batch=1, processingTime="0 seconds")
+    (query,) = job.start(texts.path, files_per_batch=1, state_partitions=3, processingTime="0 seconds")
     try:
         query.processAllAvailable()
     finally:
         query.stop()
     assert len(job.table.batches()) == 3
+    assert len(list(tmp_path.glob("output/checkpoints/words/state/0/[0-9]*"))) == 3
     assert rows(job.read()) == [("a", 3, 2), ("b", 1, 1)]
 
 
