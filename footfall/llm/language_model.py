@@ -10,7 +10,7 @@ is a join with that table:
 3. The joined counts return to their block, where the scores are summed per document.
 
 What one block sends to one shard travels as one row of compressed columns. A row per n-gram would
-take about five times the bytes. Blocks and shards keep their size as the corpus grows.
+take several times the bytes. Blocks and shards keep their size as the corpus grows.
 """
 
 from collections.abc import Iterator
@@ -199,9 +199,12 @@ class BackoffModel:
         ends, keys = zip(*self._keys(words))
         borders = np.cumsum(list(map(len, keys)))[:-1]
         keys = np.concatenate(keys)
-        numbers = np.split(np.unique(keys, return_inverse=True)[1], borders)
+        keys, numbers = np.unique(keys, return_inverse=True)
+        numbers = np.split(numbers, borders)
         answered = map(_unpack, answers.sort_by("shard")["counts"].to_pylist())
         counts = np.concatenate([np.zeros(0, np.int64), *answered])
+        if len(counts) != len(keys):
+            raise RuntimeError("the documents changed between being counted and being scored")
 
         def seen(n: int) -> np.ndarray:
             found = np.zeros(len(owner), np.int64)

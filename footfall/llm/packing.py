@@ -31,7 +31,8 @@ def _runs(layouts: list[Layout]) -> Iterator[dict]:
     for pieces, repeats in layouts:
         offset = 0
         for length, count in pieces.items():
-            yield dict(zip(_RUN, (length, placed[length], count * repeats, count, sequence, offset)))
+            run = length, placed[length], count * repeats, count, sequence, offset
+            yield dict(zip(_RUN, run))
             placed[length] += count * repeats
             offset += count * length
         sequence += repeats

@@ -94,7 +94,9 @@ def _fill_greedily(stock: np.ndarray) -> Iterator[Layout]:
         yield _draw(stock, pieces, stock.sum())
 
 
-def plan_layouts(histogram: np.ndarray, depth: int, sizes: int) -> tuple[list[Layout], list[Layout]]:
+def plan_layouts(
+    histogram: np.ndarray, depth: int, sizes: int
+) -> tuple[list[Layout], list[Layout]]:
     """Layouts that hold every piece exactly once: those solved for, and those of the residue.
 
     `histogram` counts the pieces of each length from 0 to the window. For the solver, lengths are

@@ -19,6 +19,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from footfall.functions.columns import ColumnOrName
 from footfall.llm.rows import CARRIED, carry, unpack, whole_text
@@ -53,7 +54,7 @@ _MENTION = pa.struct(
         "patterns": pa.list_(pa.string()),
     }
 )
-_MENTIONS = "array<struct<kind string, start int, end int, instance string, patterns array<string>>>"
+_MENTIONS = from_arrow_type(pa.list_(_MENTION))
 
 
 @dataclass(frozen=True)

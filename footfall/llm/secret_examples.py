@@ -93,7 +93,7 @@ def _parts() -> dict[str, Column]:
             F.concat(_pick("label", _HARMLESS_NAMES), F.lit(" ")),
             F.lit(""),
         ),
-        "in_url": F.concat(_pick("scheme", ["https", "postgres"]), F.lit("://"), words[0], F.lit(":")),
+        "in_url": F.concat(_pick("scheme", ["https://", "postgres://"]), words[0], F.lit(":")),
         "any_path": _pick("path", [*_PATHS, *_PATHS, *_SAMPLE_PATHS]),
         "real_path": _pick("path", _PATHS),
         "sample_path": _pick("path", _SAMPLE_PATHS),

@@ -136,8 +136,8 @@ def write_warc(
                 yield pa.record_batch({"value": list(map(_without_last_zero, captures))})
 
     with files.publishing(spark, path) as draft, work_folder(spark) as folder:
-        encoded = _with_originals(pages, min_revisit_bytes, folder).mapInArrow(encode, "value binary")
-        writer = encoded.select(F.col("value").cast("string")).write
+        pages = _with_originals(pages, min_revisit_bytes, folder)
+        writer = pages.mapInArrow(encode, "value binary").select(F.col("value").cast("string")).write
         writer.option("maxRecordsPerFile", pages_per_file).text(draft, "none", lineSep="\0")
         for name in files.names_in(spark, draft):
             if name.endswith(".txt"):

@@ -36,7 +36,8 @@ def test_likeness_falls_with_the_share_of_a_long_text_that_is_replaced(spark):
     text = prose(1, 60_000)
     other = prose(2, 70_000, ["wholly", "other", "words"])[: len(text)]
     cuts = np.multiply([1, 0.99, 0.8, 0], len(text)).astype(int).tolist()
-    pairs = frame(spark, [(-n, text, text[:n] + other[n:]) for n in cuts], "n int, a string, b string")
+    edits = [(-n, text, text[:n] + other[n:]) for n in cuts]
+    pairs = frame(spark, edits, "n int, a string, b string")
     found = [near for _, near in rows(pairs.select("n", likeness(*map(fingerprint, "ab"))))]
     assert 1 == found[0] > found[1] > found[2] > found[3] >= 0
 

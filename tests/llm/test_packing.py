@@ -86,7 +86,8 @@ def test_floods_of_one_length_and_of_one_row_are_placed_alike_in_any_order(spark
 
 
 def test_no_pieces_give_no_sequences_and_an_unfit_piece_is_refused(spark):
-    assert pack_pieces(token_pieces(documents(spark, []), tokenizer_file(), 8, 1), 8).collect() == []
+    none = token_pieces(documents(spark, []), tokenizer_file(), 8, 1)
+    assert pack_pieces(none, window=8).collect() == []
     with pytest.raises(ValueError, match="3 pieces"):
         pack_pieces(frame(spark, [(0,), (None,), (9,), (8,)], "length int"), window=8)
 

@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from footfall.llm.__main__ import main
 from footfall.llm.quality import drop_low_quality, fit_vote_model, judge_quality
-from footfall.llm.queries import quality_verdicts
 from tests.llm.corpus import DOCS, ODD_TEXTS, documents, prose, split, with_clashes, words
 from tests.support import frame, rows
 
@@ -19,7 +19,7 @@ def basic_counts(text):
     found = split(text)
     windows = list(zip(found, found[1:], found[2:]))
     seen = Counter(windows)
-    repeated = {n + step for n, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    repeated = {n + k for n, window in enumerate(windows) if seen[window] > 1 for k in range(3)}
     lines = [line for line in (text or "").split("\n") if split(line)]
     return (
         len(found),
@@ -69,7 +69,9 @@ def test_a_corpus_without_junk_stays_whole(spark, texts):
     assert drop_low_quality(documents(spark, texts)).count() == len(texts)
 
 
-def test_verdicts_agree_with_labels_that_the_model_never_saw(spark, small_dir):
+def test_verdicts_agree_with_labels_that_the_model_never_saw(spark, small_dir, tmp_path):
+    main(["quality_verdicts", small_dir, str(tmp_path / "verdicts")])
+    verdicts = spark.read.parquet(str(tmp_path / "verdicts"))
     labels = spark.read.parquet(f"{small_dir}/labels.parquet")
-    judged = quality_verdicts(spark, small_dir).where("NOT base_failed").join(labels, "doc_id")
+    judged = verdicts.where("NOT base_failed").join(labels, "doc_id")
     assert judged.selectExpr("avg(int(kept = (quality = 1)))").first()[0] > 0.98

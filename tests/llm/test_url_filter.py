@@ -56,12 +56,12 @@ def test_the_longest_rule_wins_and_odd_urls_have_empty_parts(spark, unigrams):
 
 
 def test_held_out_hosts_are_judged_by_their_words(spark, unigrams):
-    named = [(list(words), pool is SHADY) for pool in (SHADY, PLAIN) for words in permutations(pool, 2)]
+    named = [(two, pool is SHADY) for pool in (SHADY, PLAIN) for two in permutations(pool, 2)]
     urls = [(f"https://{''.join(words)}.test/news", blocked) for words, blocked in named]
     labelled = frame(spark, [*urls[::2], (None, None)], "url string, blocked boolean")
     pages = frame(spark, [(n, url) for n, (url, _) in enumerate(urls[1::2])], PAGES)
-    found = judge_urls(pages, unigrams, labelled=labelled).select("page_id", "host_words", "verdict")
-    assert rows(found) == [
+    found = judge_urls(pages, unigrams, labelled=labelled)
+    assert rows(found.select("page_id", "host_words", "verdict")) == [
         (n, [*words, "test"], "block" if blocked else "allow")
         for n, (words, blocked) in enumerate(named[1::2])
     ]

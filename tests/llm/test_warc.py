@@ -29,7 +29,8 @@ def test_the_round_trip_matches_its_statement(spark, tmp_path, monkeypatch, broa
     urls = [None, "", "http://a.test/ü b\r\nWARC-Type: x", "http://a.test/", "no url"]
     data = [(n - 5, urls[n % 5], body) for n, body in enumerate(bodies)]
     path = write_parquet(tmp_path / "pages.parquet", data, PAGES)
-    expected = duckdb.connect().execute(f"CREATE VIEW pages AS FROM '{path}'").sql(ARCHIVED_PAGES_SQL)
+    database = duckdb.connect().execute(f"CREATE VIEW pages AS FROM '{path}'")
+    expected = database.sql(ARCHIVED_PAGES_SQL)
     found = archived_pages(spark, str(tmp_path))
     assert found.columns == expected.columns
     assert bag(found.collect()) == bag(expected.fetchall())
@@ -76,7 +77,8 @@ def test_links_are_followed_in_both_directions_and_across_files(spark, tmp_path)
     for part in range(3):
         (tmp_path / f"{part}.warc").write_bytes("".join(records[part::3]).encode())
     captures = assemble_captures(read_warc(spark, str(tmp_path)))
-    assert rows(captures.select("response.record_id", "requests.record_id", "metadata.record_id")) == [
+    found = captures.select("response.record_id", "requests.record_id", "metadata.record_id")
+    assert rows(found) == [
         (None, [], []),
         (None, ["<lost>"], []),
         ("<r1>", ["<q1>"], ["<both>", "<m1>"]),
