@@ -34,10 +34,8 @@ def _crowd_candidates(busy: DataFrame, min_places: int, folder: str) -> DataFram
     A crowd is split by each spot that its members visit at a later place, and the parts are split
     again, until they agree in `min_places` spots or are cheaper to pair up than to split.
     """
-    onward = Window.partitionBy("owner").orderBy(F.desc("place"))
-    spots = busy.select(
-        "owner", "place", F.xxhash64(*_SPOT).alias("key"), (F.rank().over(onward) - 1).alias("later")
-    )
+    later = F.rank().over(Window.partitionBy("owner").orderBy(F.desc("place"))) - 1
+    spots = busy.select("owner", "place", F.xxhash64(*_SPOT).alias("key"), later.alias("later"))
     groups = spots = materialize(spots, folder)
     paired = []
     for _ in range(min_places - 1):
@@ -95,5 +93,6 @@ def frequent_encounters(
             quiet = materialize(_meetings(visits.where("count IS NULL"), within).distinct(), folder)
             pairs = quiet.drop("place").union(_crowd_candidates(busy, min_places, folder))
             meetings = quiet.union(_crowd_meetings(pairs.distinct(), busy, within, folder))
-        shared = meetings.groupBy("owner_a", "owner_b").agg(F.count_distinct("place").alias("places"))
+        places = F.count_distinct("place").alias("places")
+        shared = meetings.groupBy("owner_a", "owner_b").agg(places)
         return materialize(shared.where(F.col("places") >= min_places))

@@ -123,7 +123,7 @@ class LinkGraph:
         return ranks
 
     def _descend(self, frontier: DataFrame, links: DataFrame) -> DataFrame:
-        """All that lies within `STEPS_PER_JOB` levels of the frontier. The last level is `fresh`."""
+        """All nodes within `STEPS_PER_JOB` levels of the frontier. The last level is `fresh`."""
         leaves = F.col("weight") > 0
         depth = F.min(F.col("depth") + leaves.cast("int")).alias("depth")
         reached = frontier

@@ -39,9 +39,9 @@ def _closest(heads: DataFrame, size: int, folder: str) -> DataFrame:
 
     steps = constant(list(product([-1, 0, 1], repeat=3)), "array<array<bigint>>")
     moved = F.zip_with("cube", "step", lambda centre, step: centre + step)
-    searches = centres.withColumn("step", F.explode(steps)).select("place", "level", moved.alias("cube"))
+    searches = centres.withColumn("step", F.explode(steps)).withColumn("cube", moved)
     others = filed.withColumnsRenamed({"place": "there", "point": "neighbour"})
-    found = balanced_join(others, searches, _CUBE)
+    found = balanced_join(others, searches.select("place", *_CUBE), _CUBE)
     metres = F.round(1000 * distance_km("place", "there")).cast("long")
     nearest = top_k(found.withColumn("metres", metres), size, ["place"], ["metres", "neighbour"])
     closest = F.sort_array(F.collect_list(F.struct("metres", "neighbour")))

@@ -60,7 +60,7 @@ def access_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_files_to_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hits of log text files, numbered and stored by day, after writing all reports from them."""
+    """The hits of log text files, numbered and stored by day, from which all reports are made."""
     lookup, table = table_path(data_dir, "ip_ranges"), result_path(spark)
     with as_text_files(spark, data_dir, "access_log") as logs:
         hits = ingest.run_logs_to_reports(spark, logs, lookup, table, result_path(spark))

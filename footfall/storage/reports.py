@@ -20,7 +20,8 @@ def write_lines(rows: DataFrame, line: Column, path: str) -> None:
     """
     opens_file = F.monotonically_increasing_id() % _ROWS_PER_PARTITION == 0
     lines = rows.select(line.alias("line"), opens_file.alias("opens_file"))
-    mark = F.when(F.col("opens_file") & F.col("line").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
+    at_risk = F.col("opens_file") & F.col("line").startswith(_BYTE_ORDER_MARK)
+    mark = F.when(at_risk, _BYTE_ORDER_MARK)
     lines.select(F.concat_ws("", mark, "line")).write.option("maxRecordsPerFile", 0).text(path)
 
 

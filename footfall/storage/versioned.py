@@ -162,7 +162,7 @@ class VersionedTable:
         return reader.option("basePath", self.path).parquet(*folders)
 
     def _scan_for(self, rows: DataFrame, partitions: Names) -> DataFrame:
-        """A scan that is narrowed to the keys of `rows`, before any shuffle unless they are many."""
+        """A scan narrowed to the keys of `rows`, before any shuffle unless they are many."""
         stored = self._scan(partitions)
         if not self.index or not self._pieces(partitions, None):
             return stored

@@ -113,7 +113,8 @@ class ErrorAlertStream(TimelyLogStream):
         windows = (
             hits.groupBy("web_server", F.window("ts", "1 hour", "15 minutes"))
             .agg(measures.count("hits"), measures.errors(measures.SERVER_ERROR))
-            .withColumns({"window_start": F.col("window.start"), "day": clock.day_of("window.start")})
+            .withColumn("window_start", F.col("window.start"))
+            .withColumn("day", clock.day_of("window_start"))
         )
         with cached(windows):
             days = _days(windows)

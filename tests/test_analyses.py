@@ -53,7 +53,8 @@ def answer(spark, tmp_path):
 
 
 def test_silences_cover_both_ends_of_the_log_and_no_late_hit_makes_one(answer):
-    hours = {"steady": range(13), "dies": range(3), "starts": range(9, 13), "naps": (0, 2, 5, 7, 9, 11)}
+    hours = {"steady": range(13), "dies": range(3), "starts": range(9, 13)}
+    hours["naps"] = 0, 2, 5, 7, 9, 11
     log = [
         (0, server, DAY + timedelta(31 * (3 <= hour <= 8)), log_line(time=at(hour)))
         for server, own in hours.items()
@@ -92,7 +93,7 @@ def test_delivery_lag(answer):
 
 
 def test_only_the_sites_own_links_can_be_broken(answer):
-    lines = [log_line("a", request="/x?1", status=n, referer=f"{ORIGIN}/p") for n in (404, 404, 200)]
+    lines = [log_line(request="/x?1", status=n, referer=f"{ORIGIN}/p") for n in (404, 404, 200)]
     lines += [log_line(request="/y", status=404, referer="https://other.example/p")]
     assert answer("broken_links", access_log=logged(*lines)) == [("/p", "/x", 3, 2, 1, 2 / 3)]
 
@@ -181,4 +182,4 @@ def test_text_logs_are_stored_like_the_raw_table(spark, odd_dir):
         QUERIES[name](spark, odd_dir) for name in ("log_files_to_table_job", "access_log_ingest")
     )
     assert loaded.select("line_id").dropna().distinct().count() == typed.count()
-    assert bag(loaded.drop("line_id").collect()) == bag(typed.drop("line_id", "web_server").collect())
+    assert rows(loaded.drop("line_id")) == rows(typed.drop("line_id", "web_server"))

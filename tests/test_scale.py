@@ -109,7 +109,8 @@ HOT_KEY_JOBS = {
         spark.range(1, HOT_ROWS).selectExpr("string(id) AS imsi", "'shared' AS imei")
     ),
     "recommendations": lambda spark: recommend_articles(
-        spark.range(1, HOT_ROWS).selectExpr("string(id) AS remote_addr", "'/' || id % 2 AS url"), k=1
+        spark.range(1, HOT_ROWS).selectExpr("string(id) AS remote_addr", "'/' || id % 2 AS url"),
+        k=1,
     ),
 }
 

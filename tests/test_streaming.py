@@ -237,7 +237,9 @@ def test_a_running_stream_takes_file_after_file(spark, tmp_path):
     for line in ("a a b", None, "a"):
         texts.deliver("notes", line)
     job = words.WordCountStream(spark, str(tmp_path / "output"))
-    (query,) = job.start(texts.path, files_per_batch=1, state_partitions=3, processingTime="0 seconds")
+    (query,) = job.start(
+        texts.path, files_per_batch=1, state_partitions=3, processingTime="0 seconds"
+    )
     try:
         query.processAllAvailable()
     finally:
