@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import balanced_join, lookup_join
-from footfall.storage.scratch import materialize
+from footfall.storage.scratch import materialize, work_folder
 
 # Sets up to this size are found by pairs of items, which is far more selective than single
 # items. For larger sets the pairs would be too many.
@@ -22,9 +22,9 @@ def _reaches(shared: Column, threshold: Fraction) -> Column:
     return shared * threshold.denominator >= either * threshold.numerator
 
 
-def _ranked_items(members: DataFrame, owners: DataFrame) -> DataFrame:
+def _ranked_items(members: DataFrame, owners: DataFrame, folder: str) -> DataFrame:
     """The items of every distinct set, numbered by `place` from the rarest."""
-    popularity = materialize(members.groupBy("item").count())
+    popularity = materialize(members.groupBy("item").count(), folder)
     items = members.join(owners, "owner").select("set", "size", "item").distinct()
     rarest_first = Window.partitionBy("set").orderBy("count", "item")
     return lookup_join(items, popularity, ["item"], popularity).select(
@@ -56,8 +56,10 @@ def _signatures(items: DataFrame, threshold: Fraction, small_set: int) -> DataFr
     return pairs.union(singles)
 
 
-def _similar_distinct_sets(items: DataFrame, threshold: Fraction, small_set: int) -> DataFrame:
-    signatures = materialize(_signatures(items, threshold, small_set))
+def _similar_distinct_sets(
+    items: DataFrame, threshold: Fraction, small_set: int, folder: str
+) -> DataFrame:
+    signatures = materialize(_signatures(items, threshold, small_set), folder)
     pair = ["set_a", "set_b", "size_a", "size_b"]
     # The smaller set of a pair must be able to match one of its own size, a much shorter prefix.
     size, shared = F.col("size"), F.col("at_most")
@@ -92,21 +94,18 @@ def similar_sets(
     exact = Fraction(str(threshold))
     if not 1 < exact * min_size or exact > 1:
         raise ValueError("threshold must be at most 1, and threshold times min_size above 1")
-    members = materialize(members.select("owner", "item").dropna().distinct())
     halves = [F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "item"))) for seed in (0, 1)]
-    owners = materialize(
-        members.groupBy("owner")
-        .agg(F.concat_ws(":", *halves).alias("set"), F.count("*").alias("size"))
-        .where(F.col("size") >= min_size)
-    )
-    equal = (
-        owners.groupBy("set", "size")
-        .count()
-        .where("count > 1")
-        .select("set", "set", "size", "size", "size")
-    )
-    items = materialize(_ranked_items(members, owners))
-    sets = materialize(_similar_distinct_sets(items, exact, small_set).union(equal))
+    with work_folder(members.sparkSession) as folder:
+        members = materialize(members.select("owner", "item").dropna().distinct(), folder)
+        owners = materialize(
+            members.groupBy("owner")
+            .agg(F.concat_ws(":", *halves).alias("set"), F.count("*").alias("size"))
+            .where(F.col("size") >= min_size)
+        )
+        repeated = owners.groupBy("set", "size").count().where("count > 1")
+        equal = repeated.select("set", "set", "size", "size", "size")
+        items = materialize(_ranked_items(members, owners, folder), folder)
+        sets = materialize(_similar_distinct_sets(items, exact, small_set, folder).union(equal))
 
     first, second = (_suffixed(owners.drop("size"), side) for side in "ab")
     pairs = balanced_join(second, balanced_join(first, sets, ["set_a"]), ["set_b"])

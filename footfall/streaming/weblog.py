@@ -127,8 +127,8 @@ class ErrorAlertStream(TimelyLogStream):
         if not days:
             return
         until = date.fromisoformat(days[-1]) + timedelta(days_from_newest)
-        judged = [date.fromisoformat(name.split()[0]) for name in self.table.batches()[-1:]]
-        since = (judged[0] - timedelta(1)).isoformat() if judged else days[0]
+        judged = [name.split()[0] for name in self.table.batches() if " after " in name]
+        since = (date.fromisoformat(judged[-1]) - timedelta(1)).isoformat() if judged else days[0]
         due = [day for day in days if day >= since or day in changed_days]
         closed = F.col("window_start") + timedelta(hours=1) <= F.lit(until).cast("timestamp_ntz")
 

@@ -128,6 +128,17 @@ def test_compaction_keeps_the_rows_in_fewer_files(spark, table):
     assert len(table.read().inputFiles()) == 1
 
 
+def test_compaction_spares_the_bulk_and_keeps_deletions(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["part", "key"], index=["key"])
+    table.upsert("bulk", frame(spark, [(1, f"k{n}", n) for n in range(5000)], SCHEMA))
+    for change in ((1, "k1", -1), (1, "k2", None)):
+        table.upsert(change[1], frame(spark, [change], SCHEMA))
+    table.compact(max_pieces=2)
+    assert [Path(folder).parent.name for folder in table.superseded()] == ["version=1", "version=2"]
+    wanted = frame(spark, [("k1",), ("k2",), ("k3",), (None,)], "key string")
+    assert rows(open_table(spark, table.path).matching(wanted)) == [(1, "k1", -1), (1, "k3", 3)]
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_work_folders_go(spark):
     root = scratch.shared_root(spark).removeprefix("file://")
     with scratch.work_folder(spark) as folder:
