@@ -1,5 +1,7 @@
 """Analyses against answers worked out by hand, on made-up lines."""
 
+import re
+from collections import Counter
 from datetime import datetime, timedelta
 from math import pi, sqrt
 
@@ -183,3 +185,28 @@ def test_text_logs_are_stored_like_the_raw_table(spark, odd_dir):
     )
     assert loaded.select("line_id").dropna().distinct().count() == typed.count()
     assert rows(loaded.drop("line_id")) == rows(typed.drop("line_id", "web_server"))
+
+
+def accepted_dump_ranges(database):
+    sound = set()
+    for _, begin, end, charset, *names in database.sql("FROM ip_range_dump").fetchall():
+        if len(begin or b"") == len(end or b"") == 4 and begin <= end:
+            codec = charset if (charset or "").upper() in ("GBK", "ISO-8859-1") else "UTF-8"
+            decoded = ((name or b"").decode(codec, "replace") for name in names)
+            bounds = (int.from_bytes(bound, "big") for bound in (begin, end))
+            sound.add((*bounds, *(re.sub("\ufffd+", "\ufffd", name) for name in decoded)))
+    begins, ends = np.array([bounds[:2] for bounds in sound]).T
+    return sorted(own for own in sound if ((begins <= own[1]) & (ends >= own[0])).sum() == 1)
+
+
+def test_both_suppliers_place_the_sample_hits_as_a_plain_search_does(spark, small_dir, small_db):
+    dump = accepted_dump_ranges(small_db)
+    assert rows(QUERIES["range_dump_to_lookup_job"](spark, small_dir)) == dump
+    expected = Counter()
+    placed = "SELECT ip_num, covered, region, count(*) FROM placed_hits GROUP BY ALL"
+    for number, covered, region, hits in select(small_db, "placed_hits", placed):
+        holders = (" ".join(own[2:]).strip(" ") for own in dump if own[0] <= number <= own[1])
+        gap = (("dump", name) for name in holders)
+        expected[("ranges", region) if covered else next(gap, ("none", "unknown"))] += hits
+    found = rows(QUERIES["two_supplier_region_job"](spark, small_dir))
+    assert found == sorted((*key, hits) for key, hits in expected.items())
