@@ -10,7 +10,10 @@ is a join with that table:
 3. The joined counts return to their block, where the scores are summed per document.
 
 What one block sends to one shard travels as one row of compressed columns. A row per n-gram would
-take several times the bytes. Blocks and shards keep their size as the corpus grows.
+take several times the bytes. Blocks and shards keep their size as the corpus grows, so with many
+thousands of each, those rows would shrink to single n-grams. Relays then stand between them. A
+relay sums a coarse range of hashes over a fixed number of blocks and asks for it on their behalf,
+which keeps both the senders and the receivers of every group bounded.
 """
 
 from collections.abc import Iterator
@@ -20,7 +23,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from footfall.llm.rows import whole_text
@@ -81,10 +84,8 @@ def _count_shard(shard: pa.Table) -> pa.Table:
     return pa.Table.from_pylist([_row(shard["shard"][0].as_py(), None, keys, counts)], _GRAMS_ARROW)
 
 
-def _join_shard(shard: pa.Table) -> pa.Table:
-    """Answer every block's keys with their counts, in the same order."""
-    rows = shard.to_pylist()
-    _, counts, found = _sum_shard(rows)
+def _answers(rows: list[dict], counts: np.ndarray, found: list[np.ndarray]) -> pa.Table:
+    """The counts of every sender's keys, in the order in which it sent them."""
     answers = [
         {"shard": row["shard"], "block": row["block"], "counts": _pack(counts[own])}
         for row, own in zip(rows, found)
@@ -93,6 +94,27 @@ def _join_shard(shard: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(answers, _GRAMS_ARROW)
 
 
+def _answered(answers: pa.Table, keys: np.ndarray) -> np.ndarray:
+    """The counts that came back for a sender's sorted keys."""
+    parts = map(_unpack, answers.sort_by("shard")["counts"].to_pylist())
+    counts = np.concatenate([np.zeros(0, np.int64), *parts])
+    if len(counts) != len(keys):
+        raise RuntimeError("the documents changed between being counted and being scored")
+    return counts
+
+
+def _join_shard(shard: pa.Table) -> pa.Table:
+    rows = shard.to_pylist()
+    _, counts, found = _sum_shard(rows)
+    return _answers(rows, counts, found)
+
+
+def _pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+    rows = asked.to_pylist()
+    keys, _, found = _sum_shard(rows)
+    return _answers(rows, _answered(answers, keys), found)
+
+
 def _own_counts(grams: np.ndarray, owner: np.ndarray) -> np.ndarray:
     """How often the n-gram at each place, given by its number in the block, is in its document."""
     ordered = np.sort(grams << 32 | np.arange(len(grams)))
@@ -108,18 +130,23 @@ class BackoffModel:
     """An n-gram model of the given `order`, whose score shrinks by `backoff` per word dropped.
 
     An n-gram is known by `key_bits` bits of its hash, 62 at most. An unseen one passes for seen
-    with a probability of the number of distinct n-grams over 2 to the power of `key_bits`.
+    with a probability of the number of distinct n-grams over 2 to the power of `key_bits`. A block
+    has about `block_bytes` of text, and a relay serves 2 to the power of `relay_bits` senders.
     """
 
     order: int = 3
     backoff: float = 0.4
     key_bits: int = 52
     block_bytes: int = 6 << 20
+    relay_bits: int = 11
 
     def count(self, docs: DataFrame) -> DataFrame:
         """The count table of a corpus, a row per shard, to store and to give to `score`."""
         blocks, parts = self._blocks(docs)
-        grams = self._explode(blocks, parts, counted=True)
+        first, *finer = self._levels(parts)
+        grams = self._explode(blocks, first, counted=True)
+        for bits in finer:
+            grams = self._pass_on(grams, bits)
         return grams.groupBy("shard").applyInArrow(_count_shard, _GRAMS)
 
     def score(self, docs: DataFrame, counts: DataFrame | None = None) -> DataFrame:
@@ -132,13 +159,8 @@ class BackoffModel:
         """
         blocks, parts = self._blocks(docs)
         held_out = counts is None
-        if held_out:
-            grams = self._explode(blocks, parts, counted=True)
-        else:
-            shards = parts + counts.count()
-            grams = self._explode(blocks, shards, counted=False)
-            grams = grams.union(self._reshard(counts, shards))
-        joined = grams.groupBy("shard").applyInArrow(_join_shard, _GRAMS).drop("keys")
+        levels = self._levels(parts, min_shards=1 if held_out else counts.count())
+        joined = self._look_up(self._explode(blocks, levels[0], counted=held_out), levels, counts)
         together = blocks.groupBy("block").cogroup(joined.groupBy("block"))
         scores = together.applyInArrow(
             lambda block, answers: self._score_block(block, answers, held_out), _SCORES
@@ -154,6 +176,34 @@ class BackoffModel:
         block = F.pmod(F.xxhash64("doc_id", "text", F.spark_partition_id()), F.lit(parts))
         return texts.withColumn("block", block), parts
 
+    def _levels(self, blocks: int, min_shards: int = 1) -> list[int]:
+        """How many leading bits of a key choose its relay on each level, and then its shard."""
+        bits = (blocks - 1).bit_length()
+        relays = range(self.relay_bits, bits, self.relay_bits)
+        return [*relays, max(bits, (min_shards - 1).bit_length())]
+
+    def _look_up(self, grams: DataFrame, levels: list[int], counts: DataFrame | None) -> DataFrame:
+        """For each row of `grams`, the counts of its keys over all rows and the stored `counts`."""
+        bits, *finer = levels
+        if not finer:
+            both = grams if counts is None else grams.union(self._reshard(counts, bits))
+            return both.groupBy("shard").applyInArrow(_join_shard, _GRAMS)
+        answers = self._look_up(self._pass_on(grams, finer[0]), finer, counts)
+        answers = answers.withColumn("coarse", F.shiftright("shard", finer[0] - bits))
+        together = self._relays(grams).cogroup(answers.groupBy("coarse", "block"))
+        return together.applyInArrow(_pass_back, _GRAMS)
+
+    def _relays(self, grams: DataFrame) -> GroupedData:
+        relayed = grams.withColumn("relay", F.shiftright("block", self.relay_bits))
+        return relayed.groupBy("shard", "relay")
+
+    def _pass_on(self, grams: DataFrame, bits: int) -> DataFrame:
+        def merge(asked: pa.Table) -> pa.Table:
+            keys, counts, _ = _sum_shard(asked.to_pylist())
+            return self._by_shard(asked["relay"][0].as_py(), keys, counts, bits)
+
+        return self._relays(grams).applyInArrow(merge, _GRAMS)
+
     def _keys(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For n from 0 to the order: the words at which an n-gram ends, and those n-grams' keys.
 
@@ -166,9 +216,9 @@ class BackoffModel:
             yield ends, (hashes[ends] >> np.uint64(64 - self.key_bits)).view(np.int64).clip(min=1)
 
     def _by_shard(
-        self, block: int | None, keys: np.ndarray, counts: np.ndarray | None, shards: int
+        self, block: int | None, keys: np.ndarray, counts: np.ndarray | None, bits: int
     ) -> pa.Table:
-        shard = keys // ((1 << self.key_bits) // shards + 1)
+        shard = keys >> (self.key_bits - bits)
         runs = (slice(*bounds) for bounds in pairwise([*_run_starts(shard), len(keys)]))
         rows = [
             _row(int(shard[run.start]), block, keys[run], None if counts is None else counts[run])
@@ -176,19 +226,19 @@ class BackoffModel:
         ]
         return pa.Table.from_pylist(rows, _GRAMS_ARROW)
 
-    def _explode(self, blocks: DataFrame, shards: int, counted: bool) -> DataFrame:
+    def _explode(self, blocks: DataFrame, bits: int, counted: bool) -> DataFrame:
         def explode(block: pa.Table) -> pa.Table:
             grams = [keys for _, keys in self._keys(split_words(as_bytes(block["text"])))]
             keys, counts = np.unique(np.concatenate(grams), return_counts=True)
             number = block["block"][0].as_py()
-            return self._by_shard(number, keys, counts if counted else None, shards)
+            return self._by_shard(number, keys, counts if counted else None, bits)
 
         return blocks.groupBy("block").applyInArrow(explode, _GRAMS)
 
-    def _reshard(self, counts: DataFrame, shards: int) -> DataFrame:
+    def _reshard(self, counts: DataFrame, bits: int) -> DataFrame:
         def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in (row for batch in batches for row in batch.to_pylist()):
-                parts = self._by_shard(None, _keys_of(row), _unpack(row["counts"]), shards)
+                parts = self._by_shard(None, _keys_of(row), _unpack(row["counts"]), bits)
                 yield from parts.to_batches()
 
         return counts.select("keys", "counts").mapInArrow(split, _GRAMS)
@@ -198,13 +248,8 @@ class BackoffModel:
         owner = owners(words.lengths)
         ends, keys = zip(*self._keys(words))
         borders = np.cumsum(list(map(len, keys)))[:-1]
-        keys = np.concatenate(keys)
-        keys, numbers = np.unique(keys, return_inverse=True)
-        numbers = np.split(numbers, borders)
-        answered = map(_unpack, answers.sort_by("shard")["counts"].to_pylist())
-        counts = np.concatenate([np.zeros(0, np.int64), *answered])
-        if len(counts) != len(keys):
-            raise RuntimeError("the documents changed between being counted and being scored")
+        distinct, numbers = np.unique(np.concatenate(keys), return_inverse=True)
+        numbers, counts = np.split(numbers, borders), _answered(answers, distinct)
 
         def seen(n: int) -> np.ndarray:
             found = np.zeros(len(owner), np.int64)

@@ -8,6 +8,7 @@ from tests.llm.corpus import DOCS, ODD_TEXTS, WORDS, documents, prose, split, wi
 from tests.support import frame, rows
 
 TEXTS = [*(prose(seed, 20 + 9 * seed, WORDS[:12]) for seed in range(25)), prose(3), *ODD_TEXTS]
+RELAYED = BackoffModel(block_bytes=5000, relay_bits=2)
 
 
 def ngrams(texts, order):
@@ -37,7 +38,7 @@ def plain_score(text, counts, order):
     )
 
 
-@pytest.mark.parametrize("model", [BackoffModel(), BackoffModel(order=4, block_bytes=5000)])
+@pytest.mark.parametrize("model", [BackoffModel(), BackoffModel(4, block_bytes=5000), RELAYED])
 def test_each_document_is_scored_by_all_the_others(spark, model):
     expected = [
         (n, *plain_score(text, ngrams(TEXTS[:n] + TEXTS[n + 1 :], model.order), model.order))
@@ -47,9 +48,10 @@ def test_each_document_is_scored_by_all_the_others(spark, model):
     assert rows(model.score(docs)) == expected
 
 
-def test_a_stored_count_table_scores_other_documents(spark, tmp_path):
-    model = BackoffModel(block_bytes=9000)
-    model.count(documents(spark, TEXTS[:20])).write.parquet(str(tmp_path / "counts"))
+@pytest.mark.parametrize("model", [BackoffModel(), RELAYED])
+def test_a_stored_count_table_scores_other_documents(spark, tmp_path, model):
+    counting = BackoffModel(block_bytes=500, relay_bits=2)
+    counting.count(documents(spark, TEXTS[:20])).write.parquet(str(tmp_path / "counts"))
     found = model.score(documents(spark, TEXTS[15:]), spark.read.parquet(str(tmp_path / "counts")))
     counts = ngrams(TEXTS[:20], 3)
     assert rows(found) == [(n, *plain_score(text, counts, 3)) for n, text in enumerate(TEXTS[15:])]
