@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm import tables
 from footfall.llm.captures import assemble_captures
+from footfall.llm.fingerprints import fingerprint
 from footfall.llm.language_model import BackoffModel
 from footfall.llm.mixing import Mixture, mixing_rates
 from footfall.llm.near_duplicates import duplicate_classes
@@ -46,6 +47,11 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_corpus_table(spark, data_dir, "documents")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the quartile digest of its text."""
+    return _documents(spark, data_dir).select("doc_id", fingerprint("text").alias("fingerprint"))
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its validated personal data by kind, and all spans with the discovered ones."""
     found = find_personal_data(_documents(spark, data_dir))

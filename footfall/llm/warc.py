@@ -116,7 +116,7 @@ def write_warc(
     path: str,
     captured_at: datetime | None = None,
     min_revisit_bytes: int = MIN_REVISIT_BYTES,
-    pages_per_file: int = 2000,
+    pages_per_file: int = 20_000,
 ) -> None:
     """Archive rows of `page_id`, `url` and `html` as `.warc.gz` files in a new folder.
 
