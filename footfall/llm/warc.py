@@ -137,7 +137,7 @@ def write_warc(
 
     with files.publishing(spark, path) as draft, work_folder(spark) as folder:
         pages = _with_originals(pages, min_revisit_bytes, folder)
-        writer = pages.mapInArrow(encode, "value binary").select(F.col("value").cast("string")).write
+        writer = pages.mapInArrow(encode, "value binary").selectExpr("string(value)").write
         writer.option("maxRecordsPerFile", pages_per_file).text(draft, "none", lineSep="\0")
         for name in files.names_in(spark, draft):
             if name.endswith(".txt"):
