@@ -66,9 +66,13 @@ def ingest_access_log(
 def run_logs_to_reports(
     spark: SparkSession, logs: str, lookup: LookupFile | str, table: str, reports: str
 ) -> DailyTable:
-    """Load a folder of log text files into the typed table, and write the seven reports from it."""
+    """Load a folder of log text files into the typed table, and write the seven reports from it.
+
+    Each state of the table gets its own reports, in `loads=<number of loads so far>` below
+    `reports`. So further files give fresh reports, and a run without any changes nothing.
+    """
     hits = ingest_access_log(spark, logs, table, tables.TEXT)
-    run_all_log_reports(spark, hits, lookup, reports)
+    run_all_log_reports(spark, hits, lookup, f"{reports}/loads={hits.next_load()}")
     return hits
 
 

@@ -300,7 +300,8 @@ def test_text_logs_reach_the_reports_through_the_typed_table(spark, logs, range_
     write_lines(logs / "empty.log", [""])
     for _ in range(2):
         assert run("logs-to-reports", logs, range_file, tmp_path / "hits", tmp_path / "all") == 0
-    assert {folder.name: written_lines(folder) for folder in tmp_path.glob("all/*")} == REPORTS
+    (written,) = tmp_path.glob("all/*")
+    assert {folder.name: written_lines(folder) for folder in written.iterdir()} == REPORTS
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
         table = ingest.ingest_access_log(spark, str(logs), str(tmp_path / "again"), TEXT)
     assert stored("again") == stored("hits")
@@ -308,6 +309,8 @@ def test_text_logs_reach_the_reports_through_the_typed_table(spark, logs, range_
 
     write_lines(logs / "web_server=w2" / "100% copy.log", LOG[:1] * 2)
     assert run("ingest-log", logs, tmp_path / "hits", "--format", "text") == 0
+    assert run("logs-to-reports", logs, range_file, tmp_path / "hits", tmp_path / "all") == 0
+    assert written_lines(tmp_path / "all" / "loads=2" / "page_views")[0] == "/a\t5"
     assert len({line_id for line_id, *_ in stored("hits")}) == 9
     assert [server for _, server, *_ in stored("hits")] == [None] * 7 + ["w2"] * 2
 
