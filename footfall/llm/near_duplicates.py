@@ -132,10 +132,10 @@ def _texts_of(texts: DataFrame, nodes: DataFrame, folder: str) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of `a` and `b` whose texts are similar. Only `b` may be a hot key."""
-    with_left = pairs.distinct().join(texts.toDF("a", "left"), "a")
-    counts = pairs.distinct().groupBy("b").count()
-    both = lookup_join(with_left, texts.toDF("b", "right"), ["b"], counts)
+    """Those of the distinct pairs of `a` and `b` whose texts are similar."""
+    both = pairs
+    for end, name in (("a", "left"), ("b", "right")):
+        both = lookup_join(both, texts.toDF(end, name), [end], pairs.groupBy(end).count())
     found = similarity.between(F.col("left"), F.col("right"))
     return both.where(found >= similarity.threshold - _ROUNDING).select("a", "b")
 
@@ -245,7 +245,7 @@ def _roots(texts: DataFrame, similarity: Similarity) -> DataFrame:
         members = _bucket_members(distinct, folder)
         texts = _texts_of(texts, members, folder)
         spokes = members.where("node != pivot").selectExpr("node AS a", "pivot AS b")
-        links = _confirmed(spokes, texts, similarity)
+        links = _confirmed(materialize(spokes.distinct(), folder), texts, similarity)
         roots = connected_components(links.union(copies.select("a", "b")))
 
         unsettled = materialize(_unsettled(members, roots), folder)
