@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.llm.batches import small_batches
 from footfall.llm.dart_minhash import signatures
 from footfall.llm.rows import CARRIED, carry, originals, whole_text
 from footfall.llm.words import as_bytes, ngram_hashes, owners, scramble, slices, split_words
@@ -230,7 +231,7 @@ def _crossing_pairs(prefixes: DataFrame, folder: str) -> DataFrame:
 
 def _roots(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each `node` that is not the smallest of its class, with that smallest as `root`."""
-    with work_folder(texts.sparkSession) as folder:
+    with work_folder(texts.sparkSession) as folder, small_batches(texts.sparkSession):
         sketches = texts.select("node", similarity.sketch(F.col("text")).alias("sketch"))
         sketches = materialize(sketches, folder).select("node", "sketch.*")
         distinct = sketches.groupBy("digest").agg(

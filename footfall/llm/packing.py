@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import constant
+from footfall.llm.batches import small_batches
 from footfall.llm.packing_plan import Layout, plan_layouts
 from footfall.llm.rows import CARRIED, carry, unpack
 from footfall.llm.tokens import ID_BYTES
@@ -61,7 +62,8 @@ def pack_pieces(
     each get a place. `depth` and `sizes` bound the combinations that the solver considers.
     """
     lot = F.xxhash64(F.struct("*")).alias("lot")
-    pieces = materialize(pieces.select(carry(), F.col("length").cast("bigint"), lot))
+    with small_batches(pieces.sparkSession):
+        pieces = materialize(pieces.select(carry(), F.col("length").cast("bigint"), lot))
     checked = F.when(F.col("length").between(1, window), F.col("length")).otherwise(0)
     histogram = np.zeros(window + 1, np.int64)
     for length, count in pieces.groupBy(checked).count().collect():

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.llm.batches import small_batches
 from footfall.llm.rows import CARRIED, carry, originals, unpack, whole_text
 from footfall.llm.words import Words, as_bytes, ngram_hashes, owners, places, slices, split_words
 from footfall.storage.scratch import materialize
@@ -199,7 +200,8 @@ def _judge(
     docs: DataFrame, rules: Sequence[Rule], threshold: float, keep: Sequence[str] | None
 ) -> DataFrame:
     measured = docs.select(carry(keep), text_signals(whole_text()).alias("signals"))
-    measured = materialize(measured).select(CARRIED, "signals.*")
+    with small_batches(docs.sparkSession):
+        measured = materialize(measured).select(CARRIED, "signals.*")
     voted = measured.withColumn("votes", F.array(*(rule.vote() for rule in rules)))
     probability = fit_vote_model(voted, len(rules)).posterior(F.col("votes"))
     words = F.col("n_words")

@@ -1,11 +1,13 @@
 """Tokenising documents and cutting them into pieces that fit a training window."""
 
 from collections.abc import Iterator
-from itertools import chain, filterfalse
+from itertools import pairwise
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -15,7 +17,8 @@ from footfall.llm.words import as_bytes, slices
 
 ID_BYTES = 4
 _ID_TYPE = "<u4"
-_REMEMBERED_WORDS = 600_000
+_MAX_WORDS = 800_000
+_BYTES_AT_ONCE = 2 << 20
 _WORDS_AT_ONCE = 256
 _DIVIDER = "~"
 _PIECES = pa.schema(
@@ -33,12 +36,13 @@ class _Encoder:
     """Gives the ids of texts as bytes.
 
     A vocabulary that marks the ends of words drops white space, so a word has the same ids
-    wherever it stands. Words are then remembered, which is several times faster.
+    wherever it stands. The words used last are then remembered, which is several times faster.
+    They are kept in an Arrow table, which takes a quarter of the memory of a dictionary.
     """
 
-    def __init__(self, tokenizer: Tokenizer, words: dict[bytes, bytes]):
+    def __init__(self, tokenizer: Tokenizer, memory: SimpleNamespace):
         self.tokenizer = tokenizer
-        self.words = words
+        self.memory = memory
         self.divider = self._ids(_DIVIDER.encode())
         marks_word_ends = bool(getattr(tokenizer.model, "end_of_word_suffix", None))
         self.by_word = marks_word_ends and len(self.divider) == 1 and not len(self._ids(b" \n"))
@@ -48,29 +52,37 @@ class _Encoder:
         (encoded,) = self.tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
         return np.array(encoded.ids, _ID_TYPE)
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _encode_words(self, words: pa.Array) -> Iterator[bytes]:
         """Encode many words as one text, unless the divider between them is in one of them."""
-        ids = self._ids(f" {_DIVIDER} ".encode().join([*words, b""]))
-        ends = (np.flatnonzero(ids == self.divider) * ID_BYTES).tolist()
-        if len(ends) == len(words):
-            data = ids.tobytes()
-            found = (data[start + ID_BYTES : end] for start, end in zip([-ID_BYTES, *ends], ends))
-        else:
-            found = (self._ids(word).tobytes() for word in words)
-        self.words.update(zip(words, found))
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
+        for first in range(0, len(words), _WORDS_AT_ONCE):
+            some = as_bytes(words[first : first + _WORDS_AT_ONCE])
+            ids = self._ids(f" {_DIVIDER} ".encode().join([*some, b""]))
+            data, ends = ids.tobytes(), (np.flatnonzero(ids == self.divider) * ID_BYTES).tolist()
+            if len(ends) == len(some):
+                yield from (data[a + ID_BYTES : b] for a, b in pairwise([-ID_BYTES, *ends]))
+            else:
+                yield from (self._ids(word).tobytes() for word in some)
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, which move to the front of the remembered ones."""
+        known = self.memory.words
+        places = pc.index_in(known["word"], value_set=words)
+        found = places.drop_null().to_numpy()
+        new = np.flatnonzero(np.bincount(found, minlength=len(words)) == 0)
+        learnt = pa.array(self._encode_words(words.take(new)), pa.binary())
+        ids = pa.concat_arrays([*known["ids"].filter(places.is_valid()).chunks, learnt])
+        ids = ids.take(np.argsort(np.concatenate([found, new])))
+        latest = pa.table([words, ids], schema=known.schema)
+        self.memory.words = pa.concat_tables([latest, known.filter(places.is_null())])[:_MAX_WORDS]
+        return ids
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
         if not self.by_word:
-            return [self._ids(text).tobytes() for text in texts]
-        if len(self.words) > _REMEMBERED_WORDS:
-            # The words that came first are the common ones.
-            for _ in range(len(self.words) - _REMEMBERED_WORDS * 3 // 4):
-                self.words.popitem()
-        split = [text.split() for text in texts]
-        new = list(set(filterfalse(self.words.__contains__, chain.from_iterable(split))))
-        for start in range(0, len(new), _WORDS_AT_ONCE):
-            self._learn(new[start : start + _WORDS_AT_ONCE])
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+            return [self._ids(text).tobytes() for text in as_bytes(texts)]
+        split = pc.ascii_split_whitespace(texts)
+        coded = split.flatten().dictionary_encode()
+        ids = self._look_up(coded.dictionary).take(coded.indices)
+        return as_bytes(pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b""))
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, window: int, end_id: int) -> DataFrame:
@@ -85,7 +97,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, window: int, end_id: int)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     # A worker keeps a broadcast value from task to task, and with it the words that it has seen.
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
+    nothing = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, SimpleNamespace(words=nothing)))
     end = np.array([end_id], _ID_TYPE).tobytes()
 
     def pieces(doc_id: int | None, ids: bytes) -> Iterator[tuple]:
@@ -97,8 +110,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, window: int, end_id: int)
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(*shared.value)
         for batch in batches:
-            for part in slices(batch["text"]):
-                encoded = encoder.encode(as_bytes(batch["text"][part]))
+            for part in slices(batch["text"], _BYTES_AT_ONCE):
+                encoded = encoder.encode(batch["text"][part])
                 numbered = zip(batch["doc_id"][part].to_pylist(), encoded)
                 rows = [row for doc_id, ids in numbered for row in pieces(doc_id, ids + end)]
                 yield pa.record_batch(list(zip(*rows)), schema=_PIECES)

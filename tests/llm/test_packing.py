@@ -59,7 +59,8 @@ def test_a_plan_holds_every_piece_once(pieces, typical):
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_sequences_give_back_the_ids_of_every_document(spark, monkeypatch, name):
-    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(tokens, "_MAX_WORDS", 50)
+    monkeypatch.setattr(tokens, "_BYTES_AT_ONCE", 1000)
     texts = [*ODD_TEXTS[:-1], "It's  DONE, isn't it?", *(prose(n, 3**n) for n in range(12)), "end"]
     file = tokenizer_file(name=name)
     pieces = token_pieces(with_clashes(documents(spark, texts).coalesce(1), "ids"), file, 64, 1)
