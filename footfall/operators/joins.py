@@ -5,6 +5,7 @@ is small but whose output is huge, and a flood of equal rows, which compresses t
 Here a hot key's left rows are salted, and its right rows are copied to every salt.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -69,17 +70,24 @@ def lookup_join(
     """A many-to-one inner or left join that spreads a hot key's rows, even equal ones.
 
     `counts` has the `count` of rows per key. Without it, `rows` is read twice and should be cheap
-    to read again. Only the hottest keys are sharded, which bounds the broadcast list of them; any
-    other key has under a thousandth of the rows.
+    to read again. Only the hottest keys are sharded, which bounds the list of their hashes that
+    goes into the plan; any other key has under a thousandth of the rows.
     """
     if counts is None:
         counts = rows.groupBy(*keys).count()
-    shards = F.least(F.ceil(F.col("count") / rows_per_shard), F.lit(MAX_SHARDS))
-    crowded = counts.where(F.col("count") > rows_per_shard)
-    hottest = crowded.orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
-    hot = F.broadcast(hottest.select(*keys, shards.alias("_shards")))
+    hashed = F.xxhash64(*(F.col(key).cast(dict(lookup.dtypes)[key]) for key in keys))
+    crowded = counts.where(F.col("count") > rows_per_shard).select(hashed, "count")
+    hot = defaultdict(list)
+    for key_hash, count in crowded.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect():
+        hot[min(1 << (count // rows_per_shard).bit_length(), MAX_SHARDS)].append(key_hash)
+    if not hot:
+        return rows.join(lookup, list(keys), how)
+
+    sizes = (F.when(hashed.isin(hashes), size) for size, hashes in hot.items())
+    shards = F.coalesce(*sizes, F.lit(1))
     salt = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    salted, copied = _sharded(rows, lookup, keys, hot, salt)
+    salted = rows.withColumn("_shard", F.pmod(salt, shards).cast("int"))
+    copied = lookup.withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
     return salted.join(copied, [*keys, "_shard"], how).drop("_shard")
 
 
