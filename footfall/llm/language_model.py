@@ -115,11 +115,17 @@ def _pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
     return _answers(rows, _answered(answers, keys), found)
 
 
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, numbers = np.unique(keys, return_inverse=True)
+    return distinct, numbers.astype(np.int32)
+
+
 def _own_counts(grams: np.ndarray, owner: np.ndarray) -> np.ndarray:
     """How often the n-gram at each place, given by its number in the block, is in its document."""
-    ordered = np.sort(grams << 32 | np.arange(len(grams)))
-    place = ordered & 0xFFFFFFFF
-    runs = np.diff(_run_starts(ordered - place + owner[place]), append=len(grams))
+    ordered = np.sort(grams.astype(np.int64) << 32 | np.arange(len(grams)))
+    place = ordered.astype(np.int32)
+    ordered += owner[place] - place
+    runs = np.diff(_run_starts(ordered), append=len(grams))
     counts = np.empty_like(grams)
     counts[place] = np.repeat(runs, runs)
     return counts
@@ -245,16 +251,18 @@ class BackoffModel:
 
     def _score_block(self, block: pa.Table, answers: pa.Table, held_out: bool) -> pa.Table:
         words = split_words(as_bytes(block["text"]))
-        owner = owners(words.lengths)
-        ends, keys = zip(*self._keys(words))
-        borders = np.cumsum(list(map(len, keys)))[:-1]
-        distinct, numbers = np.unique(np.concatenate(keys), return_inverse=True)
-        numbers, counts = np.split(numbers, borders), _answered(answers, distinct)
+        owner = owners(words.lengths).astype(np.int32)
+        ends, keys, numbers = zip(*((at, *_numbered(own)) for at, own in self._keys(words)))
+        asked = np.sort(np.concatenate(keys))
+        asked = asked[np.diff(asked, prepend=-1) > 0]
+        counts = _answered(answers, asked)
+        counts = [counts[np.searchsorted(asked, own)] for own in keys]
+        del asked, keys
 
         def seen(n: int) -> np.ndarray:
-            found = np.zeros(len(owner), np.int64)
             own = _own_counts(numbers[n], owner[ends[n]]) if held_out else 0
-            found[ends[n]] = counts[numbers[n]] - own
+            found = np.zeros(len(owner), np.int64)
+            found[ends[n]] = counts[n][numbers[n]] - own
             return found
 
         context = seen(0).clip(min=1)
