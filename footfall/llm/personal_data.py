@@ -7,6 +7,10 @@ passes back and forth as in Snowball (Agichtein and Gravano, 2000): a pattern is
 strings that it finds, and a string as good as the patterns that find it. So "call me on +44 ..."
 teaches the job to find the local numbers in "call me on 020 ...".
 
+A string with the full form of a card number or an IP address that fails its check is a look-alike,
+such as an order number or a version. Look-alikes seed a rival kind that is never reported, so the
+contexts which they share with personal data lose trust.
+
 Only hashes of the strings and patterns are shuffled or stored.
 """
 
@@ -37,6 +41,10 @@ _FORMATS = {
 }
 KINDS = tuple(_FORMATS)
 
+# The forms in which only the check digit or the range of the parts decides.
+_CHECKED_FORMS = {"card": r"[0-9](?:[ -]?[0-9]){15,18}", "ip": r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"}
+_LOOK_ALIKE = "look-alike"
+
 _CANDIDATE = r"""(?ix)
     (?<address> (?<![\w.%+-]) [\w.%+-]++ (?: @ | \ ?[(\[]at[)\]]\ ? )
                 [\w-]++ (?: (?: \. | \ ?[(\[]dot[)\]]\ ? ) [\w-]++ )* )
@@ -87,6 +95,11 @@ def _is_valid(kind: str, found: str) -> bool:
     return kind == "email" or 8 <= len(digits) <= 15
 
 
+def _fails_its_check(found: str) -> bool:
+    forms = _CHECKED_FORMS.items()
+    return any(regex.fullmatch(form, found) and not _is_valid(kind, found) for kind, form in forms)
+
+
 def _describe(text: str, start: int, end: int, family: str, kind: str | None) -> dict:
     """A mention, with a pattern for each of its contexts and both its family and its shape."""
     sides = text[max(0, start - _CONTEXT_CHARS) : start], text[end : end + _CONTEXT_CHARS]
@@ -101,7 +114,7 @@ def _describe(text: str, start: int, end: int, family: str, kind: str | None) ->
 
 
 def _mentions_in(text: str) -> Iterator[dict]:
-    """The seeds of a text, and the candidates that touch none of them."""
+    """The seeds of a text, and the look-alikes and candidates that touch none of them."""
     seeds = sorted(
         (*match.span(), kind)
         for kind, pattern in _FORMATS.items()
@@ -113,7 +126,8 @@ def _mentions_in(text: str) -> Iterator[dict]:
     reached = [0, *accumulate((end for _, end, _ in seeds), max)]
     for match in regex.finditer(_CANDIDATE, text):
         if reached[bisect_left(seeds, (match.end(),))] <= match.start():
-            yield _describe(text, *match.span(), match.lastgroup, None)
+            kind = _LOOK_ALIKE if _fails_its_check(match[0]) else None
+            yield _describe(text, *match.span(), match.lastgroup, kind)
 
 
 def _mention_lists(texts: pa.Array) -> pa.Array:
@@ -169,7 +183,7 @@ def _vouched_strings(
 
 
 def _discover(mentions: DataFrame, settings: Bootstrap, folder: str) -> DataFrame:
-    """The strings, other than seeds, that count as personal data after the last pass."""
+    """The strings that have a kind after the last pass, the seeds among them."""
     edges = mentions.select("instance", F.explode("patterns").alias("pattern")).distinct()
     edges = materialize(edges, folder)
     degrees = materialize(edges.groupBy("pattern").count(), folder)
@@ -185,7 +199,7 @@ def _discover(mentions: DataFrame, settings: Bootstrap, folder: str) -> DataFram
         before, size = size, found.count()
         if size == before:
             break
-    return found
+    return seeds.union(found)
 
 
 def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
@@ -193,7 +207,8 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Da
 
     Spans are in code points, end exclusive, and sorted. Seeds of different kinds may overlap. A
     null or empty text has none. Ids may be null or repeated, and since only distinct strings count
-    as evidence, copies of a text change nothing.
+    as evidence, copies of a text change nothing. A string that is a seed anywhere is also found
+    where neighbouring digits hide it from its format. A mistyped card number is not found.
     """
     with work_folder(docs.sparkSession) as folder:
         mentions = materialize(_mentions(docs), folder).where("start IS NOT NULL")
@@ -205,7 +220,8 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Da
             span = F.struct("start", "end", "kind", F.lit(is_seed).alias("is_seed"), "confidence")
             return rows.select("key", span.alias("span"))
 
-        spans = as_spans(seeds, True).union(as_spans(found, False)).groupBy("key")
+        spans = as_spans(seeds, True).union(as_spans(found, False))
+        spans = spans.where(F.col("span.kind") != _LOOK_ALIKE).groupBy("key")
         spans = materialize(spans.agg(F.sort_array(F.collect_set("span")).alias("spans")))
     rows = docs.select(carry(), _row_key()).join(spans, "key", "left")
     return unpack(rows.select(CARRIED, F.coalesce("spans", F.array()).alias("spans")))

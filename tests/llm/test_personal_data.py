@@ -71,6 +71,30 @@ def test_contexts_of_seeds_lead_to_new_formats_and_those_to_new_contexts(spark):
     assert masked(Bootstrap(passes=1)) == expected | {"Our hotline is 020 7946 0999 weekdays"}
 
 
+def sixteen_digits(valid):
+    numbers = (str(4000_0000_0000_0000 + n) for n in range(200))
+    return [number for number in numbers if is_valid("card", number) == valid]
+
+
+def discovered(spark, texts):
+    spans = find_personal_data(documents(spark, texts)).selectExpr("text", "inline(spans)")
+    return rows(spans.where("NOT is_seed").selectExpr("substr(text, start + 1, end - start)"))
+
+
+def test_numbers_that_fail_their_check_are_not_found_and_discredit_their_contexts(spark):
+    cards, others = sixteen_digits(True), sixteen_digits(False)
+    texts = [
+        *(f"Paid with card {number} online" for number in [*cards, others[0], "3700 000000 00002"]),
+        *(f"Filed under {number} yesterday" for number in [*cards, *others[:20], "2024-001122"]),
+        *(f"Seen from 10.0.100.{part} twice" for part in range(240, 257)),
+    ]
+    assert discovered(spark, texts) == [("3700 000000 00002",)]
+
+
+def test_a_seed_is_found_where_other_digits_hide_it(spark):
+    assert discovered(spark, [CARD, f"seat B12 {CARD}"]) == [(CARD,)]
+
+
 def test_odd_rows_each_get_their_own_spans(spark):
     long_runs = ["1" * 200_000, "1 " * 100_000, "a" * 200_000 + "@", "1." * 2 + "9" * 9000 + ".1"]
     data = [(None, "é a@b.cd"), (7, "é a@b.cd"), (7, "é a@b.cd"), (7, "10.0.0.1")]
