@@ -21,8 +21,17 @@ _HARMLESS_NAMES = """
     commit revision sha1 sha256 md5 checksum digest etag integrity id request_id uuid public_key
     name file image version data
 """.split()
-_ASSIGNMENTS = ["=", " = ", ": ", '="', ' = "', " = '", '": "', ': "']
+_ASSIGNMENTS = [
+    *["=", " = ", "   = ", '="', ' = "', " = '", '"] = "'],
+    *[": ", ":   ", '": "', ': "'],
+    *[' := "', "' => '", ">"],
+]
 _PLACEHOLDERS = [MASK, "changeme", "********", "<your-token>", "${API_KEY}", "{{password}}"]
+# Code as far as a candidate reaches into it, with whole, shortened or upper-cased words.
+_EXPRESSIONS = [
+    *["%s(%s)", "%s.%s(", "%.2s(%.3s)", "%.1S.%.3s(", "%.3s(%.1s[0]"],
+    *["%s[%s][0]", "%s_%s[:-1]", "%.1S%.3s[%.3s", "%s|%s:10", "{%s!r}"],
+]
 _PATHS = ["", "web", "forum", "src/client.py", "app/main.js", ".env", "config/settings.yaml"]
 _SAMPLE_PATHS = ["tests/test_login.py", "docs/guide.md", "examples/demo.js", "README.md"]
 _GENERATED_PATHS = ["package-lock.json", "yarn.lock", "go.sum", "static/app.min.js"]
@@ -40,12 +49,19 @@ def _one_of(salt: str, *columns: Column | str) -> Column:
     return F.array(*columns)[_number(salt, 0, len(columns) - 1)]
 
 
+def _word(salt: str) -> Column:
+    """A word of the dictionary, or one read backwards, for the many that the dictionary lacks."""
+    return _pick(salt, [*DICTIONARY, *(word[::-1] for word in DICTIONARY)])
+
+
 def _parts() -> dict[str, Column]:
     """Values and their surroundings, each drawn from the row's number."""
     digits = F.sha2(F.col("id").cast("string"), 512)
     encoded = F.regexp_replace(F.base64(F.unhex(digits)), r"[\s=]", "")
     letters = F.regexp_replace(encoded, "[+/]", "")
-    words = [_pick(f"word {n}", DICTIONARY) for n in range(4)]
+    words = [_word(f"word {n}") for n in range(4)]
+    titled = [F.initcap(word) for word in words]
+    acronym = F.upper(F.left(letters, _number("acronym", 0, 4)))
     assigned = _pick("assignment", _ASSIGNMENTS)
     prefix = _pick("prefix", PREFIXES)
     body = F.left(letters, _number("body", 20, 48))
@@ -66,7 +82,10 @@ def _parts() -> dict[str, Column]:
             F.repeat(encoded, _number("lines", 1, 20)),
             F.lit("\n-----END PRIVATE KEY-----"),
         ),
-        "password": F.left(encoded, _number("password", 8, 18)),
+        "password": F.left(
+            _one_of("symbols", encoded, F.translate(letters, "IJOQijoq", "!#$%*?^~")),
+            _number("password", 8, 18),
+        ),
         "placeholder": _one_of(
             "placeholder",
             _pick("fixed", _PLACEHOLDERS),
@@ -76,12 +95,16 @@ def _parts() -> dict[str, Column]:
         ),
         "name": _one_of(
             "name",
-            F.concat(words[0], *map(F.initcap, words[1:])),
+            F.concat(words[0], *titled[1:]),
             F.concat_ws("_", *words, _number("suffix", 1, 2030)),
             F.concat_ws("/", *words, _number("suffix", 1, 2030)),
             F.concat_ws(".", *words[:2]),
             F.left(F.regexp_replace(F.lower(letters), "[0-9]", ""), _number("word", 6, 12)),
         ),
+        "type_name": F.concat(
+            titled[0], _pick("joint", ["", "", "_", "/"]), titled[1], acronym, titled[2]
+        ),
+        "expression": F.printf(_pick("expression", _EXPRESSIONS), *words[:3]),
         "credential": _one_of(
             "credential",
             *[F.concat(_pick("label", _CREDENTIAL_NAMES), assigned)] * 7,
@@ -119,6 +142,8 @@ _CASES = [
     ("placeholder", "in_url", "any_path", False),
     ("name", "credential", "any_path", False),
     ("name", "harmless", "any_path", False),
+    ("type_name", "harmless", "any_path", False),
+    ("expression", "credential", "any_path", False),
 ]
 
 

@@ -21,12 +21,16 @@ DICTIONARY = """
 PREFIXES = ("AKIA", "AIza", "ghp_", "gho_", "glpat-", "sk_live_", "sk-", "xoxb-", "xoxp-", "eyJ")
 KEY_BLOCK = "-----BEGIN"
 
+# What stands between a name and its value in code, settings, URLs and XML.
+ASSIGNMENT = r"""(?:["']?\]?[ \t]{0,8}(?:=>|:=|[=:])[ \t]{0,8}["']?|>)"""
+
 _CREDENTIAL_WORDS = "password|passwd|pwd|secret|token|key|credential|auth|bearer"
 _HARMLESS_WORDS = r"sha[0-9]|md5|hash|checksum|digest|commit|revision|etag|integrity|id\b|public"
 _SAMPLE_WORDS = r"\b(example|sample|dummy|fake|placeholder)\b"
 _SAMPLE_PATHS = r"(^|[^a-z])(tests?|examples?|samples?|docs?|fixtures?|readme)([^a-z]|$)"
 _GENERATED_PATHS = r"[.-]lock\b|\.sum$|\.min\.js$|\.svg$"
 _SETTINGS_PATHS = r"\.(env|ini|cfg|conf|properties|toml|ya?ml)$|settings|config|credentials"
+_CALL_OR_INDEX = r"^\W?[A-Za-z_][\w.]*+[(\[]"
 _FAR = 100
 
 
@@ -36,9 +40,9 @@ def _share(value: Column, pattern: str) -> Column:
 
 
 def _distance(before: Column, words: str) -> Column:
-    """How many characters lie between the last of the words and the candidate."""
+    """How many letters and digits lie between the last of the words and the candidate."""
     since = F.get(F.regexp_extract_all(before, F.lit(f"(?is)^.*(?:{words})(.*)"), 1), 0)
-    return F.coalesce(F.length(since), F.lit(_FAR))
+    return F.coalesce(F.regexp_count(since, F.lit(r"[\p{L}0-9]")), F.lit(_FAR))
 
 
 def secret_features(value: Column, before: Column, after: Column, path: Column) -> Column:
@@ -51,14 +55,16 @@ def secret_features(value: Column, before: Column, after: Column, path: Column)
         _share(value, "[0-9]"),
         _share(value, "[A-Z]"),
         _share(value, "[^A-Za-z0-9]"),
+        _share(value, "[A-Z]?[a-z]{3,}"),
         _share(F.lower(value), "|".join(sorted(DICTIONARY, key=len, reverse=True))),
         value.rlike(f"^({'|'.join([*PREFIXES, KEY_BLOCK])})"),
+        value.rlike(_CALL_OR_INDEX),
         F.lower(path).rlike(_SAMPLE_PATHS),
         F.lower(path).rlike(_GENERATED_PATHS),
         F.lower(path).rlike(_SETTINGS_PATHS),
         _distance(before, _CREDENTIAL_WORDS),
         _distance(before, _HARMLESS_WORDS),
-        before.rlike(r"""(?i)([=:]|bearer) ?["']?\z"""),
+        before.rlike(rf"(?i)({ASSIGNMENT}|bearer )\z"),
         before.rlike(r"://[^\s/]+:\z") & after.startswith("@"),
         F.lower(F.concat_ws(" ", before, after)).rlike(_SAMPLE_WORDS),
     ]

@@ -12,21 +12,23 @@ from pyspark.sql import functions as F
 
 from footfall.functions.columns import ColumnOrName, as_column, let
 from footfall.llm.forest import Forest, fit_forest
-from footfall.llm.secret_features import secret_features
+from footfall.llm.secret_features import ASSIGNMENT, secret_features
 
 MAX_TRAINING_FINDINGS = 200_000
 CONTEXT_CHARS = 40
 MASK = "<SECRET>"
 
 # A private key, a value assigned to a credential's name, the password in a URL, or a long token
-# that is not just a word. The repeats are possessive, so the search is linear in the text.
+# that is not just a word. An assigned value ends before a URL's next parameter or a closing tag.
+# The repeats are possessive, so the search is linear in the text.
 _CANDIDATE = "|".join(
     [
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[^-]++|-(?!----))*+-----END [A-Z ]++-----",
-        r"""(?<=[=:"' ])(?<=[=:]|[=:].|[=:]..)"""
-        r"""(?<=(?i:password|passwd|pwd|secret|token|key)["']? ?[=:] ?["']?)"""
-        r"""[^\s"',;=][^\s"',;]{5,}+""",
-        r"(?<=:)(?<=://[^\s/:@]{1,40}:)[^\s/@]{3,}+(?=@)",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+        r"(?:[^-]++|-(?!----))*+-----END [A-Z ]++-----",
+        r"""(?<=[=:>"' \t])(?=\S{6})(?<=[=:>][ \t]{0,8}["']?)"""
+        rf"(?<=(?i:password|passwd|pwd|secret|token|key){ASSIGNMENT})"
+        r"""[^\s"',;=>](?:[^\s"',;&<]|&(?!\w{1,32}=)|<(?!/)){5,}+""",
+        r"(?<=:)(?<=://[^\s/:@]{0,40}:)[^\s/@]{3,}+(?=@)",
         r"(?<![\w+/-])(?=[\w+/-]{20})(?=AKIA|[\w+/-]*?(?:[0-9]|[a-z][A-Z]))"
         r"(?:eyJ[\w-]++(?:\.[\w-]++)*+|[\w+/-]++={0,2})",
     ]
