@@ -9,6 +9,7 @@ from footfall.functions import urls
 from footfall.functions.columns import evaluated_once
 from footfall.operators.link_graph import LinkGraph
 from footfall.sources.access_log import with_request_url
+from footfall.storage.scratch import work_folder
 
 HOME_PAGE = "/"
 MISSING_STATUSES = (404, 410)
@@ -24,12 +25,15 @@ def followed_links(hits: DataFrame, origin: str) -> DataFrame:
 
 def page_rank(hits: DataFrame, origin: str) -> DataFrame:
     """Every linked page with its numbers of links and its PageRank."""
-    return LinkGraph(followed_links(hits, origin)).page_rank().withColumnRenamed("node", "url")
+    with work_folder(hits.sparkSession) as folder:
+        scores = LinkGraph(followed_links(hits, origin), folder).page_rank()
+    return scores.withColumnRenamed("node", "url")
 
 
 def click_depth(hits: DataFrame, origin: str) -> DataFrame:
     """Every linked page with the fewest clicks from the home page and the page before it."""
-    depths = LinkGraph(followed_links(hits, origin)).hops_from(HOME_PAGE)
+    with work_folder(hits.sparkSession) as folder:
+        depths = LinkGraph(followed_links(hits, origin), folder).hops_from(HOME_PAGE)
     return depths.withColumnsRenamed({"node": "url", "via": "via_url"})
 
 

@@ -16,7 +16,7 @@ from footfall.operators.joins import lookup_join
 from footfall.operators.ranking import top_k
 from footfall.operators.scans import cumulative_sum
 from footfall.sources.access_log import timed_requests, with_request_url
-from footfall.storage.scratch import materialize
+from footfall.storage.scratch import materialize, work_folder
 
 ARTICLE_SUFFIX = ".html"
 _WHOLE_SITE = "whole site"
@@ -43,29 +43,34 @@ def _ranks(wanted: DataFrame) -> DataFrame:
     return wanted.withColumn("start", F.explode(starts)).withColumn("rank", F.explode(ranks))
 
 
-def recommend_articles(reads: DataFrame, k: int = 10, smoothing: float = 1.0) -> DataFrame:
-    """For each reader, exactly the `k` best-scoring articles that it has not read, best first."""
-    reads = materialize(reads)
+def _unread_scores(reads: DataFrame, k: int, smoothing: float, folder: str) -> DataFrame:
+    """The `score` of every unread article that can be among its reader's best `k`."""
+    reads = materialize(reads, folder)
     articles = reads.groupBy("url").agg(measures.count("readers")).withColumn("chart", _charts())
-    ranked = materialize(
-        cumulative_sum(articles, "rank", F.lit(1), ["chart", F.desc("readers"), "url"])
-    )
+    by_chart = ["chart", F.desc("readers"), "url"]
+    ranked = materialize(cumulative_sum(articles, "rank", F.lit(1), by_chart, folder), folder)
     charts = ranked.groupBy("chart").agg(
         F.min("rank").alias("top"), F.max("rank").alias("last"), F.sum("readers").alias("reach")
     )
     listed = reads.withColumn("chart", _charts()).groupBy("remote_addr", "chart")
-    listed = lookup_join(materialize(listed.agg(measures.count("read"))), charts, ["chart"])
+    listed = lookup_join(materialize(listed.agg(measures.count("read")), folder), charts, ["chart"])
     # Going as far down a list as the visitor has read of it, and k further, leaves k unread.
     bottom = F.least("last", F.col("top") + F.col("read") + k - 1)
-    wanted = materialize(listed.withColumn("bottom", bottom))
+    wanted = materialize(listed.withColumn("bottom", bottom), folder)
     interest = F.when(F.col("chart") != _WHOLE_SITE, F.col("read") / F.col("reach")).otherwise(0)
     base = smoothing / max(reads.count(), 1)
     offers = _ranks(wanted).select("remote_addr", "rank", (interest + base).alias("interest"))
-    candidates = (
+    return (
         lookup_join(offers, ranked, ["rank"])
         .groupBy("remote_addr", "url")
         .agg(F.max(F.col("interest") * F.col("readers")).alias("score"))
         .join(reads, ["remote_addr", "url"], "left_anti")
     )
-    best = top_k(candidates, k, ["remote_addr"], [F.desc("score"), "url"])
-    return best.select("remote_addr", "position", "url")
+
+
+def recommend_articles(reads: DataFrame, k: int = 10, smoothing: float = 1.0) -> DataFrame:
+    """For each reader, exactly the `k` best-scoring articles that it has not read, best first."""
+    with work_folder(reads.sparkSession) as folder:
+        scores = _unread_scores(reads, k, smoothing, folder)
+        best = top_k(scores, k, ["remote_addr"], [F.desc("score"), "url"])
+        return materialize(best.select("remote_addr", "position", "url"))

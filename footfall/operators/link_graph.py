@@ -24,12 +24,17 @@ class LinkGraph:
     Nodes get integer ids. A hub's links are split into shards, so following them is spread over
     tasks. Every node also links to itself with weight 0, which carries its own state through a
     step, so that one step is one join and one aggregation.
+
+    The graph is stored below `folder` if one is given. Results do not read it, so it may go as soon
+    as they have been returned.
     """
 
-    def __init__(self, edges: DataFrame, links_per_shard: int = LINKS_PER_SHARD) -> None:
+    def __init__(
+        self, edges: DataFrame, folder: str | None = None, links_per_shard: int = LINKS_PER_SHARD
+    ) -> None:
         self._links_per_shard = links_per_shard
         self.edges = materialize(
-            edges.select("source", "target").where("source != target").distinct()
+            edges.select("source", "target").where("source != target").distinct(), folder
         )
         ends = self.edges.select(F.posexplode(F.array("source", "target")).alias("end", "node"))
         self.nodes = materialize(
@@ -38,7 +43,8 @@ class LinkGraph:
                 F.count_if(F.col("end") == 1).alias("in_links"),
                 F.count_if(F.col("end") == 0).alias("out_links"),
             )
-            .withColumn("id", F.monotonically_increasing_id())
+            .withColumn("id", F.monotonically_increasing_id()),
+            folder,
         )
         self.size, most_links = self.nodes.agg(F.count("*"), F.max("out_links")).first()
         self._has_hubs = (most_links or 0) > links_per_shard
@@ -53,7 +59,8 @@ class LinkGraph:
         self._links = materialize(
             staying.union(outward)
             .withColumn("shard", F.pmod(F.xxhash64("to_id"), self._shards()))
-            .drop("out_links")
+            .drop("out_links"),
+            folder,
         )
 
     def page_rank(self, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
@@ -82,16 +89,17 @@ class LinkGraph:
 
     def hops_from(self, root: str) -> DataFrame:
         """Every `node` with its `depth` below `root` and its smallest parent `via`, or nulls."""
-        depths = self._depths(root)
-        above = depths.selectExpr("node AS source", "depth AS above")
-        below = depths.selectExpr("node AS target", "depth AS below")
-        parents = (
-            self._with_ends(above, below)
-            .where("above + 1 = below")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.min("source").alias("via"))
-        )
-        return depths.join(parents, "node", "left")
+        with work_folder(self.nodes.sparkSession) as folder:
+            depths = self._depths(root, folder)
+            above = depths.selectExpr("node AS source", "depth AS above")
+            below = depths.selectExpr("node AS target", "depth AS below")
+            parents = (
+                self._with_ends(above, below)
+                .where("above + 1 = below")
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.min("source").alias("via"))
+            )
+            return materialize(depths.join(parents, "node", "left"))
 
     def _with_ends(self, sources: DataFrame, targets: DataFrame) -> DataFrame:
         """The edges, joined to one row for their `source` and one for their `target`."""
@@ -133,7 +141,7 @@ class LinkGraph:
             reached = self._gather(useful, depth, F.bool_and(leaves).alias("fresh"))
         return reached
 
-    def _depths(self, root: str) -> DataFrame:
+    def _depths(self, root: str, folder: str) -> DataFrame:
         """Breadth-first search, in which only the frontier moves to the partitioned links.
 
         Links into settled nodes are dropped whenever half of the open nodes have been settled, so
@@ -144,7 +152,7 @@ class LinkGraph:
         frontier = start.selectExpr("id", "out_links", "0 AS depth", "true AS fresh")
         keys = ["id", "shard"] if self._has_hubs else ["id"]
         links, settled, n_open, n_fresh = self._links, [], self.size, 1
-        with work_folder(spark) as folder, temporary_settings(spark, _FIXED_PLAN):
+        with temporary_settings(spark, _FIXED_PLAN):
             while n_fresh:
                 half, closed = n_open // 2, frontier.select("id").limit(0)
                 with cached(links.repartition(*keys)) as placed:
@@ -161,4 +169,4 @@ class LinkGraph:
                     marked = lookup_join(links, closed, ["to_id"], how="left")
                     links = materialize(marked.where("closed IS NULL").drop("closed"), folder)
             depths = self.nodes.join(reduce(DataFrame.union, settled), "id", "left")
-            return materialize(depths.select("node", "depth"))
+            return materialize(depths.select("node", "depth"), folder)

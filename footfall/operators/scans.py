@@ -48,12 +48,19 @@ def running(
 
 
 def cumulative_sum(
-    rows: DataFrame, name: str, value: ColumnOrName, order: Sequence[ColumnOrName]
+    rows: DataFrame,
+    name: str,
+    value: ColumnOrName,
+    order: Sequence[ColumnOrName],
+    folder: str | None = None,
 ) -> DataFrame:
-    """Add `name`: the sum of `value` over the whole table up to and including each row."""
+    """Add `name`: the sum of `value` over the whole table up to and including each row.
+
+    The result reads a sorted copy of the rows, which lies below `folder` if one is given.
+    """
     # Range bounds come from a sample, so they are fixed in a table before being read twice.
     ranged = materialize(
-        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), folder
     )
     scanned = running(ranged, name, F.sum, value, keys=[], levels=[["_range"], order])
     return scanned.withColumn(name, F.coalesce(name, F.lit(0)) + as_column(value)).drop("_range")

@@ -7,11 +7,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.analytics.links import click_depth, page_rank
+from footfall.models.recommendations import recommend_articles
 from footfall.session import temporary_settings
+from footfall.sources.access_log import parse_hits
 from footfall.storage import scratch
 from footfall.storage.reports import read_report, write_report
 from footfall.storage.versioned import KeyedTable, VersionedTable, open_table
-from tests.support import frame, rows, written_lines
+from tests.support import frame, lines_frame, log_line, rows, written_lines
 
 SCHEMA = "part int, key string, n bigint"
 
@@ -156,6 +159,24 @@ def test_rows_are_split_by_date_in_order(spark):
         ]
 
 
+@pytest.mark.parametrize(
+    "analysis",
+    [
+        lambda hits: page_rank(hits, "https://site.test"),
+        lambda hits: click_depth(hits, "https://site.test"),
+        lambda hits: recommend_articles(hits.select("remote_addr", "url")),
+    ],
+    ids=["page rank", "click depth", "recommendations"],
+)
+def test_only_the_result_of_an_analysis_stays_in_the_shared_folder(spark, analysis):
+    lines = [log_line(), log_line("10.0.0.2", request="/a", referer="https://site.test/")]
+    hits = parse_hits(lines_frame(spark, lines), "remote_addr", "request", "url", "http_referer")
+    root = Path(scratch.shared_root(spark).removeprefix("file://"))
+    before = set(root.iterdir())
+    assert len(rows(analysis(hits))) == 2
+    assert len(set(root.iterdir()) - before) == 1
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
