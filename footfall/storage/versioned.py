@@ -2,7 +2,8 @@
 
 import json
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from copy import deepcopy
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from footfall.storage import files
 from footfall.storage.partitioned import write_clustered, write_partitioned
+from footfall.storage.scratch import cached
 
 logger = logging.getLogger(__name__)
 
@@ -30,6 +32,26 @@ def _newest_manifest(spark: SparkSession, path: str) -> dict:
     return json.loads(files.read_text(spark, f"{path}/version={newest}/_manifest.json"))
 
 
+@contextmanager
+def _one_per_key(rows: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
+    """Yield one row for each key, with its smallest values.
+
+    A row whose key's hash occurs once is alone with its key, so only the others are shuffled and
+    grouped. If too many hashes repeat to broadcast them, all rows are.
+    """
+    smallest = [F.min(name).alias(name) for name in rows.columns if name not in keys]
+    hashed = F.xxhash64(*keys)
+    counts = rows.groupBy(hashed.alias("_hash")).count()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    with cached(counts.where("count > 1").select("_hash").coalesce(cores)) as repeated:
+        if repeated.count() > MAX_BROADCAST_KEYS:
+            yield rows.groupBy(*keys).agg(*smallest)
+        else:
+            alone = rows.join(F.broadcast(repeated), hashed == F.col("_hash"), "left_anti")
+            others = rows.join(F.broadcast(repeated), hashed == F.col("_hash"), "left_semi")
+            yield alone.unionByName(others.groupBy(*keys).agg(*smallest))
+
+
 class VersionedTable:
     """Parquet files under `version=<n>/`, optionally partitioned, for one writer at a time.
 
@@ -38,8 +60,8 @@ class VersionedTable:
     one rename, so a stop can neither lose a batch nor apply it twice, and no file is ever
     overwritten under a reader. Partition values are never null, and are passed around as text.
 
-    With `index` columns, rows are stored by a hash bucket of those, and a batch that looks for its
-    own keys reads only their buckets.
+    With `index` columns or SQL expressions, rows are stored by a hash bucket of those, and a batch
+    that looks for its own keys reads only their buckets.
     """
 
     def __init__(
@@ -89,6 +111,7 @@ class VersionedTable:
         if batch in manifest["batches"]:
             return
         version = len(manifest["batches"])
+        manifest["indexed_from"] = self._indexed_from()
         manifest["batches"].append(batch)
         for emptied, value in self._pieces(partitions, batches):
             manifest["partitions"][value].remove(emptied)
@@ -108,17 +131,15 @@ class VersionedTable:
     ) -> None:
         """Add one row for each key that the given partitions lack, with its smallest values.
 
-        Doing so again adds nothing, so this batch needs no name. `keys` includes the index.
+        Doing so again adds nothing, so this batch needs no name. Rows with equal `keys` must agree
+        in the index. `rows` is read more than once and should be cheap to read again.
         """
-        stored = self.matching(rows, partitions).select(*keys, F.lit(True).alias("_stored"))
-        smallest = [F.min(name).alias(name) for name in self.columns if name not in keys]
-        missing = (
-            rows.unionByName(stored, allowMissingColumns=True)
-            .groupBy(*keys)
-            .agg(F.count("_stored").alias("_stored"), *smallest)
-            .where(F.col("_stored") == 0)
-        )
-        self.append(batch or f"addition {len(self.batches())}", missing)
+        found = self._current(self._scan_for(rows, partitions, keys))
+        with cached(found.select(*keys, F.lit(True).alias("_stored"))) as stored:
+            both = rows.select(self.columns).unionByName(stored, allowMissingColumns=True)
+            with _one_per_key(both, keys) as distinct:
+                missing = distinct.where(F.col("_stored").isNull())
+                self.append(batch or f"addition {len(self.batches())}", missing)
 
     def compact(self, max_pieces: int = MAX_PIECES) -> None:
         """Merge the newer pieces of every partition that has more than `max_pieces`.
@@ -161,21 +182,36 @@ class VersionedTable:
             return reader.parquet().limit(0)
         return reader.option("basePath", self.path).parquet(*folders)
 
-    def _scan_for(self, rows: DataFrame, partitions: Names) -> DataFrame:
-        """A scan narrowed to the keys of `rows`, before any shuffle unless they are many."""
+    def _scan_for(self, rows: DataFrame, partitions: Names, keys: Sequence[str] = ()) -> DataFrame:
+        """A scan narrowed to the keys of `rows`, before any shuffle unless they are many.
+
+        Without `keys`, the index is the key.
+        """
         stored = self._scan(partitions)
-        if not self.index or not self._pieces(partitions, None):
+        versions = [version for version, _ in self._pieces(partitions, None)]
+        if not self.index or not versions:
             return stored
         count, buckets = rows.agg(F.count("*"), F.collect_set(self._bucket())).first()
-        if len(buckets) < INDEX_BUCKETS / 2:
+        if len(buckets) < INDEX_BUCKETS / 2 and min(versions) >= self._indexed_from():
             listed = ", ".join(map(str, buckets or ["NULL"]))
             stored = stored.where(f"_bucket IS NULL OR _bucket IN ({listed})")
-        wanted = rows.select(F.xxhash64(*self.index).alias("_hash")).distinct()
+        hashed = F.xxhash64(*keys) if keys else self._index_hash()
+        wanted = rows.select(hashed.alias("_hash")).distinct()
         wanted = F.broadcast(wanted) if count <= MAX_BROADCAST_KEYS else wanted
-        return stored.join(wanted, F.xxhash64(*self.index) == F.col("_hash"), "left_semi")
+        return stored.join(wanted, hashed == F.col("_hash"), "left_semi")
+
+    def _index_hash(self) -> Column:
+        return F.xxhash64(*map(F.expr, self.index))
 
     def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self.index), F.lit(INDEX_BUCKETS)).cast("int")
+        return F.pmod(self._index_hash(), F.lit(INDEX_BUCKETS)).cast("int")
+
+    def _indexed_from(self) -> int:
+        """The first version whose buckets follow this index. Older ones had another index."""
+        manifest = self._manifest()
+        if manifest.get("layout", {}).get("index") != self.index:
+            return len(manifest["batches"])
+        return manifest.get("indexed_from", 0)
 
     def _condensed(self, stored: DataFrame) -> DataFrame:
         """The rows that have the same effect as the stored ones, if they are one version."""

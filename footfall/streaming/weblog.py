@@ -168,6 +168,8 @@ class LogIngestStream(TimelyLogStream):
     """A typed table of hits, stored by day, without the lines that a server sent again.
 
     A batch reads only the stored digests that could be its own: copies share their day and bucket.
+    A client's lines of one hour share a bucket too. They are much alike, so together they compress
+    well in shuffles and files.
     """
 
     HIT_COLUMNS = ("remote_addr", "ts", "url", "status")
@@ -175,10 +177,11 @@ class LogIngestStream(TimelyLogStream):
         "web_server string, line string, remote_addr string, ts timestamp_ntz, url string, "
         "status int, digest binary, day date"
     )
+    _INDEX = ("remote_addr", "hour(ts)")
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        self.table = VersionedTable(spark, f"{output}/hits", self._SCHEMA, "day", ["digest"])
+        self.table = VersionedTable(spark, f"{output}/hits", self._SCHEMA, "day", self._INDEX)
 
     def _apply(self, batch: str, hits: DataFrame) -> None:
         server = F.coalesce(F.hex("web_server"), F.lit("none"))

@@ -121,6 +121,15 @@ def rows_moved(task_ends):
     return [sum(end["Task Metrics"][group][name] for end in task_ends) for group, name in figures]
 
 
+def bytes_moved(task_ends):
+    """How many bytes some logged tasks shuffled, and wrote to files."""
+    figures = [
+        ("Shuffle Write Metrics", "Shuffle Bytes Written"),
+        ("Output Metrics", "Bytes Written"),
+    ]
+    return [sum(end["Task Metrics"][group][name] for end in task_ends) for group, name in figures]
+
+
 def final_plan(result):
     """The physical plan that a DataFrame really ran with."""
     result.collect()

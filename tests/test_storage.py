@@ -11,7 +11,7 @@ from footfall.analytics.links import click_depth, page_rank
 from footfall.models.recommendations import recommend_articles
 from footfall.session import temporary_settings
 from footfall.sources.access_log import parse_hits
-from footfall.storage import scratch
+from footfall.storage import scratch, versioned
 from footfall.storage.reports import read_report, write_report
 from footfall.storage.versioned import KeyedTable, VersionedTable, open_table
 from tests.support import frame, lines_frame, log_line, rows, written_lines
@@ -106,6 +106,26 @@ def test_only_missing_keys_are_added_and_null_keys_match(spark, table):
     assert rows(table.read()) == [(1, None, 3), (1, "a", 2)]
 
 
+@pytest.mark.parametrize("broadcast_keys", [0, versioned.MAX_BROADCAST_KEYS])
+def test_keys_with_one_hash_are_told_apart(spark, table, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(versioned, "MAX_BROADCAST_KEYS", broadcast_keys)
+    schema, keys = "a string, b string, n int", ["a", "b"]
+    pairs = VersionedTable(spark, table.path, schema, index=keys)
+    # Hashes skip nulls, so ("x", None) and (None, "x") have the same one.
+    pairs.append_missing(frame(spark, [("x", None, 5), ("y", "y", 5)], schema), keys, None)
+    arrived = [("x", None, 1), (None, "x", 3), (None, "x", 2), ("z", "z", 1)]
+    pairs.append_missing(frame(spark, arrived, schema), keys, None)
+    assert rows(pairs.read()) == [(None, "x", 2), ("x", None, 5), ("y", "y", 5), ("z", "z", 1)]
+
+
+def test_rows_stored_under_another_index_are_still_found(spark, table):
+    data = [(1, f"k{n}", n) for n in range(3)]
+    for index, count in (("key", 1), ("n + 1", 2), ("n + 1", 3)):
+        reopened = VersionedTable(spark, table.path, SCHEMA, "part", [index])
+        reopened.append_missing(frame(spark, data[:count], SCHEMA), ["key"], ["1"])
+        assert rows(reopened.read()) == data[:count]
+
+
 def test_a_failed_batch_changes_nothing_and_can_be_repeated(spark, table):
     table.append("one", frame(spark, [(1, "a", 1)], SCHEMA))
     with pytest.raises(Exception, match="lost"):

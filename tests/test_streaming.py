@@ -1,6 +1,7 @@
 """Streaming jobs across stops, restarts and late rows. The corrupted lines are made up."""
 
 import os
+import random
 from datetime import date, datetime, timedelta
 from itertools import count
 
@@ -12,6 +13,7 @@ from footfall.storage.versioned import VersionedTable
 from footfall.streaming import mobility, weblog, words
 from footfall.streaming.backfill import backfill
 from tests.support import (
+    bytes_moved,
     frame,
     log_line,
     network_line,
@@ -184,6 +186,30 @@ def test_a_line_sent_again_is_stored_once(catch_up, log):
     assert rows(job.read().select("remote_addr")) == [("10.0.0.1",), ("other",)]
 
 
+def test_a_new_line_is_shuffled_only_once(catch_up, log, events):
+    # The agents are made up of random digits, which a shuffle cannot compress.
+    draw = random.Random(0)
+    lines = [log_line(n, agent=draw.randbytes(1000).hex()) for n in range(2000)]
+    for delivered in (lines[:1000] + lines[:10], lines[990:]):
+        log.deliver(TODAY, *delivered)
+        job = catch_up(weblog.LogIngestStream, log)
+    shuffled, _ = bytes_moved(events("SparkListenerTaskEnd"))
+    assert shuffled < 1.3 * sum(map(len, lines))
+    assert rows(job.read().select("line")) == [(line,) for line in sorted(lines)]
+
+
+def test_the_lines_of_a_client_are_compressed_together(catch_up, log, events):
+    # The agents are made up of random digits, so only the lines of one client are alike.
+    draw = random.Random(0)
+    agents = [draw.randbytes(1000).hex() for _ in range(500)]
+    times = [NOON + timedelta(minutes=n) for n in range(10)]
+    lines = [log_line(n, time, agent=agent) for n, agent in enumerate(agents) for time in times]
+    log.deliver(TODAY, *lines)
+    job = catch_up(weblog.LogIngestStream, log)
+    assert max(bytes_moved(events("SparkListenerTaskEnd"))) < sum(map(len, lines)) / 3
+    assert job.read().count() == len(lines)
+
+
 def test_a_visitor_of_two_batches_counts_once(catch_up, log):
     log.deliver(TODAY, log_line("a"), log_line("b", time="no time"))
     catch_up(weblog.PageTotalsStream, log)
