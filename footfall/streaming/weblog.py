@@ -12,6 +12,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from footfall.analytics import measures
 from footfall.analytics.regions import enrich_region
@@ -19,6 +20,8 @@ from footfall.functions import clock
 from footfall.incremental.weblog import PageTotals, VisitSessions
 from footfall.operators.intervals import RangeLookup
 from footfall.sources.access_log import parse_columns, parse_hits, timed_requests
+from footfall.sources.tables import SCHEMAS
+from footfall.storage import files
 from footfall.storage.scratch import cached
 from footfall.storage.versioned import KeyedTable, VersionedTable
 from footfall.streaming.job import (
@@ -35,6 +38,22 @@ def _days(rows: DataFrame) -> list[str]:
     return rows.agg(F.collect_set(F.col("day").cast("string"))).first()[0]
 
 
+def _with_lateness(rows: DataFrame) -> DataFrame:
+    return rows if "lateness" in rows.columns else rows.withColumn("lateness", lateness())
+
+
+def _rejected(lines: DataFrame) -> DataFrame:
+    """The raw lines that are no timely hit, each with its `reason`."""
+    reason = (
+        F.when(~F.col("is_valid"), "invalid")
+        .when(F.col("ts").isNull(), "bad_time")
+        .otherwise(F.col("lateness"))
+    )
+    raw = StructType.fromDDL(SCHEMAS["access_log"]).names
+    judged = _with_lateness(parse_columns(lines, "ts")).select(*raw, reason.alias("reason"))
+    return judged.where("reason IS NOT NULL")
+
+
 class LogStream(StreamJob):
     """A job that reads the access log."""
 
@@ -54,22 +73,15 @@ class TimelyLogStream(LogStream):
         """Bring the job's table up to date with a batch of admitted hits."""
 
     def writers(self, lines: DataFrame) -> dict[str, DataStreamWriter]:
-        reason = (
-            F.when(~F.col("is_valid"), "invalid")
-            .when(F.col("ts").isNull(), "bad_time")
-            .otherwise(lateness())
-        )
-        rejected = parse_columns(lines, "ts").select(*lines.columns, reason.alias("reason"))
-
-        def admit(batch: str, arrived: DataFrame) -> None:
-            hits = timed_requests(parse_hits(arrived, *self.HIT_COLUMNS))
-            self._apply(batch, hits.where(lateness().isNull()))
-
         return {
-            "admitted": each_batch(lines.drop("line_id"), admit),
-            "set_aside": self._set_aside_writer(rejected.where("reason IS NOT NULL")),
+            "admitted": each_batch(lines.drop("line_id"), self._admit),
+            "set_aside": self._set_aside_writer(_rejected(lines)),
         }
 
+    def _admit(self, batch: str, lines: DataFrame) -> None:
+        hits = timed_requests(parse_hits(lines, *self.HIT_COLUMNS))
+        self._apply(batch, _with_lateness(hits).where("lateness IS NULL"))
+
 
 class HourlyHitsStream(TimelyLogStream):
     """Hits, errors and bytes per logged hour."""
@@ -183,13 +195,31 @@ class LogIngestStream(TimelyLogStream):
         super().__init__(spark, output)
         self.table = VersionedTable(spark, f"{output}/hits", self._SCHEMA, "day", self._INDEX)
 
-    def _apply(self, batch: str, hits: DataFrame) -> None:
+    def writers(self, lines: DataFrame) -> dict[str, DataStreamWriter]:
+        writers = {"admitted": each_batch(lines, self._ingest)}
+        if self._has_set_aside_query():
+            writers["set_aside"] = self._set_aside_writer(_rejected(lines))
+        return writers
+
+    def _has_set_aside_query(self) -> bool:
+        """Whether the output was begun with a second query, which alone knows how far it came."""
+        return files.exists(self.spark, f"{self.output}/set_aside/_spark_metadata")
+
+    def _ingest(self, batch: str, lines: DataFrame) -> None:
+        """Read and parse a batch once, both for its hits and for the lines to set aside."""
         server = F.coalesce(F.hex("web_server"), F.lit("none"))
         digest = F.unhex(F.sha2(F.concat_ws(" ", server, "line"), 256))
-        with cached(hits.withColumn("digest", digest).select(self.table.columns)) as arrived:
-            self.table.append_missing(arrived, ["digest"], _days(arrived))
+        parsed = _with_lateness(parse_columns(lines, *self.HIT_COLUMNS))
+        added = "is_valid", "lateness", *self.HIT_COLUMNS, digest.alias("digest")
+        with cached(parsed.select(*lines.columns, *added)) as arrived:
+            self._admit(batch, arrived)
+            if not self._has_set_aside_query():
+                self._set_batch_aside(batch, _rejected(arrived))
         self.table.compact()
 
+    def _apply(self, batch: str, hits: DataFrame) -> None:
+        self.table.append_missing(hits, ["digest"], _days(hits))
+
     def read(self) -> DataFrame:
         return self.table.read().drop("digest", "day")
 

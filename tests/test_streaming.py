@@ -186,6 +186,45 @@ def test_a_line_sent_again_is_stored_once(catch_up, log):
     assert rows(job.read().select("remote_addr")) == [("10.0.0.1",), ("other",)]
 
 
+def test_an_arriving_line_is_read_only_once(catch_up, log, events):
+    log.deliver(TODAY, *map(log_line, range(2000)), "garbage")
+    job = catch_up(weblog.LogIngestStream, log)
+    read, _, _ = rows_moved(events("SparkListenerTaskEnd"))
+    assert read < 1.1 * 2000
+    assert (job.read().count(), job.set_aside().count()) == (2000, 1)
+
+
+@pytest.mark.parametrize("unpublished", ["set_aside/batch=0", "hits/version=0"])
+def test_odd_lines_are_stored_or_set_aside_once(catch_up, log, stop_before, unpublished):
+    hits = [(0, server, TODAY, log_line()) for server in (None, None, "", "w1")]
+    rejected = [
+        (1, None, TODAY, None, "invalid"),
+        (2, "w1", TODAY, "", "invalid"),
+        (2, "w1", TODAY, "", "invalid"),
+        (3, "w1", TODAY, log_line(time="no time"), "bad_time"),
+        (4, "w1", TODAY + timedelta(3), log_line(), "too_late"),
+        (5, "w1", TODAY - timedelta(1), log_line(), "dated_ahead"),
+    ]
+    write_parquet(f"{log.path}/odd.parquet", hits + rejected, "access_log")
+    with stop_before(unpublished):
+        catch_up(weblog.LogIngestStream, log)
+    job = catch_up(weblog.LogIngestStream, log)
+    assert rows(job.read().select("web_server")) == [(None,), ("",), ("w1",)]
+    assert rows(job.set_aside()) == rejected
+
+
+def test_an_ingest_begun_with_two_queries_goes_on(catch_up, log):
+    class TwoQueries(weblog.LogIngestStream):
+        def _has_set_aside_query(self):
+            return True
+
+    for job_class, name in ((TwoQueries, "a"), (weblog.LogIngestStream, "b")):
+        log.deliver(TODAY, log_line(name), name)
+        job = catch_up(job_class, log)
+    assert rows(job.read().select("remote_addr")) == [("a",), ("b",)]
+    assert rows(job.set_aside().select("line")) == [("a",), ("b",)]
+
+
 def test_a_new_line_is_shuffled_only_once(catch_up, log, events):
     # The agents are made up of random digits, which a shuffle cannot compress.
     draw = random.Random(0)
