Drop the counting passes of log_files_to_table_job

Symptom: log_files_to_table_job scanned the log text three times and the stored rows eight times before it returned.
Evidence: On 2 million lines it read 26,232,523 rows. Three of the passes only counted rows that another step sees anyway: lines read, rows written and views per page.
Fix: Take those counts from the numbering pass, the Parquet footers and the pass that sums bytes per page. A load that loses lines is still refused.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 864 -> 848 s, shuffle 2.02 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 12.92 -> 9.22 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 369 -> 403 MB; at 6 GB of input CPU 4513 -> 3266 s, shuffle 12.70 -> 12.35 GB, spill 0.00 -> 0.00 GB, read 78.04 -> 55.61 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 470 -> 503 MB; with hot keys, at 1 GB of input CPU 1176 -> 842 s, shuffle 2.02 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 12.92 -> 9.22 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 403 -> 369 MB.

@@ -18,8 +18,16 @@ from footfall.sources.access_log import (
 )
 
 
+def page_tallies(hits: DataFrame) -> DataFrame:
+    """One row for all hits of a page, which `page_views` and `bytes_by_url` take in their place."""
+    by_page = with_derived(hits, "url", "body_bytes").groupBy("url")
+    return by_page.agg(measures.count("_tally"), *measures.sums("body_bytes"))
+
+
 def page_views(hits: DataFrame) -> DataFrame:
     """Hits per page."""
+    if "_tally" in hits.columns:
+        return hits.selectExpr("url", "_tally AS views")
     return with_request_url(hits).groupBy("url").agg(measures.count("views"))
 
 
@@ -35,6 +43,8 @@ def running_unique_ips(hits: DataFrame) -> DataFrame:
 
 def bytes_by_url(hits: DataFrame) -> DataFrame:
     """Bytes served per page, in 64 bits. A page without a readable size has no row."""
+    if "_tally" in hits.columns:
+        return sized_requests(hits).selectExpr("url", "body_bytes AS total_bytes")
     return with_request_url(sized_requests(hits)).groupBy("url").agg(measures.total_bytes())
 
 

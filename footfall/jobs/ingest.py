@@ -2,17 +2,19 @@
 
 import logging
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions import clock
+from footfall.functions.columns import total
 from footfall.jobs.reports import run_all_log_reports
 from footfall.sources import tables
 from footfall.sources.access_log import parse_columns
 from footfall.sources.feeds import LAYOUTS, parse_feed
 from footfall.sources.ip_ranges import LookupFile
-from footfall.sources.text import number_lines, read_lines
+from footfall.sources.text import measure_splits, number_lines, read_lines
 from footfall.storage.daily import DailyTable
 
 logger = logging.getLogger(__name__)
@@ -44,6 +46,7 @@ def ingest_access_log(
     """
     table = hit_table(spark, output)
     is_text = file_format == tables.TEXT
+    splits_of = cache(measure_splits)
 
     def read(paths: Sequence[str]) -> DataFrame:
         if is_text:
@@ -52,13 +55,16 @@ def ingest_access_log(
 
     def parse(lines: DataFrame) -> DataFrame:
         if is_text:
-            lines = number_lines(lines, first=table.next_load() * _IDS_PER_LOAD)
+            lines = number_lines(lines, table.next_load() * _IDS_PER_LOAD, splits_of(lines))
             lines = lines.withColumn("web_server", tables.folder_value("web_server", "file_path"))
         else:
             lines = tables.spread(lines, "line_id")
         return parse_columns(lines).withColumn("day", clock.day_of("ts"))
 
-    counts = table.load(source, read, parse)
+    def count(lines: DataFrame) -> int:
+        return splits_of(lines).agg(total("lines")).first()[0]
+
+    counts = table.load(source, read, parse, count if is_text else None)
     logger.info("loaded %s from %s", counts, source)
     return table
 

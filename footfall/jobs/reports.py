@@ -6,6 +6,7 @@ log files, the log reports also take the typed table that `ingest_access_log` st
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -22,7 +23,7 @@ from footfall.sources.text import Paths, read_lines
 from footfall.storage import files
 from footfall.storage.daily import DailyTable
 from footfall.storage.reports import read_report, write_report
-from footfall.storage.scratch import materialize, work_folder
+from footfall.storage.scratch import cached, materialize, work_folder
 
 logger = logging.getLogger(__name__)
 
@@ -31,6 +32,7 @@ Lookup = LookupFile | str
 
 REGION_REPORT = "hits_by_region"
 FAILED_LOOKUPS = "_failed/addresses"
+_TALLIED_REPORTS = {"page_views", "bytes_by_url"}
 
 
 @dataclass(frozen=True)
@@ -143,12 +145,15 @@ def _write_reports(
         if not isinstance(logs, DailyTable):
             hits = materialize(hits, scratch)
 
-        def write(name: str) -> DataFrame:
+        def write(name: str, page_hits: DataFrame) -> DataFrame:
             if name == REGION_REPORT:
                 return _publish_regions(hits, lookup, folders[name])
-            return _publish(STANDARD_REPORTS[name].compute(hits), folders[name])
+            source = page_hits if name in _TALLIED_REPORTS else hits
+            return _publish(STANDARD_REPORTS[name].compute(source), folders[name])
 
-        run_together(spark, *(partial(write, name) for name in folders))
+        shared = _TALLIED_REPORTS <= set(folders)
+        with cached(pages.page_tallies(hits)) if shared else nullcontext(hits) as page_hits:
+            run_together(spark, *(partial(write, name, page_hits) for name in folders))
 
 
 def run_word_count(spark: SparkSession, texts: Paths, output: str) -> DataFrame:

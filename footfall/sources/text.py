@@ -16,28 +16,38 @@ from footfall.storage.scratch import materialize
 
 Paths = str | Sequence[str]
 
+_SPLIT = ["file_path", "file_block_start"]
+
 
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """One `line` per line of the given files, folders or globs, compressed or not."""
     return spark.read.text(paths if isinstance(paths, str) else list(paths)).toDF("line")
 
 
-def number_lines(scan: DataFrame, first: int = 0) -> DataFrame:
+def _placed(scan: DataFrame) -> DataFrame:
+    return scan.select(
+        *(f"_metadata.{name}" for name in _SPLIT),
+        F.col("value").alias("line"),
+        F.monotonically_increasing_id().alias("place"),
+    )
+
+
+def measure_splits(scan: DataFrame) -> DataFrame:
+    """Each split of a text scan, with its count of `lines` and the `shift` that numbers them."""
+    figures = F.count("*").alias("lines"), F.max("place").alias("last")
+    splits = cumulative_sum(_placed(scan).groupBy(_SPLIT).agg(*figures), "through", "lines", _SPLIT)
+    return materialize(splits.select(*_SPLIT, "lines", F.expr("through - 1 - last").alias("shift")))
+
+
+def number_lines(scan: DataFrame, first: int = 0, splits: DataFrame | None = None) -> DataFrame:
     """Every `line` of a text scan with a `line_id`, counted from `first` by `file_path` and place.
 
     A first pass counts the lines of each split, so the ids do not depend on how files are split.
+    A caller that has run `measure_splits` on the scan spares that pass by giving its `splits`.
     """
-    split = ["file_path", "file_block_start"]
-    lines = scan.select(
-        *(f"_metadata.{name}" for name in split),
-        F.col("value").alias("line"),
-        F.monotonically_increasing_id().alias("place"),
-    )
-    splits = lines.groupBy(split).agg(F.count("*").alias("lines"), F.max("place").alias("last"))
-    splits = cumulative_sum(splits, "through", "lines", split)
-    shifts = materialize(splits.select(*split, F.expr("through - 1 - last").alias("shift")))
+    shifts = (measure_splits(scan) if splits is None else splits).drop("lines")
     line_id = (F.col("place") + F.col("shift") + first).alias("line_id")
-    return dimension_join(lines, shifts, split).select(line_id, "file_path", "line")
+    return dimension_join(_placed(scan), shifts, _SPLIT).select(line_id, "file_path", "line")
 
 
 def _typed(text: Column, data_type: T.DataType) -> Column:

@@ -8,12 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from footfall.session import temporary_settings
 from footfall.storage import files
 from footfall.storage.partitioned import write_partitioned
 
 RECORDS = "records"
 QUARANTINE = "quarantine"
 
+# Only Spark's newer Parquet source can take a count from the files' footers.
+_FOOTER_COUNTS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
 
 class DailyTable:
     """Parquet files under `load=<n>/kind=<records or quarantine>/day=<date>/`.
@@ -46,11 +53,13 @@ class DailyTable:
         source: str,
         read: Callable[[Sequence[str]], DataFrame],
         parse: Callable[[DataFrame], DataFrame],
+        count: Callable[[DataFrame], int] | None = None,
     ) -> dict[str, int]:
         """Store the new files of `source` and return the number of rows of each kind.
 
         `read` turns paths into lines. `parse` keeps every line and adds the record's columns and
-        `is_valid`. Nothing is published unless both kinds add up to the lines read.
+        `is_valid`. Nothing is published unless both kinds add up to the lines read. They are read
+        again to be counted, unless `count` tells their number.
         """
         loads = files.partition_values(self.spark, self.path, "load")
         known = {name for load in loads for name in self._files_of(load)}
@@ -63,9 +72,8 @@ class DailyTable:
             lines = read([unquote(name) for name in fresh])
         with files.publishing(self.spark, f"{self.path}/load={self.next_load()}") as draft:
             self._write(parse(lines), draft)
-            written = self._read(draft).groupBy("kind").count().collect()
-            counts = {RECORDS: 0, QUARANTINE: 0} | dict(written)
-            expected = lines.count()
+            counts = self._count_kinds(draft)
+            expected = count(lines) if count else lines.count()
             if sum(counts.values()) != expected:
                 raise RuntimeError(f"read {expected} lines from {source} but wrote {counts}")
             files.write_text(self.spark, f"{draft}/_files.json", json.dumps(fresh))
@@ -80,6 +88,12 @@ class DailyTable:
         ).withColumn("day", F.when(F.col("kind") == RECORDS, F.col("day")))
         write_partitioned(routed, folder, "kind", "day")
 
+    def _count_kinds(self, folder: str) -> dict[str, int]:
+        with temporary_settings(self.spark, _FOOTER_COUNTS):
+            # Footers are used only for a count by all partition columns.
+            days = self._read(folder).groupBy("kind", "day").count()
+            return {RECORDS: 0, QUARANTINE: 0} | dict(days.groupBy("kind").sum("count").collect())
+
     def _read(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self._stored_schema).parquet(folder)
 

@@ -315,6 +315,34 @@ def test_text_logs_reach_the_reports_through_the_typed_table(spark, logs, range_
     assert [server for _, server, *_ in stored("hits")] == [None] * 7 + ["w2"] * 2
 
 
+def test_a_text_load_is_counted_without_further_passes(spark, tmp_path, events):
+    source = write_lines(tmp_path / "access.log", [*LOG, ""] * 500)
+    table = ingest.ingest_access_log(spark, source, str(tmp_path / "hits"), TEXT)
+    read, _, _ = rows_moved(events("SparkListenerTaskEnd"))
+    assert read < 2.1 * 9 * 500
+    assert (table.records().count(), table.quarantined().count()) == (7 * 500, 500)
+
+
+def test_views_and_bytes_share_a_pass_over_the_table(spark, range_file, tmp_path, events):
+    raw = [(0, None, FRIDAY, line) for line in [*LOG, "", None] * 500]
+    source = write_parquet(tmp_path / "raw", raw, "access_log")
+    table = ingest.ingest_access_log(spark, source, str(tmp_path / "hits"))
+    earlier = len(events("SparkListenerTaskEnd"))
+    reports.run_all_log_reports(spark, table, range_file, str(tmp_path / "all"))
+    read, _, _ = rows_moved(events("SparkListenerTaskEnd")[earlier:])
+    assert read < 6.1 * 7 * 500
+    assert written_lines(tmp_path / "all" / "page_views") == ["/a\t1500", "/b\t1000", "/c\t1000"]
+    assert written_lines(tmp_path / "all" / "bytes_by_url") == ["/a\t75000", "/b\t2000000000000"]
+
+
+@pytest.mark.parametrize("lines", [[""], ["garbage", "", "garbage"]])
+def test_a_text_load_may_have_no_hit(spark, tmp_path, lines):
+    source = write_lines(tmp_path / "access.log", lines)
+    table = ingest.ingest_access_log(spark, source, str(tmp_path / "hits"), TEXT)
+    assert (table.next_load(), rows(table.records())) == (1, [])
+    assert rows(table.quarantined()) == [(line,) for line in lines if line]
+
+
 def dump_record(record_id, begin, end, name):
     bounds = (bytes(map(int, bound.split("."))) for bound in (begin, end))
     return record_id, *bounds, "gbk", name, None
