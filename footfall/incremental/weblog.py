@@ -1,5 +1,7 @@
 """Tables that are kept current from batches of hits."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,17 +96,25 @@ class PageTotals:
         """Merge a batch of hits."""
         per_visitor = with_derived(hits, "url", "body_bytes").groupBy(*self._VISITOR)
         with cached(per_visitor.agg(measures.count("views"), measures.total_bytes())) as arrived:
-            self._visitors.append_missing(arrived, self._VISITOR, None, batch)
-            newcomers = self._visitors.read(batches=[batch]).withColumn("unique_ips", F.lit(1))
-            additions = (
-                arrived.unionByName(newcomers, allowMissingColumns=True)
-                .groupBy("url")
-                .agg(*(total(name).alias(name) for name in _FIGURES))
-            )
-            with cached(additions):
-                self.table.merge(batch, additions, *measures.sums(*_FIGURES))
+            add = partial(self._add, batch, arrived)
+            if batch in self._visitors.batches():
+                # After a stop, only the stored table tells which visitors this batch brought.
+                add(self._visitors.read(batches=[batch]))
+            else:
+                self._visitors.append_missing(
+                    arrived, self._VISITOR, None, batch, unique=True, on_added=add
+                )
         self._visitors.compact()
 
+    def _add(self, batch: str, arrived: DataFrame, newcomers: DataFrame) -> None:
+        additions = (
+            arrived.unionByName(newcomers.withColumn("unique_ips", F.lit(1)), True)
+            .groupBy("url")
+            .agg(*(total(name).alias(name) for name in _FIGURES))
+        )
+        with cached(additions):
+            self.table.merge(batch, additions, *measures.sums(*_FIGURES))
+
     def read(self) -> DataFrame:
         """The current figures."""
         return self.table.read()

@@ -2,8 +2,8 @@
 
 import json
 import logging
-from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from copy import deepcopy
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -33,23 +33,30 @@ def _newest_manifest(spark: SparkSession, path: str) -> dict:
 
 
 @contextmanager
-def _one_per_key(rows: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
-    """Yield one row for each key, with its smallest values.
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], suspects: DataFrame | None = None
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Yield one row for each key, with its smallest values: the lone rows and the grouped ones.
 
     A row whose key's hash occurs once is alone with its key, so only the others are shuffled and
-    grouped. If too many hashes repeat to broadcast them, all rows are.
+    grouped. If too many hashes repeat to broadcast them, all rows are. The hashes are counted,
+    unless `suspects` lists every key that can repeat.
     """
     smallest = [F.min(name).alias(name) for name in rows.columns if name not in keys]
     hashed = F.xxhash64(*keys)
-    counts = rows.groupBy(hashed.alias("_hash")).count()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    with cached(counts.where("count > 1").select("_hash").coalesce(cores)) as repeated:
+    if suspects is None:
+        counts = rows.groupBy(hashed.alias("_hash")).count()
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        hashes = cached(counts.where("count > 1").select("_hash").coalesce(cores))
+    else:
+        hashes = nullcontext(suspects.select(hashed.alias("_hash")))
+    with hashes as repeated:
         if repeated.count() > MAX_BROADCAST_KEYS:
-            yield rows.groupBy(*keys).agg(*smallest)
+            yield rows.limit(0), rows.groupBy(*keys).agg(*smallest)
         else:
             alone = rows.join(F.broadcast(repeated), hashed == F.col("_hash"), "left_anti")
             others = rows.join(F.broadcast(repeated), hashed == F.col("_hash"), "left_semi")
-            yield alone.unionByName(others.groupBy(*keys).agg(*smallest))
+            yield alone, others.groupBy(*keys).agg(*smallest)
 
 
 class VersionedTable:
@@ -127,19 +134,32 @@ class VersionedTable:
         self.replace(batch, rows, partitions=())
 
     def append_missing(
-        self, rows: DataFrame, keys: Sequence[str], partitions: Names, batch: str | None = None
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        partitions: Names,
+        batch: str | None = None,
+        unique: bool = False,
+        on_added: Callable[[DataFrame], None] | None = None,
     ) -> None:
         """Add one row for each key that the given partitions lack, with its smallest values.
 
         Doing so again adds nothing, so this batch needs no name. Rows with equal `keys` must agree
         in the index. `rows` is read more than once and should be cheap to read again.
+
+        `unique` promises that no key occurs twice in `rows`. `on_added` is given the added rows
+        once they are stored, without reading them back.
         """
         found = self._current(self._scan_for(rows, partitions, keys))
         with cached(found.select(*keys, F.lit(True).alias("_stored"))) as stored:
             both = rows.select(self.columns).unionByName(stored, allowMissingColumns=True)
-            with _one_per_key(both, keys) as distinct:
-                missing = distinct.where(F.col("_stored").isNull())
-                self.append(batch or f"addition {len(self.batches())}", missing)
+            with _one_per_key(both, keys, stored if unique else None) as parts:
+                alone, grouped = (part.where(F.col("_stored").isNull()) for part in parts)
+                with cached(grouped) if on_added else nullcontext():
+                    missing = alone.unionByName(grouped).select(self.columns)
+                    self.append(batch or f"addition {len(self.batches())}", missing)
+                    if on_added:
+                        on_added(missing)
 
     def compact(self, max_pieces: int = MAX_PIECES) -> None:
         """Merge the newer pieces of every partition that has more than `max_pieces`.

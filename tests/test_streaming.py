@@ -9,6 +9,8 @@ import pytest
 
 from footfall.analytics.ranges import region_lookup
 from footfall.cli import main
+from footfall.incremental.weblog import PageTotals
+from footfall.storage import versioned
 from footfall.storage.versioned import VersionedTable
 from footfall.streaming import mobility, weblog, words
 from footfall.streaming.backfill import backfill
@@ -256,6 +258,27 @@ def test_a_visitor_of_two_batches_counts_once(catch_up, log):
     assert rows(catch_up(weblog.PageTotalsStream, log, stop=True).read()) == [("/", 3, 2, 300)]
 
 
+def test_new_visitors_are_not_recounted_or_read_back(catch_up, log, events):
+    log.deliver(TODAY, *map(log_line, range(2000)))
+    job = catch_up(weblog.PageTotalsStream, log)
+    read, shuffled, _ = rows_moved(events("SparkListenerTaskEnd"))
+    assert read < 1.1 * 2000 and shuffled < 2.1 * 2000
+    assert rows(job.read()) == [("/", 2000, 2000, 200_000)]
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, versioned.MAX_BROADCAST_KEYS])
+def test_page_totals_tell_null_keys_apart(spark, tmp_path, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(versioned, "MAX_BROADCAST_KEYS", broadcast_keys)
+    totals = PageTotals(spark, str(tmp_path))
+    # Hashes skip nulls, so ("x", None) and (None, "x") have the same one.
+    first = [("x", None, 1), ("x", None, 1), (None, None, None), ("", "", None)]
+    later = [(None, "x", 5), (None, None, None), ("", "", None), ("x", "y", 1)]
+    schema = "url string, remote_addr string, body_bytes bigint"
+    for batch, hits in (("0", first), ("1", []), ("2", later), ("2", later)):
+        totals.apply(batch, frame(spark, hits, schema))
+    assert rows(totals.read()) == [(None, 3, 2, 5), ("", 2, 1, 0), ("x", 3, 2, 3)]
+
+
 def test_region_counts_survive_a_stop(spark, catch_up, log):
     lookup = region_lookup(frame(spark, [("10.0.0.0", "10.0.0.9", "C", "N")], "ip_ranges"))
     log.deliver(date(2030, 1, 1), log_line(), log_line("1.1.1.1"), log_line("junk"))
